@@ -1,0 +1,51 @@
+"""The folder that all executors share, for checkpoints and for results that were given no other home."""
+
+from __future__ import annotations
+
+import hashlib
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Where the setting is absent, a session on one machine gets a temporary folder. A cluster gets an error,
+    because its executors could not see such a folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="choicespark-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def result_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The default output folder of a job that replaces its results: the same for every run on one input."""
+    source = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
+    return f"{shared_folder(spark)}/choicespark/{job}/{source}"
+
+
+def new_state_folder(spark: SparkSession, job: str) -> str:
+    """The default output folder of a job that builds on its stored state: new, so it starts from nothing."""
+    return f"{shared_folder(spark)}/choicespark/{job}/{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where losing an executor cannot lose them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows, and evaluate whole-table aggregates in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return checkpoint(observed), observation.get
