@@ -1,9 +1,11 @@
-"""Applying a conditional logit to long choice data: probabilities, effects and counterfactual shares."""
+"""Applying a conditional logit to long choice data. An offer's utility is its intercept plus g times quality.
+
+A menu is a chooser's distinct rows with a finite quality. An alternative without an intercept gets 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import all_finite, clamp_probability
-from choicespark.models.menus import MenuSample, answered_menus
-from choicespark.models.shared_menu import Slope, compare_shares
+from choicespark.models.packed_menus import bounded_labels
+from choicespark.models.spread_menus import softmax
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
 from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
@@ -24,84 +25,66 @@ _MAX_DENSE_ALTS = 512
 
 
 def menu_probabilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> DataFrame:
-    """Each offer's clamped probability within its chooser's menu; a missing intercept counts as 0."""
-    offers = _offer_probabilities(_menus_with_utilities(choice_sets, intercepts, g))
-    return offers.withColumn("p", clamp_probability(F.col("p")))
+    """Each offer's clamped probability within its chooser's menu."""
+    offers, menus_are_short = _utilities(choice_sets, intercepts, g)
+    if menus_are_short:
+        scored = (
+            _gather(offers)
+            .withColumn("top", F.array_max("utility"))
+            .withColumn("total", F.expr("aggregate(utility, 0D, (total, next) -> total + exp(next - top))"))
+            .selectExpr("chooser_id", "top", "total", "inline(arrays_zip(alt, utility)) AS (alt, utility)")
+            .withColumn("p", F.expr("exp(utility - top) / total"))
+        )
+    else:
+        scored = softmax(checkpoint(offers.distinct()), "chooser_id")
+    return scored.select("chooser_id", "alt", clamp_probability(F.col("p")).alias("p"))
 
 
 def menu_marginal_effects(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> DataFrame:
     """The mean effect of ``wrt_alt``'s quality on the probability of ``alt``, over all menus.
 
-    Pairs of offers are never listed. Each task multiplies out its menus as matrices and passes on only the
-    sums per pair of alternatives.
+    Each task multiplies out its menus as matrices, and passes on only sums per pair of alternatives. Where
+    there are too many alternatives for that, the matrix is sparse and is multiplied out as a salted join.
     """
-    partial_sums = _menus_with_utilities(choice_sets, intercepts, g).mapInArrow(
-        _effect_sums, "alt STRING, wrt_alt STRING, n_menus BIGINT, derivative DOUBLE, menus_led BIGINT"
-    )
+    offers, menus_are_short = _utilities(choice_sets, intercepts, g)
+    if menus_are_short:
+        schema = "alt STRING, wrt_alt STRING, n_menus BIGINT, derivative DOUBLE, own_p DOUBLE"
+        terms = _gather(offers).mapInArrow(_dense_products, schema)
+    else:
+        terms = _sparse_products(softmax(checkpoint(offers.distinct()), "chooser_id"))
     sums, measured = checkpoint_and_measure(
-        partial_sums.groupBy("alt", "wrt_alt").agg(*(F.sum(name).alias(name) for name in partial_sums.columns[2:])),
-        menus=F.sum("menus_led"),
+        terms.groupBy("alt", "wrt_alt").agg(*(F.sum(name).alias(name) for name in ("n_menus", "derivative", "own_p"))),
+        # The probabilities of a menu add up to 1.
+        all_menus=F.expr("rint(sum(own_p))"),
     )
-    return sums.select("alt", "wrt_alt", "n_menus", (g * F.col("derivative") / measured["menus"]).alias("effect"))
+    return sums.select("alt", "wrt_alt", "n_menus", (g * F.col("derivative") / measured["all_menus"]).alias("effect"))
 
 
-def menu_counterfactual(choice_sets: DataFrame, pattern: str = OTHER_GROUP) -> DataFrame:
-    """Fit on quality, remove the matching alternatives with their choosers, refit, and compare mean shares.
-
-    Shares are null on a side whose fit has no unique finite optimum.
-    """
-    menus = checkpoint(answered_menus(choice_sets, ["quality"]))
-    still_open = menus.withColumn("offers", F.filter("offers", lambda offer: ~offer.alt.rlike(pattern)))
-    remaining = still_open.where("array_contains(offers.chosen, 1)")
-    (g_before, before), (g_after, after) = side_by_side(
-        menus.sparkSession, [partial(_fitted_shares, menus), partial(_fitted_shares, remaining)]
+def _utilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> tuple[DataFrame, bool]:
+    """Each row's ``utility``, and whether menus are sure to be short enough to gather."""
+    known, labels = side_by_side(
+        choice_sets.sparkSession,
+        [lambda: Lookup(intercepts.select("alt", "intercept"), "alt"), lambda: bounded_labels(choice_sets)],
     )
-    return compare_shares(before, after, g_before, g_after).withColumns(
-        {
-            "p_before": F.expr("nvl2(g_before, p_before, NULL)"),
-            "p_after": F.expr("nvl2(g_after, p_after, NULL)"),
-            "change": F.expr("nvl2(g_after - g_before, change, NULL)"),
-        }
-    )
-
-
-def _fitted_shares(menus: DataFrame) -> tuple[float | None, DataFrame]:
-    sample = MenuSample(menus, ["quality"])
-    g = Slope.of(sample.fit()).g
-    utilities = F.transform("offers.quality", lambda quality: quality * F.lit(g))
-    offers = _offer_probabilities(menus.select("chooser_id", "offers.alt", utilities.alias("utility")))
-    return g, offers.groupBy("alt").agg((F.sum("p") / sample.n_choosers).alias("p"))
-
-
-def _menus_with_utilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> DataFrame:
-    """One row per chooser, with the arrays ``alt`` and ``utility`` of their distinct offers."""
-    offers = Lookup(intercepts.select("alt", "intercept"), "alt").attach(choice_sets.where(all_finite("quality")))
     utility = F.expr("coalesce(intercept, 0)") + g * F.col("quality")
-    menus = offers.groupBy("chooser_id").agg(F.collect_set(F.struct("alt", utility.alias("utility"))).alias("offers"))
-    return menus.select("chooser_id", "offers.alt", "offers.utility")
+    offers = known.attach(choice_sets.where(all_finite("quality")))
+    return offers.select("chooser_id", "alt", utility.alias("utility")), labels is not None
 
 
-def _offer_probabilities(menus: DataFrame) -> DataFrame:
-    return (
-        menus.withColumn("top", F.array_max("utility"))
-        .withColumn("total", F.expr("aggregate(utility, 0D, (total, next) -> total + exp(next - top))"))
-        .selectExpr("chooser_id", "top", "total", "inline(arrays_zip(alt, utility)) AS (alt, utility)")
-        .selectExpr("chooser_id", "alt", "exp(utility - top) / total AS p")
-    )
-
+def _gather(offers: DataFrame) -> DataFrame:
+    """One row per chooser, with the arrays ``alt`` and ``utility``; copies are removed before the shuffle."""
+    menus = offers.groupBy("chooser_id").agg(F.expr("collect_set(struct(alt, utility)) AS offers"))
+    return menus.select("chooser_id", "offers.alt", "offers.utility")
 
-def _effect_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair of alternatives: the menus that hold both, and the summed derivative of p in the utility.
 
-    ``menus_led`` counts each menu once, on the self-pair of its first offer.
-    """
+def _dense_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per pair of alternatives: the menus that hold both, and the summed derivative of p in the utility."""
     for menus in batches:
         coded = pc.dictionary_encode(pc.list_flatten(menus["alt"]))
         if len(coded.dictionary) > _MAX_DENSE_ALTS and len(menus) > 1:
-            yield from _effect_sums([menus[: len(menus) // 2], menus[len(menus) // 2 :]])
+            yield from _dense_products([menus[: len(menus) // 2], menus[len(menus) // 2 :]])
             continue
-        sizes, alts = pc.list_value_length(menus["alt"]).to_numpy(), coded.indices.to_numpy()
-        cells = np.repeat(np.arange(len(menus)), sizes), alts
+        cells = pc.list_parent_indices(menus["alt"]).to_numpy(), coded.indices.to_numpy()
         offered = np.zeros((len(menus), len(coded.dictionary)))
         offered[cells] = 1
         utility = np.full(offered.shape, -np.inf)
@@ -111,14 +94,24 @@ def _effect_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         together, derivative = offered.T @ offered, -(p.T @ p)
         np.fill_diagonal(derivative, (p * (1 - p)).sum(axis=0))
-        led = np.diag(np.bincount(alts[np.cumsum(sizes) - sizes], minlength=len(together)))
-        pairs = np.nonzero(together)
+        alt, wrt_alt = np.nonzero(together)
         yield pa.record_batch(
             {
-                "alt": coded.dictionary.take(pairs[0]),
-                "wrt_alt": coded.dictionary.take(pairs[1]),
-                "n_menus": together[pairs].astype(np.int64),
-                "derivative": derivative[pairs],
-                "menus_led": led[pairs],
+                "alt": coded.dictionary.take(alt),
+                "wrt_alt": coded.dictionary.take(wrt_alt),
+                "n_menus": together[alt, wrt_alt].astype(np.int64),
+                "derivative": derivative[alt, wrt_alt],
+                "own_p": np.where(alt == wrt_alt, p.sum(axis=0)[alt], 0.0),
             }
         )
+
+
+def _sparse_products(scored: DataFrame) -> DataFrame:
+    rivals = Lookup(scored.selectExpr("chooser_id", "alt AS wrt_alt", "p AS wrt_p"), "chooser_id")
+    return rivals.attach(scored, "inner").selectExpr(
+        "alt",
+        "wrt_alt",
+        "1L AS n_menus",
+        "p * (int(alt = wrt_alt) - wrt_p) AS derivative",
+        "if(alt = wrt_alt, p, 0) AS own_p",
+    )

@@ -1,217 +1,128 @@
 """Fitting conditional logits to long choice data, in which every chooser has a menu of their own.
 
-One shuffle gathers each chooser's distinct offers, removing copies before they travel. The menus are then
-packed into blocks, and every Newton step is one pass over those.
+A menu is a chooser's distinct rows with finite features and a 0/1 label. It counts if exactly one is chosen.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import all_finite
-from choicespark.models.blocks import Blocks
 from choicespark.models.newton import Evaluation, Solution, minimize
-from choicespark.sources.tables import collect_model_rows, small_table
-from choicespark.sources.workspace import checkpoint
+from choicespark.models.packed_menus import PackedMenus, bounded_labels
+from choicespark.models.resampling import AS_GIVEN, new_draws
+from choicespark.models.shared_menu import Slope, compare_shares
+from choicespark.models.spread_menus import SpreadMenus
+from choicespark.session import side_by_side
+from choicespark.sources.tables import small_table
+
+Menus = PackedMenus | SpreadMenus
 
-# Cumulative probabilities of how often a resample holds a menu: Poisson with mean 1.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(18)])
 # The step after this tolerance leaves each refit far closer to its optimum than the refits are to each other.
 _REFIT_TOLERANCE = 1e-8
 
 
-class _Block(NamedTuple):
-    """Menus laid end to end. ``gaps`` holds each offer's features minus those of its menu's chosen offer."""
-
-    sizes: np.ndarray
-    seeds: np.ndarray
-    gaps: np.ndarray
-
-    def per_menu(self, reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return reduce.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
-
-    def per_offer(self, values: np.ndarray) -> np.ndarray:
-        return np.repeat(values, self.sizes, axis=-1)
+class MenuFit(NamedTuple):
+    """A fitted slope, with the number of menus and of offers behind it."""
 
-    def softmax(self, utility: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each offer's probability, and each menu's ln(sum of exp(utility))."""
-        top = self.per_menu(np.maximum, utility)
-        weight = np.exp(utility - self.per_offer(top))
-        total = self.per_menu(np.add, weight)
-        return weight / self.per_offer(total), top + np.log(total)
+    solution: Solution
+    n_choosers: int
+    n_rows: int
 
 
-def answered_menus(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per chooser with exactly one chosen offer, among those with finite features and a 0/1 label."""
-    usable = choice_sets.where(all_finite(*features)).where("chosen IN (0, 1)")
-    menus = usable.groupBy("chooser_id").agg(F.collect_set(F.struct("alt", "chosen", *features)).alias("offers"))
-    return menus.where("size(array_remove(offers.chosen, 0)) = 1")
+def counted_menus(choice_sets: DataFrame, feature: str = "quality") -> Menus:
+    """The menus that count, laid out for fitting a slope on one feature."""
+    offers, labels = _usable(choice_sets, [feature]), bounded_labels(choice_sets)
+    return SpreadMenus.of(offers, feature) if labels is None else PackedMenus.of(offers, [feature], labels)
 
 
-class MenuSample:
-    """``answered_menus`` packed for fitting one slope per feature, without intercepts."""
+def fit_slope(menus: Menus) -> MenuFit:
+    """The unpenalised maximum-likelihood slope, without intercepts.
 
-    def __init__(self, menus: DataFrame, features: Sequence[str]):
-        self._blocks = Blocks(_as_arrays(menus, features), partial(_pack, features))
-        census = self._blocks.total(_census, (np.add, np.add, np.minimum, np.maximum))
-        n_choosers, n_rows, *self._gap_range = census or (0, 0, np.zeros(len(features)), np.zeros(len(features)))
-        self.n_choosers, self.n_rows = int(n_choosers), int(n_rows)
-
-    def fit(self) -> Solution:
-        """The unpenalised maximum-likelihood slopes."""
-        return fit_slopes(lambda slopes: self._blocks.total(partial(_slope_terms, slopes)), *self._gap_range)
+    It is finite exactly if some chooser passes over a lower value of the feature and some over a higher one.
+    """
+    n_choosers, n_rows, pass_lower, pass_higher = menus.census(AS_GIVEN)[:, 0]
+    solution = minimize(partial(_evaluate, menus, AS_GIVEN), np.zeros(1)) if pass_lower and pass_higher else Solution()
+    return MenuFit(solution, int(n_choosers), int(n_rows))
 
-    def refit_resamples(self, g: float, n_resamples: int, seed: int = 0) -> np.ndarray:
-        """The slope of a single feature on each resample of whole menus that has a finite fit.
 
-        No resample is ever built. A menu's weight in each is a Poisson draw derived from its chooser's id, so
-        it is the same on any partitioning and after any retry, and all resamples share each pass.
-        """
-        draws = np.random.SeedSequence(seed).generate_state(n_resamples, np.uint64)
-        passed_over_lower, passed_over_higher = self._blocks.total(partial(_resample_evidence, draws))
-        draws = draws[(passed_over_lower > 0) & (passed_over_higher > 0)]
-        if len(draws) == 0:
-            return np.zeros(0)
+def refit_resamples(menus: Menus, g: float, n_resamples: int, seed: int = 0) -> np.ndarray:
+    """The slope on each resample of whole menus that has a finite one. All resamples share each pass."""
+    draws = new_draws(n_resamples, seed)
+    _, _, pass_lower, pass_higher = menus.census(draws)
+    draws = draws[(pass_lower > 0) & (pass_higher > 0)]
+    if len(draws) == 0:
+        return np.zeros(0)
+    refits = minimize(partial(_evaluate, menus, draws), np.full(len(draws), g), tolerance=_REFIT_TOLERANCE)
+    if not refits.converged:
+        raise ArithmeticError(f"the refits did not converge in {refits.iterations} iterations")
+    return refits.point
 
-        def evaluate(slopes: np.ndarray) -> Evaluation:
-            losses, gradient, curvature = self._blocks.total(partial(_resample_terms, draws, slopes))
-            return Evaluation(losses.sum(), gradient, np.diag(curvature))
 
-        refits = minimize(evaluate, np.full(len(draws), g), tolerance=_REFIT_TOLERANCE)
-        if not refits.converged:
-            raise ArithmeticError(f"the refits did not converge in {refits.iterations} iterations")
-        return refits.point
+def counterfactual_shares(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame:
+    """Fit, remove the matching alternatives with their choosers, refit, and compare the mean probabilities.
 
+    Shares are null on a side whose fit has no unique finite optimum.
+    """
 
-def fit_slopes(terms: Callable[[np.ndarray], tuple], lowest_gap: np.ndarray, highest_gap: np.ndarray) -> Solution:
-    """Fit slopes from summed likelihood ``terms``, given how far passed-over offers lie from chosen ones.
+    def predict(side: Menus) -> tuple[float | None, DataFrame]:
+        g = Slope.of(fit_slope(side).solution).g
+        return g, side.shares(g or 0.0)
 
-    A slope is infinite if choosers never pass over a higher value of its feature, or never a lower one.
-    With one feature nothing else can go wrong; with more, the solver watches for combinations that separate.
-    """
-    if not _trades_off(lowest_gap, highest_gap):
-        return Solution()
-    spans = highest_gap - lowest_gap if len(lowest_gap) > 1 else None
-    return minimize(lambda slopes: Evaluation(*terms(slopes)), np.zeros(len(lowest_gap)), spans)
+    sides = [partial(predict, menus), partial(predict, menus.without(pattern))]
+    (g_before, before), (g_after, after) = side_by_side(menus.spark, sides)
+    return compare_shares(before, after, g_before, g_after).withColumns(
+        {
+            "p_before": F.expr("nvl2(g_before, p_before, NULL)"),
+            "p_after": F.expr("nvl2(g_after, p_after, NULL)"),
+            "change": F.expr("nvl2(g_after - g_before, change, NULL)"),
+        }
+    )
 
 
 def fit_with_intercepts(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a slope per feature and an intercept per alternative; one row per alternative.
+    """Fit a slope per feature and an intercept per alternative; one row per offered alternative.
 
     Half the sum of squared intercepts is added to the loss. That keeps never-chosen alternatives finite and
     replaces a base: the intercepts sum to zero. The reported ``nll`` is without this penalty.
     """
-    menus = checkpoint(answered_menus(choice_sets, features))
-    offered = collect_model_rows(menus.selectExpr("inline(offers)").groupBy("alt").agg(F.expr("sum(chosen) AS n")))
-    alts, n_chosen = [row["alt"] for row in offered], np.array([row["n"] for row in offered])
-    blocks = Blocks(_as_arrays(menus, [*features, "alt"]), partial(_pack_with_alts, features, alts))
-    solution = _solve_with_intercepts(blocks, n_chosen) if alts else Solution()
-
-    intercepts, shared = [None] * len(alts), [None] * (len(features) + 1)
-    if solution.converged:
-        intercepts, slopes = np.split(solution.point, [len(alts)])
-        shared = [*slopes, solution.loss - intercepts @ intercepts / 2]
-    columns = ", ".join(f"g_{feature} DOUBLE" for feature in features)
-    schema = f"alt STRING, n_chosen BIGINT, intercept DOUBLE, {columns}, nll DOUBLE"
-    return small_table(menus.sparkSession, [(*own, *shared) for own in zip(alts, n_chosen, intercepts)], schema)
-
-
-def _solve_with_intercepts(blocks: Blocks, n_chosen: np.ndarray) -> Solution:
-    lowest_gap, highest_gap = blocks.total(lambda _, *block: _census(*block)[2:], (np.minimum, np.maximum))
-    if not _trades_off(lowest_gap, highest_gap):
-        return Solution()
-    is_intercept = np.concatenate([np.ones(len(n_chosen)), np.zeros(len(lowest_gap))])
-    observed = np.concatenate([n_chosen, np.zeros(len(lowest_gap))])
+    labels = bounded_labels(choice_sets)
+    if labels is None:
+        raise ValueError("there are too many alternatives to give each an intercept; coarsen them first")
+    menus = PackedMenus.of(_usable(choice_sets, features), features, labels)
+    offered, n_chosen, lowest_gap, highest_gap = menus.outline() or np.zeros((4, 1))
+    is_intercept = np.concatenate([np.ones(len(labels)), np.zeros(len(features))])
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        loss, gradient, hessian = blocks.total(partial(_intercept_terms, *np.split(point, [len(n_chosen)])))
+        loss, gradient, hessian = menus.full_terms(*np.split(point, [len(labels)]))
         pull = is_intercept * point
-        return Evaluation(loss + point @ (pull / 2 - observed), gradient + pull - observed, hessian + np.diag(is_intercept))
-
-    spans = np.concatenate([np.ones(len(n_chosen)), highest_gap - lowest_gap])
-    return minimize(evaluate, np.zeros(len(spans)), spans)
-
-
-def _trades_off(lowest_gap: np.ndarray, highest_gap: np.ndarray) -> bool:
-    return bool((lowest_gap < 0).all() and (highest_gap > 0).all())
+        return Evaluation(loss + pull @ pull / 2, gradient + pull, hessian + np.diag(is_intercept))
 
+    intercepts, shared = [None] * len(labels), [None] * (len(features) + 1)
+    if (lowest_gap < 0).all() and (highest_gap > 0).all():
+        spans = np.concatenate([np.ones(len(labels)), highest_gap - lowest_gap])
+        solution = minimize(evaluate, np.zeros(len(spans)), spans)
+        if solution.converged:
+            intercepts, slopes = np.split(solution.point, [len(labels)])
+            shared = [*slopes, solution.loss - intercepts @ intercepts / 2]
 
-def _as_arrays(menus: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return menus.selectExpr("xxhash64(chooser_id) AS seed", *(f"offers.{name}" for name in ("chosen", *fields)))
-
-
-def _pack(features: Sequence[str], menus: pa.Table) -> _Block:
-    sizes = pc.list_value_length(menus["chosen"]).to_numpy()
-    values = np.stack([pc.list_flatten(menus[feature]).to_numpy() for feature in features]).astype(float)
-    chosen = values[:, pc.list_flatten(menus["chosen"]).to_numpy() == 1]
-    return _Block(sizes, menus["seed"].to_numpy().view(np.uint64), values - np.repeat(chosen, sizes, axis=1))
-
-
-def _pack_with_alts(features: Sequence[str], alts: Sequence[str], menus: pa.Table) -> tuple:
-    return pc.index_in(pc.list_flatten(menus["alt"]), pa.array(alts)).to_numpy(), *_pack(features, menus)
-
-
-def _census(*arrays: np.ndarray) -> tuple:
-    block = _Block(*arrays)
-    return len(block.sizes), block.sizes.sum(), block.gaps.min(axis=1), block.gaps.max(axis=1)
-
-
-def _slope_terms(slopes: np.ndarray, *arrays: np.ndarray) -> Evaluation:
-    block = _Block(*arrays)
-    p, losses = block.softmax(slopes @ block.gaps)
-    means = block.per_menu(np.add, p * block.gaps)
-    centred = block.gaps - block.per_offer(means)
-    return Evaluation(losses.sum(), means.sum(axis=1), (p * centred) @ centred.T)
-
-
-def _intercept_terms(intercepts: np.ndarray, slopes: np.ndarray, alts: np.ndarray, *arrays: np.ndarray) -> Evaluation:
-    """Like ``_slope_terms`` with intercepts first, leaving out the chosen offers' own intercepts."""
-    block = _Block(*arrays)
-    p, losses = block.softmax(intercepts[alts] + slopes @ block.gaps)
-    means = block.per_menu(np.add, p * block.gaps)
-    centred = block.gaps - block.per_offer(means)
-
-    by_menu = np.zeros((len(block.sizes), len(intercepts)))
-    by_menu[block.per_offer(np.arange(len(block.sizes))), alts] = p
-    expected = by_menu.sum(axis=0)
-    mixed = np.stack([np.bincount(alts, p * feature, len(intercepts)) for feature in centred])
-    hessian = np.block([[np.diag(expected) - by_menu.T @ by_menu, mixed.T], [mixed, (p * centred) @ centred.T]])
-    return Evaluation(losses.sum(), np.concatenate([expected, means.sum(axis=1)]), hessian)
-
-
-def _resample_weights(seeds: np.ndarray, draw: np.uint64) -> np.ndarray:
-    """How often one resample holds each menu. The mixing steps are the SplitMix64 finaliser (Steele, 2014)."""
-    bits = seeds + draw
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return np.searchsorted(_POISSON_CDF, ((bits ^ (bits >> 31)) >> 11) * 2.0**-53)
+    rows = [(labels[alt], n_chosen[alt], intercepts[alt], *shared) for alt in np.flatnonzero(offered)]
+    columns = ", ".join(f"g_{feature} DOUBLE" for feature in features)
+    return small_table(menus.spark, rows, f"alt STRING, n_chosen BIGINT, intercept DOUBLE, {columns}, nll DOUBLE")
 
 
-def _resample_evidence(draws: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
-    """Per resample, how many choosers passed over a lower value, and how many a higher one."""
-    block = _Block(*arrays)
-    passed_over = block.per_menu(np.maximum, np.concatenate([block.gaps < 0, block.gaps > 0])).astype(float)
-    return np.column_stack([passed_over @ _resample_weights(block.seeds, draw) for draw in draws])
+def _usable(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
+    return choice_sets.where(all_finite(*features)).where("chosen IN (0, 1)")
 
 
-def _resample_terms(draws: np.ndarray, slopes: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
-    """Per resample, the loss and its two derivatives at that resample's own slope."""
-    block = _Block(*arrays)
-    (gaps,) = block.gaps
-    totals = np.zeros((3, len(draws)))
-    for slope in np.unique(slopes):
-        p, losses = block.softmax(slope * gaps)
-        means = block.per_menu(np.add, p * gaps)
-        terms = np.stack([losses, means, block.per_menu(np.add, p * (gaps - block.per_offer(means)) ** 2)])
-        for resample in np.flatnonzero(slopes == slope):
-            totals[:, resample] = terms @ _resample_weights(block.seeds, draws[resample])
-    return totals
+def _evaluate(menus: Menus, draws: np.ndarray, slopes: np.ndarray) -> Evaluation:
+    """The draws' separate problems as one, whose Hessian is diagonal."""
+    losses, gradient, curvature = menus.slope_terms(draws, slopes)
+    return Evaluation(losses.sum(), gradient, np.diag(curvature))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from choicespark.functions.geo import miles_from_home
 from choicespark.functions.ranked_lists import slots_of
 from choicespark.models.blocks import Blocks
-from choicespark.models.menus import fit_slopes
-from choicespark.models.newton import Evaluation
+from choicespark.models.newton import Evaluation, Solution, minimize
 from choicespark.operators.admissions import school_intake
 from choicespark.operators.applications import without_repeats
 from choicespark.operators.directory import canonical_schools, home_locations
@@ -35,7 +34,13 @@ def fit_rank_ordered(students: DataFrame, schools: DataFrame, districts: DataFra
     """
     blocks = Blocks(_list_features(students, schools, districts), partial(_pack, slots_of(students)))
     n_students, lowest_gap, highest_gap = blocks.total(_census, (np.add, np.minimum, np.maximum)) or _census()
-    solution = fit_slopes(lambda slopes: blocks.total(partial(_list_terms, slopes)), lowest_gap, highest_gap)
+
+    def evaluate(slopes: np.ndarray) -> Evaluation:
+        return Evaluation(*blocks.total(partial(_list_terms, slopes)))
+
+    # A slope is infinite if every list only rises in its feature, or only falls.
+    trades_off = (lowest_gap < 0).all() and (highest_gap > 0).all()
+    solution = minimize(evaluate, np.zeros(len(_FEATURES)), highest_gap - lowest_gap) if trades_off else Solution()
     slopes = solution.point if solution.converged else (None, None)
     schema = "g_quality DOUBLE, g_distance DOUBLE, nll DOUBLE, n_students BIGINT"
     return small_table(students.sparkSession, [(*slopes, solution.loss, n_students)], schema)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from choicespark.functions.alternatives import OTHER_GROUP
-from choicespark.models import menu_scoring, shared_menu, top_scorers
-from choicespark.models.menus import MenuSample, answered_menus, fit_with_intercepts
+from choicespark.models import menu_scoring, menus, shared_menu, top_scorers
 from choicespark.models.report import report_fit
 from choicespark.models.shared_menu import SharedMenu, Slope
 from choicespark.operators.choice_data import SAMPLE_SIZE, alternatives
@@ -63,24 +62,24 @@ def clogit_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPL
 
 def clogit_fit_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit choice on quality, where every chooser has their own menu."""
-    sample = _menu_sample(spark, data_dir)
-    solution = sample.fit()
+    solution, n_choosers, n_rows = menus.fit_slope(menus.counted_menus(load(spark, data_dir, "choice_sets")))
     schema = "g DOUBLE, std_error DOUBLE, nll DOUBLE, n_choosers BIGINT, n_rows BIGINT, iterations INT"
-    return small_table(spark, [(*Slope.of(solution), sample.n_choosers, sample.n_rows, solution.iterations)], schema)
+    return small_table(spark, [(*Slope.of(solution), n_choosers, n_rows, solution.iterations)], schema)
 
 
 def clogit_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 200, seed: int = 0) -> DataFrame:
     """The uncertainty of the slope on quality, from refits on resampled choosers."""
-    sample = _menu_sample(spark, data_dir)
-    g = Slope.of(sample.fit()).g
-    refits = () if g is None else sample.refit_resamples(g, n_resamples, seed)
-    row = (g, refits.std(ddof=1) if len(refits) > 1 else None, sample.n_choosers, n_resamples)
+    counted = menus.counted_menus(load(spark, data_dir, "choice_sets"))
+    fit = menus.fit_slope(counted)
+    g = Slope.of(fit.solution).g
+    refits = () if g is None else menus.refit_resamples(counted, g, n_resamples, seed)
+    row = (g, refits.std(ddof=1) if len(refits) > 1 else None, fit.n_choosers, n_resamples)
     return small_table(spark, [row], "g DOUBLE, boot_se DOUBLE, n_choosers BIGINT, n_resamples INT")
 
 
 def clogit_fit_quality_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit choice on quality, distance and an intercept per alternative, on the choosers' own menus."""
-    return fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"])
+    return menus.fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"])
 
 
 def menu_probabilities(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
@@ -95,7 +94,7 @@ def menu_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIE
 
 def menu_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
     """Predicted shares on the choosers' own menus, before and after the matching alternatives are removed."""
-    return menu_scoring.menu_counterfactual(load(spark, data_dir, "choice_sets"), pattern)
+    return menus.counterfactual_shares(menus.counted_menus(load(spark, data_dir, "choice_sets")), pattern)
 
 
 def _shared_menu(spark: SparkSession, data_dir: str, top: int | None = None) -> SharedMenu:
@@ -107,9 +106,5 @@ def _scored_alternatives(spark: SparkSession, data_dir: str, g: float) -> DataFr
     return shared_menu.with_probabilities(measured, load(spark, data_dir, "clogit_coefs"), g)
 
 
-def _menu_sample(spark: SparkSession, data_dir: str) -> MenuSample:
-    return MenuSample(answered_menus(load(spark, data_dir, "choice_sets"), ["quality"]), ["quality"])
-
-
 def _menus_and_intercepts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "choice_sets"), load(spark, data_dir, "clogit_coefs")
