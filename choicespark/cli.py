@@ -19,6 +19,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in ``choicespark.plans``."""
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if module_info.name.endswith("_sql"):
+            continue
         module = importlib.import_module(module_info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):

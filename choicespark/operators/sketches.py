@@ -12,6 +12,7 @@ from choicespark.functions.numeric import all_finite
 from choicespark.functions.ranked_lists import Rule, choice_label, slots_of
 from choicespark.operators.applications import applications, school_admissions
 from choicespark.operators.distances import Atlas
+from choicespark.sources.workspace import checkpoint_and_measure
 
 # 2^14 HyperLogLog buckets give a relative standard error of 0.8%.
 _HLL_BITS = 14
@@ -67,23 +68,24 @@ def popular_choices(students: DataFrame, min_share: float = 0.001) -> DataFrame:
     Counts are off by less than a quarter of that share. So every such choice is reported, and none with
     less than half of it.
     """
-    # The sketch's error is at most 3.5 / tracked of the total, and only 2 / min_share items can be reported.
-    tracked, reported = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    partial = (
+    # A sketch errs by at most 3.5 / tracked of its rows, and what it leaves out holds at most 1 / listed more.
+    tracked, listed = math.ceil(28 / min_share), math.ceil(8 / min_share)
+    per_group, measured = checkpoint_and_measure(
         _in_merge_groups(applications(students, Rule.COMPLETE_PAIR).select(choice_label().alias("choice")))
         .groupBy("merge_group")
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(choice, {tracked}) AS sketch"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(choice, {listed}, {tracked}) AS leaders")),
+        n_total=F.expr("coalesce(sum(n), 0)"),
     )
-    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
-        partial.selectExpr("sum(n) AS n_total", f"{leaders} AS leaders")
-        .selectExpr("n_total", "inline(leaders) AS (choice, n_applications)")
-        .where(F.col("n_applications") >= 0.75 * min_share * F.col("n_total"))
+        per_group.selectExpr("inline(leaders) AS (choice, n)")
+        .groupBy("choice")
+        .agg(F.sum("n").alias("n_applications"))
+        .where(F.col("n_applications") >= 0.75 * min_share * measured["n_total"])
         .selectExpr(
             "CAST(substring_index(choice, ',', 1) AS BIGINT) AS schoolcode",
             "substring(choice, instr(choice, ',') + 1) AS program",
             "n_applications",
-            "n_total",
+            f"{measured['n_total']}L AS n_total",
         )
     )
 

@@ -17,7 +17,7 @@ def _read_field(position: int, field: StructField) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?{digits} *') THEN {number} END AS {field.name}"
 
 
-def _parsed(lines: str, schema: StructType) -> str:
+def parsed_lines(lines: str, schema: StructType) -> str:
     """Every line of a table of lines, with its typed fields and whether it is ``accepted``."""
     return f"""(
     SELECT line_id, file_name, line_no, {", ".join(_read_field(*field) for field in enumerate(schema, start=1))},
@@ -38,7 +38,7 @@ def _audit(lines: str, schema: StructType) -> str:
            count(*) FILTER (accepted AND line_id > first_line) AS n_repeated
     FROM (
         SELECT *, min(line_id) OVER (PARTITION BY accepted, {schema.names[0]}) AS first_line
-        FROM {_parsed(lines, schema)}
+        FROM {parsed_lines(lines, schema)}
     ) GROUP BY file_name"""
 
 
@@ -49,11 +49,11 @@ def _write_field(field: StructField) -> str:
 
 
 LOAD_STUDENTS_CSV = f"""
-SELECT * EXCLUDE (file_name, line_no, accepted) FROM {_parsed("student_lines", schemas.STUDENTS)} WHERE accepted
+SELECT * EXCLUDE (file_name, line_no, accepted) FROM {parsed_lines("student_lines", schemas.STUDENTS)} WHERE accepted
 """
 
 LOAD_SCHOOLS_CSV = f"""
-SELECT * EXCLUDE (file_name, line_no, accepted) FROM {_parsed("school_lines", schemas.SCHOOLS)} WHERE accepted
+SELECT * EXCLUDE (file_name, line_no, accepted) FROM {parsed_lines("school_lines", schemas.SCHOOLS)} WHERE accepted
 """
 
 CSV_LOAD_AUDIT = f"""

@@ -1,7 +1,7 @@
 """Reading CSV deliveries strictly, with every line accounted for as a header, a record or a reject.
 
-Spark's CSV reader on its own repairs broken quoting silently and cannot say where a bad line was. So lines
-are numbered and checked first, and only the sound ones are handed to it.
+Spark's CSV reader repairs broken quoting silently and cannot say where a bad line was, and ``from_csv`` lets
+a U+FFFF in one line spill into the next. So lines are numbered, checked and split with built-in patterns.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ LINE_TABLES = {"students": "student_lines", "schools": "school_lines", "district
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
+_CONTENT_BEFORE_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -49,10 +50,10 @@ class Delivery:
 
     def accepted(self) -> DataFrame:
         """``line_id`` and the typed fields of every sound line. A number that cannot be read becomes null."""
-        as_text = ", ".join(f"{name} STRING" for name in self.schema.names)
-        fields = F.from_csv("raw_line", as_text, {"escape": '"'})
         sound = self.lines.where("line_no <> 1").where(self._record_id().isNotNull())
-        return sound.select("line_id", fields.alias("fields")).selectExpr("line_id", *map(_typed, self.schema))
+        fields = F.regexp_extract_all(F.expr("raw_line || ','"), F.lit(_CONTENT_BEFORE_COMMA), 1)
+        typed = [_typed(f"fields[{position}]", field) for position, field in enumerate(self.schema)]
+        return sound.select("line_id", fields.alias("fields")).selectExpr("line_id", *typed)
 
     def rejected(self) -> DataFrame:
         """Every line that is neither a header nor sound, with the first ``reason`` that applies."""
@@ -128,10 +129,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _typed(field: StructField) -> str:
-    text = f"fields.{field.name}"
+def _typed(text: str, field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return f"nullif(coalesce({text}, ''), '{MISSING}') AS {field.name}"
+        return f"""nullif(replace({text}, '""', '"'), '{MISSING}') AS {field.name}"""
     number = _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
     digits = rf"if({text} RLIKE r'\A *+{number} *+\z', {text}, NULL)"
     return f"try_cast({digits} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -11,7 +11,7 @@ from tests.support import student
 
 CODES = [10101, 10102, 101020, 20201, 20202, 30301, 303000000007, 77, 9, 0, -4012, 2**63 - 1]
 PROGRAMS = ["General Arts", "Visual Arts", "Home Economics", "Business", "General Science", "Field Crops"]
-ODD_PROGRAMS = ["", None, " ", "general arts", "NA", "Éco", "Éco", 'Draft ("2"), \\', "two\nlines", "x" * 1700]
+ODD_PROGRAMS = ["", None, " ", "general arts", "NA", "\u00c9co", "E\u0301co", 'Draft ("2"), \\', "two\nlines", "x" * 1700]
 DISTRICTS = ["North", "South", "East, Lower", "L'Ouest", "", None, "north", "Atlantis"]
 RANKS = [1, 1, 1, 2, 2, 3, 4, 5, 6, 99, None, 0, -1, 7, -(2**31), 2**31 - 1]
 ALTS = [f"{area} {group}" for area in (101, 202, 303) for group in ("Arts", "Economics", "Others", "Science")]
@@ -54,7 +54,7 @@ def random_student(random: Random, student_id: int) -> dict:
 
 
 def _schools(random: Random) -> list[tuple]:
-    names = ["Alpha", "ALPHA", "", " Al ", 'St "A", B', "\U0001f393" * 5, "École", "École"]
+    names = ["Alpha", "ALPHA", "", " Al ", 'St "A", B', "\U0001f393" * 5, "\u00c9cole", "E\u0301cole"]
     rows = []
     for code in [*CODES[:7], 0, -4012, 555, 556, None] * 3:
         place = random.choice([(0.0, 1.0), (-0.0, 1.0), (None, 2.0), *[(random.uniform(-3, 3), random.uniform(0, 6))] * 6])
@@ -129,7 +129,7 @@ def _line(random: Random, record: list) -> str:
             quoted = '"' + value.replace('"', '""') + '"'
             fields.append(quoted if '"' in value or "," in value or random.random() < 0.5 else value)
         elif random.random() < 0.04:
-            spellings = [" {} ", '"{}"', "+{}", "{}.0", "{}e1", "\t{}", "{}9999999999", "3O7", '"12,5"', "٣", "1d"]
+            spellings = [" {} ", '"{}"', "+{}", "{}.0", "{}e1", "\t{}", "{}9999999999", "3O7", '"12,5"', "\u0663", "1d"]
             fields.append(random.choice(spellings).format(value))
         else:
             fields.append(str(value))
