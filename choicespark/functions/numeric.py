@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Reported probabilities are held between these bounds, so that their logarithms stay moderate.
 MIN_PROBABILITY = 0.000001
 MAX_PROBABILITY = 0.999999
+# Utilities are held within this size, at which the difference of two is still a finite double.
+MAX_UTILITY = 8e307
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -23,6 +25,11 @@ def clamp_probability(p: Column) -> Column:
     return clamp(p, MIN_PROBABILITY, MAX_PROBABILITY)
 
 
+def clamp_utility(utility: Column) -> Column:
+    """Keep a utility that overflowed from turning probabilities into NaN."""
+    return clamp(utility, -MAX_UTILITY, MAX_UTILITY)
+
+
 def all_finite(*columns: str) -> Column:
     """True where no named column is null, NaN or infinite. Spark orders NaN above infinity."""
     return F.expr(" AND ".join(f"abs(`{column}`) < double('Infinity')" for column in columns))

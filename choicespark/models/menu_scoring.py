@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.functions.numeric import all_finite, clamp_probability
+from choicespark.functions.numeric import all_finite, clamp_probability, clamp_utility
 from choicespark.models.packed_menus import bounded_labels
 from choicespark.models.spread_menus import softmax
 from choicespark.operators.lookup import Lookup
@@ -66,7 +66,7 @@ def _utilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> tuple
         choice_sets.sparkSession,
         [lambda: Lookup(intercepts.select("alt", "intercept"), "alt"), lambda: bounded_labels(choice_sets)],
     )
-    utility = F.expr("coalesce(intercept, 0)") + g * F.col("quality")
+    utility = clamp_utility(F.expr("coalesce(intercept, 0)") + g * F.col("quality"))
     offers = known.attach(choice_sets.where(all_finite("quality")))
     return offers.select("chooser_id", "alt", utility.alias("utility")), labels is not None
 

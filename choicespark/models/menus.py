@@ -5,6 +5,7 @@ A menu is a chooser's distinct rows with finite features and a 0/1 label. It cou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -87,6 +88,23 @@ def counterfactual_shares(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame
     )
 
 
+def independence_test(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame:
+    """The test of Hausman and McFadden (1984) that removing the matching alternatives leaves the slope alone.
+
+    A small ``p_value`` says that the logit's proportional substitution does not hold for them. The figures
+    are null where a fit fails, or where the smaller sample appears the more precise.
+    """
+    fits = side_by_side(menus.spark, [partial(fit_slope, menus), partial(fit_slope, menus.without(pattern))])
+    before, after = (Slope.of(fit.solution) for fit in fits)
+    statistic = p_value = None
+    if before.g is not None and after.g is not None and after.std_error > before.std_error:
+        statistic = (after.g - before.g) ** 2 / (after.std_error**2 - before.std_error**2)
+        p_value = math.erfc(math.sqrt(statistic / 2))
+    row = (before.g, before.std_error, after.g, after.std_error, statistic, p_value)
+    columns = ("g_before", "se_before", "g_after", "se_after", "statistic", "p_value")
+    return small_table(menus.spark, [row], ", ".join(f"{name} DOUBLE" for name in columns))
+
+
 def fit_with_intercepts(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fit a slope per feature and an intercept per alternative; one row per offered alternative.
 

@@ -7,26 +7,27 @@ profiles alone, so an iteration costs the same for a thousand choosers as for a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from choicespark.models import blocks
-from choicespark.models.blocks import Blocks, OneBlock, count_blocks
+from choicespark.models.blocks import Measure, count_blocks
 from choicespark.models.newton import Evaluation, Solution, minimize
-from choicespark.operators.lookup import Lookup
 from choicespark.sources.tables import collect_model_rows, small_table
-from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
+from choicespark.sources.workspace import checkpoint
 
+# Sums a function of (covariate values, numbers of choosers) over all profiles of a sample.
+Profiles = Callable[[Measure], Sequence]
 
-class _Totals(NamedTuple):
-    """Per alternative, in label order: choosers, and the sum and range of each covariate over them."""
+
+class Totals(NamedTuple):
+    """Per chosen alternative, in label order: choosers, and the sum and range of each covariate over them."""
 
     alts: np.ndarray
     n: np.ndarray
@@ -34,37 +35,45 @@ class _Totals(NamedTuple):
     lowest: np.ndarray
     highest: np.ndarray
 
-    def only(self, kept: np.ndarray) -> _Totals:
-        return _Totals(*(values[kept] for values in self))
-
     @property
     def centre(self) -> np.ndarray:
         return self.sums.sum(axis=0) / self.n.sum()
 
+    def only(self, kept: np.ndarray) -> Totals:
+        return Totals(*(values[kept] for values in self))
+
+    def moments(self, centre: np.ndarray) -> np.ndarray:
+        """The observed totals that the coefficients multiply: choosers, and their centred covariates."""
+        return np.column_stack([self.n, self.sums - np.outer(self.n, centre)])
+
+    def without_one_sided(self) -> Totals:
+        """Drop the alternatives chosen only at the lowest or only at the highest value of a covariate.
+
+        They have no finite slope. Dropping them and their choosers can expose others, so this is repeated.
+        """
+        kept = self
+        while len(kept.alts):
+            one_sided = (kept.highest == kept.lowest.min(axis=0)) | (kept.lowest == kept.highest.max(axis=0))
+            if not one_sided.any():
+                break
+            kept = kept.only(~one_sided.any(axis=1))
+        return kept
+
 
 @dataclass(frozen=True)
 class MultinomialFit:
     """A fitted model. The smallest label is the base and has zero coefficients."""
 
-    totals: _Totals
+    totals: Totals
     solution: Solution
     dropped: Sequence[str] = ()
 
-    @property
-    def alts(self) -> list[str]:
-        return self.totals.alts.tolist()
-
-    @property
-    def n_choosers(self) -> list[int]:
-        return self.totals.n.tolist()
-
     def coefficient_rows(self) -> list[tuple]:
         """(alt, choosers, intercept, slopes...) on the raw covariates; None without a finite optimum."""
-        width = 1 + self.totals.sums.shape[1]
-        values = [[None] * width] * len(self.alts)
+        values = [[None] * self._width] * len(self.totals.alts)
         if self.solution.converged:
-            values = [[0.0] * width, *(self.solution.point.reshape(-1, width) @ self._uncentre().T).tolist()]
-        return [(alt, n, *row) for alt, n, row in zip(self.alts, self.n_choosers, values)]
+            values = [[0.0] * self._width, *(self._free @ self._uncentre.T).tolist()]
+        return [(alt, n, *row) for alt, n, row in zip(self.totals.alts, self.totals.n.tolist(), values)]
 
     def coefficients(self, spark: SparkSession, slopes: Sequence[str] = ("slope",)) -> DataFrame:
         """``alt``, ``n_choosers``, ``intercept``, the named slopes, and the model's ``nll``."""
@@ -74,17 +83,34 @@ class MultinomialFit:
 
     def standard_errors(self, spark: SparkSession, slopes: Sequence[str] = ("slope",)) -> DataFrame:
         """Standard errors of every alternative but the base, from the inverse of the full Hessian."""
-        free, width = self.alts[1:], 1 + len(slopes)
-        errors = [[None] * width] * len(free)
+        alts = self.totals.alts[1:]
+        errors = [[None] * self._width] * len(alts)
         if self.solution.converged:
-            covariance = np.linalg.inv(self.solution.hessian).reshape(len(free), width, len(free), width)
-            errors = np.sqrt(np.einsum("ka,jajb,kb->jk", self._uncentre(), covariance, self._uncentre())).tolist()
+            covariance = np.linalg.inv(self.solution.hessian).reshape(*self._free.shape, *self._free.shape)
+            errors = np.sqrt(np.einsum("ka,jajb,kb->jk", self._uncentre, covariance, self._uncentre)).tolist()
         columns = ", ".join(f"{name}_se DOUBLE" for name in ("intercept", *slopes))
-        return small_table(spark, [(alt, *row) for alt, row in zip(free, errors)], f"alt STRING, {columns}")
+        return small_table(spark, [(alt, *row) for alt, row in zip(alts, errors)], f"alt STRING, {columns}")
+
+    def loss_on(self, totals: Totals, profiles: Profiles) -> float:
+        """The unclamped negative log-likelihood of other choosers, all of whom chose fitted alternatives."""
+        centre = self.totals.centre
+        (normalisers,) = profiles(partial(_normalisers, self._free, centre))
+        with_base = np.vstack([np.zeros(self._width), self._free])
+        return float(normalisers - (with_base[np.isin(self.totals.alts, totals.alts)] * totals.moments(centre)).sum())
+
+    @property
+    def _width(self) -> int:
+        return 1 + self.totals.sums.shape[1]
+
+    @property
+    def _free(self) -> np.ndarray:
+        """The coefficients of all but the base, on centred covariates."""
+        return self.solution.point.reshape(-1, self._width)
 
+    @property
     def _uncentre(self) -> np.ndarray:
         """The linear map from coefficients on centred covariates to coefficients on raw ones."""
-        transform = np.eye(1 + len(self.totals.centre))
+        transform = np.eye(self._width)
         transform[0, 1:] = -self.totals.centre
         return transform
 
@@ -94,103 +120,61 @@ def choice_counts(chosen: DataFrame, *columns: str) -> DataFrame:
     return checkpoint(chosen.groupBy("alt", *columns).agg(F.count("*").alias("n")))
 
 
+def fit_multinomial(counts: DataFrame, covariates: Sequence[str], drop_one_sided: bool = False) -> MultinomialFit:
+    """Fit choice on non-null covariates from ``choice_counts``, by unpenalised maximum likelihood."""
+    (chosen,) = collect_totals(counts, covariates, [F.lit(True)])
+    kept = chosen.without_one_sided() if drop_one_sided else chosen
+    dropped = sorted(set(chosen.alts) - set(kept.alts))
+    (profiles,) = collect_profiles(counts, covariates, [~F.col("alt").isin(dropped)])
+    return MultinomialFit(kept, solve(kept, profiles), dropped)
+
+
 def fit_on_score(counts: DataFrame) -> MultinomialFit:
-    """Fit choice on ``score`` from ``choice_counts``, leaving out alternatives that have no finite slope.
-
-    Those are the ones chosen only at the lowest or only at the highest score. Dropping them and their
-    choosers can expose others, so the step is repeated.
-    """
-    totals = everything = _collect_totals(counts, ["score"])
-    while len(totals.alts):
-        one_sided = (totals.highest == totals.lowest.min()) | (totals.lowest == totals.highest.max())
-        if not one_sided.any():
-            break
-        totals = totals.only(~one_sided[:, 0])
-    dropped = sorted(set(everything.alts) - set(totals.alts))
-    profiles = _profiles(counts.where(~F.col("alt").isin(dropped)), ["score"])
-    return MultinomialFit(totals, _solve(totals, profiles), dropped)
-
-
-def fit_multinomial(counts: DataFrame, covariates: Sequence[str]) -> MultinomialFit:
-    """Fit choice on non-null covariates from ``choice_counts`` by unpenalised maximum likelihood."""
-    totals = _collect_totals(counts, covariates)
-    return MultinomialFit(totals, _solve(totals, _profiles(counts, covariates)))
-
-
-def fit_per_group(chosen: DataFrame, group: str) -> DataFrame:
-    """Fit choice on ``score`` separately for each non-null value of ``group``.
-
-    A task sees a group's counts per (alt, score), never its choosers. The rare group with too many of those
-    for one task is fitted by the whole cluster instead.
-    """
-    spark = chosen.sparkSession
-    grouped = chosen.where(F.col(group).isNotNull()).groupBy(group, "alt", "score")
-    counts, measured = checkpoint_and_measure(grouped.agg(F.count("*").alias("n")), rows=F.count("*"))
-    schema = (
-        f"{group} {dict(counts.dtypes)[group]}, alt STRING, n_choosers BIGINT,"
-        " fitted BOOLEAN, intercept DOUBLE, slope DOUBLE"
-    )
-    large_fits = []
-    if measured["rows"] > blocks.MAX_LOCAL_ROWS:
-        sizes = counts.groupBy(group).count().where(F.col("count") > blocks.MAX_LOCAL_ROWS)
-        large, found = checkpoint_and_measure(sizes.select(group), groups=F.count("*"))
-        if found["groups"]:
-            for (key,) in large.toLocalIterator():
-                large_fits += _group_rows(key, fit_multinomial(counts.where(F.col(group) == key), ["score"]))
-            counts = Lookup(large, group).attach(counts, "left_anti")
-    return counts.groupBy(group).applyInArrow(_fit_group, schema).union(small_table(spark, large_fits, schema))
-
-
-def _fit_group(counts: pa.Table) -> pa.Table:
-    alts, alt_of = np.unique(counts["alt"].to_numpy(), return_inverse=True)
-    scores, score_of = np.unique(counts["score"].to_numpy().astype(float), return_inverse=True)
-    grid = np.zeros((len(alts), len(scores)), dtype=np.int64)
-    grid[alt_of, score_of] = counts["n"].to_numpy()
-    chosen_at = np.where(grid > 0, scores, np.nan)
-    lowest, highest = np.nanmin(chosen_at, axis=1, keepdims=True), np.nanmax(chosen_at, axis=1, keepdims=True)
-    totals = _Totals(alts, grid.sum(axis=1), grid @ scores[:, None], lowest, highest)
-    fit = MultinomialFit(totals, _solve(totals, OneBlock(scores[:, None], grid.sum(axis=0))))
-
-    fields = [counts.field(0), counts.field("alt"), ("n_choosers", pa.int64()), ("fitted", pa.bool_())]
-    schema = pa.schema([*fields, ("intercept", pa.float64()), ("slope", pa.float64())])
-    return pa.table(list(zip(*_group_rows(counts[0][0].as_py(), fit))), schema=schema)
-
-
-def _group_rows(key: object, fit: MultinomialFit) -> list[tuple]:
-    """A group with a single alternative has no choice to explain, and so no fit."""
-    fitted = fit.solution.converged and len(fit.alts) > 1
-    return [(key, alt, n, fitted, *(row if fitted else (None, None))) for alt, n, *row in fit.coefficient_rows()]
-
-
-def _collect_totals(counts: DataFrame, covariates: Sequence[str]) -> _Totals:
+    """The study's model: choice on ``score``, without the alternatives that have no finite slope."""
+    return fit_multinomial(counts, ["score"], drop_one_sided=True)
+
+
+def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column]) -> list[Totals]:
+    """The totals of several samples, each a condition on ``counts``, from one aggregation."""
     figures = {"sums": "sum(n * double({}))", "lowest": "min(double({}))", "highest": "max(double({}))"}
     arrays = [f"array({', '.join(map(figure.format, covariates))}) AS {name}" for name, figure in figures.items()]
-    rows = collect_model_rows(counts.groupBy("alt").agg(F.expr("sum(n) AS n"), *map(F.expr, arrays)))
-    return _Totals(
-        np.array([row["alt"] for row in rows], dtype=object),
-        np.array([row["n"] for row in rows], dtype=np.int64),
-        *(np.array([row[name] for row in rows]).reshape(-1, len(covariates)) for name in figures),
-    )
+    members = counts.select("*", F.posexplode(F.array(*samples)).alias("sample", "belongs")).where("belongs")
+    fetched = collect_model_rows(members.groupBy("alt", "sample").agg(F.expr("sum(n) AS n"), *map(F.expr, arrays)))
+    return [
+        Totals(
+            np.array([row["alt"] for row in rows], dtype=object),
+            np.array([row["n"] for row in rows], dtype=np.int64),
+            *(np.array([row[name] for row in rows]).reshape(-1, len(covariates)) for name in figures),
+        )
+        for rows in ([row for row in fetched if row["sample"] == sample] for sample in range(len(samples)))
+    ]
+
+
+def collect_profiles(counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column]) -> list[Profiles]:
+    """The profiles of several samples, each a condition on ``counts``, from one aggregation."""
+    sizes = [F.sum(F.when(sample, F.col("n")).otherwise(0)).alias(f"n{index}") for index, sample in enumerate(samples)]
+
+    def pack(table: pa.Table) -> list[np.ndarray]:
+        return np.hsplit(np.column_stack([column.to_numpy().astype(float) for column in table]), [len(covariates)])
 
+    blocks = count_blocks(counts.groupBy(*covariates).agg(*sizes), pack)
 
-def _profiles(counts: DataFrame, covariates: Sequence[str]) -> Blocks | OneBlock:
-    def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.column_stack([table[name].to_numpy() for name in covariates]).astype(float), table["n"].to_numpy()
+    def total(sample: int, measure: Measure) -> Sequence:
+        return blocks.total(lambda values, n: measure(values, n[:, sample]))
 
-    return count_blocks(counts.groupBy(*covariates).agg(F.expr("sum(n) AS n")), pack)
+    return [partial(total, sample) for sample in range(len(samples))]
 
 
-def _solve(totals: _Totals, profiles: Blocks | OneBlock) -> Solution:
+def solve(totals: Totals, profiles: Profiles) -> Solution:
     """Maximise the likelihood over the coefficients of all but the base, on centred covariates."""
     if len(totals.alts) == 1:
         return Solution(point=np.zeros(0), loss=0.0, hessian=np.zeros((0, 0)))
     if len(totals.alts) == 0 or any(map(_separates, totals.lowest.T, totals.highest.T)):
         return Solution()
-    centre = totals.centre
-    observed = np.column_stack([totals.n, totals.sums - np.outer(totals.n, centre)])[1:]
+    observed = totals.moments(totals.centre)[1:]
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        loss, expected, hessian = profiles.total(partial(_log_normaliser, point.reshape(observed.shape), centre))
+        loss, expected, hessian = profiles(partial(_normaliser_terms, point.reshape(observed.shape), totals.centre))
         return Evaluation(loss - point @ observed.ravel(), (expected - observed).ravel(), hessian)
 
     start = np.zeros(observed.shape)
@@ -207,17 +191,25 @@ def _separates(lowest: np.ndarray, highest: np.ndarray) -> bool:
     return bool((np.maximum.accumulate(highest[order])[:-1] <= lowest[order][1:]).any())
 
 
-def _log_normaliser(free: np.ndarray, centre: np.ndarray, values: np.ndarray, n: np.ndarray) -> Evaluation:
-    """The sum over choosers of ln(sum of exp(utility)), with its derivatives in the free coefficients."""
-    design = np.column_stack([np.ones(len(n)), values - centre])
-    utility = np.column_stack([np.zeros(len(n)), design @ free.T])
+def _softmax(free: np.ndarray, centre: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per profile: the probabilities of all but the base, and ln(sum of exp(utility))."""
+    utility = np.column_stack([np.zeros(len(values)), free[:, 0] + (values - centre) @ free[:, 1:].T])
     top = utility.max(axis=1)
     weight = np.exp(utility - top[:, None])
     total = weight.sum(axis=1)
-    p = weight[:, 1:] / total[:, None]
+    return weight[:, 1:] / total[:, None], top + np.log(total)
+
+
+def _normalisers(free: np.ndarray, centre: np.ndarray, values: np.ndarray, n: np.ndarray) -> tuple[float]:
+    return (n @ _softmax(free, centre, values)[1],)
 
+
+def _normaliser_terms(free: np.ndarray, centre: np.ndarray, values: np.ndarray, n: np.ndarray) -> Evaluation:
+    """The sum over choosers of ln(sum of exp(utility)), with its derivatives in the free coefficients."""
+    p, normalisers = _softmax(free, centre, values)
+    design = np.column_stack([np.ones(len(n)), values - centre])
     spread = (p[:, :, None] * (np.sqrt(n)[:, None] * design)[:, None, :]).reshape(len(n), -1)
     hessian = -(spread.T @ spread).reshape(*free.shape, *free.shape)
     each = np.arange(len(free))
     hessian[each, :, each, :] = np.tensordot(n[:, None] * p * (1 - p), design[:, :, None] * design[:, None, :], (0, 0))
-    return Evaluation(n @ (top + np.log(total)), (n[:, None] * p).T @ design, hessian.reshape(free.size, free.size))
+    return Evaluation(n @ normalisers, (n[:, None] * p).T @ design, hessian.reshape(free.size, free.size))

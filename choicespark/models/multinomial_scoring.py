@@ -6,21 +6,13 @@ distinct score, and then weighted by a count or joined back to the students.
 
 from __future__ import annotations
 
-from functools import partial
-from math import log
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicespark.functions.alternatives import OTHER_GROUP
-from choicespark.functions.numeric import clamp_probability, constant
-from choicespark.models.multinomial import choice_counts, fit_on_score
+from choicespark.functions.numeric import clamp_probability, clamp_utility, constant
 from choicespark.operators.lookup import Lookup
-from choicespark.session import side_by_side
-from choicespark.sources.tables import collect_model_rows, small_table
-
-# Utilities beyond the range of a double are held here, where the difference of two is still finite.
-_UTILITY = "least(greatest(intercept + slope * score, -8e307), 8e307)"
+from choicespark.sources.tables import collect_model_rows
 
 
 class MultinomialModel:
@@ -99,36 +91,8 @@ class MultinomialModel:
 
     def _softmax(self, per_score: DataFrame) -> DataFrame:
         """Unfold one row per score into one per alternative; no window below is longer than the model."""
-        return _normalise(per_score.select("*", F.inline(self._terms)).withColumn("utility", F.expr(_UTILITY)))
-
-
-def cross_validate(chosen: DataFrame, folds: int = 5) -> DataFrame:
-    """Held-out log loss of the score model and of plain shares; a student's id decides their fold.
-
-    The choosers are read once. All folds are then fitted and tested on the counts, side by side.
-    """
-    spark = chosen.sparkSession
-    counts = choice_counts(chosen.withColumn("fold", F.pmod("student_id", folds)), "score", "fold")
-    results = side_by_side(spark, [partial(_validate_fold, counts, fold) for fold in range(folds)])
-    schema = "fold INT, n_train BIGINT, n_test BIGINT, log_loss DOUBLE, baseline_loss DOUBLE"
-    return small_table(spark, filter(None, results), schema)
-
-
-def _validate_fold(counts: DataFrame, fold: int) -> tuple | None:
-    fit = fit_on_score(counts.where(F.col("fold") != fold))
-    held_out = counts.where(F.col("fold") == fold)
-    tested = {row["alt"]: row["n"] for row in collect_model_rows(held_out.groupBy("alt").agg(F.expr("sum(n) AS n")))}
-    if not tested:
-        return None
-    n_train = sum(fit.n_choosers)
-    n_test = sum(tested.get(alt, 0) for alt in fit.alts)
-    log_loss = baseline_loss = None
-    if n_test:
-        baseline_loss = sum(tested.get(alt, 0) * log(n_train / n) for alt, n in zip(fit.alts, fit.n_choosers)) / n_test
-    if n_test and fit.solution.converged:
-        model = MultinomialModel(fit.coefficients(counts.sparkSession), clamped=False)
-        log_loss = model.neg_loglik(held_out).first().nll / n_test
-    return fold, n_train, n_test, log_loss, baseline_loss
+        utility = clamp_utility(F.expr("intercept + slope * score"))
+        return _normalise(per_score.select("*", F.inline(self._terms)).withColumn("utility", utility))
 
 
 def _score_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:

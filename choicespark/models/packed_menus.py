@@ -65,7 +65,8 @@ class _Block(NamedTuple):
         menus = is_open[self.chosen_alts]
         offers = is_open[self.alts] & self.per_offer(menus)
         sizes = self.per_menu(np.add, offers.astype(int))[menus]
-        return _Block(sizes, self.chooser_hashes[menus], self.chosen_alts[menus], self.alts[offers], self.gaps[:, offers])
+        per_menu = sizes, self.chooser_hashes[menus], self.chosen_alts[menus]
+        return _Block(*per_menu, self.alts[offers], self.gaps[:, offers])
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from choicespark.functions.alternatives import OTHER_GROUP
-from choicespark.functions.numeric import MAX_PROBABILITY, MIN_PROBABILITY, constant
+from choicespark.functions.numeric import MAX_PROBABILITY, MAX_UTILITY, MIN_PROBABILITY, constant
 from choicespark.models.newton import Evaluation, Solution, minimize
 from choicespark.sources.tables import collect_model_rows, small_table
 
@@ -98,7 +98,7 @@ def with_probabilities(alternatives: DataFrame, intercepts: DataFrame, g: float)
     """Add the clamped probability ``p`` to each alternative; null if it lacks a quality or an intercept."""
     rows = collect_model_rows(alternatives.join(intercepts.select("alt", "intercept"), "alt", "left"))
     modelled = [row for row in rows if row["quality"] is not None and row["intercept"] is not None]
-    utility = np.array([row["intercept"] + g * row["quality"] for row in modelled])
+    utility = np.clip([row["intercept"] + g * row["quality"] for row in modelled], -MAX_UTILITY, MAX_UTILITY)
     weight = np.exp(utility - utility.max(initial=-np.inf))
     p = dict(zip((row["alt"] for row in modelled), np.clip(weight / weight.sum(), MIN_PROBABILITY, MAX_PROBABILITY)))
     scored = [(*(row[name] for name in alternatives.columns), p.get(row["alt"])) for row in rows]

@@ -1,16 +1,18 @@
-"""The three analyses that the study runs on its sample of top scorers. Each leaves a report in ``out_dir``."""
+"""The analyses of the sample of top scorers. Those that take ``out_dir`` leave a report of each fit there."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.alternatives import OTHER_GROUP
-from choicespark.models.multinomial import fit_on_score
+from choicespark.models.multinomial import choice_counts, fit_on_score
 from choicespark.models.multinomial_scoring import MultinomialModel
 from choicespark.models.report import report_fit
 from choicespark.models.shared_menu import SharedMenu, Slope, compare_shares, marginal_effects
 from choicespark.sources.csv_export import load_coefficients, save_coefficients
+from choicespark.sources.tables import small_table
 
 
 def multinomial_effects(counts: DataFrame, out_dir: str) -> DataFrame:
@@ -43,6 +45,36 @@ def counterfactual_shares(menu: SharedMenu, out_dir: str, pattern: str = OTHER_G
     return compare_shares(menu.calibrated(g_before), remaining.calibrated(g_after), g_before, g_after)
 
 
+def fitted_probabilities(sample: DataFrame) -> DataFrame:
+    """Each chooser's reported probabilities under the multinomial logit fitted to them; none without a fit."""
+    fit = fit_on_score(choice_counts(sample, "score"))
+    model = MultinomialModel(fit.coefficients(sample.sparkSession).dropna())
+    return model.probabilities(sample.where(~F.col("alt").isin(fit.dropped)))
+
+
+def model_comparison(sample: DataFrame) -> DataFrame:
+    """Four models of the choosers' ``alt``, fitted to the same choosers so that their losses compare.
+
+    ``equal_shares`` knows nothing, ``quality`` is the conditional logit, ``shares`` has only intercepts and
+    ``score`` is the multinomial logit. Choosers whom either logit would drop are left out of all four.
+    """
+    counts = choice_counts(sample.where("quality IS NOT NULL"), "score", "quality")
+    on_score = fit_on_score(counts)
+    kept = counts.where(~F.col("alt").isin(on_score.dropped))
+    menu = SharedMenu.of(kept.groupBy("alt", "quality").agg(F.sum("n").alias("n_choosers")))
+    n, free = menu.n_choosers.sum(), len(menu.alts) - 1
+    models = [
+        ("equal_shares", n, 0, n * np.log(max(len(menu.alts), 1))),
+        ("quality", n, 1, menu.fit().loss),
+        ("shares", n, free, menu.n_choosers @ np.log(n / menu.n_choosers)),
+        ("score", n, 2 * free, on_score.solution.loss),
+    ]
+    fits = small_table(menu.spark, models if n else [], "model STRING, n_choosers BIGINT, n_parameters INT, nll DOUBLE")
+    return fits.selectExpr(
+        "*", "2 * (nll + n_parameters) AS aic", f"1 - try_divide(nll, n_choosers * ln({free + 1})) AS pseudo_r2"
+    )
+
+
 def _reported_slope(menu: SharedMenu, out_dir: str, model: str) -> float | None:
     solution = menu.fit()
     report_fit(menu.spark, out_dir, model, solution, list(menu.dropped))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import unless_missing
 from choicespark.functions.ranked_lists import UNPLACED, Rule, admitting_slot, choice_label, slots_of, value_at
-from choicespark.operators.applications import admissions, applications, open_slot, school_admissions
+from choicespark.operators.applications import applications, open_slot, school_admissions
 from choicespark.operators.directory import canonical_schools
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import accumulate_by_score

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.functions.numeric import unless_missing
+from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
 
 
@@ -15,6 +17,16 @@ def canonical_schools(schools: DataFrame) -> DataFrame:
     return first_per_key(schools, ["schoolcode"], fullest_first).where("schoolname IS NOT NULL")
 
 
+def fullest_names(schools: DataFrame) -> DataFrame:
+    """All rows that tie for their code's longest name: those among which file order picks the canonical one."""
+    measured = schools.withColumn("name_length", F.length("schoolname"))
+    longest = measured.groupBy("schoolcode").agg(
+        unless_missing(F.max("name_length"), "schoolname").alias("name_length")
+    )
+    known = Lookup(longest.where("name_length IS NOT NULL"), "schoolcode", "name_length")
+    return known.attach(measured, "left_semi").drop("name_length")
+
+
 def home_locations(districts: DataFrame) -> DataFrame:
     """``jsslong`` and ``jsslat`` of each district name; of rows that share a name, the earliest."""
     named_once = first_per_key(districts, ["jssdistrict"], ["district_id"])

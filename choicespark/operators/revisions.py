@@ -37,7 +37,8 @@ def register_changes(register: DataFrame, revisions: DataFrame) -> DataFrame:
     in_force = register.where("revision_id IS NOT NULL").selectExpr(
         "student_id AS held_student", "revised_at AS held_at", "revision_id AS held_id"
     )
-    outranked = "student_id = held_student AND (held_at > revised_at OR held_at = revised_at AND held_id >= revision_id)"
+    outranked = """student_id = held_student
+        AND (held_at > revised_at OR (held_at = revised_at AND held_id >= revision_id))"""
     return latest_revisions(revisions).join(in_force, F.expr(outranked), "left_anti").select(*register.columns)
 
 

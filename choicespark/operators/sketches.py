@@ -17,7 +17,9 @@ from choicespark.sources.workspace import checkpoint_and_measure
 # 2^14 HyperLogLog buckets give a relative standard error of 0.8%.
 _HLL_BITS = 14
 # Quantile sketches are off by at most 1 / _QUANTILE_ACCURACY in rank.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 4_000
+# They can be merged in one step only, so no more than this many tasks build them, however large the input.
+_MAX_QUANTILE_TASKS = 10_000
 # Every task holds a sketch of a frequent key. They are merged in this many groups before the final merge.
 _MERGE_GROUPS = 128
 
@@ -102,5 +104,6 @@ def _sketch(values: Sequence[str]) -> str:
 
 def _percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    sketched = rows.groupBy(key).agg(F.count("*").alias("n"), estimates.alias("estimates"))
+    groups = rows.coalesce(_MAX_QUANTILE_TASKS).groupBy(key)
+    sketched = groups.agg(F.count("*").alias("n"), estimates.alias("estimates"))
     return sketched.selectExpr(key, "n", *(f"estimates[{i}] AS p{percent}" for i, percent in enumerate(percents)))

@@ -1,15 +1,14 @@
-"""Faults in student records that silently shift an admission or void a statistic."""
+"""Faults in student records that silently shift an admission, or void or inflate a statistic."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.functions.ranked_lists import UNPLACED, repeats_earlier_slot, slots_of
+from choicespark.functions.ranked_lists import UNPLACED, repeats_earlier_slot, slot_columns, slots_of
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
+from choicespark.sources.workspace import checkpoint
 
 
 def with_issues(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
@@ -21,28 +20,64 @@ def with_issues(students: DataFrame, schools: DataFrame, districts: DataFrame) -
         students.sparkSession, [lambda: Lookup(codes, "schoolcode"), lambda: Lookup(names, "jssdistrict")]
     )
     probes = {f"known_school{slot}": [f"schoolcode{slot}"] for slot in slots}
-    checked = known_codes.attach_each(known_names.attach(students), "student_id", probes)
+    described = known_codes.attach_each(known_names.attach(students), "student_id", probes).withColumns(
+        {
+            "with_school": _slots_where("schoolcode{} IS NOT NULL", slots),
+            "with_program": _slots_where("program{} <> ''", slots),
+            "in_directory": _slots_where("known_school{} IS NOT NULL", slots),
+        }
+    )
     found = ", ".join(f"if({condition}, '{issue}', '')" for issue, condition in _conditions(slots).items())
-    return checked.select(*students.columns, F.expr(f"array_remove(array({found}), '') AS issues"))
+    # Exploding a single value keeps Spark from repeating all the checks inside a later filter on the issues.
+    return described.select(*students.columns, F.expr(f"explode(array(array_remove(array({found}), ''))) AS issues"))
+
+
+def duplicate_forms(students: DataFrame) -> DataFrame:
+    """Students whose record, apart from the id, equals that of ``first_student_id``; empty lists aside.
+
+    Only 8-byte fingerprints of all records are shuffled. Whole records are compared where one repeats.
+    """
+    record = [name for name in students.columns if name != "student_id"]
+    lists_a_school = F.coalesce(*slot_columns("schoolcode", slots_of(students))).isNotNull()
+    forms = students.where(lists_a_school).withColumn("fingerprint", F.xxhash64(*record))
+    repeated = Lookup(forms.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "fingerprint")
+    suspects = checkpoint(repeated.attach(forms, "left_semi").drop("fingerprint"))
+    firsts = Lookup(suspects.groupBy(*record).agg(F.min("student_id").alias("first_student_id")), *record)
+    return firsts.attach(suspects).where("student_id > first_student_id").select("student_id", "first_student_id")
+
+
+def unmatched_districts(students: DataFrame, districts: DataFrame) -> DataFrame:
+    """Home district names that are not on the district list, with the number of students who give them.
+
+    ``suggestion`` is the listed name that differs only in case, spacing and punctuation, if just one does.
+    """
+    letters = F.regexp_replace(F.lower("jssdistrict"), r"[^\p{L}\p{N}]", "")
+    listed = districts.where("jssdistrict <> ''").select("jssdistrict").distinct()
+    suggestions = listed.groupBy(letters.alias("letters")).agg(
+        F.expr("if(count(*) = 1, max(jssdistrict), NULL) AS suggestion")
+    )
+    given = students.where("jssdistrict <> ''").groupBy("jssdistrict").agg(F.count("*").alias("n_students"))
+    unmatched = given.join(listed, "jssdistrict", "left_anti").withColumn("letters", letters)
+    return Lookup(suggestions, "letters").attach(unmatched).drop("letters")
+
+
+def _slots_where(condition: str, slots: range) -> Column:
+    """A set of slots as the bits of a number, with slot 1 as the lowest bit."""
+    return F.expr(" | ".join(f"if({condition.format(slot)}, {2 ** (slot - 1)}L, 0L)" for slot in slots))
 
 
 def _conditions(slots: range) -> dict[str, str]:
     """SQL that is true where a record has the issue."""
-    placed = f"rankplace BETWEEN 1 AND {len(slots)}"
+    placed = f"rankplace >= 1 AND rankplace <= {len(slots)}"
+    repeats = (f"{repeats_earlier_slot(slot, 'schoolcode', 'program')} AND program{slot} <> ''" for slot in slots)
     return {
-        "no_school": " AND ".join(f"schoolcode{slot} IS NULL" for slot in slots),
-        "list_gap": _any(f"schoolcode{slot - 1} IS NULL AND schoolcode{slot} IS NOT NULL" for slot in slots[1:]),
-        "half_pair": _any(f"(schoolcode{slot} IS NULL) <> (coalesce(program{slot}, '') = '')" for slot in slots),
-        "repeated_choice": _any(
-            f"{repeats_earlier_slot(slot, 'schoolcode', 'program')} AND program{slot} <> ''" for slot in slots
-        ),
-        "unknown_school": _any(f"schoolcode{slot} IS NOT NULL AND known_school{slot} IS NULL" for slot in slots),
+        "no_school": "with_school = 0",
+        "list_gap": "with_school + 1 <> shiftleft(1L, bit_count(with_school))",
+        "half_pair": "with_school <> with_program",
+        "repeated_choice": " OR ".join(repeats),
+        "unknown_school": "(with_school & in_directory) <> with_school",
         "unknown_district": "known_district IS NULL",
         "bad_rank": f"NOT ({placed} OR rankplace = {UNPLACED})",
-        "placed_in_empty_slot": _any(f"rankplace = {slot} AND schoolcode{slot} IS NULL" for slot in slots),
+        "placed_in_empty_slot": f"if({placed}, bit_get(with_school, rankplace - 1) = 0, false)",
         "placed_without_score": f"{placed} AND score IS NULL",
     }
-
-
-def _any(conditions: Iterable[str]) -> str:
-    return " OR ".join(f"({condition})" for condition in conditions) or "false"

@@ -19,6 +19,11 @@ def canonical_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.canonical_schools(load(spark, data_dir, "schools"))
 
 
+def fullest_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every directory row that ties for its code's longest name, and so could have been the canonical one."""
+    return directory.fullest_names(load(spark, data_dir, "schools"))
+
+
 def school_directory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """School codes whose directory rows contradict each other or lack a name."""
     return directory.directory_conflicts(load(spark, data_dir, "schools"))

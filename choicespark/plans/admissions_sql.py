@@ -17,6 +17,12 @@ SELECT (SELECT count(*) FROM students) AS n_students,
 
 CANONICAL_SCHOOLS = f"{DEFINITIONS} SELECT * FROM directory"
 
+FULLEST_SCHOOL_NAMES = """
+SELECT * FROM schools
+WINDOW code AS (PARTITION BY schoolcode)
+QUALIFY length(schoolname) = max(length(schoolname)) OVER code AND bool_and(schoolname IS NOT NULL) OVER code
+"""
+
 SCHOOL_DIRECTORY_CONFLICTS = """
 SELECT schoolcode, count(*) AS n_rows,
        count(DISTINCT schoolname) FILTER (schoolname <> '') AS n_names,

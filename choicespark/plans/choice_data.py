@@ -35,7 +35,9 @@ def coarsening_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return choice_data.coarsening_loss(load(spark, data_dir, "students"))
 
 
-def estimation_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
+def estimation_sample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
+) -> DataFrame:
     """Store ``estimation_sample``: the k top scorers' first choices, with ties; empty with fewer choosers."""
     sample = choice_data.estimation_sample(load(spark, data_dir, "students"), k).hint("rebalance")
     return store(sample, out_dir or result_folder(spark, data_dir, "estimation_sample"), "estimation_sample")

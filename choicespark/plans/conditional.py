@@ -15,8 +15,12 @@ from choicespark.sources.workspace import result_folder
 # The slope on quality that goes with the intercepts in ``clogit_coefs``.
 SUPPLIED_SLOPE = 0.02
 
+_SLOPE_COLUMNS = "g DOUBLE, std_error DOUBLE, nll DOUBLE"
 
-def top_scorer_clogit(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
+
+def top_scorer_clogit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
+) -> DataFrame:
     """Fit the top scorers' first choice on quality, and give intercepts, shares and marginal effects."""
     out_dir = out_dir or result_folder(spark, data_dir, "top_scorer_clogit")
     return top_scorers.conditional_effects(_shared_menu(spark, data_dir, k), out_dir)
@@ -36,7 +40,7 @@ def clogit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     solution = menu.fit()
     report_fit(spark, out_dir or result_folder(spark, data_dir, "clogit_fit"), "clogit", solution, list(menu.dropped))
     row = (*Slope.of(solution), menu.n_choosers.sum(), len(menu.alts), sum(menu.dropped.values()), solution.iterations)
-    schema = "g DOUBLE, std_error DOUBLE, nll DOUBLE, n_choosers BIGINT, n_alts BIGINT, n_dropped BIGINT, iterations INT"
+    schema = f"{_SLOPE_COLUMNS}, n_choosers BIGINT, n_alts BIGINT, n_dropped BIGINT, iterations INT"
     return small_table(spark, [row], schema)
 
 
@@ -62,14 +66,14 @@ def clogit_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPL
 
 def clogit_fit_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit choice on quality, where every chooser has their own menu."""
-    solution, n_choosers, n_rows = menus.fit_slope(menus.counted_menus(load(spark, data_dir, "choice_sets")))
-    schema = "g DOUBLE, std_error DOUBLE, nll DOUBLE, n_choosers BIGINT, n_rows BIGINT, iterations INT"
+    solution, n_choosers, n_rows = menus.fit_slope(_own_menus(spark, data_dir))
+    schema = f"{_SLOPE_COLUMNS}, n_choosers BIGINT, n_rows BIGINT, iterations INT"
     return small_table(spark, [(*Slope.of(solution), n_choosers, n_rows, solution.iterations)], schema)
 
 
 def clogit_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 200, seed: int = 0) -> DataFrame:
     """The uncertainty of the slope on quality, from refits on resampled choosers."""
-    counted = menus.counted_menus(load(spark, data_dir, "choice_sets"))
+    counted = _own_menus(spark, data_dir)
     fit = menus.fit_slope(counted)
     g = Slope.of(fit.solution).g
     refits = () if g is None else menus.refit_resamples(counted, g, n_resamples, seed)
@@ -94,7 +98,16 @@ def menu_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIE
 
 def menu_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
     """Predicted shares on the choosers' own menus, before and after the matching alternatives are removed."""
-    return menus.counterfactual_shares(menus.counted_menus(load(spark, data_dir, "choice_sets")), pattern)
+    return menus.counterfactual_shares(_own_menus(spark, data_dir), pattern)
+
+
+def menu_independence_test(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
+    """Whether the slope survives removing the matching alternatives, as the counterfactual assumes."""
+    return menus.independence_test(_own_menus(spark, data_dir), pattern)
+
+
+def _own_menus(spark: SparkSession, data_dir: str) -> menus.Menus:
+    return menus.counted_menus(load(spark, data_dir, "choice_sets"))
 
 
 def _shared_menu(spark: SparkSession, data_dir: str, top: int | None = None) -> SharedMenu:

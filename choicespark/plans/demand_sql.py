@@ -27,6 +27,13 @@ FROM applicants GROUP BY schoolcode, program
 
 HOME_DISTRICT_APPLICANTS = f"{DEFINITIONS} SELECT * FROM home_applicants"
 
+DISTRICT_APPLICATION_FLOWS = f"""{DEFINITIONS}
+SELECT jssdistrict, sssdistrict, count(DISTINCT (student_id, slot)) AS n_applications,
+       count(DISTINCT student_id) FILTER (slot = 1) AS n_first_slot
+FROM (SELECT * FROM schools WHERE sssdistrict IS NOT NULL) RIGHT JOIN school_slots USING (schoolcode)
+GROUP BY jssdistrict, sssdistrict
+"""
+
 _LISTED_ONCE = """listed_once AS (
     SELECT schoolcode, student_id, score, min(slot) AS best_slot FROM school_slots GROUP BY ALL
 )"""

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from choicespark.operators.validation import with_issues
+from choicespark.operators import validation
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
 from choicespark.sources.csv_export import csv_record, export_csv
@@ -44,7 +44,7 @@ def export_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the students into ``clean_students`` and ``quarantined_students``, and list each one's issues."""
     out_dir = out_dir or result_folder(spark, data_dir, "validate_students")
-    checked = with_issues(*(load(spark, data_dir, table) for table in ("students", "schools", "districts")))
+    checked = validation.with_issues(*(load(spark, data_dir, table) for table in ("students", "schools", "districts")))
     quarantined, _ = side_by_side(
         spark,
         [
@@ -55,6 +55,16 @@ def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None =
     return quarantined.select("student_id", F.explode("issues").alias("issue"))
 
 
+def duplicate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms that were entered again under another id, and so count twice in every statistic."""
+    return validation.duplicate_forms(load(spark, data_dir, "students"))
+
+
+def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home district names that cost students their distances, with the name that was probably meant."""
+    return validation.unmatched_districts(load(spark, data_dir, "students"), load(spark, data_dir, "districts"))
+
+
 def _load_csv(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
     delivery = Delivery.open(spark, data_dir, table)
     typed, _ = side_by_side(

@@ -80,3 +80,21 @@ UNION SELECT student_id, 'bad_rank' FROM students WHERE rankplace NOT IN (1, 2,
 UNION SELECT student_id, 'placed_in_empty_slot' FROM slots WHERE slot = rankplace AND schoolcode IS NULL
 UNION SELECT student_id, 'placed_without_score' FROM slots WHERE slot = rankplace AND score IS NULL
 """
+
+DUPLICATE_FORMS = f"""
+SELECT student_id, min(student_id) OVER (PARTITION BY {", ".join(schemas.STUDENTS.names[1:])}) AS first_student_id
+FROM students
+WHERE coalesce(schoolcode1, schoolcode2, schoolcode3, schoolcode4, schoolcode5, schoolcode6) IS NOT NULL
+QUALIFY student_id > first_student_id
+"""
+
+UNMATCHED_DISTRICTS = r"""
+SELECT jssdistrict, count(*) AS n_students,
+       (SELECT CASE WHEN count(DISTINCT listed.jssdistrict) = 1 THEN max(listed.jssdistrict) END
+        FROM districts listed
+        WHERE listed.jssdistrict <> ''
+          AND regexp_replace(lower(listed.jssdistrict), '[^\pL\pN]', '', 'g')
+              = regexp_replace(lower(students.jssdistrict), '[^\pL\pN]', '', 'g')) AS suggestion
+FROM students ANTI JOIN districts USING (jssdistrict)
+WHERE jssdistrict <> '' GROUP BY jssdistrict
+"""

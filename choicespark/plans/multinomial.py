@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models import top_scorers
-from choicespark.models.multinomial import choice_counts, fit_multinomial, fit_on_score, fit_per_group
-from choicespark.models.multinomial_scoring import MultinomialModel, cross_validate
+from choicespark.models.multinomial import choice_counts, fit_multinomial, fit_on_score
+from choicespark.models.multinomial_scoring import MultinomialModel
+from choicespark.models.multinomial_splits import cross_validate, fit_per_group
 from choicespark.models.report import report_fit
-from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, program_group_choosers
+from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, estimation_sample, program_group_choosers
 from choicespark.operators.ordering import top_k_with_ties
 from choicespark.sources.csv_export import save_coefficients
 from choicespark.sources.tables import load, load_for_fan_out
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.workspace import checkpoint, result_folder
 
 
 def top_scorer_mnl(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
@@ -23,6 +24,18 @@ def top_scorer_mnl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return top_scorers.multinomial_effects(counts, out_dir or result_folder(spark, data_dir, "top_scorer_mnl"))
 
 
+def top_scorer_probabilities(spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE) -> DataFrame:
+    """Every top scorer's probability of each alternative, under the model fitted to the top scorers."""
+    sample = top_k_with_ties(choosers(load(spark, data_dir, "students")), "score", k, all_if_fewer=True)
+    return top_scorers.fitted_probabilities(checkpoint(sample.hint("rebalance")))
+
+
+def top_scorer_model_comparison(spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE) -> DataFrame:
+    """How well score and quality each explain the top scorers' first choices, by likelihood and AIC."""
+    sample = estimation_sample(load(spark, data_dir, "students"), k, all_if_fewer=True)
+    return top_scorers.model_comparison(sample.withColumnsRenamed({"choice_rev": "alt", "rev_quality": "quality"}))
+
+
 def mnl_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit all choosers' first choice on score, and save the coefficients as ``mnl_coefs.csv``."""
     out_dir = out_dir or result_folder(spark, data_dir, "mnl_fit")

@@ -11,17 +11,19 @@ from choicespark.operators.admissions import school_intake
 from choicespark.operators.revisions import current_students, in_batches, new_register, register_changes, school_changes
 from choicespark.session import side_by_side
 from choicespark.sources.tables import load
-from choicespark.sources.versioned import VersionedTable
+from choicespark.sources.versioned import KeyedTable
 from choicespark.sources.workspace import checkpoint, new_state_folder
 
 
-def merge_student_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_student_revisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the revisions into the stored ``student_register``, and return the students who remain.
 
     The students are written once. Each batch then commits only the records that it changes.
     """
     out_dir = out_dir or new_state_folder(spark, "merge_student_revisions")
-    register = VersionedTable(spark, f"{out_dir}/student_register", ["student_id"])
+    register = KeyedTable(spark, f"{out_dir}/student_register", ["student_id"])
     register.replace(new_register(load(spark, data_dir, "students")), version=0)
     for batch in in_batches(load(spark, data_dir, "student_revisions"), batches):
         register.upsert(register_changes(register.read(), batch), register.next_version)
@@ -32,7 +34,7 @@ def refresh_school_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     """Update the stored ``school_intake`` for the revisions, and show each affected school before and after."""
     out_dir = out_dir or new_state_folder(spark, "refresh_school_stats")
     students, revisions = load(spark, data_dir, "students"), load(spark, data_dir, "student_revisions")
-    stored = VersionedTable(spark, f"{out_dir}/school_intake", ["schoolcode"])
+    stored = KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"])
     changes, _ = side_by_side(
         spark,
         [

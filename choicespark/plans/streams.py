@@ -36,7 +36,9 @@ def stream_placement_distance(spark: SparkSession, data_dir: str, out_dir: str |
     return live_tables.placements(load_stream(spark, data_dir, "students"), schools, districts, out_dir).catch_up()
 
 
-def stream_top_scorers(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
+def stream_top_scorers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
+) -> DataFrame:
     """Keep the list of top scorers and their first choices current as exam results arrive."""
     out_dir = out_dir or new_state_folder(spark, "stream_top_scorers")
     return live_tables.top_scorers(load_stream(spark, data_dir, "students"), out_dir, k).catch_up()

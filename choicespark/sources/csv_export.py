@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from choicespark.sources import schemas
+from choicespark.sources import files, schemas
 from choicespark.sources.csv_delivery import MISSING
 
 
@@ -37,13 +37,14 @@ def export_csv(rows: DataFrame, out_dir: str, table: str) -> None:
         F.concat_ws("\n", F.when(opens_file, header), "record")
     )
     writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
-    writer.text(f"{out_dir}/{table}.csv", compression="none", lineSep="\n")
+    writer.text(files.claim(rows.sparkSession, out_dir, f"{table}.csv"), compression="none", lineSep="\n")
 
 
 def save_coefficients(coefficients: DataFrame, out_dir: str) -> None:
     """Write multinomial coefficients with their labels to ``<out_dir>/mnl_coefs.csv``, at full precision."""
+    path = files.claim(coefficients.sparkSession, out_dir, "mnl_coefs.csv")
     writer = coefficients.select(*schemas.MNL_COEFS.names).coalesce(1).write.mode("overwrite")
-    writer.csv(f"{out_dir}/mnl_coefs.csv", header=True, nullValue=MISSING, escape='"')
+    writer.csv(path, header=True, nullValue=MISSING, escape='"')
 
 
 def load_coefficients(spark: SparkSession, out_dir: str) -> DataFrame:

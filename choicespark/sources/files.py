@@ -30,3 +30,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, out_dir: str, name: str) -> str:
+    """The path of a result that may be replaced. Anything there that this library did not write is an error.
+
+    A hidden note beside the result records the claim. It is written first, so it outlives a failed write.
+    """
+    path, note = f"{out_dir}/{name}", f"{out_dir}/.{name}.replaceable"
+    if not exists(spark, note):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by choicespark and will not be replaced")
+        write_text(spark, note, "")
+    return path

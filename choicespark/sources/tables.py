@@ -1,4 +1,4 @@
-"""Parquet tables, and the two doors between Spark and model-sized Python values."""
+"""Parquet tables, and moving model-sized values between Spark and Python."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from choicespark.sources import schemas
+from choicespark.sources import files, schemas
 
 # The most rows of a table that describes a model, such as one row per alternative.
 MAX_MODEL_ROWS = 100_000
@@ -36,7 +36,7 @@ def store(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
 
     The layout is the one that ``load`` reads, so one job's output folder can be another's input.
     """
-    path = f"{out_dir}/{table}.parquet"
+    path = files.claim(rows.sparkSession, out_dir, f"{table}.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

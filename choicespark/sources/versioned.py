@@ -1,11 +1,13 @@
-"""A keyed Parquet table that takes small updates without being rewritten, and survives a stop at any point.
+"""Parquet tables that take small updates without being rewritten, and survive a stop at any point.
 
-Each update is a new numbered folder, either a whole ``snapshot`` or just the ``changes``, and counts only
-once Spark has marked it complete. Complete folders are never altered or removed. One writer at a time.
+Each update is a new numbered folder, which counts only once Spark has marked it complete. Complete folders
+are never altered or removed. Writing a version that already exists does nothing, so a job can safely repeat
+its last step. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,32 +22,63 @@ CHANGES_PER_SNAPSHOT = 8
 
 
 class VersionedTable:
-    """The table stored under ``path``, with one row per value of the non-null ``keys``.
+    """The folders ``<path>/<version>.<kind>`` of one table."""
 
-    Writing a version that already exists does nothing, so a job can safely repeat its last step.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._spark, self._path, self._keys = spark, path, list(keys)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._schema = None
-        self._complete: dict[str, list[int]] = {"snapshot": [], "changes": []}
-        for marker in files.matching(spark, f"{path}/*.{{snapshot,changes}}/_SUCCESS"):
+        self._complete: dict[str, list[int]] = defaultdict(list)
+        for marker in files.matching(spark, f"{path}/[0-9]*.*/_SUCCESS"):
             version, kind = marker.split("/")[-2].split(".")
             self._complete[kind].append(int(version))
 
     @property
     def next_version(self) -> int:
         """The number that follows the latest complete version; 0 for a table never written."""
-        return max(self._complete["snapshot"] + self._complete["changes"], default=-1) + 1
+        return max((version for versions in self._complete.values() for version in versions), default=-1) + 1
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self._path}/{version:09d}.{kind}"
+
+    def _read(self, kind: str, *versions: int) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"{self._path} has no complete version")
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        rows = reader.parquet(*(self._folder(kind, version) for version in versions))
+        self._schema = rows.schema
+        return rows
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(kind, version))
+        self._complete[kind].append(version)
+        self._schema = self._schema or rows.schema
+
+
+class AppendOnlyTable(VersionedTable):
+    """A table to which every version adds rows."""
+
+    def read(self) -> DataFrame:
+        return self._read("rows", *self._complete["rows"])
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        if version >= self.next_version:
+            self._write(rows, "rows", version)
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per value of the non-null ``keys``; a version is a snapshot or a set of changes."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self._keys = list(keys)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         version = self.next_version - 1 if version is None else version
-        base = max((number for number in self._complete["snapshot"] if number <= version), default=None)
-        if base is None:
-            raise FileNotFoundError(f"{self._path} has no complete version")
-        rows = self._read("snapshot", base)
-        later = [number for number in self._complete["changes"] if base < number <= version]
+        snapshots = [number for number in self._complete["snapshot"] if number <= version]
+        rows = self._read("snapshot", *snapshots[-1:])
+        later = [number for number in self._complete["changes"] if snapshots[-1] < number <= version]
         if later:
             numbered = [self._read("changes", number).withColumn("_version", F.lit(number)) for number in later]
             changes = reduce(lambda left, right: left.union(right), numbered)
@@ -57,33 +90,27 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content."""
         if version >= self.next_version:
-            self._write(rows, "snapshot", version)
+            self._write_snapshot(rows, version)
 
     def upsert(self, rows: DataFrame, version: int, delete_where: str = "false") -> None:
         """Insert or overwrite ``rows`` by key; those that meet ``delete_where`` delete their key instead."""
         if version < self.next_version:
             return
+        deleted = F.expr(f"({delete_where}) IS TRUE")
         if not self._complete["snapshot"]:
-            self.replace(rows.where(f"({delete_where}) IS NOT TRUE"), version)
+            self._write_snapshot(rows.where(~deleted), version)
             return
-        self._write(rows, "changes", version, delete_where)
-        base = max(self._complete["snapshot"])
-        if sum(number > base for number in self._complete["changes"]) >= CHANGES_PER_SNAPSHOT:
-            self._write(self.read(), "snapshot", version)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self._path}/{version:09d}.{kind}"
-
-    def _read(self, kind: str, version: int) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.parquet(self._folder(kind, version))
-        self._schema = rows.schema
-        return rows
-
-    def _write(self, rows: DataFrame, kind: str, version: int, delete_where: str = "false") -> None:
-        marked = rows.withColumn("_deleted", F.expr(f"({delete_where}) IS TRUE"))
-        writer = marked.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, version))
-        self._complete[kind].append(version)
-        if kind == "snapshot":
-            self._schema = marked.schema
+        self._write(rows.withColumn("_deleted", deleted), "changes", version)
+        pending = [number for number in self._complete["changes"] if number > self._complete["snapshot"][-1]]
+        if len(pending) >= CHANGES_PER_SNAPSHOT:
+            self._write_snapshot(self.read(), version)
+
+    def add(self, increments: DataFrame, version: int, delete_where: str = "false") -> None:
+        """Like ``upsert``, for a table of counts: add ``increments`` to the stored counts of their keys."""
+        counts = [name for name in increments.columns if name not in self._keys]
+        stored = self.read().withColumnsRenamed({name: f"_stored_{name}" for name in counts})
+        totals = [f"{name} + coalesce(_stored_{name}, 0) AS {name}" for name in counts]
+        self.upsert(increments.join(stored, self._keys, "left").selectExpr(*self._keys, *totals), version, delete_where)
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        self._write(rows.withColumn("_deleted", F.lit(False)), "snapshot", version)

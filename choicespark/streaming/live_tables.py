@@ -1,14 +1,11 @@
-"""The tables that streams maintain. Each function returns a ``LiveTable``, ready to be run or started."""
+"""The tables that streams maintain. Each function returns a ``LiveTable`` that is ready to run."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from choicespark.functions.ranked_lists import slot_columns, slots_of
 from choicespark.operators.admissions import CHOICE, choice_intake
@@ -20,64 +17,66 @@ from choicespark.operators.revisions import new_register, register_changes
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import Delivery
 from choicespark.sources.tables import small_table
-from choicespark.sources.versioned import VersionedTable
+from choicespark.sources.versioned import AppendOnlyTable, KeyedTable
 from choicespark.sources.workspace import checkpoint
-from choicespark.streaming.runner import appending_to, catch_up, updating
+from choicespark.streaming.runner import LiveTable, appending_to, first_sightings, updating
 
 _SECONDS_PER_DAY = 86_400
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """The streaming writers that maintain a stored table, and a way to read it."""
-
-    spark: SparkSession
-    writers: Sequence[DataStreamWriter]
-    read: Callable[[], DataFrame]
-
-    def catch_up(self) -> DataFrame:
-        """Process what has arrived since the last run, and return the stored table."""
-        catch_up(self.spark, *self.writers)
-        return self.read()
-
-
 def typed_records(delivery: Delivery, out_dir: str, table: str) -> LiveTable:
     """Each distinct record of a streamed delivery, however late its repeats come; rejects go beside it."""
-    records = delivery.accepted().drop("line_id").dropDuplicates()
-    rejects = appending_to(delivery.rejected(), out_dir, f"rejected_{table}")
-    return _appended(records, out_dir, table, rejects)
+    records = first_sightings(delivery.accepted().drop("line_id"))
+    stored = AppendOnlyTable(records.sparkSession, f"{out_dir}/{table}")
+    stored.append(_no_rows(records), 0)
+    writers = [
+        updating(records, stored, f"{out_dir}/progress/{table}", stored.append),
+        appending_to(delivery.rejected(), out_dir, f"rejected_{table}"),
+    ]
+    return LiveTable(records.sparkSession, writers, stored.read)
 
 
 def placements(students: DataFrame, schools: DataFrame, districts: DataFrame, out_dir: str) -> LiveTable:
     """Each streamed student's placement with its school and distance; the directory is read once per run."""
-    return _appended(placement_distance(students, schools, districts), out_dir, "placements")
+    spark, placed = students.sparkSession, placement_distance(students, schools, districts)
+    read = partial(spark.read.schema(placed.schema).parquet, f"{out_dir}/placements")
+    return LiveTable(spark, [appending_to(placed, out_dir, "placements")], read)
 
 
 def choice_stats(students: DataFrame, out_dir: str) -> LiveTable:
     """Size, cutoff and quality of every choice; a batch writes only the choices that it changes."""
-    return _upserted(choice_intake(students), CHOICE, out_dir, "choice_stats")
+    changed = choice_intake(students)
+    stored = KeyedTable(students.sparkSession, f"{out_dir}/choice_stats", CHOICE)
+    stored.replace(_no_rows(changed), 0)
+    writer = updating(changed, stored, f"{out_dir}/progress/choice_stats", stored.upsert)
+    return LiveTable(students.sparkSession, [writer], stored.read)
 
 
 def daily_revisions(revisions: DataFrame, out_dir: str) -> LiveTable:
     """Revisions, withdrawals and distinct students revised, by the UTC day on which they were made.
 
     A stream cannot count distinct values. Each row is therefore split into a sighting of the revision and a
-    sighting of the student, and only first sightings are counted.
+    sighting of the student, and only first sightings are added to the stored counts.
     """
     sightings = revisions.selectExpr(
         f"date_from_unix_date(int(floor(unix_seconds(revised_at) / {_SECONDS_PER_DAY}))) AS revision_day",
         "stack(2, if(withdrawn, 'withdrawal', 'correction'), revision_id, 'student', student_id) AS (kind, id)",
     )
-    per_day = (
-        sightings.dropDuplicates()
-        .groupBy("revision_day")
-        .agg(
+
+    def per_day(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("revision_day").agg(
             F.expr("count_if(kind <> 'student') AS n_revisions"),
             F.expr("count_if(kind = 'withdrawal') AS n_withdrawals"),
             F.expr("count_if(kind = 'student') AS n_students"),
         )
-    )
-    return _upserted(per_day, ["revision_day"], out_dir, "daily_revisions")
+
+    def update(batch: DataFrame, version: int) -> None:
+        stored.add(per_day(batch), version)
+
+    stored = KeyedTable(revisions.sparkSession, f"{out_dir}/daily_revisions", ["revision_day"])
+    stored.replace(_no_rows(per_day(sightings)), 0)
+    writer = updating(first_sightings(sightings), stored, f"{out_dir}/progress/daily_revisions", update)
+    return LiveTable(revisions.sparkSession, [writer], stored.read)
 
 
 def top_scorers(students: DataFrame, out_dir: str, k: int = SAMPLE_SIZE) -> LiveTable:
@@ -86,7 +85,8 @@ def top_scorers(students: DataFrame, out_dir: str, k: int = SAMPLE_SIZE) -> Live
     The threshold only ever rises, so the stored list is all the state there is.
     """
     arriving = choosers(students)
-    leaders = _starting_empty(arriving, ["student_id"], f"{out_dir}/top_scorers")
+    leaders = KeyedTable(students.sparkSession, f"{out_dir}/top_scorers", ["student_id"])
+    leaders.replace(_no_rows(arriving), 0)
 
     def update(batch: DataFrame, version: int) -> None:
         contenders = batch.unionByName(leaders.read())
@@ -104,8 +104,8 @@ def first_choice_demand(students: DataFrame, revisions: DataFrame, out_dir: str)
     version, so a stop between the two writes is made good when the batch is repeated.
     """
     spark = students.sparkSession
-    register = VersionedTable(spark, f"{out_dir}/first_choices", ["student_id"])
-    demand = VersionedTable(spark, f"{out_dir}/first_choice_demand", ["schoolcode"])
+    register = KeyedTable(spark, f"{out_dir}/first_choices", ["student_id"])
+    demand = KeyedTable(spark, f"{out_dir}/first_choice_demand", ["schoolcode"])
     first_school = F.coalesce(*slot_columns("schoolcode", slots_of(students))).alias("schoolcode")
     initial = new_register(students.select("student_id", first_school))
     side_by_side(spark, [partial(register.replace, initial, 0), partial(demand.replace, _tally(_votes(initial, 1)), 0)])
@@ -115,14 +115,7 @@ def first_choice_demand(students: DataFrame, revisions: DataFrame, out_dir: str)
         changes = checkpoint(register_changes(before, batch))
         register.upsert(changes, version)
         overwritten = Lookup(changes.select("student_id"), "student_id").attach(before, "left_semi")
-        shifts = _tally(_votes(changes, 1).union(_votes(overwritten, -1)))
-        counts = shifts.join(demand.read().toDF("schoolcode", "had_first", "had_revised"), "schoolcode", "left")
-        updated = counts.selectExpr(
-            "schoolcode",
-            "n_first + coalesce(had_first, 0) AS n_first",
-            "n_revised + coalesce(had_revised, 0) AS n_revised",
-        )
-        demand.upsert(updated, version, delete_where="n_first = 0")
+        demand.add(_tally(_votes(changes, 1).union(_votes(overwritten, -1))), version, delete_where="n_first = 0")
 
     arriving = revisions.select("student_id", first_school, "revision_id", "revised_at", "withdrawn")
     writer = updating(arriving, demand, f"{out_dir}/progress/first_choice_demand", update)
@@ -138,19 +131,5 @@ def _tally(votes: DataFrame) -> DataFrame:
     return votes.groupBy("schoolcode").agg(F.sum("n_first").alias("n_first"), F.sum("n_revised").alias("n_revised"))
 
 
-def _appended(rows: DataFrame, out_dir: str, table: str, *others: DataStreamWriter) -> LiveTable:
-    spark = rows.sparkSession
-    writers = [appending_to(rows, out_dir, table), *others]
-    return LiveTable(spark, writers, lambda: spark.read.schema(rows.schema).parquet(f"{out_dir}/{table}"))
-
-
-def _upserted(aggregates: DataFrame, keys: Sequence[str], out_dir: str, table: str) -> LiveTable:
-    stored = _starting_empty(aggregates, keys, f"{out_dir}/{table}")
-    writer = updating(aggregates, stored, f"{out_dir}/progress/{table}", stored.upsert)
-    return LiveTable(aggregates.sparkSession, [writer], stored.read)
-
-
-def _starting_empty(rows: DataFrame, keys: Sequence[str], path: str) -> VersionedTable:
-    table = VersionedTable(rows.sparkSession, path, keys)
-    table.replace(small_table(rows.sparkSession, [], rows.schema), 0)
-    return table
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return small_table(stream.sparkSession, [], stream.schema)

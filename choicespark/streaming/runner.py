@@ -1,12 +1,14 @@
-"""Reading a table as a stream, and running streaming writers until they have caught up."""
+"""Reading a table as a stream, storing its batches exactly once, and running until all input is processed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from choicespark.sources import schemas
 from choicespark.sources.versioned import VersionedTable
@@ -23,6 +25,33 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """The streaming writers that maintain a stored table, and a way to read it."""
+
+    spark: SparkSession
+    writers: Sequence[DataStreamWriter]
+    read: Callable[[], DataFrame]
+
+    @contextmanager
+    def running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        """Keep the table current for the length of a block, with a trigger such as ``processingTime``."""
+        with ExitStack() as cleanup:
+            queries = []
+            with _state_on_disk(self.spark):
+                for writer in self.writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    cleanup.callback(queries[-1].stop)
+            yield queries
+
+    def catch_up(self) -> DataFrame:
+        """Process what has arrived since the last run, stop, and return the stored table."""
+        with self.running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+        return self.read()
+
+
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stream ``<data_dir>/<table>.parquet``: a folder to which files are added, or a single file."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
@@ -31,6 +60,16 @@ def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first brings it. For use with ``updating``.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand. In
+    a stream the current time is that of the batch, so a row is new if it was only ever seen at one time.
+    """
+    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
+
+
 def appending_to(rows: DataFrame, out_dir: str, table: str) -> DataStreamWriter:
     """A writer that appends to ``<out_dir>/<table>``; readers see a batch's files only once it is complete."""
     return rows.writeStream.format("parquet").options(
@@ -59,18 +98,6 @@ def updating(
     return rows.writeStream.outputMode("update").option("checkpointLocation", progress_dir).foreachBatch(update_once)
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    with ExitStack() as running:
-        queries = []
-        with _state_on_disk(spark):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-                running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open; a stream copies them as it starts."""

@@ -11,7 +11,7 @@ from tests.support import student
 
 CODES = [10101, 10102, 101020, 20201, 20202, 30301, 303000000007, 77, 9, 0, -4012, 2**63 - 1]
 PROGRAMS = ["General Arts", "Visual Arts", "Home Economics", "Business", "General Science", "Field Crops"]
-ODD_PROGRAMS = ["", None, " ", "general arts", "NA", "\u00c9co", "E\u0301co", 'Draft ("2"), \\', "two\nlines", "x" * 1700]
+ODD_PROGRAMS = ["", None, " ", "general arts", "NA", "Éco", "Éco", 'Draft ("2"), \\', "a\nb", "x" * 1700]
 DISTRICTS = ["North", "South", "East, Lower", "L'Ouest", "", None, "north", "Atlantis"]
 RANKS = [1, 1, 1, 2, 2, 3, 4, 5, 6, 99, None, 0, -1, 7, -(2**31), 2**31 - 1]
 ALTS = [f"{area} {group}" for area in (101, 202, 303) for group in ("Arts", "Economics", "Others", "Science")]
@@ -20,12 +20,14 @@ ALTS = [f"{area} {group}" for area in (101, 202, 303) for group in ("Arts", "Eco
 def tables(seed: int = 0) -> dict[str, list]:
     random = Random(seed)
     students = [random_student(random, student_id) for student_id in random.sample(range(-200, 2000), 400)]
+    students += [{**record, "student_id": 3000 + copy} for copy, record in enumerate(students[:8] + students[:3])]
+    revised = [record["student_id"] for record in students[:60]] + [5000, 5001, 5002]
     schools, districts = _schools(random), _districts()
     return {
         "students": students,
         "schools": schools,
         "districts": districts,
-        "student_revisions": _revisions(random, [record["student_id"] for record in students[:60]] + [5000, 5001, 5002]),
+        "student_revisions": _revisions(random, revised),
         "choice_sets": _choice_sets(random),
         "mnl_coefs": [
             ("101 Arts", -900.0, 0.0),
@@ -34,7 +36,11 @@ def tables(seed: int = 0) -> dict[str, list]:
             ("77 Arts", 2.0, 0.004),
             ("77 NA", 2.0, 0.004),
         ],
-        "clogit_coefs": [(alt, 1000 + random.uniform(-2, 2)) for alt in ALTS[2:]] + [("101 Arts", 0.0), ("404 NA", 5.0)],
+        "clogit_coefs": [
+            ("101 Arts", 0.0),
+            *((alt, 1000 + random.uniform(-2, 2)) for alt in ALTS[2:]),
+            ("404 NA", 5.0),
+        ],
         "student_lines": _lines(random, [[record[name] for name in schemas.STUDENTS.names] for record in students]),
         "school_lines": _lines(random, schools),
         "district_lines": _lines(random, districts),
@@ -57,7 +63,8 @@ def _schools(random: Random) -> list[tuple]:
     names = ["Alpha", "ALPHA", "", " Al ", 'St "A", B', "\U0001f393" * 5, "\u00c9cole", "E\u0301cole"]
     rows = []
     for code in [*CODES[:7], 0, -4012, 555, 556, None] * 3:
-        place = random.choice([(0.0, 1.0), (-0.0, 1.0), (None, 2.0), *[(random.uniform(-3, 3), random.uniform(0, 6))] * 6])
+        anywhere = random.uniform(-3, 3), random.uniform(0, 6)
+        place = random.choice([(0.0, 1.0), (-0.0, 1.0), (None, 2.0), *[anywhere] * 6])
         rows.append((random.choice(names), code, random.choice(DISTRICTS[:6]), *place))
     rows += [
         (None, 30301, "North", 2.0, 2.0),
@@ -89,7 +96,8 @@ def _revisions(random: Random, student_ids: list[int]) -> list[dict]:
     for revision_id in random.sample(range(-50, 500), 150):
         student_id, withdrawn = random.choice(student_ids), random.random() < 0.25
         record = {"student_id": student_id} if withdrawn else random_student(random, student_id)
-        made = datetime(2025, 7, 1, tzinfo=UTC) + timedelta(hours=12 * random.randrange(8), microseconds=-random.randrange(2))
+        since_start = timedelta(hours=12 * random.randrange(8), microseconds=-random.randrange(2))
+        made = datetime(2025, 7, 1, tzinfo=UTC) + since_start
         revisions.append({**record, "revision_id": revision_id, "revised_at": made, "withdrawn": withdrawn})
     return revisions + random.sample(revisions, 30)
 
@@ -97,7 +105,8 @@ def _revisions(random: Random, student_ids: list[int]) -> list[dict]:
 def _choice_sets(random: Random) -> list[tuple]:
     rows = []
     for chooser_id in range(-20, 280):
-        menu = {alt: (random.gauss(300, 30), random.uniform(0, 80)) for alt in random.sample(ALTS, random.randint(1, 7))}
+        offered = random.sample(ALTS, random.randint(1, 7))
+        menu = {alt: (random.gauss(300, 30), random.uniform(0, 80)) for alt in offered}
         (chosen,) = random.choices(list(menu), [math.exp(0.02 * q - 0.03 * miles) for q, miles in menu.values()])
         for alt, features in menu.items():
             row = [chooser_id, alt, *features, int(alt == chosen)]

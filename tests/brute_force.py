@@ -73,7 +73,8 @@ def multinomial(choosers: list[tuple]) -> tuple[list[str], list[int], Fit]:
     alts = sorted(counts)
     free = np.eye(len(alts))[:, 1:]
     found = fit([(np.kron(free, [1.0, *values]), alts.index(alt)) for alt, *values in choosers])
-    coefficients, errors = (free @ values.reshape(len(alts) - 1, -1) for values in (found.coefficients, found.std_errors))
+    coefficients = free @ found.coefficients.reshape(len(alts) - 1, -1)
+    errors = free @ found.std_errors.reshape(len(alts) - 1, -1)
     return alts, [counts[alt] for alt in alts], Fit(coefficients, found.nll, errors)
 
 

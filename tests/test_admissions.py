@@ -101,7 +101,8 @@ def test_choice_stats(students, schools):
 
 
 def test_distances(students, schools, districts):
-    miles = {(row.student_id, row.slot): row.distance for row in application_distance(students, schools, districts).collect()}
+    located = application_distance(students, schools, districts)
+    miles = {(row.student_id, row.slot): row.distance for row in located.collect()}
     assert len(miles) == 54
     expected = {
         **dict.fromkeys([(1, 1), (3, 2), (8, 1)], 69.172),
@@ -125,7 +126,8 @@ def test_coarse_intake(students):
 
 def test_another_coarsening(students):
     by_region = Coarsening(prefix_length=1, program_groups={"Trades": ["Agriculture", "Business", "Technical"]})
-    assert_rows(coarse_intake(students, by_region).select("alt", "size"), [("1 Others", 3), ("2 Trades", 2), ("3 Trades", 1)])
+    sizes = coarse_intake(students, by_region).select("alt", "size")
+    assert_rows(sizes, [("1 Others", 3), ("2 Trades", 2), ("3 Trades", 1)])
 
 
 def test_the_sample_keeps_ties_and_alternatives_without_quality(students):

@@ -60,7 +60,8 @@ def test_bad_lines_are_rejected_with_a_reason(spark):
     assert delivery.accepted().count() == 0
 
 
-TRICKY_TEXT = st.text(st.sampled_from('",\\ \t\x00#\x85 \ufeff\uffffNAa') | st.characters(codec="utf-8", exclude_characters="\r\n"))
+TRICKY_CHARACTERS = st.sampled_from('",\\ \t\x00#\x85 ﻿￿NAa')
+TRICKY_TEXT = st.text(TRICKY_CHARACTERS | st.characters(codec="utf-8", exclude_characters="\r\n"))
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -109,4 +110,5 @@ def test_each_exported_file_has_one_header_and_a_rerun_replaces_them(spark, awkw
         header, *records = csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))
         assert header == ["", *schemas.STUDENTS.names[1:]]
         exported += records
-    assert sorted(exported) == sorted(["NA" if value is None else str(value) for value in row] for row in students.collect())
+    expected = [["NA" if value is None else str(value) for value in row] for row in students.collect()]
+    assert sorted(exported) == sorted(expected)

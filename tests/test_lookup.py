@@ -19,7 +19,8 @@ def skewed(spark):
 
 @pytest.fixture(scope="module")
 def attributes(spark):
-    return small_table(spark, [(1, "a"), (1, "b"), (None, "none"), (5, None), (999, "unused")], "key BIGINT, note STRING")
+    rows = [(1, "a"), (1, "b"), (None, "none"), (5, None), (999, "unused")]
+    return small_table(spark, rows, "key BIGINT, note STRING")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -1,6 +1,7 @@
 """Conditional logits on choosers' own menus, against brute force and in both layouts of the menus."""
 
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -20,6 +21,11 @@ def fit_of(counted):
     return brute_force.fit([situation(menu) for menu in counted])
 
 
+def without_others(counted):
+    shortened = [[offer for offer in menu if "Others" not in offer[0]] for menu in counted]
+    return [menu for menu in shortened if any(offer[1] for offer in menu)]
+
+
 def shares_of(counted, g):
     shares = Counter()
     for menu in counted:
@@ -38,7 +44,8 @@ def test_slope_matches_brute_force(spark, data_dir):
 def test_intercepts_and_slopes_match_brute_force(spark, data_dir):
     counted = list(brute_force.menus(data_dir, "quality", "distance").values())
     alts = sorted({offer[0] for menu in counted for offer in menu})
-    with_dummies = [[(alt, chosen, *(alt == other for other in alts), *x) for alt, chosen, *x in menu] for menu in counted]
+    dummies = dict(zip(alts, np.eye(len(alts))))
+    with_dummies = [[(alt, chosen, *dummies[alt], *features) for alt, chosen, *features in menu] for menu in counted]
     fit = brute_force.fit([situation(menu) for menu in with_dummies], penalised=len(alts))
     n_chosen = Counter(offer[0] for menu in counted for offer in menu if offer[1])
     expected = [(alt, n_chosen[alt], own, *fit.coefficients[-2:], fit.nll) for alt, own in zip(alts, fit.coefficients)]
@@ -47,14 +54,22 @@ def test_intercepts_and_slopes_match_brute_force(spark, data_dir):
 
 def test_counterfactual_matches_brute_force(spark, awkward_dir):
     counted = list(brute_force.menus(awkward_dir, "quality").values())
-    shortened = [[offer for offer in menu if "Others" not in offer[0]] for menu in counted]
-    remaining = [menu for menu in shortened if any(offer[1] for offer in menu)]
+    remaining = without_others(counted)
     (g_before,), (g_after,) = fit_of(counted).coefficients, fit_of(remaining).coefficients
     before, after = shares_of(counted, g_before), shares_of(remaining, g_after)
     expected = [(alt, p, after[alt], after[alt] - p, g_before, g_after) for alt, p in sorted(before.items())]
     assert_rows(conditional.menu_counterfactual_shares(spark, awkward_dir), expected, **CLOSE)
 
 
+def test_independence_test_matches_brute_force(spark, data_dir):
+    counted = list(brute_force.menus(data_dir, "quality").values())
+    before, after = fit_of(counted), fit_of(without_others(counted))
+    z = (abs(after.coefficients - before.coefficients) / np.sqrt(after.std_errors**2 - before.std_errors**2)).item()
+    slopes = (*before.coefficients, *before.std_errors, *after.coefficients, *after.std_errors)
+    expected = (*slopes, z**2, 2 * NormalDist().cdf(-z))
+    assert_rows(conditional.menu_independence_test(spark, data_dir), [expected], **CLOSE)
+
+
 def test_counterfactual_is_null_where_the_refit_has_no_optimum(spark):
     offers = [(1, "Arts", 2.0, 1), (1, "Others", 1.0, 0), (2, "Arts", 2.0, 0), (2, "Others", 1.0, 1)]
     choice_sets = frame(spark, "choice_sets", [(*offer[:3], None, offer[3]) for offer in offers])
@@ -89,7 +104,8 @@ def test_refits_equal_fits_on_materialised_resamples(spark, awkward_dir):
     expected = []
     for draw in resampling.new_draws(4, seed=7):
         copies = resampling.weights(np.array([hashes[chooser] for chooser in counted]), draw)
-        expected += list(fit_of([menu for menu, n in zip(counted.values(), copies) for _ in range(int(n))]).coefficients)
+        resample = [menu for menu, n in zip(counted.values(), copies) for _ in range(int(n))]
+        expected.append(fit_of(resample).coefficients.item())
     refits = menus.refit_resamples(menus.counted_menus(choice_sets.repartition(5)), 0.02, 4, seed=7)
     np.testing.assert_allclose(refits, expected, rtol=1e-6)
 
@@ -130,5 +146,6 @@ def test_effects_do_not_depend_on_how_menus_are_tiled(spark, awkward_dir, monkey
 def test_no_menus(spark, empty_dir):
     assert_rows(conditional.clogit_fit_menus(spark, empty_dir), [(None, None, None, 0, 0, 0)])
     assert_rows(conditional.clogit_bootstrap(spark, empty_dir), [(None, None, 0, 200)])
+    assert_rows(conditional.menu_independence_test(spark, empty_dir), [(None,) * 6])
     assert conditional.clogit_fit_quality_distance(spark, empty_dir).collect() == []
     assert conditional.menu_counterfactual_shares(spark, empty_dir).collect() == []

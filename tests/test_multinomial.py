@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from choicespark.models import blocks
-from choicespark.models.multinomial import choice_counts, fit_multinomial, fit_on_score, fit_per_group
-from choicespark.models.multinomial_scoring import MultinomialModel, cross_validate
+from choicespark.models.multinomial import choice_counts, fit_multinomial
+from choicespark.models.multinomial_scoring import MultinomialModel
+from choicespark.models.multinomial_splits import cross_validate, fit_per_group
 from choicespark.models.top_scorers import multinomial_effects
 from choicespark.plans import multinomial
 from choicespark.sources.csv_export import load_coefficients
@@ -22,6 +23,7 @@ from tests.support import assert_rows, configured, frame, student
 LN2 = log(2)
 # At score 0 the shares of A, B and C are 1/2, 1/4 and 1/4; at score 1 they are 1/4, 1/4 and 1/2.
 TWO_SCORES = [("A", 0)] * 4 + [("B", 0), ("C", 0), ("A", 1), ("B", 1)] * 2 + [("C", 1)] * 4
+TOP_150 = "(FROM choosers QUALIFY rank() OVER (ORDER BY score DESC) <= 150)"
 CLOSE = {"rel": 1e-6, "tol": 1e-9}
 
 
@@ -67,11 +69,13 @@ def test_degenerate_samples(spark, tmp_path, choosers, expected):
 
 
 def test_fit_and_standard_errors_match_brute_force(spark, awkward_dir, tmp_path):
-    alts, counts, fit = brute_force.multinomial(without_one_sided(select(awkward_dir, "SELECT alt, score FROM choosers")))
+    choosers = without_one_sided(select(awkward_dir, "SELECT alt, score FROM choosers"))
+    alts, counts, fit = brute_force.multinomial(choosers)
     fitted = multinomial.mnl_fit(spark, awkward_dir, str(tmp_path))
     expected = [(alt, n, *row, fit.nll) for alt, n, row in zip(alts, counts, fit.coefficients)]
     assert_rows(fitted.drop("iterations"), expected, **CLOSE)
-    assert sorted(load_coefficients(spark, str(tmp_path)).collect()) == fitted.select("alt", "intercept", "slope").collect()
+    reloaded = load_coefficients(spark, str(tmp_path))
+    assert sorted(reloaded.collect()) == fitted.select("alt", "intercept", "slope").collect()
     errors = [(alt, *row) for alt, row in zip(alts[1:], fit.std_errors[1:])]
     assert_rows(multinomial.mnl_standard_errors(spark, awkward_dir), errors, **CLOSE)
 
@@ -87,8 +91,7 @@ def test_predicted_totals_equal_observed_ones(spark, sample_dir):
 
 
 def test_top_scorer_effects_match_brute_force(spark, awkward_dir):
-    top = select(awkward_dir, "SELECT alt, score FROM choosers QUALIFY rank() OVER (ORDER BY score DESC) <= 150")
-    choosers = without_one_sided(top)
+    choosers = without_one_sided(select(awkward_dir, f"SELECT alt, score FROM {TOP_150}"))
     alts, counts, fit = brute_force.multinomial(choosers)
     intercepts, slopes = fit.coefficients.T
     p = np.array([softmax(intercepts + slopes * score) for _, score in choosers])
@@ -98,6 +101,35 @@ def test_top_scorer_effects_match_brute_force(spark, awkward_dir):
     assert_rows(multinomial.top_scorer_mnl(spark, awkward_dir, k=150), expected, **CLOSE)
 
 
+def test_top_scorer_probabilities_match_brute_force(spark, awkward_dir):
+    top = select(awkward_dir, f"SELECT student_id, alt, score FROM {TOP_150} ORDER BY student_id")
+    alts, _, fit = brute_force.multinomial(without_one_sided([row[1:] for row in top]))
+    expected = [
+        (student_id, alt, p if alt == alts[0] else p.clip(0.000001, 0.999999))
+        for student_id, own_alt, score in top
+        if own_alt in alts
+        for alt, p in zip(alts, softmax(fit.coefficients @ [1, score]))
+    ]
+    assert_rows(multinomial.top_scorer_probabilities(spark, awkward_dir, k=150), expected, **CLOSE)
+
+
+def test_model_comparison_matches_brute_force(spark, awkward_dir):
+    rated = select(awkward_dir, f"SELECT alt, score, quality FROM {TOP_150} JOIN alt_intake USING (alt)")
+    choosers = without_one_sided([(alt, score) for alt, score, quality in rated if quality is not None])
+    alts, counts, on_score = brute_force.multinomial(choosers)
+    on_quality = brute_force.shared_menu([(alt, quality) for alt, _, quality in rated if alt in alts])
+    _, _, on_nothing = brute_force.multinomial([(alt,) for alt, _, _ in rated if alt in alts])
+    blind = sum(counts) * log(len(alts))
+    fits = [
+        ("equal_shares", 0, blind),
+        ("quality", 1, on_quality.nll),
+        ("score", 2 * len(alts) - 2, on_score.nll),
+        ("shares", len(alts) - 1, on_nothing.nll),
+    ]
+    expected = [(model, sum(counts), size, nll, 2 * (nll + size), 1 - nll / blind) for model, size, nll in fits]
+    assert_rows(multinomial.top_scorer_model_comparison(spark, awkward_dir, k=150), expected, **CLOSE)
+
+
 @pytest.mark.parametrize("across_the_cluster", [False, True])
 def test_covariates_match_brute_force(spark, awkward_dir, monkeypatch, across_the_cluster):
     if across_the_cluster:
@@ -158,7 +190,8 @@ def test_many_tiny_groups_and_one_too_large_for_a_task(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_LOCAL_ROWS", 50)
     random = Random(1)
     sizes = [300, *(random.randint(1, 12) for _ in range(400))]
-    choosers = [(group, random.choice("ABCD"), random.randint(100, 600)) for group, n in enumerate(sizes) for _ in range(n)]
+    groups = [group for group, size in enumerate(sizes) for _ in range(size)]
+    choosers = [(group, random.choice("ABCD"), random.randint(100, 600)) for group in groups]
     chosen = spark.createDataFrame(pa.table(list(zip(*choosers)), ["home", "alt", "score"]))
     assert_rows(fit_per_group(chosen, "home"), expected_per_group(choosers), **CLOSE)
 
@@ -190,6 +223,8 @@ def test_cross_validation_of_folds_that_cannot_be_fitted(spark):
         multinomial.mnl_fit_covariates,
         multinomial.mnl_fit_by_district,
         multinomial.mnl_cross_validation,
+        multinomial.top_scorer_probabilities,
+        multinomial.top_scorer_model_comparison,
     ],
 )
 def test_no_students_give_no_rows(spark, empty_dir, job):

@@ -12,7 +12,8 @@ from tests.support import assert_rows, configured
 
 def test_rows_are_numbered_across_ranges_even_when_most_share_a_score(spark):
     random = Random(0)
-    rows = [(number, random.choice([300, 300, None, random.randrange(600)])) for number in random.sample(range(9999), 2000)]
+    ids = random.sample(range(9999), 2000)
+    rows = [(number, random.choice([300, 300, None, random.randrange(600)])) for number in ids]
     in_order = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(small_table(spark, rows, "id INT, score INT"), [F.desc_nulls_last("score"), "id"], "n")
@@ -24,7 +25,8 @@ def test_rows_are_numbered_across_ranges_even_when_most_share_a_score(spark):
 def test_running_figures_carry_over_the_whole_integer_range(spark):
     scores = [-(2**31), -65537, -1, 0, 1, 65535, 65536, 10**9, 2**31 - 1]
     heights = [None, None, 2.0, 1.0, None, 5.0, None, 4.0, 7.0]
-    per_score = small_table(spark, [(score, 2, height) for score, height in zip(scores, heights)], "score INT, n BIGINT, top DOUBLE")
+    rows = [(score, 2, height) for score, height in zip(scores, heights)]
+    per_score = small_table(spark, rows, "score INT, n BIGINT, top DOUBLE")
     highest = [None, None, 2, 2, 2, 5, 5, 5, 7]
     assert_rows(accumulate_by_score(per_score, ["n"], ["top"]), list(zip(scores, range(2, 20, 2), highest)))
 

@@ -27,7 +27,8 @@ def menu_of(spark, alternatives):
 def test_closed_form(spark, tmp_path, shift):
     """Each point of quality doubles the choosers, so the slope is ln 2 and no intercepts are needed."""
     alts = ["101 Arts", "101 Economics", "101 Others"]
-    menu = menu_of(spark, [*zip(alts, [1, 2, 4], [shift, shift + 1, shift + 2]), ("100 NA", 5, None), ("100 Arts", 0, 9)])
+    left_out = [("100 NA", 5, None), ("100 Arts", 0, 9)]
+    menu = menu_of(spark, [*zip(alts, [1, 2, 4], [shift, shift + 1, shift + 2]), *left_out])
     assert Slope.of(menu.fit()).nll == pytest.approx(7 * log(7) - 10 * LN2)
 
     in_49ths = [[6, -2, -4], [-2, 10, -8], [-4, -8, 12]]

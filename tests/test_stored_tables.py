@@ -9,7 +9,7 @@ from choicespark.operators.admissions import school_intake
 from choicespark.plans import admissions, admissions_sql, choice_data, ingest, revisions, revisions_sql
 from choicespark.sources import versioned, workspace
 from choicespark.sources.tables import collect_model_rows, load, small_table
-from choicespark.sources.versioned import VersionedTable
+from choicespark.sources.versioned import KeyedTable
 from tests import awkward
 from tests.brute_force import select
 from tests.support import add_file, assert_rows, assert_same, run_sql, student, write_tables
@@ -23,6 +23,13 @@ def test_a_rerun_replaces_the_result_in_the_shared_folder(spark, awkward_dir):
     assert_same(spark.read.parquet(f"{folder}/choice_stats.parquet"), run_sql(awkward_dir, admissions_sql.CHOICE_STATS))
 
 
+def test_a_table_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
+    data_dir = write_tables(tmp_path, students=[student(1, 300, {})])
+    with pytest.raises(FileExistsError):
+        ingest.load_students_csv(spark, data_dir, out_dir=data_dir)
+    assert load(spark, data_dir, "students").count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -37,7 +44,8 @@ def test_an_oversized_model_is_refused_rather_than_cut_short(spark):
 
 def test_every_student_is_either_clean_or_quarantined(spark, sample_dir, tmp_path):
     issues = ingest.validate_students(spark, sample_dir, str(tmp_path))
-    clean, quarantined = (spark.read.parquet(f"{tmp_path}/{kind}_students.parquet") for kind in ("clean", "quarantined"))
+    clean = spark.read.parquet(f"{tmp_path}/clean_students.parquet")
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_students.parquet")
     assert_same(clean.union(quarantined.drop("issues")), load(spark, sample_dir, "students"))
     assert_same(quarantined.select("student_id"), issues.select("student_id").distinct())
 
@@ -65,8 +73,8 @@ def test_versions_hold_upserts_and_deletes_across_snapshots_and_reopening(spark,
     monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 3)
     history = [[(1, 10), (2, 20), (3, 0)], [(2, 0), (3, 30)], [(2, 21), (3, 31), (9, 0)], [(1, 0)], [(4, None)]]
     for version, rows in enumerate(history):
-        VersionedTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, *rows), version, delete_where="value = 0")
-    table = VersionedTable(spark, str(tmp_path), ["key"])
+        KeyedTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, *rows), version, delete_where="value = 0")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, (4, 99)), version=4)
     assert_rows(table.read(), [(2, 21), (3, 31), (4, None)])
     assert_rows(table.read(2), [(1, 10), (2, 21), (3, 31)])
@@ -75,12 +83,12 @@ def test_versions_hold_upserts_and_deletes_across_snapshots_and_reopening(spark,
 
 
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, (1, 10)), 0)
     table.upsert(pairs(spark, (1, 11), (2, 20)), 1)
     next(tmp_path.glob("*.changes/_SUCCESS")).unlink()
 
-    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     assert_rows(table.read(), [(1, 10)])
     table.upsert(pairs(spark, (1, 12)), table.next_version)
     assert_rows(table.read(), [(1, 12)])
@@ -99,17 +107,18 @@ def test_late_and_repeated_revisions_end_in_the_same_tables(spark, tmp_path):
     merged = revisions.merge_student_revisions(spark, data_dir, out_dir, batches=2)
     revisions.refresh_school_stats(spark, data_dir, out_dir)
     assert_same(merged, run_sql(data_dir, revisions_sql.MERGE_STUDENT_REVISIONS))
-    assert_same(VersionedTable(spark, f"{out_dir}/school_intake", ["schoolcode"]).read(), school_intake(merged))
+    assert_same(KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"]).read(), school_intake(merged))
 
 
 def test_a_refresh_clears_a_school_that_only_an_earlier_revision_named(spark, tmp_path):
     def moved_to(school, day):
         made = datetime(2025, 7, day, tzinfo=UTC)
-        return student(1, 300, {1: (school, "Business")}, rankplace=1, revision_id=day, revised_at=made, withdrawn=False)
+        record = student(1, 300, {1: (school, "Business")}, rankplace=1)
+        return {**record, "revision_id": day, "revised_at": made, "withdrawn": False}
 
     data_dir = write_tables(tmp_path / "in", students=[student(1, 250, {1: (10, "Business")}, rankplace=1)])
     for day, school in enumerate([20, 30], start=1):
         add_file(data_dir, "student_revisions", [moved_to(school, day)])
         changes = revisions.refresh_school_stats(spark, data_dir, str(tmp_path))
     assert_rows(changes, [(10, 1, 0, 250, None, 250, None), (30, 0, 1, None, 300, None, 300)])
-    assert_rows(VersionedTable(spark, f"{tmp_path}/school_intake", ["schoolcode"]).read(), [(30, 1, 300, 300)])
+    assert_rows(KeyedTable(spark, f"{tmp_path}/school_intake", ["schoolcode"]).read(), [(30, 1, 300, 300)])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from choicespark.plans import streams, streams_sql
-from choicespark.sources.versioned import VersionedTable
+from choicespark.sources.versioned import KeyedTable
 from choicespark.streaming.runner import FILES_PER_BATCH_SETTING, STATE_SETTINGS
 from tests import awkward
 from tests.support import add_file, assert_same, configured, run_sql, write_tables
@@ -54,7 +54,7 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, tmp_path, name
 
 
 def test_a_stop_between_the_register_and_the_counts_is_made_good(spark, awkward_dir, tmp_path, monkeypatch):
-    upsert = VersionedTable.upsert
+    upsert = KeyedTable.upsert
 
     def fail_on_the_counts(table, rows, *arguments, **options):
         if "n_first" in rows.columns:
@@ -62,7 +62,7 @@ def test_a_stop_between_the_register_and_the_counts_is_made_good(spark, awkward_
         upsert(table, rows, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "upsert", fail_on_the_counts)
+        patch.setattr(KeyedTable, "upsert", fail_on_the_counts)
         streams.stream_first_choice_demand(spark, awkward_dir, str(tmp_path))
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)

@@ -18,7 +18,8 @@ def parse_with_sql(data_dir, folder):
     tables, n_rejected = {}, 0
     for table, lines in LINE_TABLES.items():
         schema = schemas.BY_TABLE[table]
-        parsed = run_sql(data_dir, f"FROM {parsed_lines(lines, schema)} WHERE line_no <> 1 ORDER BY line_id").to_pylist()
+        in_order = f"FROM {parsed_lines(lines, schema)} WHERE line_no <> 1 ORDER BY line_id"
+        parsed = run_sql(data_dir, in_order).to_pylist()
         records = [line for line in parsed if line["accepted"]]
         n_rejected += len(parsed) - len(records)
         for key in [schema.names[0], *(["jssdistrict"] if table == "districts" else [])]:
@@ -32,6 +33,7 @@ def expected_figures(typed_dir):
     choosers = without_one_sided(select(typed_dir, "SELECT alt, score FROM choosers"))
     alts, _, multinomial = brute_force.multinomial(choosers)
     rated = select(typed_dir, "SELECT alt, quality FROM choosers JOIN alt_intake USING (alt) WHERE quality IS NOT NULL")
+    remaining = [(alt, quality) for alt, quality in rated if "Others" not in alt]
     return {
         **run_sql(typed_dir, admissions_sql.ADMISSIONS_SUMMARY).to_pylist()[0],
         "n_admitting_choices": len(run_sql(typed_dir, admissions_sql.CHOICE_STATS)),
@@ -40,7 +42,7 @@ def expected_figures(typed_dir):
         "n_alts": len(alts),
         "mnl_nll": multinomial.nll,
         "clogit_g": brute_force.shared_menu(rated).coefficients.item(),
-        "counterfactual_g": brute_force.shared_menu([row for row in rated if "Others" not in row[0]]).coefficients.item(),
+        "counterfactual_g": brute_force.shared_menu(remaining).coefficients.item(),
     }
 
 
@@ -70,11 +72,13 @@ def test_the_command_line_runs_the_study_on_csv_files(spark, sample_dir, tmp_pat
     for table, lines in LINE_TABLES.items():
         folder = tmp_path / "in" / f"{table}.csv"
         folder.mkdir(parents=True)
-        for name, content in select(sample_dir, f"SELECT file_name, list(raw_line ORDER BY line_no) FROM {lines} GROUP BY 1"):
+        by_file = f"SELECT file_name, list(raw_line ORDER BY line_no) FROM {lines} GROUP BY file_name"
+        for name, content in select(sample_dir, by_file):
             (folder / name).write_text("".join(f"{line}\n" for line in content), encoding="utf-8")
 
     with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
-        cli.main(["admissions_study", f"{tmp_path}/in", "--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/figures"])
+        options = ["--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/figures"]
+        cli.main(["admissions_study", f"{tmp_path}/in", *options])
     assert "counterfactual_g" in capsys.readouterr().out
     typed_dir, n_rejected = parse_with_sql(sample_dir, tmp_path / "typed")
     figures = dict(spark.read.parquet(f"{tmp_path}/figures").collect())
