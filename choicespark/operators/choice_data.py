@@ -2,23 +2,26 @@
 
 A *chooser* is a scored student who lists a school. They choose the alternative (``alt``) of their first
 slot with a school, whether or not they were admitted there.
+
+Tables with one row per alternative are broadcast, but only after ``collect_model_rows`` has bounded them.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.alternatives import MISSING_PART, OTHER_GROUP, STANDARD_COARSENING, Coarsening
-from choicespark.functions.numeric import constant
+from choicespark.functions.numeric import constant, unless_missing
 from choicespark.functions.ranked_lists import Rule, admitting_slot, first_slot, slots_of
 from choicespark.operators.admissions import CHOICE, intake
 from choicespark.operators.applications import admissions, applications, first_choices, open_slot
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import kth_highest, top_k_with_ties
-from choicespark.sources.tables import collect_model_rows
+from choicespark.sources.tables import collect_model_rows, small_table
 from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
 
 # How many of the best-scoring choosers the models of the study are estimated on.
@@ -69,19 +72,14 @@ def alternatives(
     slots = slots_of(students)
     lowest = kth_highest(choosers(students, coarsening), "score", top) if top else None
     chooses = F.col("score").isNotNull() if lowest is None else F.col("score") >= lowest
-    roles = F.create_map(
-        F.lit("chosen"),
-        F.when(chooses, first_slot(slots, Rule.HAS_SCHOOL)),
-        F.lit("admitted"),
-        admitting_slot(slots, Rule.HAS_SCHOOL),
-    )
-    in_role = open_slot(students.select("*", F.explode(roles).alias("role", "slot")).where("slot IS NOT NULL"))
+    chosen_slot = F.when(chooses, first_slot(slots, Rule.HAS_SCHOOL))
+    roles = F.stack(F.lit(2), F.lit(False), chosen_slot, F.lit(True), admitting_slot(slots, Rule.HAS_SCHOOL))
     return (
-        intake(in_role, coarsening.label().alias("alt"), "role")
-        .groupBy("alt")
+        open_slot(students.select("*", roles.alias("admitted", "slot")).where("slot IS NOT NULL"))
+        .groupBy(coarsening.label().alias("alt"))
         .agg(
-            F.expr("sum(if(role = 'chosen', size, 0)) AS n_choosers"),
-            F.expr("max(if(role = 'admitted', quality, NULL)) AS quality"),
+            F.expr("count_if(NOT admitted) AS n_choosers"),
+            unless_missing(F.expr("avg(if(admitted, score, NULL))"), "score").alias("quality"),
         )
     )
 
@@ -158,11 +156,10 @@ def coarsening_loss(students: DataFrame, coarsening: Coarsening = STANDARD_COARS
 def one_hot(chosen: DataFrame) -> DataFrame:
     """Each chooser's alternative as an index and as indicators over all chosen alternatives, in label order."""
     levels = [row["alt"] for row in collect_model_rows(chosen.select("alt").distinct())]
-    index = F.array_position(constant(levels, "array<string>"), F.col("alt")).cast("int") - 1
-    return chosen.select("student_id", "alt", index.alias("alt_index")).withColumn(
-        "indicators",
-        F.expr(f"concat(array_repeat(0, alt_index), array(1), array_repeat(0, {len(levels) - 1} - alt_index))"),
-    )
+    indices = small_table(chosen.sparkSession, zip(levels, count()), "alt STRING, alt_index INT")
+    indicators = f"concat(array_repeat(0, alt_index), array(1), array_repeat(0, {len(levels) - 1} - alt_index))"
+    indexed = chosen.join(F.broadcast(indices), "alt", "left")
+    return indexed.selectExpr("student_id", "alt", "alt_index", f"{indicators} AS indicators")
 
 
 def long_choice_data(chosen: DataFrame, offered: DataFrame) -> DataFrame:
@@ -178,9 +175,9 @@ def long_choice_data(chosen: DataFrame, offered: DataFrame) -> DataFrame:
 def wide_choice_data(chosen: DataFrame, offered: DataFrame) -> DataFrame:
     """Each chooser with their own alternative's ``quality`` and one quality column per offered alternative."""
     qualities = {row["alt"]: row["quality"] for row in collect_model_rows(offered.select("alt", "quality"))}
-    own_quality = F.try_element_at(constant(qualities, "map<string, double>"), "alt")
+    own_quality = small_table(chosen.sparkSession, qualities.items(), "alt STRING, quality DOUBLE")
     columns = ["double(NULL)" if quality is None else f"double('{quality!r}')" for quality in qualities.values()]
-    wide = chosen.withColumn("quality", own_quality).selectExpr("*", *columns)
+    wide = chosen.join(F.broadcast(own_quality), "alt", "left").selectExpr(*chosen.columns, "quality", *columns)
     return wide.toDF(*chosen.columns, "quality", *(QUALITY_PREFIX + alt for alt in qualities))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.operators import choice_data
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, quality_columns
-from choicespark.sources.tables import load, load_for_fan_out, store
+from choicespark.sources.tables import load, on_all_cores, store
 from choicespark.sources.workspace import result_folder
 
 _CHOOSER_COLUMNS = ("student_id", "alt", "score", "quality")
@@ -77,5 +77,5 @@ def exclude_alternatives(
 
 
 def _choosers_and_menu(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    menu = choice_data.alternatives(load(spark, data_dir, "students")).where("n_choosers > 0")
-    return choosers(load_for_fan_out(spark, data_dir, "students")), menu
+    students = load(spark, data_dir, "students")
+    return on_all_cores(choosers(students)), choice_data.alternatives(students).where("n_choosers > 0")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from choicespark.models.rank_ordered import fit_rank_ordered
 from choicespark.operators import distances, nearest, sketches
-from choicespark.sources.tables import load, load_for_fan_out, store
+from choicespark.sources.tables import load, on_all_cores, store
 from choicespark.sources.workspace import result_folder
 
 
 def application_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store ``application_distance``: every slot of every student with school, home and the miles between."""
-    table = distances.application_distance(load_for_fan_out(spark, data_dir, "students"), *_places(spark, data_dir))
+    table = distances.application_distance(on_all_cores(load(spark, data_dir, "students")), *_places(spark, data_dir))
     return store(table, out_dir or result_folder(spark, data_dir, "application_distance"), "application_distance")
 
 

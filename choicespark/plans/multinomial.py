@@ -14,7 +14,7 @@ from choicespark.models.report import report_fit
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, estimation_sample, program_group_choosers
 from choicespark.operators.ordering import top_k_with_ties
 from choicespark.sources.csv_export import save_coefficients
-from choicespark.sources.tables import load, load_for_fan_out
+from choicespark.sources.tables import load, on_all_cores
 from choicespark.sources.workspace import checkpoint, result_folder
 
 
@@ -77,7 +77,7 @@ def mnl_neg_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mnl_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored student's probability of each alternative at the supplied coefficients."""
-    return _supplied_model(spark, data_dir).probabilities(load_for_fan_out(spark, data_dir, "students"))
+    return _supplied_model(spark, data_dir).probabilities(on_all_cores(load(spark, data_dir, "students")))
 
 
 def mnl_marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def load_for_fan_out(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like ``load``, for jobs whose output dwarfs their input.
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Prepare a scan for a job whose output dwarfs its input.
 
-    A table with fewer splits than the cluster has cores is first spread by its id. A larger one is not
-    shuffled.
+    A scan with fewer splits than the cluster has cores is spread by its first column, which must be unique.
+    A larger one is not shuffled.
     """
-    rows = load(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan.columns[0])
 
 
 def store(rows: DataFrame, out_dir: str, table: str) -> DataFrame:

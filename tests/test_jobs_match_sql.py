@@ -2,23 +2,38 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from choicespark.cli import jobs
 from tests.support import assert_same, run_sql
 
+JOBS = jobs()
 
-def stated_jobs():
-    for name, job in jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            statement = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if statement:
-                yield pytest.param(job, statement, id=name)
+
+def statement_of(name):
+    module = f"{JOBS[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, started together: jobs this small spend their time planning, on one core each."""
+
+    def compare(name, data_dir):
+        assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, statement_of(name)))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, job, statement):
-    data_dir = request.getfixturevalue(tables)
-    assert_same(job(spark, data_dir), run_sql(data_dir, statement))
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
