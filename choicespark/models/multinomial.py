@@ -27,17 +27,24 @@ Profiles = Callable[[Measure], Sequence]
 
 
 class Totals(NamedTuple):
-    """Per chosen alternative, in label order: choosers, and the sum and range of each covariate over them."""
+    """Per chosen alternative, in label order: choosers, and the sum, range and mode of each covariate."""
 
     alts: np.ndarray
     n: np.ndarray
     sums: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
+    modes: np.ndarray
 
     @property
     def centre(self) -> np.ndarray:
-        return self.sums.sum(axis=0) / self.n.sum()
+        """A point among the ordinary choosers. Unlike the mean, one absurd value does not move it."""
+        return np.median(self.modes, axis=0)
+
+    @property
+    def anchor(self) -> int:
+        """The most chosen alternative. Against a rare one, all other coefficients would be nearly collinear."""
+        return int(self.n.argmax())
 
     def only(self, kept: np.ndarray) -> Totals:
         return Totals(*(values[kept] for values in self))
@@ -62,7 +69,10 @@ class Totals(NamedTuple):
 
 @dataclass(frozen=True)
 class MultinomialFit:
-    """A fitted model. The smallest label is the base and has zero coefficients."""
+    """A fitted model, reported on raw covariates with zeros for the base, which is the smallest label.
+
+    ``solution`` holds the same model relative to the centre and anchor of ``totals``.
+    """
 
     totals: Totals
     solution: Solution
@@ -72,7 +82,7 @@ class MultinomialFit:
         """(alt, choosers, intercept, slopes...) on the raw covariates; None without a finite optimum."""
         values = [[None] * self._width] * len(self.totals.alts)
         if self.solution.converged:
-            values = [[0.0] * self._width, *(self._free @ self._uncentre.T).tolist()]
+            values = ((self._anchored - self._anchored[0]) @ self._uncentre.T).tolist()
         return [(alt, n, *row) for alt, n, row in zip(self.totals.alts, self.totals.n.tolist(), values)]
 
     def coefficients(self, spark: SparkSession, slopes: Sequence[str] = ("slope",)) -> DataFrame:
@@ -87,6 +97,9 @@ class MultinomialFit:
         errors = [[None] * self._width] * len(alts)
         if self.solution.converged:
             covariance = np.linalg.inv(self.solution.hessian).reshape(*self._free.shape, *self._free.shape)
+            for axis in (0, 2):
+                covariance = np.insert(covariance, self.totals.anchor, 0, axis)
+                covariance = np.delete(covariance - covariance.take([0], axis), 0, axis)
             errors = np.sqrt(np.einsum("ka,jajb,kb->jk", self._uncentre, covariance, self._uncentre)).tolist()
         columns = ", ".join(f"{name}_se DOUBLE" for name in ("intercept", *slopes))
         return small_table(spark, [(alt, *row) for alt, row in zip(alts, errors)], f"alt STRING, {columns}")
@@ -95,8 +108,8 @@ class MultinomialFit:
         """The unclamped negative log-likelihood of other choosers, all of whom chose fitted alternatives."""
         centre = self.totals.centre
         (normalisers,) = profiles(partial(_normalisers, self._free, centre))
-        with_base = np.vstack([np.zeros(self._width), self._free])
-        return float(normalisers - (with_base[np.isin(self.totals.alts, totals.alts)] * totals.moments(centre)).sum())
+        chosen = self._anchored[np.isin(self.totals.alts, totals.alts)]
+        return float(normalisers - (chosen * totals.moments(centre)).sum())
 
     @property
     def _width(self) -> int:
@@ -104,9 +117,12 @@ class MultinomialFit:
 
     @property
     def _free(self) -> np.ndarray:
-        """The coefficients of all but the base, on centred covariates."""
         return self.solution.point.reshape(-1, self._width)
 
+    @property
+    def _anchored(self) -> np.ndarray:
+        return np.insert(self._free, self.totals.anchor, 0, axis=0)
+
     @property
     def _uncentre(self) -> np.ndarray:
         """The linear map from coefficients on centred covariates to coefficients on raw ones."""
@@ -136,7 +152,12 @@ def fit_on_score(counts: DataFrame) -> MultinomialFit:
 
 def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column]) -> list[Totals]:
     """The totals of several samples, each a condition on ``counts``, from one aggregation."""
-    figures = {"sums": "sum(n * double({}))", "lowest": "min(double({}))", "highest": "max(double({}))"}
+    figures = {
+        "sums": "sum(n * double({}))",
+        "lowest": "min(double({}))",
+        "highest": "max(double({}))",
+        "modes": "max_by(double({}), n)",
+    }
     arrays = [f"array({', '.join(map(figure.format, covariates))}) AS {name}" for name, figure in figures.items()]
     members = counts.select("*", F.posexplode(F.array(*samples)).alias("sample", "belongs")).where("belongs")
     fetched = collect_model_rows(members.groupBy("alt", "sample").agg(F.expr("sum(n) AS n"), *map(F.expr, arrays)))
@@ -166,19 +187,20 @@ def collect_profiles(counts: DataFrame, covariates: Sequence[str], samples: Sequ
 
 
 def solve(totals: Totals, profiles: Profiles) -> Solution:
-    """Maximise the likelihood over the coefficients of all but the base, on centred covariates."""
+    """Maximise the likelihood over the coefficients of all but the anchor, on centred covariates."""
     if len(totals.alts) == 1:
         return Solution(point=np.zeros(0), loss=0.0, hessian=np.zeros((0, 0)))
     if len(totals.alts) == 0 or any(map(_separates, totals.lowest.T, totals.highest.T)):
         return Solution()
-    observed = totals.moments(totals.centre)[1:]
+    centre = totals.centre
+    observed = np.delete(totals.moments(centre), totals.anchor, axis=0)
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        loss, expected, hessian = profiles(partial(_normaliser_terms, point.reshape(observed.shape), totals.centre))
+        loss, expected, hessian = profiles(partial(_normaliser_terms, point.reshape(observed.shape), centre))
         return Evaluation(loss - point @ observed.ravel(), (expected - observed).ravel(), hessian)
 
     start = np.zeros(observed.shape)
-    start[:, 0] = np.log(totals.n[1:] / totals.n[0])
+    start[:, 0] = np.log(observed[:, 0] / totals.n[totals.anchor])
     # With one covariate the test above settles existence; several can still separate in combination.
     ranges = totals.highest.max(axis=0) - totals.lowest.min(axis=0)
     spans = None if len(ranges) == 1 else np.tile([1, *ranges], len(observed))
@@ -192,7 +214,7 @@ def _separates(lowest: np.ndarray, highest: np.ndarray) -> bool:
 
 
 def _softmax(free: np.ndarray, centre: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per profile: the probabilities of all but the base, and ln(sum of exp(utility))."""
+    """Per profile: the probabilities of all but the anchor, and ln(sum of exp(utility))."""
     utility = np.column_stack([np.zeros(len(values)), free[:, 0] + (values - centre) @ free[:, 1:].T])
     top = utility.max(axis=1)
     weight = np.exp(utility - top[:, None])

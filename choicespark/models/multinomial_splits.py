@@ -81,7 +81,7 @@ def _fit_group(counts: pa.Table) -> pa.Table:
     grid[alt_of, score_of] = counts["n"].to_numpy()
     chosen_at = np.where(grid > 0, scores, np.nan)
     lowest, highest = np.nanmin(chosen_at, axis=1, keepdims=True), np.nanmax(chosen_at, axis=1, keepdims=True)
-    totals = Totals(alts, grid.sum(axis=1), grid @ scores[:, None], lowest, highest)
+    totals = Totals(alts, grid.sum(axis=1), grid @ scores[:, None], lowest, highest, scores[grid.argmax(axis=1), None])
     fit = MultinomialFit(totals, solve(totals, lambda measure: measure(scores[:, None], grid.sum(axis=0))))
 
     fields = [counts.field(0), counts.field("alt"), ("n_choosers", pa.int64()), ("fitted", pa.bool_())]

@@ -7,17 +7,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 200
-# Stop when the next step would lower the loss by less than this fraction.
+MAX_ITERATIONS = 500
+# Stop when the next step would lower the loss by less than this fraction, if rounding lets it get that far.
 TOLERANCE = 1e-16
 
+# A larger loss does not loosen that rule, or the coefficients of rare alternatives would stop short.
+_LARGEST_LOSS_SCALE = 1e7
 # Where no finite optimum exists, every Newton step moves some utility by at least 1 while the loss flattens.
 _SETTLED_UTILITY_CHANGE = 0.5
-_FLAT_LOSS = 1e-9
-# A coefficient is redundant if the others explain all but this fraction of its curvature.
-_REDUNDANT = 1e-11
+_FLAT_STEPS = 4
+# Changes below this fraction of the loss are lost in rounding.
 _LOSS_NOISE = 1e-12
-_STEP_LENGTHS = [0.5 ** (attempt * (attempt + 1) / 2) for attempt in range(40)]
+# A coefficient is redundant if the others explain all but this fraction of its curvature.
+_REDUNDANT = 1e-12
 
 
 class Evaluation(NamedTuple):
@@ -49,42 +51,47 @@ def minimize(
 ) -> Solution:
     """Minimise a logit loss; each call of ``evaluate`` is one pass over the data.
 
+    After a step that overshoots, some of the starting curvature is mixed in (Levenberg, 1944). That holds
+    back just those coefficients whose probabilities have come close to 0 or 1.
+
     Callers that have not shown that an optimum exists pass ``spans``, the most that a unit of each
     coefficient can move a utility. Separated or collinear data is then recognised on the way.
     """
-    point, at = start, evaluate(start)
+    point = start
+    at = first = evaluate(start)
+    noise = _LOSS_NOISE * (1 + first.loss)
+    damping, flat_steps = 0.0, 0
     for iteration in range(1, MAX_ITERATIONS + 1):
-        step = _newton_step(at, may_damp=spans is None)
-        if step is None:
+        step = _newton_step(at.gradient, at.hessian)
+        settled = step is not None and (spans is None or np.abs(step) @ spans < _SETTLED_UTILITY_CHANGE)
+        negligible = tolerance * min(1 + at.loss, _LARGEST_LOSS_SCALE) if iteration < MAX_ITERATIONS else noise
+        if settled and -at.gradient @ step <= negligible:
+            return Solution(iteration, point + step, float(at.loss + at.gradient @ step / 2), at.hessian)
+
+        if damping:
+            step = _newton_step(at.gradient, at.hessian + damping * first.hessian)
+        if step is None and damping > 1:
             break
-        gain = -float(at.gradient @ step)
-        if spans is not None and np.abs(step) @ spans >= _SETTLED_UTILITY_CHANGE:
-            if gain < _FLAT_LOSS:
-                break
-        elif gain <= tolerance * (1 + abs(at.loss)):
-            return Solution(iteration, point + step, float(at.loss - gain / 2), at.hessian)
-        for length in _STEP_LENGTHS:
-            trial = evaluate(point + length * step)
-            if trial.loss <= at.loss - length * gain / 10 + _LOSS_NOISE * (1 + abs(at.loss)):
-                point, at = point + length * step, trial
-                break
+        trial = None if step is None else evaluate(point + step)
+        if trial is not None and trial.loss <= at.loss + at.gradient @ step / 10 + noise:
+            flat = not settled and -at.gradient @ step < noise
+            point, at, damping, flat_steps = point + step, trial, damping / 5, flat_steps + 1 if flat else 0
         else:
+            damping = damping * 10 or 0.1
+        if flat_steps == _FLAT_STEPS:
             break
     return Solution(iteration)
 
 
-def _newton_step(at: Evaluation, may_damp: bool) -> np.ndarray | None:
-    """The full Newton step; for a singular Hessian a damped one if that is allowed, or else None."""
-    if not np.isfinite(at.hessian).all():
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray | None:
+    """The step to the minimum of the quadratic with these derivatives; None if the Hessian is singular."""
+    curvature = np.diag(hessian)
+    if not (np.isfinite(hessian).all() and (curvature > 1e-200).all()):
+        return None
+    scale = np.sqrt(curvature)
+    correlation = hessian / np.outer(scale, scale)
+    try:
+        unexplained = np.diag(np.linalg.cholesky(correlation)) ** 2
+    except np.linalg.LinAlgError:
         return None
-    scale = np.sqrt(np.maximum(np.diag(at.hessian), 1e-200))
-    correlation = at.hessian / np.outer(scale, scale)
-    for damping in (0, 1e-10, 1e-6, 1e-2) if may_damp else (0,):
-        damped = correlation + damping * np.eye(len(scale))
-        try:
-            pivots = np.diag(np.linalg.cholesky(damped)) ** 2
-        except np.linalg.LinAlgError:
-            continue
-        if pivots.min() > _REDUNDANT:
-            return -np.linalg.solve(damped, at.gradient / scale) / scale
-    return None
+    return -np.linalg.solve(correlation, gradient / scale) / scale if unexplained.min() > _REDUNDANT else None

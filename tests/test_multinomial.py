@@ -90,6 +90,22 @@ def test_predicted_totals_equal_observed_ones(spark, sample_dir):
     np.testing.assert_allclose(scores @ p, scores @ observed, rtol=1e-9)
 
 
+def test_a_rare_base_is_fitted_exactly_among_trillions(spark):
+    """With two scores, the coefficients are logarithms of ratios of counts."""
+    many = 10**12
+    cells = [("A", 300, 2), ("A", 301, 1), ("B", 300, many), ("B", 301, 3 * many), ("C", 300, many), ("C", 301, 5)]
+    fit = fit_multinomial(small_table(spark, cells, "alt STRING, score INT, n BIGINT"), ["score"])
+    slopes = {"B": log(6), "C": log(10 / many)}
+    expected = [("A", 0, 0), *((alt, log(many / 2) - 300 * slope, slope) for alt, slope in slopes.items())]
+    assert_rows(fit.coefficients(spark).select("alt", "intercept", "slope"), expected, rel=1e-4)
+
+
+def test_one_absurd_score_does_not_spoil_the_fit(spark):
+    fit = fit_multinomial(counts_of(spark, [*TWO_SCORES, ("C", 2**31 - 1)]), ["score"])
+    expected = [("A", 0, 0), ("B", -LN2, LN2), ("C", -LN2, 2 * LN2)]
+    assert_rows(fit.coefficients(spark).select("alt", "intercept", "slope"), expected, rel=1e-5)
+
+
 def test_top_scorer_effects_match_brute_force(spark, awkward_dir):
     choosers = without_one_sided(select(awkward_dir, f"SELECT alt, score FROM {TOP_150}"))
     alts, counts, fit = brute_force.multinomial(choosers)
