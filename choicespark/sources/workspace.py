@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import queue
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SECONDS_TO_WAIT_FOR_FIGURES = 3
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -45,7 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows, and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return checkpoint(observed), observation.get
+    """Checkpoint the rows, and evaluate whole-table aggregates in the same pass.
+
+    The figures come by Spark's event queue, which a busy cluster may delay or drop. If they are late, they
+    are read off the checkpoint instead.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    observation, arrived = Observation(), queue.SimpleQueue()
+    kept = checkpoint(rows.observe(observation, *named))
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return kept, arrived.get(timeout=_SECONDS_TO_WAIT_FOR_FIGURES)
+    except queue.Empty:
+        return kept, kept.agg(*named).first().asDict()

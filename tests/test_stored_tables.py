@@ -1,9 +1,12 @@
 """What the batch jobs leave in their output folders, also after a rerun or a stop."""
 
+import threading
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from choicespark.operators.admissions import school_intake
 from choicespark.plans import admissions, admissions_sql, choice_data, ingest, revisions, revisions_sql
@@ -36,6 +39,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_measuring_survives_a_lost_event(spark, monkeypatch):
+    test_is_over = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_is_over.wait()))
+    _, measured = workspace.checkpoint_and_measure(spark.range(5), total=F.sum("id"))
+    test_is_over.set()
+    assert measured == {"total": 10}
+
+
 def test_an_oversized_model_is_refused_rather_than_cut_short(spark):
     assert len(collect_model_rows(spark.range(10), limit=10)) == 10
     with pytest.raises(ValueError, match="more than 10"):
