@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame
 from choicespark import plans
 from choicespark.session import build_session
 
+_FOLDER_HELP = {
+    "out_dir": "folder for what the job stores",
+    "model_dir": "output folder of a fit whose coefficients to use, instead of the table mnl_coefs",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in ``choicespark.plans``."""
@@ -57,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--" + parameter.name.replace("_", "-"),
                 type=str if default is None else type(default),
                 default=default,
-                help="folder for what the job stores" if parameter.name == "out_dir" else f"default: {default}",
+                help=_FOLDER_HELP.get(parameter.name, f"default: {default}"),
             )
         command.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
         command.add_argument("--save", metavar="PATH", help="also write the returned table to this new Parquet folder")

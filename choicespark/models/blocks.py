@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 Pack = Callable[[pa.Table], Sequence[np.ndarray]]
 Measure = Callable[..., Sequence]
@@ -26,16 +26,23 @@ FAN_IN = 32
 # The most rows of pre-aggregated counts that are worth holding in memory between passes.
 MAX_LOCAL_ROWS = 20_000
 
+_NUMBERS_PER_BLOCK = 1_000_000
+# Above this width a Hessian takes megabytes, so tasks merge all the way down to a single result.
+_WIDE_MODEL = 500
 _SCHEMA = "arrays BINARY"
 
 
 class Blocks:
-    """Rows packed into blocks across the cluster. ``pack`` turns an Arrow table into a tuple of arrays."""
+    """Rows packed into blocks across the cluster. ``pack`` turns an Arrow table into a tuple of arrays.
 
-    def __init__(self, rows: DataFrame, pack: Pack, rows_per_block: int = 10_000):
-        packed = rows.mapInArrow(partial(_pack_partition, pack, rows_per_block), _SCHEMA)
-        self._blocks = checkpoint(packed)
+    ``width`` is how many numbers a pass works out per row. Blocks are sized to keep those within memory.
+    """
+
+    def __init__(self, rows: DataFrame, pack: Pack, width: int):
+        rows_per_block = math.ceil(_NUMBERS_PER_BLOCK / max(width, 1))
+        self._blocks = checkpoint(rows.mapInArrow(partial(_pack_partition, pack, rows_per_block), _SCHEMA))
         self._tasks = self._blocks.rdd.getNumPartitions()
+        self._results_to_fetch = FAN_IN if width <= _WIDE_MODEL else 1
 
     def total(self, measure: Measure, combine: Sequence[np.ufunc] | None = None) -> tuple | None:
         """Call ``measure`` with the arrays of each block and merge the results; None without blocks.
@@ -44,7 +51,7 @@ class Blocks:
         """
         partials = self._blocks.mapInArrow(partial(_total_partition, measure, combine), _SCHEMA)
         tasks = self._tasks
-        while tasks > FAN_IN:
+        while tasks > self._results_to_fetch:
             tasks = math.ceil(tasks / FAN_IN)
             merge_only = partial(_total_partition, lambda *items: items, combine)
             partials = partials.repartition(tasks).mapInArrow(merge_only, _SCHEMA)
@@ -61,21 +68,21 @@ class OneBlock:
         return tuple(measure(*self._arrays))
 
 
-def count_blocks(counts: DataFrame, pack: Pack) -> Blocks | OneBlock:
+def count_blocks(counts: DataFrame, pack: Pack, width: int) -> Blocks | OneBlock:
     """Blocks of a table of counts. A short table is fetched, which saves a Spark job on every pass."""
     fetched = counts.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    return OneBlock(*pack(fetched)) if fetched.num_rows <= MAX_LOCAL_ROWS else Blocks(counts, pack)
+    return OneBlock(*pack(fetched)) if fetched.num_rows <= MAX_LOCAL_ROWS else Blocks(counts, pack, width)
 
 
 def _pack_partition(pack: Pack, rows_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
+    waiting = None
     for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows_per_block:
-            yield _as_row(pack(pa.Table.from_batches(waiting)))
-            waiting = []
-    if sum(map(len, waiting)):
-        yield _as_row(pack(pa.Table.from_batches(waiting)))
+        waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
+        while len(waiting) >= rows_per_block:
+            yield _as_row(pack(waiting[:rows_per_block]))
+            waiting = waiting[rows_per_block:]
+    if waiting:
+        yield _as_row(pack(waiting))
 
 
 def _total_partition(

@@ -18,7 +18,7 @@ from choicespark.models.packed_menus import bounded_labels
 from choicespark.models.spread_menus import softmax
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
-from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
+from choicespark.workspace import checkpoint, checkpoint_and_measure
 
 # Menus are multiplied out as one dense matrix for as long as they name no more alternatives than this.
 _MAX_DENSE_ALTS = 512

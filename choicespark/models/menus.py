@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import all_finite
 from choicespark.models.newton import Evaluation, Solution, minimize
@@ -22,7 +23,6 @@ from choicespark.models.resampling import AS_GIVEN, new_draws
 from choicespark.models.shared_menu import Slope, compare_shares
 from choicespark.models.spread_menus import SpreadMenus
 from choicespark.session import side_by_side
-from choicespark.sources.tables import small_table
 
 Menus = PackedMenus | SpreadMenus
 

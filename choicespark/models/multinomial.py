@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import collect_model_rows, small_table
 from choicespark.models.blocks import Measure, count_blocks
 from choicespark.models.newton import Evaluation, Solution, minimize
-from choicespark.sources.tables import collect_model_rows, small_table
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 # Sums a function of (covariate values, numbers of choosers) over all profiles of a sample.
 Profiles = Callable[[Measure], Sequence]
@@ -141,7 +141,7 @@ def fit_multinomial(counts: DataFrame, covariates: Sequence[str], drop_one_sided
     (chosen,) = collect_totals(counts, covariates, [F.lit(True)])
     kept = chosen.without_one_sided() if drop_one_sided else chosen
     dropped = sorted(set(chosen.alts) - set(kept.alts))
-    (profiles,) = collect_profiles(counts, covariates, [~F.col("alt").isin(dropped)])
+    (profiles,) = collect_profiles(counts, covariates, [~F.col("alt").isin(dropped)], len(kept.alts))
     return MultinomialFit(kept, solve(kept, profiles), dropped)
 
 
@@ -171,14 +171,16 @@ def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequen
     ]
 
 
-def collect_profiles(counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column]) -> list[Profiles]:
+def collect_profiles(
+    counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column], n_alts: int
+) -> list[Profiles]:
     """The profiles of several samples, each a condition on ``counts``, from one aggregation."""
     sizes = [F.sum(F.when(sample, F.col("n")).otherwise(0)).alias(f"n{index}") for index, sample in enumerate(samples)]
 
     def pack(table: pa.Table) -> list[np.ndarray]:
         return np.hsplit(np.column_stack([column.to_numpy().astype(float) for column in table]), [len(covariates)])
 
-    blocks = count_blocks(counts.groupBy(*covariates).agg(*sizes), pack)
+    blocks = count_blocks(counts.groupBy(*covariates).agg(*sizes), pack, width=n_alts * (1 + len(covariates)))
 
     def total(sample: int, measure: Measure) -> Sequence:
         return blocks.total(lambda values, n: measure(values, n[:, sample]))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from choicespark.frames import collect_model_rows
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import clamp_probability, clamp_utility, constant
 from choicespark.operators.lookup import Lookup
-from choicespark.sources.tables import collect_model_rows
 
 
 class MultinomialModel:
@@ -23,6 +23,8 @@ class MultinomialModel:
 
     def __init__(self, coefficients: DataFrame, clamped: bool = True):
         rows = collect_model_rows(coefficients.select("alt", "intercept", "slope"))
+        if any(None in row.values() for row in rows):
+            raise ValueError("the coefficients hold nulls, as they do after a fit without a finite optimum")
         self._alts = constant([row["alt"] for row in rows], "array<string>")
         self._terms = constant(
             [{**row, "clamped": clamped and index > 0} for index, row in enumerate(rows)],

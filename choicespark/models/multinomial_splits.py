@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.numeric import constant
 from choicespark.models import blocks
 from choicespark.models.multinomial import (
@@ -19,8 +20,7 @@ from choicespark.models.multinomial import (
     solve,
 )
 from choicespark.operators.lookup import Lookup
-from choicespark.sources.tables import small_table
-from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
+from choicespark.workspace import checkpoint, checkpoint_and_measure
 
 
 def fit_per_group(chosen: DataFrame, group: str) -> DataFrame:
@@ -57,7 +57,8 @@ def cross_validate(chosen: DataFrame, folds: int = 5) -> DataFrame:
     totals = collect_totals(counts, ["score"], samples)
     trainings = [training.without_one_sided() for training in totals[:folds]]
     is_fitted = [F.array_contains(constant(kept.alts.tolist(), "array<string>"), F.col("alt")) for kept in trainings]
-    profiles = collect_profiles(counts, ["score"], [sample & fitted for sample, fitted in zip(samples, is_fitted * 2)])
+    fitted_samples = [sample & fitted for sample, fitted in zip(samples, is_fitted * 2)]
+    profiles = collect_profiles(counts, ["score"], fitted_samples, max(len(kept.alts) for kept in trainings))
 
     rows = []
     for fold, (training, held_out) in enumerate(zip(trainings, totals[folds:])):

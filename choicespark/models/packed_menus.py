@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.models.blocks import Blocks
 from choicespark.models.newton import Evaluation
 from choicespark.models.resampling import weights
-from choicespark.sources.tables import small_table
 
 # More than the number of labels that the standard coarsening can produce.
 MAX_LABELS = 6_000
@@ -87,7 +87,7 @@ class PackedMenus:
             .selectExpr("xxhash64(chooser_id) AS chooser_hash", *(f"offers.{name}" for name in fields))
             .where("size(array_remove(chosen, 0)) = 1")
         )
-        blocks = Blocks(menus, partial(_pack, features, labels))
+        blocks = Blocks(menus, partial(_pack, features, labels), width=len(labels))
         return cls(offers.sparkSession, labels, np.ones(len(labels), dtype=bool), blocks)
 
     def without(self, pattern: str) -> PackedMenus:

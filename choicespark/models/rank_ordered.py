@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.geo import miles_from_home
 from choicespark.functions.ranked_lists import slots_of
 from choicespark.models.blocks import Blocks
@@ -22,7 +23,6 @@ from choicespark.operators.applications import without_repeats
 from choicespark.operators.directory import canonical_schools, home_locations
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
-from choicespark.sources.tables import small_table
 
 _FEATURES = ("quality", "distance")
 
@@ -32,7 +32,8 @@ def fit_rank_ordered(students: DataFrame, schools: DataFrame, districts: DataFra
 
     A school is usable at its first appearance on a list, if its quality and distance are finite.
     """
-    blocks = Blocks(_list_features(students, schools, districts), partial(_pack, slots_of(students)))
+    lists = _list_features(students, schools, districts)
+    blocks = Blocks(lists, partial(_pack, slots_of(students)), width=len(lists.columns) * len(_FEATURES))
     n_students, lowest_gap, highest_gap = blocks.total(_census, (np.add, np.minimum, np.maximum)) or _census()
 
     def evaluate(slopes: np.ndarray) -> Evaluation:

@@ -17,10 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import collect_model_rows, small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import MAX_PROBABILITY, MAX_UTILITY, MIN_PROBABILITY, constant
 from choicespark.models.newton import Evaluation, Solution, minimize
-from choicespark.sources.tables import collect_model_rows, small_table
 
 
 class Slope(NamedTuple):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from choicespark.functions.numeric import constant
 from choicespark.models.resampling import weights
 from choicespark.operators.lookup import Lookup
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 
 def softmax(offers: DataFrame, *menu_key: str) -> DataFrame:

@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models.multinomial import choice_counts, fit_on_score
 from choicespark.models.multinomial_scoring import MultinomialModel
 from choicespark.models.report import report_fit
 from choicespark.models.shared_menu import SharedMenu, Slope, compare_shares, marginal_effects
 from choicespark.sources.csv_export import load_coefficients, save_coefficients
-from choicespark.sources.tables import small_table
 
 
 def multinomial_effects(counts: DataFrame, out_dir: str) -> DataFrame:

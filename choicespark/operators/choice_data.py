@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import collect_model_rows, small_table
 from choicespark.functions.alternatives import MISSING_PART, OTHER_GROUP, STANDARD_COARSENING, Coarsening
 from choicespark.functions.numeric import constant, unless_missing
 from choicespark.functions.ranked_lists import Rule, admitting_slot, first_slot, slots_of
@@ -21,8 +22,7 @@ from choicespark.operators.admissions import CHOICE, intake
 from choicespark.operators.applications import admissions, applications, first_choices, open_slot
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import kth_highest, top_k_with_ties
-from choicespark.sources.tables import collect_model_rows, small_table
-from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
+from choicespark.workspace import checkpoint, checkpoint_and_measure
 
 # How many of the best-scoring choosers the models of the study are estimated on.
 SAMPLE_SIZE = 20_000

@@ -13,7 +13,7 @@ from choicespark.operators.applications import applications, school_admissions
 from choicespark.operators.demand import home_district_applicants
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import accumulate_by_score, number_rows
-from choicespark.sources.workspace import checkpoint_and_measure
+from choicespark.workspace import checkpoint_and_measure
 
 
 def summary(students: DataFrame, schools: DataFrame) -> DataFrame:

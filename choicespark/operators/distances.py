@@ -13,7 +13,7 @@ from choicespark.operators.cohort import score_quantile_group
 from choicespark.operators.directory import canonical_schools, home_locations
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 
 class Atlas:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from choicespark.sources.workspace import checkpoint, checkpoint_and_measure
+from choicespark.workspace import checkpoint, checkpoint_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.choicespark.lookup.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024

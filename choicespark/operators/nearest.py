@@ -17,7 +17,7 @@ from choicespark.functions.geo import DEGREES_PER_RADIAN, MILES_PER_DEGREE, mile
 from choicespark.functions.numeric import all_finite, clamp
 from choicespark.operators.directory import canonical_schools
 from choicespark.operators.lookup import Lookup
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 # Quarter-degree cells cover the globe with about a million, which bounds the summary at some 50 MB.
 _CELLS_PER_DEGREE = 4

@@ -8,9 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.numeric import constant
-from choicespark.sources.tables import small_table
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 # monotonically_increasing_id() holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33

@@ -12,7 +12,7 @@ from choicespark.functions.numeric import all_finite
 from choicespark.functions.ranked_lists import Rule, choice_label, slots_of
 from choicespark.operators.applications import applications, school_admissions
 from choicespark.operators.distances import Atlas
-from choicespark.sources.workspace import checkpoint_and_measure
+from choicespark.workspace import checkpoint_and_measure
 
 # 2^14 HyperLogLog buckets give a relative standard error of 0.8%.
 _HLL_BITS = 14

@@ -5,26 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.functions.ranked_lists import UNPLACED, repeats_earlier_slot, slot_columns, slots_of
+from choicespark.functions.ranked_lists import UNPLACED, Rule, repeats_earlier_slot, slot_columns, slots_of
+from choicespark.operators.applications import applications
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
-from choicespark.sources.workspace import checkpoint
+from choicespark.workspace import checkpoint
 
 
 def with_issues(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
-    """Add ``issues``, the names of the record's faults; the array is empty for a sound record."""
+    """Add ``issues``, the names of the record's faults; the array is empty for a sound record.
+
+    Records are checked against the listed codes that the directory lacks. Those are normally few even when
+    the directory is huge, so the records themselves need not be shuffled.
+    """
     slots = slots_of(students)
-    codes = schools.select("schoolcode").distinct()
+    listed = applications(students, Rule.HAS_SCHOOL).select("schoolcode").distinct()
+    strays = listed.join(schools.select("schoolcode").distinct(), "schoolcode", "left_anti")
     names = districts.where("jssdistrict <> ''").selectExpr("jssdistrict", "true AS known_district").distinct()
-    known_codes, known_names = side_by_side(
-        students.sparkSession, [lambda: Lookup(codes, "schoolcode"), lambda: Lookup(names, "jssdistrict")]
+    stray_codes, known_names = side_by_side(
+        students.sparkSession, [lambda: Lookup(strays, "schoolcode"), lambda: Lookup(names, "jssdistrict")]
     )
-    probes = {f"known_school{slot}": [f"schoolcode{slot}"] for slot in slots}
-    described = known_codes.attach_each(known_names.attach(students), "student_id", probes).withColumns(
+    probes = {f"stray{slot}": [f"schoolcode{slot}"] for slot in slots}
+    described = stray_codes.attach_each(known_names.attach(students), "student_id", probes).withColumns(
         {
             "with_school": _slots_where("schoolcode{} IS NOT NULL", slots),
             "with_program": _slots_where("program{} <> ''", slots),
-            "in_directory": _slots_where("known_school{} IS NOT NULL", slots),
+            "with_stray_code": _slots_where("stray{} IS NOT NULL", slots),
         }
     )
     found = ", ".join(f"if({condition}, '{issue}', '')" for issue, condition in _conditions(slots).items())
@@ -75,7 +81,7 @@ def _conditions(slots: range) -> dict[str, str]:
         "list_gap": "with_school + 1 <> shiftleft(1L, bit_count(with_school))",
         "half_pair": "with_school <> with_program",
         "repeated_choice": " OR ".join(repeats),
-        "unknown_school": "(with_school & in_directory) <> with_school",
+        "unknown_school": "with_stray_code <> 0",
         "unknown_district": "known_district IS NULL",
         "bad_rank": f"NOT ({placed} OR rankplace = {UNPLACED})",
         "placed_in_empty_slot": f"if({placed}, bit_get(with_school, rankplace - 1) = 0, false)",

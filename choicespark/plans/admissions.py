@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from choicespark.frames import small_table
 from choicespark.operators import admissions, cohort, directory, sketches
-from choicespark.sources.tables import load, small_table, store
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.tables import load, store
+from choicespark.workspace import result_folder
 
 
 def admissions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the year: students, schools, programs, choices, cutoffs and quality."""
+    """Headline figures of the year: students, schools, programs, choices, cutoffs and quality.
+
+    One row. Quality is the mean of the schools' means, so that large schools do not dominate. It and the lowest
+    cutoff are also given without the unscored admissions that would make them null.
+    """
     return cohort.summary(load(spark, data_dir, "students"), load(spark, data_dir, "schools"))
 
 
 def canonical_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directory reduced to one row per school code, the one with the fullest name."""
+    """The directory reduced to one row per school code, the one with the fullest name.
+
+    Ties go to the earliest row, which is kept unchanged. A code with a null name is left out.
+    """
     return directory.canonical_schools(load(spark, data_dir, "schools"))
 
 
@@ -25,12 +33,20 @@ def fullest_school_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_directory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """School codes whose directory rows contradict each other or lack a name."""
+    """School codes whose directory rows contradict each other or lack a name.
+
+    One row per such code, with its numbers of rows, names, districts and locations. These are the schools whose
+    distances depend on which row is taken as canonical.
+    """
     return directory.directory_conflicts(load(spark, data_dir, "schools"))
 
 
 def school_admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's number of admitted students, and their lowest and mean score."""
+    """Each school's number of admitted students, and their lowest and mean score.
+
+    One row per code that admitted someone, whether or not the directory knows it. ``rankplace`` is read as the
+    slot number.
+    """
     return admissions.school_stats(load(spark, data_dir, "students"))
 
 
@@ -42,46 +58,77 @@ def school_size_preview(spark: SparkSession, data_dir: str, rows: int = 6) -> Da
 
 
 def choice_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``choice_stats``: size, cutoff, quality and location of every admitting (school, program)."""
+    """Store ``choice_stats``: size, cutoff, quality and location of every admitting (school, program).
+
+    One row per ``choice``, which is the code, a comma and the program. ``rankplace`` is read over the slots
+    that have both, and the one shown is that of the choice's first student on file.
+    """
     stats = admissions.choice_stats(load(spark, data_dir, "students"), load(spark, data_dir, "schools"))
     return store(stats, out_dir or result_folder(spark, data_dir, "choice_stats"), "choice_stats")
 
 
 def admissions_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each student was admitted under each of the three ways to read a rank."""
+    """Where each student was admitted under each of the three ways to read a rank.
+
+    One row per rule and admitted student, with the original slot and its school and program.
+    """
     return admissions.admissions_by_rule(load(spark, data_dir, "students"))
 
 
 def admission_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each school's intake depends on the way ranks are read."""
+    """How much each school's intake depends on the way ranks are read.
+
+    One row per school, with its intake under each rule and the number of students on whom the rules disagree.
+    """
     return admissions.rule_comparison(load(spark, data_dir, "students"))
 
 
 def admitted_score_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each admitted student scores above their school's cutoff and mean."""
+    """How far each admitted student scores above their school's cutoff and mean.
+
+    One row per admitted student, beside the school's size, lowest score and mean score.
+    """
     return admissions.score_gaps(load(spark, data_dir, "students"))
 
 
 def missed_better_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit of placements: preferred choices that admitted someone with a lower score."""
+    """An audit of placements: preferred choices that admitted someone with a lower score.
+
+    One row per student and slot. A placed student's slots above the admitting one are checked, and all slots of
+    an unplaced student. Placement strictly by score would leave none.
+    """
     return admissions.missed_better_choices(load(spark, data_dir, "students"))
 
 
 def reachable_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many choices and places lay within reach of each student's score."""
+    """How many choices and places lay within reach of each student's score.
+
+    One row per scored student. A choice is within reach if its cutoff is known and no higher than the score,
+    whether or not the student listed it.
+    """
     return admissions.reachable_choices(load(spark, data_dir, "students"))
 
 
 def merit_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All students in order of score, with list positions and shared ranks."""
+    """All students in order of score, with list positions and shared ranks.
+
+    Positions have no gaps: equal scores keep their file order, and unscored students come last without a rank.
+    """
     return cohort.merit_list(load(spark, data_dir, "students"))
 
 
 def district_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home districts compared by their students' scores and placements."""
+    """Home districts compared by their students' scores and placements.
+
+    One row per district name as written, null and blank included, with the mean and exact median score and the
+    numbers admitted, admitted to their first slot, and left unplaced.
+    """
     return cohort.district_outcomes(load(spark, data_dir, "students"))
 
 
 def approx_school_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated spread of each school's admitted scores, which one odd placement does not move."""
+    """Estimated spread of each school's admitted scores, which one odd placement does not move.
+
+    One row per school with a scored admission: the exact count and the 10th, 50th and 90th percentile.
+    """
     return sketches.school_score_quantiles(load(spark, data_dir, "students"))

@@ -5,61 +5,92 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import on_all_cores
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.operators import choice_data
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, quality_columns
-from choicespark.sources.tables import load, on_all_cores, store
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.tables import load, store
+from choicespark.workspace import result_folder
 
 _CHOOSER_COLUMNS = ("student_id", "alt", "score", "quality")
 
 
 def coarsen_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every slot of every student, recoded to an area and a program group."""
+    """Every slot of every student, recoded to an area and a program group.
+
+    One row per student and slot, empty slots included. A missing area or group reads NA in the label.
+    """
     return choice_data.coarse_applications(load(spark, data_dir, "students"))
 
 
 def coarse_choice_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cutoff and quality of each alternative, over all admitted students."""
+    """The cutoff and quality of each alternative, over all admitted students.
+
+    One row per alternative that admitted someone. ``rankplace`` is read over the slots that have a school.
+    """
     stats = choice_data.coarse_intake(load(spark, data_dir, "students"))
     return stats.selectExpr("alt AS choice_rev", "cutoff AS rev_cutoff", "quality AS rev_quality")
 
 
 def quality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alternatives' qualities as a table of areas by program groups."""
+    """The alternatives' qualities as a table of areas by program groups.
+
+    One row per area. Every group has a column, null where nobody was admitted or a score is missing.
+    """
     return choice_data.quality_pivot(load(spark, data_dir, "students"))
 
 
 def coarsening_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much difference in quality between its choices each alternative hides."""
+    """How much difference in quality between its choices each alternative hides.
+
+    One row per alternative: the variance of its admitted scores, and the part that lies between its choices.
+    Where that part is large, one quality describes the alternative badly.
+    """
     return choice_data.coarsening_loss(load(spark, data_dir, "students"))
 
 
 def estimation_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Store ``estimation_sample``: the k top scorers' first choices, with ties; empty with fewer choosers."""
+    """Store ``estimation_sample``: the k top scorers' first choices, with ties; empty with fewer choosers.
+
+    One row per sampled student, with the chosen alternative's quality as measured over all admitted students.
+    """
     sample = choice_data.estimation_sample(load(spark, data_dir, "students"), k).hint("rebalance")
     return store(sample, out_dir or result_folder(spark, data_dir, "estimation_sample"), "estimation_sample")
 
 
 def first_choice_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many students choose each alternative first, and whether its slope on score can be estimated."""
+    """How many students choose each alternative first, and whether its slope on score can be estimated.
+
+    One row per chosen alternative, with its share and range of scores. ``one_sided`` marks those chosen only at
+    the very lowest or the very highest score.
+    """
     return choice_data.choice_frequencies(choosers(load(spark, data_dir, "students")))
 
 
 def first_choice_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chooser's first choice as indicators over all chosen alternatives."""
+    """Every chooser's first choice as indicators over all chosen alternatives.
+
+    One row per chooser. The indicators follow the sorted labels and leave none out as a base.
+    """
     return choice_data.one_hot(choosers(load(spark, data_dir, "students")))
 
 
 def expand_choice_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long choice data: each chooser's whole menu, with qualities and the chosen alternative flagged."""
+    """Long choice data: each chooser's whole menu, with qualities and the chosen alternative flagged.
+
+    One row per chooser and chosen alternative. This is the layout that other estimation software expects; the
+    fits in this library do not need it.
+    """
     return choice_data.long_choice_data(*_choosers_and_menu(spark, data_dir))
 
 
 def wide_choice_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``wide_choice_data``, with a quality column per alternative; return those as one array."""
+    """Store ``wide_choice_data``, with a quality column per alternative; return those as one array.
+
+    One row per chooser. The stored columns are named ``quality.`` and the label, and follow the data.
+    """
     wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
     stored = store(wide, out_dir or result_folder(spark, data_dir, "wide_choice_data"), "wide_choice_data")
     qualities = ", ".join(f"`{name}`" for name in quality_columns(stored))
@@ -69,7 +100,11 @@ def wide_choice_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def exclude_alternatives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = OTHER_GROUP
 ) -> DataFrame:
-    """Store ``restricted_choice_data``: wide choice data without the matching alternatives or their choosers."""
+    """Store ``restricted_choice_data``: wide choice data without the matching alternatives or their choosers.
+
+    One row per remaining chooser, with the number of alternatives left. Nobody moves to a later slot, and
+    qualities stay as they were.
+    """
     wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
     out_dir = out_dir or result_folder(spark, data_dir, "exclude_alternatives")
     stored = store(choice_data.exclude_alternatives(wide, pattern), out_dir, "restricted_choice_data")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models import menu_scoring, menus, shared_menu, top_scorers
 from choicespark.models.report import report_fit
 from choicespark.models.shared_menu import SharedMenu, Slope
 from choicespark.operators.choice_data import SAMPLE_SIZE, alternatives
-from choicespark.sources.tables import load, small_table
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.tables import load
+from choicespark.workspace import result_folder
 
 # The slope on quality that goes with the intercepts in ``clogit_coefs``.
 SUPPLIED_SLOPE = 0.02
@@ -21,7 +22,11 @@ _SLOPE_COLUMNS = "g DOUBLE, std_error DOUBLE, nll DOUBLE"
 def top_scorer_clogit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Fit the top scorers' first choice on quality, and give intercepts, shares and marginal effects."""
+    """Fit the top scorers' first choice on quality, and give intercepts, shares and marginal effects.
+
+    One row per alternative and alternative whose quality changes (``wrt_alt``). With fewer than k choosers, all
+    are used. Alternatives without a quality are dropped and reported.
+    """
     out_dir = out_dir or result_folder(spark, data_dir, "top_scorer_clogit")
     return top_scorers.conditional_effects(_shared_menu(spark, data_dir, k), out_dir)
 
@@ -29,13 +34,20 @@ def top_scorer_clogit(
 def top_scorer_counterfactual(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE, pattern: str = OTHER_GROUP
 ) -> DataFrame:
-    """The top scorers' shares before and after the matching alternatives and their choosers are removed."""
+    """The top scorers' shares before and after the matching alternatives and their choosers are removed.
+
+    One row per alternative with a quality. The slope on quality is fitted on both sides, and both fits are
+    reported.
+    """
     out_dir = out_dir or result_folder(spark, data_dir, "top_scorer_counterfactual")
     return top_scorers.counterfactual_shares(_shared_menu(spark, data_dir, k), out_dir, pattern)
 
 
 def clogit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit all choosers' first choice on quality, leaving out alternatives that have none."""
+    """Fit all choosers' first choice on quality, leaving out alternatives that have none.
+
+    One row: the slope, its standard error, the loss, and how many choosers were used and dropped.
+    """
     menu = _shared_menu(spark, data_dir)
     solution = menu.fit()
     report_fit(spark, out_dir or result_folder(spark, data_dir, "clogit_fit"), "clogit", solution, list(menu.dropped))
@@ -45,34 +57,53 @@ def clogit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def clogit_intercepts(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """The intercepts that reproduce all choosers' first-choice shares at a given slope."""
+    """The intercepts that reproduce all choosers' first-choice shares at a given slope.
+
+    One row per chosen alternative with a quality; the smallest label is the base.
+    """
     return _shared_menu(spark, data_dir).calibrated(g).drop("p")
 
 
 def clogit_probabilities(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """Each alternative's probability from its measured quality and the supplied coefficients."""
+    """Each alternative's probability from its measured quality and the supplied coefficients.
+
+    One row per alternative that has both a quality and an intercept. Probabilities are clamped.
+    """
     return _scored_alternatives(spark, data_dir, g).where("p IS NOT NULL").select("alt", "quality", "p")
 
 
 def clogit_neg_loglik(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """The negative log-likelihood of all first choices at the supplied coefficients."""
+    """The negative log-likelihood of all first choices at the supplied coefficients.
+
+    One row. Choosers of alternatives that lack a quality or an intercept are counted and skipped.
+    """
     return shared_menu.neg_loglik(_scored_alternatives(spark, data_dir, g))
 
 
 def clogit_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """Own and cross effects of quality on every alternative at the supplied coefficients."""
+    """Own and cross effects of quality on every alternative at the supplied coefficients.
+
+    One row per alternative and alternative whose quality rises by a point (``wrt_alt``).
+    """
     return shared_menu.marginal_effects(clogit_probabilities(spark, data_dir, g), g).select("alt", "wrt_alt", "effect")
 
 
 def clogit_fit_menus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit choice on quality, where every chooser has their own menu."""
+    """Fit choice on quality, where every chooser has their own menu.
+
+    One row: the slope, its standard error and the loss. Only menus with exactly one chosen offer count.
+    """
     solution, n_choosers, n_rows = menus.fit_slope(_own_menus(spark, data_dir))
     schema = f"{_SLOPE_COLUMNS}, n_choosers BIGINT, n_rows BIGINT, iterations INT"
     return small_table(spark, [(*Slope.of(solution), n_choosers, n_rows, solution.iterations)], schema)
 
 
 def clogit_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 200, seed: int = 0) -> DataFrame:
-    """The uncertainty of the slope on quality, from refits on resampled choosers."""
+    """The uncertainty of the slope on quality, from refits on resampled choosers.
+
+    One row. Unlike the model's own standard error, ``boot_se`` holds even if the model is wrong. The same seed
+    gives the same resamples.
+    """
     counted = _own_menus(spark, data_dir)
     fit = menus.fit_slope(counted)
     g = Slope.of(fit.solution).g
@@ -82,27 +113,43 @@ def clogit_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 200,
 
 
 def clogit_fit_quality_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit choice on quality, distance and an intercept per alternative, on the choosers' own menus."""
+    """Fit choice on quality, distance and an intercept per alternative, on the choosers' own menus.
+
+    One row per offered alternative, with both slopes repeated. A small penalty keeps the intercepts of
+    alternatives that nobody chose finite.
+    """
     return menus.fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"])
 
 
 def menu_probabilities(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """Each offer's probability within its chooser's menu at the supplied coefficients."""
+    """Each offer's probability within its chooser's menu at the supplied coefficients.
+
+    One row per chooser and offer with a finite quality. Probabilities are clamped.
+    """
     return menu_scoring.menu_probabilities(*_menus_and_intercepts(spark, data_dir), g)
 
 
 def menu_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
-    """Own and cross effects of quality, averaged over the choosers' menus at the supplied coefficients."""
+    """Own and cross effects of quality, averaged over the choosers' menus at the supplied coefficients.
+
+    One row per ordered pair of alternatives that share a menu, with the number of menus that they share.
+    """
     return menu_scoring.menu_marginal_effects(*_menus_and_intercepts(spark, data_dir), g)
 
 
 def menu_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
-    """Predicted shares on the choosers' own menus, before and after the matching alternatives are removed."""
+    """Predicted shares on the choosers' own menus, before and after the matching alternatives are removed.
+
+    One row per offered alternative. Those who chose a removed one leave too, and the slope is fitted again.
+    """
     return menus.counterfactual_shares(_own_menus(spark, data_dir), pattern)
 
 
 def menu_independence_test(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
-    """Whether the slope survives removing the matching alternatives, as the counterfactual assumes."""
+    """Whether the slope survives removing the matching alternatives, as the counterfactual assumes.
+
+    One row: both slopes with their standard errors, a chi-squared statistic and its p-value.
+    """
     return menus.independence_test(_own_menus(spark, data_dir), pattern)
 
 

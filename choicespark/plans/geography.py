@@ -4,45 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from choicespark.frames import on_all_cores
 from choicespark.models.rank_ordered import fit_rank_ordered
 from choicespark.operators import distances, nearest, sketches
-from choicespark.sources.tables import load, on_all_cores, store
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.tables import load, store
+from choicespark.workspace import result_folder
 
 
 def application_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``application_distance``: every slot of every student with school, home and the miles between."""
+    """Store ``application_distance``: every slot of every student with school, home and the miles between.
+
+    Empty slots are kept, so each student has a row per slot of the form. An unknown school or district leaves
+    nulls. A null code matches the directory's null code.
+    """
     table = distances.application_distance(on_all_cores(load(spark, data_dir, "students")), *_places(spark, data_dir))
     return store(table, out_dir or result_folder(spark, data_dir, "application_distance"), "application_distance")
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application with its choice's statistics, its distance and its outcome."""
+    """Every application with its choice's statistics, its distance and its outcome.
+
+    One row per slot that has a school and a program. ``margin`` is the score's lead over the choice's cutoff.
+    """
     return distances.application_features(load(spark, data_dir, "students"), *_places(spark, data_dir))
 
 
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many admitted students travel from each home district to each school district, and how far."""
+    """How many admitted students travel from each home district to each school district, and how far.
+
+    One row per pair of districts, with its share of the home district's admitted students.
+    """
     return distances.district_flows(load(spark, data_dir, "students"), *_places(spark, data_dir))
 
 
 def slot_profile_by_score_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quality and distance change down the list, for weaker and stronger students."""
+    """How quality and distance change down the list, for weaker and stronger students.
+
+    One row per score quartile, 1 being the weakest, and slot. The means skip unknown qualities and distances.
+    """
     return distances.slot_profile(load(spark, data_dir, "students"), *_places(spark, data_dir))
 
 
 def nearest_schools(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The schools nearest to each home district."""
+    """The schools nearest to each home district.
+
+    Up to k rows per district that has coordinates, numbered by ``nearness``. The result is exact.
+    """
     return nearest.nearest_schools(*_places(spark, data_dir), k)
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail of the distance to the schools listed in each slot."""
+    """Estimated median and tail of the distance to the schools listed in each slot.
+
+    One row per slot: the exact number of known distances and their 50th, 90th and 99th percentile.
+    """
     return sketches.distance_quantiles(load(spark, data_dir, "students"), *_places(spark, data_dir))
 
 
 def rank_ordered_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How students trade school quality against distance, estimated from their whole lists."""
+    """How students trade school quality against distance, estimated from their whole lists.
+
+    One row, with the slope on a point of quality and on a mile. Their ratio is the miles that a point is worth.
+    """
     return fit_rank_ordered(load(spark, data_dir, "students"), *_places(spark, data_dir))
 
 

@@ -12,21 +12,33 @@ from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
 from choicespark.sources.csv_export import csv_record, export_csv
 from choicespark.sources.tables import load, store
-from choicespark.sources.workspace import result_folder
+from choicespark.workspace import result_folder
 
 
 def load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the student delivery as the typed table ``students``, and its bad lines as ``rejected_students``."""
+    """Store the student delivery as the typed table ``students``, and its bad lines as ``rejected_students``.
+
+    One row per sound line, repeats included, with its ``line_id``. A line is set aside, with file, line number
+    and reason, if its quoting is broken, its field count is wrong or it has no id.
+    """
     return _load_csv(spark, data_dir, "students", out_dir or result_folder(spark, data_dir, "load_students_csv"))
 
 
 def load_schools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the directory delivery as the typed table ``schools``, and its bad lines as ``rejected_schools``."""
+    """Store the directory delivery as the typed table ``schools``, and its bad lines as ``rejected_schools``.
+
+    One row per sound line, repeats included, with its ``line_id``. A garbled code or coordinate becomes null
+    and does not cost the line.
+    """
     return _load_csv(spark, data_dir, "schools", out_dir or result_folder(spark, data_dir, "load_schools_csv"))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile all three deliveries file by file: lines read, accepted, rejected and repeated."""
+    """Reconcile all three deliveries file by file: lines read, accepted, rejected and repeated.
+
+    One row per source and file. Headers, accepted and rejected lines add up to the file's lines, which shows
+    that a load lost nothing. A line is repeated if an earlier line of the delivery has its id.
+    """
     audits = [
         Delivery.open(spark, data_dir, table).audit().select(F.lit(source).alias("source"), "*")
         for table, source in LINE_TABLES.items()
@@ -35,14 +47,21 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the students to the folder ``students.csv``, and return each one's record as written."""
+    """Export the students to the folder ``students.csv``, and return each one's record as written.
+
+    The files are in the format of the deliveries, so blank text and missing values survive a reload.
+    """
     students = load(spark, data_dir, "students")
     export_csv(students, out_dir or result_folder(spark, data_dir, "export_students_csv"), "students")
     return students.select("student_id", csv_record(students.schema).alias("record"))
 
 
 def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the students into ``clean_students`` and ``quarantined_students``, and list each one's issues."""
+    """Split the students into ``clean_students`` and ``quarantined_students``, and list each one's issues.
+
+    One row per student and issue, such as a gap in the list, an unknown school, or a placement without a score.
+    Every student lands in exactly one of the two stored tables.
+    """
     out_dir = out_dir or result_folder(spark, data_dir, "validate_students")
     checked = validation.with_issues(*(load(spark, data_dir, table) for table in ("students", "schools", "districts")))
     quarantined, _ = side_by_side(
@@ -56,12 +75,18 @@ def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def duplicate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forms that were entered again under another id, and so count twice in every statistic."""
+    """Forms that were entered again under another id, and so count twice in every statistic.
+
+    One row per copy, with the lowest id that holds the same record.
+    """
     return validation.duplicate_forms(load(spark, data_dir, "students"))
 
 
 def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home district names that cost students their distances, with the name that was probably meant."""
+    """Home district names that cost students their distances, with the name that was probably meant.
+
+    One row per non-blank name that is not on the district list.
+    """
     return validation.unmatched_districts(load(spark, data_dir, "students"), load(spark, data_dir, "districts"))
 
 

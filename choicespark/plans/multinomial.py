@@ -1,10 +1,14 @@
-"""Jobs that fit the multinomial logit of first choice on score, or apply the coefficients in ``mnl_coefs``."""
+"""Jobs that fit the multinomial logit of first choice on score, or apply supplied coefficients.
+
+Those are the input table ``mnl_coefs``, or with ``model_dir`` the ones that a fit saved in that folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import on_all_cores
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models import top_scorers
 from choicespark.models.multinomial import choice_counts, fit_multinomial, fit_on_score
@@ -13,31 +17,45 @@ from choicespark.models.multinomial_splits import cross_validate, fit_per_group
 from choicespark.models.report import report_fit
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, estimation_sample, program_group_choosers
 from choicespark.operators.ordering import top_k_with_ties
-from choicespark.sources.csv_export import save_coefficients
-from choicespark.sources.tables import load, on_all_cores
-from choicespark.sources.workspace import checkpoint, result_folder
+from choicespark.sources.csv_export import load_coefficients, save_coefficients
+from choicespark.sources.tables import load
+from choicespark.workspace import checkpoint, result_folder
 
 
 def top_scorer_mnl(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
-    """Fit the top scorers' first choice on score, save the coefficients, and give their marginal effects."""
+    """Fit the top scorers' first choice on score, save the coefficients, and give their marginal effects.
+
+    One row per alternative, with its coefficients and the mean effect of a score point on its probability. With
+    fewer than k choosers, all are used. Alternatives without a finite slope are dropped and reported.
+    """
     counts = top_k_with_ties(_counts_by_score(spark, data_dir), "score", k, all_if_fewer=True, weight="n")
     return top_scorers.multinomial_effects(counts, out_dir or result_folder(spark, data_dir, "top_scorer_mnl"))
 
 
 def top_scorer_probabilities(spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE) -> DataFrame:
-    """Every top scorer's probability of each alternative, under the model fitted to the top scorers."""
+    """Every top scorer's probability of each alternative, under the model fitted to the top scorers.
+
+    One row per student and alternative of the fit; all but the base's are clamped.
+    """
     sample = top_k_with_ties(choosers(load(spark, data_dir, "students")), "score", k, all_if_fewer=True)
     return top_scorers.fitted_probabilities(checkpoint(sample.hint("rebalance")))
 
 
 def top_scorer_model_comparison(spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE) -> DataFrame:
-    """How well score and quality each explain the top scorers' first choices, by likelihood and AIC."""
+    """How well score and quality each explain the top scorers' first choices, by likelihood and AIC.
+
+    One row per model, two baselines included. The lowest AIC marks the best trade of fit against size.
+    """
     sample = estimation_sample(load(spark, data_dir, "students"), k, all_if_fewer=True)
     return top_scorers.model_comparison(sample.withColumnsRenamed({"choice_rev": "alt", "rev_quality": "quality"}))
 
 
 def mnl_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit all choosers' first choice on score, and save the coefficients as ``mnl_coefs.csv``."""
+    """Fit all choosers' first choice on score, and save the coefficients as ``mnl_coefs.csv``.
+
+    One row per alternative; the smallest label is the base. Alternatives without a finite slope are dropped and
+    reported.
+    """
     out_dir = out_dir or result_folder(spark, data_dir, "mnl_fit")
     fit = fit_on_score(_counts_by_score(spark, data_dir))
     report_fit(spark, out_dir, "mnl", fit.solution, fit.dropped)
@@ -47,12 +65,19 @@ def mnl_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 
 
 def mnl_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard errors of the coefficients fitted to all choosers."""
+    """Standard errors of the coefficients fitted to all choosers.
+
+    One row per alternative of ``mnl_fit`` but the base.
+    """
     return fit_on_score(_counts_by_score(spark, data_dir)).standard_errors(spark)
 
 
 def mnl_fit_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the first choice's program group on score and both student attributes."""
+    """Fit the first choice's program group on score and both student attributes.
+
+    One row per chosen group; the first by name is the base. Students with a missing program or attribute are
+    left out.
+    """
     covariates = ["score", "attr1", "attr2"]
     chosen = program_group_choosers(load(spark, data_dir, "students")).where("attr1 IS NOT NULL AND attr2 IS NOT NULL")
     fit = fit_multinomial(choice_counts(chosen, *covariates), covariates)
@@ -60,49 +85,78 @@ def mnl_fit_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mnl_fit_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the first choice's program group on score, separately in every home district."""
+    """Fit the first choice's program group on score, separately in every home district.
+
+    One row per district and group chosen there. ``fitted`` is false, and the coefficients null, where a
+    district has one group only or its groups' scores do not overlap.
+    """
     chosen = program_group_choosers(load(spark, data_dir, "students"))
     return fit_per_group(chosen, "jssdistrict").withColumnRenamed("alt", "pgm_rev")
 
 
 def mnl_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Whether score predicts the first choices of held-out students better than plain shares do."""
+    """Whether score predicts the first choices of held-out students better than plain shares do.
+
+    One row per fold, with the mean log loss of the model and of the training shares; lower is better.
+    """
     return cross_validate(choosers(load(spark, data_dir, "students")), folds)
 
 
-def mnl_neg_loglik(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The negative log-likelihood of all first choices at the supplied coefficients."""
-    return _supplied_model(spark, data_dir).neg_loglik(_counts_by_score(spark, data_dir))
+def mnl_neg_loglik(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The negative log-likelihood of all first choices at the supplied coefficients.
+
+    One row. Choosers of alternatives that have no coefficients are counted and skipped.
+    """
+    return _supplied_model(spark, data_dir, model_dir).neg_loglik(_counts_by_score(spark, data_dir))
+
+
+def mnl_probabilities(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every scored student's probability of each alternative at the supplied coefficients.
+
+    One row per student and alternative. All but the base's are clamped, so they can add up to slightly over 1.
+    """
+    return _supplied_model(spark, data_dir, model_dir).probabilities(on_all_cores(load(spark, data_dir, "students")))
+
+
+def mnl_marginal_effects(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The mean effect of one more score point on each alternative at the supplied coefficients.
 
+    One row per alternative, averaged over all scored students with their clamped probabilities.
+    """
+    return _supplied_model(spark, data_dir, model_dir).marginal_effects(load(spark, data_dir, "students"))
 
-def mnl_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored student's probability of each alternative at the supplied coefficients."""
-    return _supplied_model(spark, data_dir).probabilities(on_all_cores(load(spark, data_dir, "students")))
 
+def mnl_predicted_choices(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 3) -> DataFrame:
+    """Each scored student's likeliest first choices at the supplied coefficients.
 
-def mnl_marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean effect of one more score point on each alternative at the supplied coefficients."""
-    return _supplied_model(spark, data_dir).marginal_effects(load(spark, data_dir, "students"))
+    Up to k rows per student, numbered by ``choice_rank``, with unclamped probabilities.
+    """
+    return _supplied_model(spark, data_dir, model_dir).likeliest(load(spark, data_dir, "students"), k)
 
 
-def mnl_predicted_choices(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Each scored student's likeliest first choices at the supplied coefficients."""
-    return _supplied_model(spark, data_dir).likeliest(load(spark, data_dir, "students"), k)
+def mnl_calibration(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, band_width: int = 50
+) -> DataFrame:
+    """Observed against predicted first choices by score band, to show where the coefficients fit badly.
 
+    One row per band and alternative. Within a band, both columns have the same total.
+    """
+    return _supplied_model(spark, data_dir, model_dir).calibration(_counts_by_score(spark, data_dir), band_width)
 
-def mnl_calibration(spark: SparkSession, data_dir: str, band_width: int = 50) -> DataFrame:
-    """Observed against predicted first choices by score band, to show where the coefficients fit badly."""
-    return _supplied_model(spark, data_dir).calibration(_counts_by_score(spark, data_dir), band_width)
 
+def mnl_counterfactual_shares(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, pattern: str = OTHER_GROUP
+) -> DataFrame:
+    """Where the supplied coefficients say students would go if the matching alternatives closed.
 
-def mnl_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
-    """Where the supplied coefficients say students would go if the matching alternatives closed."""
-    return _supplied_model(spark, data_dir).shares_after_closing(load(spark, data_dir, "students"), pattern)
+    One row per alternative, with its share before and after. Students are reallocated; nothing is refitted.
+    """
+    return _supplied_model(spark, data_dir, model_dir).shares_after_closing(load(spark, data_dir, "students"), pattern)
 
 
 def _counts_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return choice_counts(choosers(load(spark, data_dir, "students")), "score")
 
 
-def _supplied_model(spark: SparkSession, data_dir: str) -> MultinomialModel:
-    return MultinomialModel(load(spark, data_dir, "mnl_coefs"))
+def _supplied_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> MultinomialModel:
+    return MultinomialModel(load_coefficients(spark, model_dir) if model_dir else load(spark, data_dir, "mnl_coefs"))

@@ -12,7 +12,7 @@ from choicespark.operators.revisions import current_students, in_batches, new_re
 from choicespark.session import side_by_side
 from choicespark.sources.tables import load
 from choicespark.sources.versioned import KeyedTable
-from choicespark.sources.workspace import checkpoint, new_state_folder
+from choicespark.workspace import checkpoint, new_state_folder
 
 
 def merge_student_revisions(
@@ -31,7 +31,11 @@ def merge_student_revisions(
 
 
 def refresh_school_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored ``school_intake`` for the revisions, and show each affected school before and after."""
+    """Update the stored ``school_intake`` for the revisions, and show each affected school before and after.
+
+    One row per school that admits a revised student on either side. Only those schools are rewritten, and one
+    that is left empty is deleted.
+    """
     out_dir = out_dir or new_state_folder(spark, "refresh_school_stats")
     students, revisions = load(spark, data_dir, "students"), load(spark, data_dir, "student_revisions")
     stored = KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"])

@@ -11,26 +11,35 @@ from choicespark.operators.choice_data import SAMPLE_SIZE
 from choicespark.sources import schemas
 from choicespark.sources.csv_delivery import Delivery
 from choicespark.sources.tables import load
-from choicespark.sources.workspace import new_state_folder
 from choicespark.streaming import live_tables
 from choicespark.streaming.runner import load_stream
+from choicespark.workspace import new_state_folder
 
 
 def stream_load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest student lines into a typed table, dropping redelivered records and setting bad lines aside."""
+    """Ingest student lines into a typed table, dropping redelivered records and setting bad lines aside.
+
+    One row per distinct record. Different records under one id are all kept.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_load_students_csv")
     delivery = Delivery(load_stream(spark, data_dir, "student_lines"), schemas.STUDENTS)
     return live_tables.typed_records(delivery, out_dir, "students").catch_up()
 
 
 def stream_choice_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the size, cutoff and quality of every choice current as placements arrive."""
+    """Keep the size, cutoff and quality of every choice current as placements arrive.
+
+    One row per (school, program) that has admitted someone so far.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_choice_stats")
     return live_tables.choice_stats(load_stream(spark, data_dir, "students"), out_dir).catch_up()
 
 
 def stream_placement_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each arriving placement with its school and the miles from home."""
+    """Append each arriving placement with its school and the miles from home.
+
+    One row per admitted student. An unknown school or district leaves nulls.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_placement_distance")
     schools, districts = load(spark, data_dir, "schools"), load(spark, data_dir, "districts")
     return live_tables.placements(load_stream(spark, data_dir, "students"), schools, districts, out_dir).catch_up()
@@ -39,19 +48,28 @@ def stream_placement_distance(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_top_scorers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Keep the list of top scorers and their first choices current as exam results arrive."""
+    """Keep the list of top scorers and their first choices current as exam results arrive.
+
+    One row per chooser among the best k so far, with ties. Those who are overtaken drop out.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_top_scorers")
     return live_tables.top_scorers(load_stream(spark, data_dir, "students"), out_dir, k).catch_up()
 
 
 def stream_first_choice_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each school's number of first choices current as revisions and withdrawals arrive."""
+    """Keep each school's number of first choices current as revisions and withdrawals arrive.
+
+    One row per school that some current record names first, with how many of those records are revised.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_first_choice_demand")
     revisions = load_stream(spark, data_dir, "student_revisions")
     return live_tables.first_choice_demand(load(spark, data_dir, "students"), revisions, out_dir).catch_up()
 
 
 def stream_daily_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count revisions by the day they were made, however late or often they arrive."""
+    """Count revisions by the day they were made, however late or often they arrive.
+
+    One row per UTC day, with exact numbers of revisions, withdrawals and students.
+    """
     out_dir = out_dir or new_state_folder(spark, "stream_daily_revisions")
     return live_tables.daily_revisions(load_stream(spark, data_dir, "student_revisions"), out_dir).catch_up()

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.models import top_scorers
 from choicespark.models.multinomial import choice_counts
 from choicespark.models.shared_menu import SharedMenu
@@ -18,8 +19,8 @@ from choicespark.operators.distances import application_distance
 from choicespark.operators.ordering import first_per_key
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
-from choicespark.sources.tables import small_table, store
-from choicespark.sources.workspace import result_folder
+from choicespark.sources.tables import store
+from choicespark.workspace import result_folder
 
 Figures = dict[str, float | None]
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from choicespark.frames import small_table
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
 from choicespark.sources import files, schemas
-from choicespark.sources.tables import load, small_table
-from choicespark.sources.workspace import checkpoint
+from choicespark.sources.tables import load
+from choicespark.workspace import checkpoint
 
 # How a missing value is spelt. A blank field is also missing in a number column, but is '' in a text column.
 MISSING = "NA"

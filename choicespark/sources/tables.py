@@ -1,35 +1,15 @@
-"""Parquet tables, and moving model-sized values between Spark and Python."""
+"""Reading the input tables and storing results, as Parquet."""
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from choicespark.sources import files, schemas
 
-# The most rows of a table that describes a model, such as one row per alternative.
-MAX_MODEL_ROWS = 100_000
-
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(schemas.BY_TABLE[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Prepare a scan for a job whose output dwarfs its input.
-
-    A scan with fewer splits than the cluster has cores is spread by its first column, which must be unique.
-    A larger one is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan.columns[0])
-
-
 def store(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
     """Write ``<out_dir>/<table>.parquet`` in place of any earlier result and return the stored table.
 
@@ -38,22 +18,3 @@ def store(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
     path = files.claim(rows.sparkSession, out_dir, f"{table}.parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """Turn a few Python rows, such as fitted coefficients, into a table without running a job."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def collect_model_rows(rows: DataFrame, limit: int = MAX_MODEL_ROWS) -> list[dict]:
-    """Fetch a table with one row per model parameter, sorted by its first column.
-
-    At most ``limit`` + 1 rows ever leave the executors; a longer table is an error, never cut short.
-    """
-    fetched = rows.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
-        raise ValueError(f"a model cannot have more than {limit:,} values of {rows.columns[0]}")
-    return fetched.sort_by(rows.columns[0]).to_pylist()

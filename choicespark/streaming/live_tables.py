@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.functions.ranked_lists import slot_columns, slots_of
 from choicespark.operators.admissions import CHOICE, choice_intake
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers
@@ -16,10 +17,9 @@ from choicespark.operators.ordering import top_k_with_ties
 from choicespark.operators.revisions import new_register, register_changes
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import Delivery
-from choicespark.sources.tables import small_table
 from choicespark.sources.versioned import AppendOnlyTable, KeyedTable
-from choicespark.sources.workspace import checkpoint
 from choicespark.streaming.runner import LiveTable, appending_to, first_sightings, updating
+from choicespark.workspace import checkpoint
 
 _SECONDS_PER_DAY = 86_400
 

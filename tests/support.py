@@ -36,10 +36,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable) -> DataFrame:
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable) -> None:
-    """Deliver one more Parquet file of an input table."""
+    """Deliver one more Parquet file of an input table, in one step so that no stream sees half of it."""
     home = Path(folder) / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), home / f"part-{len(list(home.iterdir()))}.parquet")
+    name = f"part-{len(list(home.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), home / f".{name}")
+    (home / f".{name}").rename(home / name)
 
 
 def write_tables(folder: Path, **tables: Iterable) -> str:

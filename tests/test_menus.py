@@ -6,13 +6,13 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from choicespark.models import menu_scoring, menus, packed_menus, resampling
+from choicespark.models import blocks, menu_scoring, menus, packed_menus, resampling
 from choicespark.models.spread_menus import SpreadMenus
 from choicespark.plans import conditional, conditional_sql
 from choicespark.sources.tables import load
 from tests import brute_force
 from tests.brute_force import situation, softmax
-from tests.support import assert_rows, assert_same, frame, run_sql
+from tests.support import assert_rows, assert_same, configured, frame, run_sql
 
 CLOSE = {"rel": 1e-6, "tol": 1e-9}
 
@@ -52,6 +52,15 @@ def test_intercepts_and_slopes_match_brute_force(spark, data_dir):
     assert_rows(conditional.clogit_fit_quality_distance(spark, data_dir), expected, **CLOSE)
 
 
+def test_a_fit_does_not_depend_on_how_menus_fall_into_blocks(spark, awkward_dir, monkeypatch):
+    in_one_block = conditional.clogit_fit_quality_distance(spark, awkward_dir)
+    monkeypatch.setattr(blocks, "_NUMBERS_PER_BLOCK", 100)
+    monkeypatch.setattr(blocks, "_WIDE_MODEL", 1)
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 11}
+    with configured(spark, settings):
+        assert_same(conditional.clogit_fit_quality_distance(spark, awkward_dir), in_one_block)
+
+
 def test_counterfactual_matches_brute_force(spark, awkward_dir):
     counted = list(brute_force.menus(awkward_dir, "quality").values())
     remaining = without_others(counted)

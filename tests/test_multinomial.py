@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from choicespark.frames import small_table
 from choicespark.models import blocks
 from choicespark.models.multinomial import choice_counts, fit_multinomial
 from choicespark.models.multinomial_scoring import MultinomialModel
@@ -15,7 +16,6 @@ from choicespark.models.multinomial_splits import cross_validate, fit_per_group
 from choicespark.models.top_scorers import multinomial_effects
 from choicespark.plans import multinomial
 from choicespark.sources.csv_export import load_coefficients
-from choicespark.sources.tables import small_table
 from tests import brute_force
 from tests.brute_force import grouped, select, softmax, without_one_sided
 from tests.support import assert_rows, configured, frame, student
@@ -80,6 +80,14 @@ def test_fit_and_standard_errors_match_brute_force(spark, awkward_dir, tmp_path)
     assert_rows(multinomial.mnl_standard_errors(spark, awkward_dir), errors, **CLOSE)
 
 
+def test_a_saved_model_can_be_scored_with(spark, awkward_dir, tmp_path):
+    fitted = multinomial.mnl_fit(spark, awkward_dir, str(tmp_path))
+    by_band = multinomial.mnl_calibration(spark, awkward_dir, model_dir=str(tmp_path))
+    assert_rows(by_band.groupBy("alt").sum("expected"), fitted.select("alt", "n_choosers").collect())
+    with pytest.raises(ValueError, match="nulls"):
+        MultinomialModel(frame(spark, "mnl_coefs", [("A", None, None)]))
+
+
 def test_predicted_totals_equal_observed_ones(spark, sample_dir):
     choosers = without_one_sided(select(sample_dir, "SELECT alt, score FROM choosers"))
     fitted = multinomial.mnl_fit(spark, sample_dir).orderBy("alt").toPandas()

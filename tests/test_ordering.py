@@ -5,8 +5,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from choicespark.frames import small_table
 from choicespark.operators.ordering import accumulate_by_score, kth_highest, number_rows
-from choicespark.sources.tables import small_table
 from tests.support import assert_rows, configured
 
 

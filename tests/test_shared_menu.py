@@ -6,10 +6,10 @@ from math import log
 
 import pytest
 
+from choicespark.frames import small_table
 from choicespark.models.shared_menu import SharedMenu, Slope
 from choicespark.models.top_scorers import conditional_effects, counterfactual_shares
 from choicespark.plans import conditional
-from choicespark.sources.tables import small_table
 from tests import brute_force
 from tests.brute_force import select
 from tests.support import assert_rows

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from choicespark import workspace
+from choicespark.frames import collect_model_rows, small_table
 from choicespark.operators.admissions import school_intake
 from choicespark.plans import admissions, admissions_sql, choice_data, ingest, revisions, revisions_sql
-from choicespark.sources import versioned, workspace
-from choicespark.sources.tables import collect_model_rows, load, small_table
+from choicespark.sources import versioned
+from choicespark.sources.tables import load
 from choicespark.sources.versioned import KeyedTable
 from tests import awkward
 from tests.brute_force import select

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from choicespark.plans import streams, streams_sql
 from choicespark.sources.versioned import KeyedTable
-from choicespark.streaming.runner import FILES_PER_BATCH_SETTING, STATE_SETTINGS
+from choicespark.streaming import live_tables
+from choicespark.streaming.runner import FILES_PER_BATCH_SETTING, STATE_SETTINGS, load_stream
 from tests import awkward
-from tests.support import add_file, assert_same, configured, run_sql, write_tables
+from tests.support import add_file, assert_rows, assert_same, configured, run_sql, student, write_tables
 
 STREAMS = {
     "typed records": (streams.stream_load_students_csv, "student_lines", streams_sql.STREAM_LOAD_STUDENTS_CSV),
@@ -69,3 +70,14 @@ def test_a_stop_between_the_register_and_the_counts_is_made_good(spark, awkward_
 
     resumed = streams.stream_first_choice_demand(spark, awkward_dir, str(tmp_path))
     assert_same(resumed, run_sql(awkward_dir, streams_sql.STREAM_FIRST_CHOICE_DEMAND))
+
+
+def test_a_running_stream_updates_its_table_after_each_delivery(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    table = live_tables.choice_stats(load_stream(spark, data_dir, "students"), str(tmp_path / "out"))
+    with table.running(processingTime="0 seconds") as (query,):
+        for size, score in enumerate([300, None], start=1):
+            add_file(data_dir, "students", [student(size, score, {1: (10, "Business")}, rankplace=1)])
+            query.processAllAvailable()
+            assert_rows(table.read(), [(10, "Business", size, score, score)])
+    assert not spark.streams.active
