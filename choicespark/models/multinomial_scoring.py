@@ -60,7 +60,8 @@ class MultinomialModel:
         """
         log_p = F.when(F.col("clamped"), F.log(_reported())).otherwise(F.col("log_p"))
         per_score = self._softmax(counts.select("score").distinct()).select("score", "alt", log_p.alias("log_p"))
-        return counts.join(per_score, ["score", "alt"], "left").selectExpr(
+        # Spark's size estimate overlooks the unfolding by alternative, so it must not choose to broadcast.
+        return counts.join(per_score.hint("merge"), ["score", "alt"], "left").selectExpr(
             "coalesce(sum(n) FILTER (WHERE log_p IS NOT NULL), 0) AS n_used",
             "coalesce(sum(n) FILTER (WHERE log_p IS NULL), 0) AS n_skipped",
             "coalesce(sum(-n * log_p), 0) AS nll",

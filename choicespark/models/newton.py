@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 500
 # Stop when the next step would lower the loss by less than this fraction, if rounding lets it get that far.
 TOLERANCE = 1e-16
@@ -80,6 +83,7 @@ def minimize(
             damping = damping * 10 or 0.1
         if flat_steps == _FLAT_STEPS:
             break
+    logger.warning("no unique finite optimum was found in %d iterations", iteration)
     return Solution(iteration)
 
 
