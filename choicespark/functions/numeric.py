@@ -1,4 +1,4 @@
-"""Numeric helpers shared by the statistics and the models."""
+"""Numeric and other small helpers shared by the statistics and the models."""
 
 from __future__ import annotations
 
@@ -43,6 +43,15 @@ def unless_missing(aggregate: Column, column: str) -> Column:
     return F.when(F.expr(f"count(`{column}`) = count(*)"), aggregate)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value, as a column that later filters read instead of recomputing.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per mention.
+    With long expressions the generated code then outgrows what the JVM compiles. It stops at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal, sent to Spark in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

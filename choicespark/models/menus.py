@@ -115,25 +115,36 @@ def fit_with_intercepts(choice_sets: DataFrame, features: Sequence[str]) -> Data
     if labels is None:
         raise ValueError("there are too many alternatives to give each an intercept; coarsen them first")
     menus = PackedMenus.of(_usable(choice_sets, features), features, labels)
-    offered, n_chosen, lowest_gap, highest_gap = menus.outline() or np.zeros((4, 1))
-    is_intercept = np.concatenate([np.ones(len(labels)), np.zeros(len(features))])
+    slope_columns = ", ".join(f"g_{feature} DOUBLE" for feature in features)
+    schema = f"alt STRING, n_chosen BIGINT, intercept DOUBLE, {slope_columns}, nll DOUBLE"
+    outline = menus.outline()
+    if outline is None:
+        return small_table(menus.spark, [], schema)
+
+    n_offered, n_chosen, lowest_gap, highest_gap = outline
+    solution = _solve_with_intercepts(menus, lowest_gap, highest_gap)
+    intercepts, slopes, nll = [None] * len(labels), [None] * len(features), None
+    if solution.converged:
+        intercepts, slopes = np.split(solution.point, [len(labels)])
+        nll = solution.loss - intercepts @ intercepts / 2
+    rows = [(labels[alt], n_chosen[alt], intercepts[alt], *slopes, nll) for alt in np.flatnonzero(n_offered)]
+    return small_table(menus.spark, rows, schema)
+
+
+def _solve_with_intercepts(menus: PackedMenus, lowest_gap: np.ndarray, highest_gap: np.ndarray) -> Solution:
+    """The intercepts followed by the slopes. Each slope needs choosers who pass over lower and higher values."""
+    if not ((lowest_gap < 0).all() and (highest_gap > 0).all()):
+        return Solution()
+    n_intercepts = len(menus.labels)
+    spans = np.concatenate([np.ones(n_intercepts), highest_gap - lowest_gap])
+    is_intercept = np.arange(len(spans)) < n_intercepts
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        loss, gradient, hessian = menus.full_terms(*np.split(point, [len(labels)]))
-        pull = is_intercept * point
-        return Evaluation(loss + pull @ pull / 2, gradient + pull, hessian + np.diag(is_intercept))
-
-    intercepts, shared = [None] * len(labels), [None] * (len(features) + 1)
-    if (lowest_gap < 0).all() and (highest_gap > 0).all():
-        spans = np.concatenate([np.ones(len(labels)), highest_gap - lowest_gap])
-        solution = minimize(evaluate, np.zeros(len(spans)), spans)
-        if solution.converged:
-            intercepts, slopes = np.split(solution.point, [len(labels)])
-            shared = [*slopes, solution.loss - intercepts @ intercepts / 2]
-
-    rows = [(labels[alt], n_chosen[alt], intercepts[alt], *shared) for alt in np.flatnonzero(offered)]
-    columns = ", ".join(f"g_{feature} DOUBLE" for feature in features)
-    return small_table(menus.spark, rows, f"alt STRING, n_chosen BIGINT, intercept DOUBLE, {columns}, nll DOUBLE")
+        loss, gradient, hessian = menus.full_terms(*np.split(point, [n_intercepts]))
+        penalised = point * is_intercept
+        return Evaluation(loss + penalised @ penalised / 2, gradient + penalised, hessian + np.diag(is_intercept))
+
+    return minimize(evaluate, np.zeros(len(spans)), spans)
 
 
 def _usable(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:

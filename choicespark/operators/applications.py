@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.functions.numeric import evaluated_once
 from choicespark.functions.ranked_lists import (
     Rule,
     admitting_slot,
@@ -31,6 +32,8 @@ def admissions(students: DataFrame, rule: Rule) -> DataFrame:
     """Each placed student's admitting slot. Under ``Rule.SLOT`` that slot can be empty."""
     slots = slots_of(students)
     placed = students.where(f"rankplace BETWEEN 1 AND {len(slots)}")
+    if rule is Rule.SLOT:
+        return open_slot(placed.withColumn("slot", F.col("rankplace")))
     return _pick(placed, admitting_slot(slots, rule))
 
 
@@ -59,4 +62,4 @@ def open_slot(students: DataFrame) -> DataFrame:
 
 
 def _pick(students: DataFrame, slot: Column) -> DataFrame:
-    return open_slot(students.withColumn("slot", slot).where("slot IS NOT NULL"))
+    return open_slot(students.withColumn("slot", evaluated_once(slot)).where("slot IS NOT NULL"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.functions.numeric import evaluated_once
 from choicespark.functions.ranked_lists import UNPLACED, Rule, repeats_earlier_slot, slot_columns, slots_of
 from choicespark.operators.applications import applications
 from choicespark.operators.lookup import Lookup
@@ -34,8 +35,8 @@ def with_issues(students: DataFrame, schools: DataFrame, districts: DataFrame) -
         }
     )
     found = ", ".join(f"if({condition}, '{issue}', '')" for issue, condition in _conditions(slots).items())
-    # Exploding a single value keeps Spark from repeating all the checks inside a later filter on the issues.
-    return described.select(*students.columns, F.expr(f"explode(array(array_remove(array({found}), ''))) AS issues"))
+    issues = F.expr(f"array_remove(array({found}), '')")
+    return described.select(*students.columns, evaluated_once(issues).alias("issues"))
 
 
 def duplicate_forms(students: DataFrame) -> DataFrame:

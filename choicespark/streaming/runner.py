@@ -40,7 +40,7 @@ class LiveTable:
         """Keep the table current for the length of a block, with a trigger such as ``processingTime``."""
         with ExitStack() as cleanup:
             queries = []
-            with _state_on_disk(self.spark):
+            with _state_settings(self.spark):
                 for writer in self.writers:
                     queries.append(writer.trigger(**trigger).start())
                     cleanup.callback(queries[-1].stop)
@@ -101,10 +101,14 @@ def updating(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open; a stream copies them as it starts."""
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK, ExitStack() as restore:
-        for name, value in STATE_SETTINGS.items():
+        for name, value in settings.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
                 restore.callback(spark.conf.unset, name)

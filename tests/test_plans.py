@@ -5,6 +5,11 @@ import re
 import pytest
 
 from choicespark.cli import jobs
+from choicespark.operators.choice_data import choosers, exclude_alternatives
+from choicespark.operators.demand import choice_demand
+from choicespark.operators.validation import with_issues
+from choicespark.sources.tables import load
+from tests.support import configured
 
 
 def plan_of(spark, capsys, name, data_dir):
@@ -42,3 +47,17 @@ def test_only_the_needed_columns_and_rows_are_read(spark, capsys, sample_dir):
 
 def test_repeated_directory_rows_are_dropped_before_the_shuffle(spark, capsys, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(spark, capsys, "canonical_schools", sample_dir))
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        pytest.param(lambda students, *_: exclude_alternatives(choosers(students)), id="filter on the label"),
+        pytest.param(lambda *tables: with_issues(*tables).where("size(issues) > 0"), id="filter on the issues"),
+        pytest.param(lambda students, *_: choice_demand(students), id="demand"),
+    ],
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys, sample_dir, build):
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        build(*(load(spark, sample_dir, table) for table in ("students", "schools", "districts"))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
