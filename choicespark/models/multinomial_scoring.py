@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.frames import collect_model_rows
+from choicespark.frames import collect_model_rows, small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import clamp_probability, clamp_utility, constant
 from choicespark.operators.lookup import Lookup
@@ -30,7 +30,7 @@ class MultinomialModel:
             [{**row, "clamped": clamped and index > 0} for index, row in enumerate(rows)],
             "array<struct<alt string, intercept double, slope double, clamped boolean>>",
         )
-        self._labels = coefficients.select("alt")
+        self._labels = small_table(coefficients.sparkSession, [(row["alt"],) for row in rows], "alt STRING")
 
     def probabilities(self, students: DataFrame) -> DataFrame:
         """The reported probability ``p`` of every alternative for every scored student."""
