@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from choicespark.workspace import checkpoint, checkpoint_and_measure
 
@@ -33,7 +33,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         settings = table.sparkSession.conf
         self._keys = keys
-        self._table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table)))
+        self.table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table)))
         self._rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_broadcast = (measured["size"] or 0) <= limit
@@ -41,10 +41,10 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the attributes to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if self.is_broadcast:
-            return _join(rows, F.broadcast(self._table), self._keys, how)
+            return _join(rows, F.broadcast(self.table), self._keys, how)
         if rows.isStreaming:
             # A stream cannot be sampled, and its trigger already limits the rows of any one key.
-            return _join(rows, self._table, self._keys, how)
+            return _join(rows, self.table, self._keys, how)
         return self._attach_salted(rows, how)
 
     def attach_each(self, rows: DataFrame, row_id: str, probes: dict[str, Sequence[str]]) -> DataFrame:
@@ -54,11 +54,11 @@ class Lookup:
         matching attribute row as a struct, or null. Keys must be unique in the attribute table, and
         ``row_id`` in ``rows``.
         """
-        match = F.struct(*self._table.columns)
+        match = F.struct(*self.table.columns)
         if self.is_broadcast:
             for name, columns in probes.items():
                 same_key = " AND ".join(f"{column} <=> {name}.{key}" for column, key in zip(columns, self._keys))
-                rows = rows.join(F.broadcast(self._table.select(match.alias(name))), F.expr(same_key), "left")
+                rows = rows.join(F.broadcast(self.table.select(match.alias(name))), F.expr(same_key), "left")
             return rows
         wanted = ", ".join(f"'{name}', {', '.join(columns)}" for name, columns in probes.items())
         long = rows.selectExpr(row_id, f"stack({len(probes)}, {wanted}) AS (_probe, {', '.join(self._keys)})")
@@ -87,7 +87,7 @@ class Lookup:
             return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
         spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-        copied = salted(self._table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        copied = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return _join(spread, copied.hint("merge"), (*self._keys, "_salt"), how).drop("_salt")
 
 
@@ -100,10 +100,18 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
 
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory one row takes in a broadcast hash table."""
-    parts = [f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L"]
-    for field in table.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
-            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    return F.expr(" + ".join(parts))
+    sizes = (_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(" + ".join([f"{_HASH_ENTRY_BYTES}L", *sizes]))
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        element = _value_bytes("element", data_type.elementType)
+        return f"8 + coalesce(aggregate({value}, 16L, (size, element) -> size + {element}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, AtomicType):
+        return "8"
+    raise TypeError(f"cannot measure {value}, which is of type {data_type.simpleString()}")

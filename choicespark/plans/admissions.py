@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from choicespark.frames import small_table
 from choicespark.operators import admissions, cohort, directory, sketches
 from choicespark.sources.tables import load, store
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 
 def admissions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def choice_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     that have both, and the one shown is that of the choice's first student on file.
     """
     stats = admissions.choice_stats(load(spark, data_dir, "students"), load(spark, data_dir, "schools"))
-    return store(stats, out_dir or result_folder(spark, data_dir, "choice_stats"), "choice_stats")
+    return store(stats, out_dir or new_folder(spark, "choice_stats"), "choice_stats")
 
 
 def admissions_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:

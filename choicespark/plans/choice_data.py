@@ -10,7 +10,7 @@ from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.operators import choice_data
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, quality_columns
 from choicespark.sources.tables import load, store
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 _CHOOSER_COLUMNS = ("student_id", "alt", "score", "quality")
 
@@ -57,7 +57,7 @@ def estimation_sample(
     One row per sampled student, with the chosen alternative's quality as measured over all admitted students.
     """
     sample = choice_data.estimation_sample(load(spark, data_dir, "students"), k).hint("rebalance")
-    return store(sample, out_dir or result_folder(spark, data_dir, "estimation_sample"), "estimation_sample")
+    return store(sample, out_dir or new_folder(spark, "estimation_sample"), "estimation_sample")
 
 
 def first_choice_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def wide_choice_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per chooser. The stored columns are named ``quality.`` and the label, and follow the data.
     """
     wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
-    stored = store(wide, out_dir or result_folder(spark, data_dir, "wide_choice_data"), "wide_choice_data")
+    stored = store(wide, out_dir or new_folder(spark, "wide_choice_data"), "wide_choice_data")
     qualities = ", ".join(f"`{name}`" for name in quality_columns(stored))
     return stored.selectExpr(*_CHOOSER_COLUMNS, f"CAST(array({qualities}) AS ARRAY<DOUBLE>) AS qualities")
 
@@ -106,7 +106,7 @@ def exclude_alternatives(
     qualities stay as they were.
     """
     wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
-    out_dir = out_dir or result_folder(spark, data_dir, "exclude_alternatives")
+    out_dir = out_dir or new_folder(spark, "exclude_alternatives")
     stored = store(choice_data.exclude_alternatives(wide, pattern), out_dir, "restricted_choice_data")
     return stored.select(*_CHOOSER_COLUMNS, F.lit(len(quality_columns(stored))).alias("n_alts"))
 

@@ -11,7 +11,7 @@ from choicespark.models.report import report_fit
 from choicespark.models.shared_menu import SharedMenu, Slope
 from choicespark.operators.choice_data import SAMPLE_SIZE, alternatives
 from choicespark.sources.tables import load
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 # The slope on quality that goes with the intercepts in ``clogit_coefs``.
 SUPPLIED_SLOPE = 0.02
@@ -27,7 +27,7 @@ def top_scorer_clogit(
     One row per alternative and alternative whose quality changes (``wrt_alt``). With fewer than k choosers, all
     are used. Alternatives without a quality are dropped and reported.
     """
-    out_dir = out_dir or result_folder(spark, data_dir, "top_scorer_clogit")
+    out_dir = out_dir or new_folder(spark, "top_scorer_clogit")
     return top_scorers.conditional_effects(_shared_menu(spark, data_dir, k), out_dir)
 
 
@@ -39,7 +39,7 @@ def top_scorer_counterfactual(
     One row per alternative with a quality. The slope on quality is fitted on both sides, and both fits are
     reported.
     """
-    out_dir = out_dir or result_folder(spark, data_dir, "top_scorer_counterfactual")
+    out_dir = out_dir or new_folder(spark, "top_scorer_counterfactual")
     return top_scorers.counterfactual_shares(_shared_menu(spark, data_dir, k), out_dir, pattern)
 
 
@@ -50,7 +50,7 @@ def clogit_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     menu = _shared_menu(spark, data_dir)
     solution = menu.fit()
-    report_fit(spark, out_dir or result_folder(spark, data_dir, "clogit_fit"), "clogit", solution, list(menu.dropped))
+    report_fit(spark, out_dir or new_folder(spark, "clogit_fit"), "clogit", solution, list(menu.dropped))
     row = (*Slope.of(solution), menu.n_choosers.sum(), len(menu.alts), sum(menu.dropped.values()), solution.iterations)
     schema = f"{_SLOPE_COLUMNS}, n_choosers BIGINT, n_alts BIGINT, n_dropped BIGINT, iterations INT"
     return small_table(spark, [row], schema)

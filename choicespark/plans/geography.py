@@ -8,7 +8,7 @@ from choicespark.frames import on_all_cores
 from choicespark.models.rank_ordered import fit_rank_ordered
 from choicespark.operators import distances, nearest, sketches
 from choicespark.sources.tables import load, store
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 
 def application_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def application_distance(spark: SparkSession, data_dir: str, out_dir: str | None
     nulls. A null code matches the directory's null code.
     """
     table = distances.application_distance(on_all_cores(load(spark, data_dir, "students")), *_places(spark, data_dir))
-    return store(table, out_dir or result_folder(spark, data_dir, "application_distance"), "application_distance")
+    return store(table, out_dir or new_folder(spark, "application_distance"), "application_distance")
 
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:

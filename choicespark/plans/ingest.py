@@ -12,7 +12,7 @@ from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
 from choicespark.sources.csv_export import csv_record, export_csv
 from choicespark.sources.tables import load, store
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 
 def load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per sound line, repeats included, with its ``line_id``. A line is set aside, with file, line number
     and reason, if its quoting is broken, its field count is wrong or it has no id.
     """
-    return _load_csv(spark, data_dir, "students", out_dir or result_folder(spark, data_dir, "load_students_csv"))
+    return _load_csv(spark, data_dir, "students", out_dir or new_folder(spark, "load_students_csv"))
 
 
 def load_schools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def load_schools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per sound line, repeats included, with its ``line_id``. A garbled code or coordinate becomes null
     and does not cost the line.
     """
-    return _load_csv(spark, data_dir, "schools", out_dir or result_folder(spark, data_dir, "load_schools_csv"))
+    return _load_csv(spark, data_dir, "schools", out_dir or new_folder(spark, "load_schools_csv"))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def export_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     The files are in the format of the deliveries, so blank text and missing values survive a reload.
     """
     students = load(spark, data_dir, "students")
-    export_csv(students, out_dir or result_folder(spark, data_dir, "export_students_csv"), "students")
+    export_csv(students, out_dir or new_folder(spark, "export_students_csv"), "students")
     return students.select("student_id", csv_record(students.schema).alias("record"))
 
 
@@ -62,7 +62,7 @@ def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per student and issue, such as a gap in the list, an unknown school, or a placement without a score.
     Every student lands in exactly one of the two stored tables.
     """
-    out_dir = out_dir or result_folder(spark, data_dir, "validate_students")
+    out_dir = out_dir or new_folder(spark, "validate_students")
     checked = validation.with_issues(*(load(spark, data_dir, table) for table in ("students", "schools", "districts")))
     quarantined, _ = side_by_side(
         spark,

@@ -19,7 +19,7 @@ from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, estimation_
 from choicespark.operators.ordering import top_k_with_ties
 from choicespark.sources.csv_export import load_coefficients, save_coefficients
 from choicespark.sources.tables import load
-from choicespark.workspace import checkpoint, result_folder
+from choicespark.workspace import checkpoint, new_folder
 
 
 def top_scorer_mnl(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SAMPLE_SIZE) -> DataFrame:
@@ -29,7 +29,7 @@ def top_scorer_mnl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     fewer than k choosers, all are used. Alternatives without a finite slope are dropped and reported.
     """
     counts = top_k_with_ties(_counts_by_score(spark, data_dir), "score", k, all_if_fewer=True, weight="n")
-    return top_scorers.multinomial_effects(counts, out_dir or result_folder(spark, data_dir, "top_scorer_mnl"))
+    return top_scorers.multinomial_effects(counts, out_dir or new_folder(spark, "top_scorer_mnl"))
 
 
 def top_scorer_probabilities(spark: SparkSession, data_dir: str, k: int = SAMPLE_SIZE) -> DataFrame:
@@ -56,7 +56,7 @@ def mnl_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     One row per alternative; the smallest label is the base. Alternatives without a finite slope are dropped and
     reported.
     """
-    out_dir = out_dir or result_folder(spark, data_dir, "mnl_fit")
+    out_dir = out_dir or new_folder(spark, "mnl_fit")
     fit = fit_on_score(_counts_by_score(spark, data_dir))
     report_fit(spark, out_dir, "mnl", fit.solution, fit.dropped)
     coefficients = fit.coefficients(spark)

@@ -12,7 +12,7 @@ from choicespark.operators.revisions import current_students, in_batches, new_re
 from choicespark.session import side_by_side
 from choicespark.sources.tables import load
 from choicespark.sources.versioned import KeyedTable
-from choicespark.workspace import checkpoint, new_state_folder
+from choicespark.workspace import checkpoint, new_folder
 
 
 def merge_student_revisions(
@@ -22,7 +22,7 @@ def merge_student_revisions(
 
     The students are written once. Each batch then commits only the records that it changes.
     """
-    out_dir = out_dir or new_state_folder(spark, "merge_student_revisions")
+    out_dir = out_dir or new_folder(spark, "merge_student_revisions")
     register = KeyedTable(spark, f"{out_dir}/student_register", ["student_id"])
     register.replace(new_register(load(spark, data_dir, "students")), version=0)
     for batch in in_batches(load(spark, data_dir, "student_revisions"), batches):
@@ -36,7 +36,7 @@ def refresh_school_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     One row per school that admits a revised student on either side. Only those schools are rewritten, and one
     that is left empty is deleted.
     """
-    out_dir = out_dir or new_state_folder(spark, "refresh_school_stats")
+    out_dir = out_dir or new_folder(spark, "refresh_school_stats")
     students, revisions = load(spark, data_dir, "students"), load(spark, data_dir, "student_revisions")
     stored = KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"])
     changes, _ = side_by_side(

@@ -13,7 +13,7 @@ from choicespark.sources.csv_delivery import Delivery
 from choicespark.sources.tables import load
 from choicespark.streaming import live_tables
 from choicespark.streaming.runner import load_stream
-from choicespark.workspace import new_state_folder
+from choicespark.workspace import new_folder
 
 
 def stream_load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_load_students_csv(spark: SparkSession, data_dir: str, out_dir: str |
 
     One row per distinct record. Different records under one id are all kept.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_load_students_csv")
+    out_dir = out_dir or new_folder(spark, "stream_load_students_csv")
     delivery = Delivery(load_stream(spark, data_dir, "student_lines"), schemas.STUDENTS)
     return live_tables.typed_records(delivery, out_dir, "students").catch_up()
 
@@ -31,7 +31,7 @@ def stream_choice_stats(spark: SparkSession, data_dir: str, out_dir: str | None
 
     One row per (school, program) that has admitted someone so far.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_choice_stats")
+    out_dir = out_dir or new_folder(spark, "stream_choice_stats")
     return live_tables.choice_stats(load_stream(spark, data_dir, "students"), out_dir).catch_up()
 
 
@@ -40,7 +40,7 @@ def stream_placement_distance(spark: SparkSession, data_dir: str, out_dir: str |
 
     One row per admitted student. An unknown school or district leaves nulls.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_placement_distance")
+    out_dir = out_dir or new_folder(spark, "stream_placement_distance")
     schools, districts = load(spark, data_dir, "schools"), load(spark, data_dir, "districts")
     return live_tables.placements(load_stream(spark, data_dir, "students"), schools, districts, out_dir).catch_up()
 
@@ -52,7 +52,7 @@ def stream_top_scorers(
 
     One row per chooser among the best k so far, with ties. Those who are overtaken drop out.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_top_scorers")
+    out_dir = out_dir or new_folder(spark, "stream_top_scorers")
     return live_tables.top_scorers(load_stream(spark, data_dir, "students"), out_dir, k).catch_up()
 
 
@@ -61,7 +61,7 @@ def stream_first_choice_demand(spark: SparkSession, data_dir: str, out_dir: str
 
     One row per school that some current record names first, with how many of those records are revised.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_first_choice_demand")
+    out_dir = out_dir or new_folder(spark, "stream_first_choice_demand")
     revisions = load_stream(spark, data_dir, "student_revisions")
     return live_tables.first_choice_demand(load(spark, data_dir, "students"), revisions, out_dir).catch_up()
 
@@ -71,5 +71,5 @@ def stream_daily_revisions(spark: SparkSession, data_dir: str, out_dir: str | No
 
     One row per UTC day, with exact numbers of revisions, withdrawals and students.
     """
-    out_dir = out_dir or new_state_folder(spark, "stream_daily_revisions")
+    out_dir = out_dir or new_folder(spark, "stream_daily_revisions")
     return live_tables.daily_revisions(load_stream(spark, data_dir, "student_revisions"), out_dir).catch_up()

@@ -20,7 +20,7 @@ from choicespark.operators.ordering import first_per_key
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
 from choicespark.sources.tables import store
-from choicespark.workspace import result_folder
+from choicespark.workspace import new_folder
 
 Figures = dict[str, float | None]
 
@@ -31,7 +31,7 @@ def admissions_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The deliveries are parsed once into typed tables, which the other stages read side by side. Every stage
     replaces its own outputs, so a run that was stopped is simply run again.
     """
-    out_dir = out_dir or result_folder(spark, data_dir, "admissions_study")
+    out_dir = out_dir or new_folder(spark, "admissions_study")
     deliveries = {table: Delivery.open(spark, data_dir, table) for table in LINE_TABLES}
     students, schools, districts = side_by_side(
         spark, [partial(_load, delivery, table, out_dir) for table, delivery in deliveries.items()]

@@ -16,6 +16,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and working folder spelt out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for new files and return its full path. One that already holds anything is an error."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(location)
+    return full_path(spark, path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just written removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)

@@ -2,44 +2,34 @@
 
 from __future__ import annotations
 
-import hashlib
-import queue
-import tempfile
-import threading
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SECONDS_TO_WAIT_FOR_FIGURES = 3
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Where the setting is absent, a session on one machine gets a temporary folder. A cluster gets an error,
-    because its executors could not see such a folder.
+    Where the setting is absent, a session in one process uses its own folder under ``spark.local.dir``, which
+    Spark removes when the session ends. A cluster gets an error, because its executors could not see that folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="choicespark-"))
+        context.setCheckpointDir(configured or SparkFiles.getRootDirectory())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def result_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """The default output folder of a job that replaces its results: the same for every run on one input."""
-    source = hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/choicespark/{job}/{source}"
-
-
-def new_state_folder(spark: SparkSession, job: str) -> str:
-    """The default output folder of a job that builds on its stored state: new, so it starts from nothing."""
-    return f"{shared_folder(spark)}/choicespark/{job}/{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A path that nothing has used: the default output of a job, so that no call disturbs an earlier result."""
+    return f"{shared_folder(spark)}/choicespark/{spark.sparkContext.applicationId}/{job}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,16 +39,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows, and evaluate whole-table aggregates in the same pass.
-
-    The figures come by Spark's event queue, which a busy cluster may delay or drop. If they are late, they
-    are read off the checkpoint instead.
-    """
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    observation, arrived = Observation(), queue.SimpleQueue()
-    kept = checkpoint(rows.observe(observation, *named))
-    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
-    try:
-        return kept, arrived.get(timeout=_SECONDS_TO_WAIT_FOR_FIGURES)
-    except queue.Empty:
-        return kept, kept.agg(*named).first().asDict()
+    """Checkpoint the rows, and evaluate whole-table aggregates on what was kept."""
+    kept = checkpoint(rows)
+    return kept, kept.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()

@@ -23,7 +23,7 @@ from tests.support import add_file, assert_rows, assert_same, run_sql, student,
 def test_a_rerun_replaces_the_result_in_the_shared_folder(spark, awkward_dir):
     for _ in range(2):
         admissions.choice_stats(spark, awkward_dir)
-    folder = workspace.result_folder(spark, awkward_dir, "choice_stats")
+    folder = workspace.new_folder(spark, awkward_dir, "choice_stats")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert_same(spark.read.parquet(f"{folder}/choice_stats.parquet"), run_sql(awkward_dir, admissions_sql.CHOICE_STATS))
 
