@@ -1,0 +1,49 @@
+"""Running totals and ranks along a global order, without bringing a table or a group into one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from choicespark.llm.scratch import materialise
+
+
+def sums_before(rows: DataFrame, order: Sequence[Column | str], within: str | None = None, **sums: Column) -> DataFrame:
+    """Add, under each name in ``sums``, the total of its value over all earlier rows.
+
+    ``order`` must have no ties. With ``within``, the totals start again for each value of that column, null
+    included. The rows are cut into sorted ranges of about equal size, each range is summed on its own, and
+    what it carries in from the ranges before it is added.
+    """
+    own = {name: f"_own_{name}" for name in sums}
+    grouped = rows.withColumns({"_group": F.col(within) if within else F.lit(0)} | {own[n]: sums[n] for n in sums})
+
+    def earlier(column: str, keys: Sequence[str], by: Sequence[Column | str]) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(frame), F.lit(0))
+
+    # Range bounds come from a sample, so they are fixed in a table before being used twice.
+    ranges = materialise(
+        grouped.repartitionByRange("_group", *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumns({name: earlier(own[name], ["_range", "_group"], order) for name in sums})
+    )
+    totals = ranges.groupBy("_range", "_group").agg(*(F.sum(own[name]).alias(name) for name in sums))
+    carried = totals.select(
+        F.col("_range").alias("_into"),
+        F.col("_group").alias("_of"),
+        F.row_number().over(Window.partitionBy("_group").orderBy("_range")).alias("_piece"),
+        F.struct(*(earlier(name, ["_group"], ["_range"]).alias(name) for name in sums)).alias("_carried"),
+    ).where("_piece > 1")
+    # Only a range's first group can have begun earlier, so at most one row per range is broadcast.
+    joined = ranges.join(F.broadcast(carried), F.expr("_range = _into AND _group <=> _of"), "left")
+    whole = ((F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name) for name in sums)
+    return joined.select(*rows.columns, *whole)
+
+
+def ascending_ids(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add an id that rises, with gaps, along an order without ties. A repeated task gives the same ids."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
