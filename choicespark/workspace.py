@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from choicespark.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a Parquet table in the shared folder that lasts until the application ends.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a size that the planner knows.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.parquet(path, compression="zstd")
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows, and evaluate whole-table aggregates on what was kept."""
     kept = checkpoint(rows)
