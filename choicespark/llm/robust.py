@@ -2,7 +2,7 @@
 
 The estimate of a pool is the mean and covariance of the share of its points whose covariance has the smallest
 determinant, so the other points cannot drag it. It is found by the concentration steps of Rousseeuw and Van
-Driessen (1999), from two fixed starts, and then reweighted. The identity matrix is added to every covariance,
+Driessen (1999), from several starts, and then reweighted. The identity matrix is added to every covariance,
 after Boudt et al. (2020), which keeps it invertible when a feature is constant: scale each feature so that a
 difference of 1 does not matter.
 """
@@ -12,14 +12,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicespark.operators.lookup import Lookup
+from choicespark.operators.ordering import first_per_key
 
 # Points are ranked by shells of distance, each about 3% wider than the one before.
 _SHELLS_PER_LOG = 32
 _SETTLED_LOG_DET = 2e-3
+# All starts take this many steps; only the best one of each pool then goes on.
+_TRIAL_STEPS = 2
+_RANDOM_STARTS = 4
 
 
 def chi_square_cdf(value: float, dimensions: int) -> float:
@@ -67,21 +71,24 @@ def fit_mcd(points: DataFrame, features: Sequence[str], support: float = 0.75, m
     sums |= {f"s_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in _triangle(size)}
     moments = [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
 
-    estimates = RobustEstimates(_starts(points, features, moments), features)
-    for _ in range(max_steps):
+    def concentrated(estimates: RobustEstimates) -> DataFrame:
         shells = (
             estimates.with_distance(points, "inner")
             .groupBy("pool", "start", F.floor(_SHELLS_PER_LOG * F.log1p("distance")).alias("shell"))
             .agg(F.max("log_det").alias("previous"), *moments)
         )
-        nearest = _nearest_share(shells, list(sums), support)
-        estimates = RobustEstimates(_estimate(nearest, size, support, "pool", "start", "previous"), features)
-        if estimates.table.where(F.abs(F.col("previous") - F.col("log_det")) > _SETTLED_LOG_DET).isEmpty():
+        return _estimate(_nearest_share(shells, list(sums), support), size, support, "pool", "start", "previous")
+
+    estimates = RobustEstimates(_starts(points, features, moments), features)
+    for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):
+        table = concentrated(estimates)
+        if step == _TRIAL_STEPS:
+            table = first_per_key(table, ["pool"], ["log_det", "start"])
+        estimates = RobustEstimates(table, features)
+        if step >= _TRIAL_STEPS and estimates.table.where(f"previous - log_det > {_SETTLED_LOG_DET}").isEmpty():
             break
 
-    place = F.row_number().over(Window.partitionBy("pool").orderBy("log_det", "start"))
-    best = RobustEstimates(estimates.table.withColumn("place", place).where("place = 1"), features)
-    ordinary = best.with_distance(points, "inner").where(F.col("distance") <= chi_square_quantile(0.975, size))
+    ordinary = estimates.with_distance(points, "inner").where(F.col("distance") <= chi_square_quantile(0.975, size))
     return RobustEstimates(_estimate(ordinary.groupBy("pool").agg(*moments), size, 0.975, "pool"), features)
 
 
@@ -89,20 +96,18 @@ def _triangle(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i + 1)]
 
 
-def _starts(points: DataFrame, features: Sequence[str], moments: Sequence) -> DataFrame:
-    """Two starts per pool: its plain mean and covariance, and a sphere around its medians."""
+def _starts(points: DataFrame, features: Sequence[str], moments: Sequence[Column]) -> DataFrame:
+    """Per pool: a sphere around its medians, and the estimates of a few smallest subsets, drawn by hash."""
     size = len(features)
     # Medians are taken on a grid, which bounds the values that the aggregate has to count.
-    medians = [F.expr(f"median(rint(4 * {feature})) / 4 AS m_{i}") for i, feature in enumerate(features)]
-    totals = points.groupBy("pool").agg(*moments, *medians)
-    plain = _estimate(totals, size, 1.0, "pool", *(f"m_{i}" for i in range(size)))
-    return plain.selectExpr("*", "explode(array('plain', 'sphere')) AS start").selectExpr(
-        "pool",
-        "start",
-        "double('inf') AS log_det",
-        *(f"if(start = 'plain', c_{i}, m_{i}) AS c_{i}" for i in range(size)),
-        *(f"if(start = 'plain', l_{i}_{j}, {int(i == j)}D) AS l_{i}_{j}" for i, j in _triangle(size)),
-    )
+    medians = (F.expr(f"median(rint(4 * {feature})) / 4 AS c_{i}") for i, feature in enumerate(features))
+    unit = (f"{int(i == j)}D AS l_{i}_{j}" for i, j in _triangle(size))
+    spheres = points.groupBy("pool").agg(*medians).selectExpr("*", "0 AS start", "0D AS log_det", *unit)
+
+    drawn = points.withColumn("start", F.expr(f"explode(sequence(1, {_RANDOM_STARTS}))"))
+    place = F.row_number().over(Window.partitionBy("pool", "start").orderBy(F.xxhash64("start", *features)))
+    subsets = drawn.withColumn("place", place).where(F.col("place") <= size + 1).groupBy("pool", "start").agg(*moments)
+    return spheres.unionByName(_estimate(subsets, size, 1.0, "pool", "start"))
 
 
 def _nearest_share(shells: DataFrame, moments: Sequence[str], support: float) -> DataFrame:
@@ -124,7 +129,8 @@ def _estimate(moments: DataFrame, size: int, share: float, *carried: str) -> Dat
 
     rows = moments.selectExpr("*", *(f"s_{i} / n AS c_{i}" for i in range(size)))
     for j in range(size):
-        rows = rows.selectExpr("*", *(f"({left_over(i, j)}) / sqrt({left_over(j, j)}) AS l_{i}_{j}" for i in range(j, size)))
+        column = (f"({left_over(i, j)}) / sqrt({left_over(j, j)}) AS l_{i}_{j}" for i in range(j, size))
+        rows = rows.selectExpr("*", *column)
     return rows.selectExpr(
         *carried,
         *(f"c_{i}" for i in range(size)),

@@ -31,7 +31,8 @@ def test_statistics_match_brute_force_and_verdicts_match_the_labels(spark, large
     assert not runs_python(result)
 
     judged = {row.doc_id: row.kept for row in rows if not row.base_failed}
-    labels = [row for row in pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pylist() if row["doc_id"] in judged]
+    labels = pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pylist()
+    labels = [row for row in labels if row["doc_id"] in judged]
     assert np.mean([judged[row["doc_id"]] for row in labels if row["quality"]]) > 0.99
     assert np.mean([judged[row["doc_id"]] for row in labels if not row["quality"]]) < 0.1
 
@@ -80,7 +81,8 @@ def test_the_estimate_flags_what_an_exhaustive_search_leaves_out(spark):
     points = np.vstack([points, [[60, -60], [65, -55], [55, -70], [70, -62]]])
     best = min(itertools.combinations(range(16), 12), key=lambda subset: np.linalg.det(np.cov(points[list(subset)].T)))
 
-    table = small_table(spark, [(0, i, *point) for i, point in enumerate(points)], "pool int, i int, x double, y double")
+    rows = [(0, i, *point) for i, point in enumerate(points)]
+    table = small_table(spark, rows, "pool int, i int, x double, y double")
     estimates = fit_mcd(table, ["x", "y"])
     near = estimates.with_distance(table).where(f"distance <= {chi_square_quantile(0.975, 2)}").collect()
     assert sorted(row.i for row in near) == list(best)
