@@ -62,16 +62,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         _alignments(hits, item)
         .groupBy(*item)
         .agg(
-            covered(F.col("unchanged")).alias("verbatim"),
-            covered(F.when(F.col("conflicts") <= overlap.max_conflicts, F.col("matched"))).alias("reparameterised"),
-            covered(F.col("matched")).alias("inconsistent"),
+            covered(F.col("unchanged")).alias("unchanged"),
+            covered(F.when(F.col("conflicts") <= overlap.max_conflicts, F.col("matched"))).alias("consistent"),
+            covered(F.col("matched")).alias("matched"),
         )
     )
     needed = F.least(F.lit(overlap.min_tokens), F.ceil(overlap.min_share * F.col("item_length")))
-    kinds = ("verbatim", "reparameterised", "inconsistent")
-    strongest = F.coalesce(*(F.when(F.bool_or(F.col(kind) >= needed), kind) for kind in kinds))
+    # Slots are judged on the spelling that matches most; another may match only the parts without any conflict.
+    fullest = F.max(F.struct("matched", (F.col("consistent") >= needed).alias("consistent")))
+    kind = (
+        F.when(F.bool_or(F.col("unchanged") >= needed), "verbatim")
+        .when(fullest.consistent, "reparameterised")
+        .when(F.bool_or(F.col("matched") >= needed), "inconsistent")
+    )
     matches = coverage.groupBy("doc_id", "version", "item_id")
-    return matches.agg(F.max("inconsistent").alias("n_tokens"), strongest.alias("kind")).where("kind IS NOT NULL")
+    return matches.agg(F.max("matched").alias("n_tokens"), kind.alias("kind")).where("kind IS NOT NULL")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -130,8 +135,8 @@ def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
     plain = (f"if({k} < width AND tokens[place + {k}] = template[place + {k}], 1, 0)" for k in range(overlap.window))
     tokens, template = (F.slice(name, F.col("place") + 1, F.col("width")) for name in _PARTS)
     key = F.xxhash64(F.when(F.expr(" + ".join(plain)) >= overlap.min_plain_words, template).otherwise(tokens))
-    position = F.expr("start + place AS position")
-    return rows.select(*carried, "length", position, tokens.alias("tokens"), template.alias("template"), key.alias("key"))
+    window = {"position": F.expr("start + place"), "tokens": tokens, "template": template, "key": key}
+    return rows.select(*carried, "length", *(value.alias(name) for name, value in window.items()))
 
 
 def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
