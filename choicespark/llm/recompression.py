@@ -47,13 +47,15 @@ def parse(words: np.ndarray, width: int) -> list[Level]:
 def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """For each window of ``width`` words, a key for the highest symbol whose context it contains.
 
-    The choice rests on the window's own words, so equal windows get equal keys, and neighbouring windows mostly
-    share one. The key covers the symbol's context as well, which makes chance agreement rare.
+    The choice rests on the window's own words, so equal windows get equal keys. The key covers the symbol's context
+    as well, which makes chance agreement rare. Contexts may fill three quarters of a window, which leaves room for
+    its neighbours to choose the same symbol.
     """
+    widest = width - width // 4
     keys = np.zeros(len(starts), np.uint64)
     waiting = np.arange(len(starts))
-    for level in reversed(parse(words, width)):
-        name, low, high = (column[level.high - level.low <= width] for column in level)
+    for level in reversed(parse(words, widest)):
+        name, low, high = (column[level.high - level.low <= widest] for column in level)
         first = np.searchsorted(low, starts[waiting])
         count = np.searchsorted(high, starts[waiting] + width, "right") - first
         served = count > 0
