@@ -77,7 +77,9 @@ def near_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> Da
     return near_duplicates(load(spark, data_dir, "documents"), Similarity(shingle_words))
 
 
-def token_output(spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: str = TOKENIZER) -> DataFrame:
+def token_output(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: str = TOKENIZER
+) -> DataFrame:
     """Write all documents as token shards in a new folder, and give each one's place and checksum as read back."""
     folder = out_dir or new_folder(spark, "tokens")
     return write_tokens(load(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT).checksums()

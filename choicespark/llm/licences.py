@@ -88,7 +88,8 @@ class LicenceModel:
         templates = F.element_at(constant(dict(self.templates), "map<string, array<array<string>>>"), family)
 
         def best(found: Column) -> Column:
-            return F.array_max(F.transform(templates, lambda each: F.size(F.array_intersect(found, each)) / F.size(each)))
+            shares = F.transform(templates, lambda each: F.size(F.array_intersect(found, each)) / F.size(each))
+            return F.array_max(shares)
 
         return bind(bind(_tokens(paragraph), _bigrams), best)
 
@@ -162,9 +163,9 @@ def scan_licences(
 
     def summary(per_paragraph: Column) -> Column:
         confirmed = F.filter(per_paragraph, lambda found: found.confirmed)
-        best = F.array_min(F.transform(confirmed, lambda f: F.struct(-f.probability, f.paragraph, f.family.alias("name"))))
+        likeliest = F.array_position(confirmed.probability, F.array_max(confirmed.probability)).cast("int")
         return F.struct(
-            F.coalesce(best["name"], F.lit(UNKNOWN)).alias("family"),
+            F.coalesce(F.element_at(confirmed.family, likeliest), F.lit(UNKNOWN)).alias("family"),
             F.array_sort(F.array_distinct(confirmed.family)).alias("families"),
             F.size(per_paragraph).cast("long").alias("n_paragraphs"),
             F.array_compact(per_paragraph).alias("findings"),

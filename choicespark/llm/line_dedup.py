@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.llm.prefix_sums import ascending_ids, sums_before
 from choicespark.llm.scratch import materialise
 from choicespark.llm.suffix_array import suffix_array
 from choicespark.llm.text import bind, or_empty, version
 from choicespark.operators.ordering import first_per_key
+from choicespark.operators.prefix_sums import ascending_ids, sums_before
 
 _SPACE = " \t\v\f\r"
 
@@ -45,9 +45,10 @@ def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
     marked = texts.join(_merged(runs), "doc", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    shortened = bind(F.split("text", "\n"), _without_runs)
     return marked.select(
         "doc_id",
-        F.when(F.size("removed") > 0, bind(F.split("text", "\n"), _without_runs)).otherwise(F.col("text")).alias("text"),
+        F.when(F.size("removed") > 0, shortened).otherwise(F.col("text")).alias("text"),
         F.size(_counted_lines()).cast("long").alias("n_lines"),
         F.expr("aggregate(removed, 0L, (total, run) -> total + run.stop - run.start) AS n_removed"),
         "removed",
@@ -63,7 +64,8 @@ def later_copies(suffixes: DataFrame, min_length: int) -> DataFrame:
     flagged = materialise(suffixes.withColumn("opens", (F.col("lcp") < min_length).cast("int")))
     members = sums_before(flagged, ["slot"], interval=F.col("opens")).withColumn("interval", F.expr("interval + opens"))
     place = F.struct("sequence", "offset")
-    runs = members.groupBy("interval").agg(F.min(place).alias("first"), F.expr("min(if(opens = 0, lcp, NULL)) AS length"))
+    length = F.expr("min(if(opens = 0, lcp, NULL)) AS length")
+    runs = members.groupBy("interval").agg(F.min(place).alias("first"), length)
     copies = members.join(materialise(runs.where("length IS NOT NULL")), "interval")
     return copies.where(place != F.col("first")).select("sequence", "offset", "length")
 
@@ -76,7 +78,8 @@ def _counted_lines() -> Column:
 def _repeated_stretches(texts: DataFrame) -> DataFrame:
     """Longest stretches of lines that occur twice or more: ``doc``, ``start`` and the line ids as ``symbols``."""
     digests = texts.select("doc", F.transform(_counted_lines(), lambda line: F.unhex(F.md5(line))).alias("lines"))
-    lines = materialise(first_per_key(digests, ["doc"], ["doc"])).selectExpr("doc", "posexplode(lines) AS (place, line)")
+    distinct_docs = materialise(first_per_key(digests, ["doc"], ["doc"]))
+    lines = distinct_docs.selectExpr("doc", "posexplode(lines) AS (place, line)")
     repeated = lines.groupBy("line").count().where("count > 1")
     named = lines.join(materialise(ascending_ids(repeated.select("line"), ["line"], "symbol")), "line")
     gaps = F.col("place") - F.row_number().over(Window.partitionBy("doc").orderBy("place"))

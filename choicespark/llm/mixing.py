@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.llm.prefix_sums import sums_before
 from choicespark.llm.scratch import materialise
 from choicespark.llm.text import WORD, words
 from choicespark.operators.lookup import Lookup
+from choicespark.operators.prefix_sums import sums_before
 
 
 @dataclass(frozen=True)

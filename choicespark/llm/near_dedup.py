@@ -49,8 +49,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     merged = connected_components(bridges.selectExpr("group_a AS a", "group_b AS b")).toDF("group", "component_id")
 
     grouped = _with_group(sketches.select("doc_id", "n_shingles"), groups).join(merged, "group", "left")
-    component = F.coalesce("component_id", "group")
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    labelled = grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "group").alias("component_id"))
+    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,7 +107,9 @@ def _pairs_across_groups(profiles: DataFrame, similarity: Similarity) -> DataFra
     the sets around it one comparison each.
     """
     top, bottom = similarity.ratio
-    entries = profiles.selectExpr("doc_id", "version", "`group`", "size(shingles) AS size", "explode(shingles) AS shingle")
+    entries = profiles.select(
+        "doc_id", "version", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     frequencies = materialise(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
     probes = materialise(
@@ -118,7 +120,9 @@ def _pairs_across_groups(profiles: DataFrame, similarity: Similarity) -> DataFra
     )
     # The smaller set of a pair must be able to reach its own size.
     targets = probes.where("reach >= size").toDF("shingle", "b", "group_b", "size_b", "reach_b")
-    best_cases = targets.groupBy("shingle", "group_b").agg(F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b"))
+    best_cases = targets.groupBy("shingle", "group_b").agg(
+        F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
+    )
     within_reach = "size_b <= least(size, reach) AND size <= reach_b"
     hopeful = probes.join(materialise(best_cases), "shingle").where(f"`group` != group_b AND {within_reach}")
     pairs = hopeful.drop("size_b", "reach_b").join(targets, ["shingle", "group_b"])

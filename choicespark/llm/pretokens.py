@@ -129,7 +129,8 @@ class PreTokenizer:
                 if place % 2:
                     pieces.append(_SPECIAL_MARK + part)
                 elif part:
-                    pieces += [piece for piece, _ in pre_tokenize(normalizer.normalize_str(part) if normalizer else part)]
+                    normalised = normalizer.normalize_str(part) if normalizer else part
+                    pieces += [piece for piece, _ in pre_tokenize(normalised)]
             owners += [owner] * (len(pieces) - len(owners))
         return pa.array(pieces, pa.string()), np.array(owners, np.int64)
 

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from choicespark.sources import files
-from choicespark.workspace import new_folder
+from choicespark.workspace import scratch_table
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a Parquet table that lasts until the application ends.
+    """Compute the rows into a scratch table, and free the shuffle files behind it at once.
 
-    Unlike a checkpoint, the table is compressed, can be read by column and has a size that the planner knows.
-    The shuffle files behind it are freed at once, so a job of many steps needs the disk of its largest step.
+    A job of many steps then needs the disk of its largest step, not that of all its steps together.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    previous = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    settings = rows.sparkSession.conf
+    previous = settings.get(_FREE_SHUFFLES_SETTING)
+    settings.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        return scratch_table(rows)
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, previous)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_FREE_SHUFFLES_SETTING, previous)

@@ -115,8 +115,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         spans = pa.ListArray.from_arrays(np.append(first, len(earliest)).astype(np.int32), _pack(places[earliest], 1))
         # Rows in text order compress better in the shuffle than rows in the order of their keys.
         in_text_order = np.argsort(earliest[first])
-        sent = earliest[first][in_text_order]
-        yield _rows(batch, doc[sent], False, keys[sent], check=checks[sent].view(np.int64), spans=spans.take(in_text_order))
+        sent, spans = earliest[first][in_text_order], spans.take(in_text_order)
+        yield _rows(batch, doc[sent], False, keys[sent], check=checks[sent].view(np.int64), spans=spans)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.llm.prefix_sums import ascending_ids, sums_before
 from choicespark.llm.scratch import materialise
+from choicespark.operators.prefix_sums import ascending_ids, sums_before
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:

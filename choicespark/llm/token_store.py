@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from choicespark.llm.addressable import Shard, encode_shard
 from choicespark.llm.batches import by_text_size, group_starts, offsets_of
-from choicespark.llm.prefix_sums import sums_before
 from choicespark.llm.pretokens import PreTokenizer, Remembered, Vocabulary
 from choicespark.llm.scratch import materialise
 from choicespark.llm.task_files import open_file, publish
 from choicespark.llm.text import version
+from choicespark.operators.prefix_sums import sums_before
 from choicespark.sources import files
 
 _MANIFEST = "file string, start long, n_tokens long, n_docs long"
@@ -51,8 +51,8 @@ def write_tokens(
 
     order = [F.asc_nulls_last("doc_id"), "version"]
     ordered = docs.select(F.col("doc_id").cast("long"), version(), "text").repartitionByRange(*order)
-    shards = materialise(ordered.sortWithinPartitions(*order).mapInArrow(write, "file string, n_tokens long, n_docs long"))
-    manifest = sums_before(shards, ["file"], start=F.col("n_tokens"))
+    shards = ordered.sortWithinPartitions(*order).mapInArrow(write, "file string, n_tokens long, n_docs long")
+    manifest = sums_before(materialise(shards), ["file"], start=F.col("n_tokens"))
     manifest.select("file", "start", "n_tokens", "n_docs").write.parquet(f"{folder}/manifest.parquet")
     return TokenStore(spark, folder)
 
@@ -121,7 +121,8 @@ def _encode(
         shards = (written + offsets[:-1]) // shard_tokens
         cuts = np.append(group_starts(shards), len(shards))
         for first, end in zip(cuts, cuts[1:]):
-            yield shards[first], batch["doc_id"][first:end], lengths[first:end] + 1, tokens[offsets[first] : offsets[end]]
+            own_tokens = tokens[offsets[first] : offsets[end]]
+            yield shards[first], batch["doc_id"][first:end], lengths[first:end] + 1, own_tokens
         written += len(tokens)
 
 

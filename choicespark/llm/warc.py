@@ -120,9 +120,8 @@ def on_chain(candidates: DataFrame) -> DataFrame:
         jumped = nodes.join(marks, ["file", "offset"], "left")
         # A finished pointer looks up its own node, whose target is null too. This keeps the nulls from forming one key.
         jumped = jumped.withColumn("target", F.coalesce("target", "offset")).join(ahead, ["file", "target"], "left")
-        nodes = materialise(
-            jumped.selectExpr("file", "offset", "successor", "further AS target", "reached OR marked <=> true AS reached")
-        )
+        reached = "reached OR marked IS NOT NULL AS reached"
+        nodes = materialise(jumped.selectExpr("file", "offset", "successor", "further AS target", reached))
     return nodes.where("reached").select("file", "offset", "successor")
 
 

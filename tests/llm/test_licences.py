@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, runs_python, same_rows
 # Made up for the test; none of these wordings is in the catalogue.
 HELD_OUT = {
     "This project is licensed under the terms of the MIT licence.": "MIT",
-    "# Licensed under the Apache License,\n# Version 2.0 (the \"License\");\n# you may not use this file otherwise.": "Apache",
+    '# Licensed under the Apache License,\n# Version 2.0 (the "License");\n# you may not use it otherwise.': "Apache",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
     "The toolkit is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL",
     "Our server is licensed under the GNU Affero General Public License.": "AGPL",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from choicespark.frames import small_table
 from choicespark.llm import jobs
 from choicespark.llm.mixing import Mixture, allot_words, mix_sources
-from choicespark.llm.prefix_sums import sums_before
+from choicespark.operators.prefix_sums import sums_before
 from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, words
 from tests.support import configured
 
@@ -49,7 +49,8 @@ def uneven_rows():
     rng = random.Random(1)
     sources = ["hot"] * 8 + ["B", "a", "é", "￿", "😀", "", None]
     rows = [(i, prose(rng, rng.randrange(40)), "en", rng.choice(sources)) for i in range(400)]
-    return rows + [(*row, None, "Aodd") for row in ODD_ROWS] + [(500, None, "en", "void"), (501, "w " * 9_000, "en", "hot")]
+    rows += [(*row, None, "Aodd") for row in ODD_ROWS]
+    return rows + [(500, None, "en", "void"), (501, "w " * 9_000, "en", "hot")]
 
 
 def test_the_sample_meets_its_budgets(spark, larger_sample_dir, sample_docs):
@@ -85,7 +86,8 @@ def test_prefix_sums_carry_across_ranges(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["hot"] * 6 + ["x", "y", None]), rng.randrange(9)) for i in range(300)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        summed = sums_before(small_table(spark, rows, "i int, g string, v int"), ["i"], "g", before=F.col("v")).collect()
+        table = small_table(spark, rows, "i int, g string, v int")
+        summed = sums_before(table, ["i"], "g", before=F.col("v")).collect()
     same_rows(summed, [(i, g, v, sum(w for _, h, w in rows[:i] if h == g)) for i, g, v in rows])
 
 

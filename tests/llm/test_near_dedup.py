@@ -67,7 +67,8 @@ def test_a_large_family_chains_and_the_exact_threshold(spark):
 def test_odd_rows(spark):
     long_text = prose(random.Random(2), 100_000)
     rows = [*ODD_ROWS, (1, long_text), (2, "start " + long_text), (3, "LONELY"), (4, "É b"), (5, "é b"), (6, "é\tB")]
-    rows += [(None, "lonely"), (7, ""), (950, ODD_ROWS[-1][1]), *((1000 + i, "so many equal copies") for i in range(500))]
+    rows += [(None, "lonely"), (7, ""), (950, ODD_ROWS[-1][1])]
+    rows += [(1000 + i, "so many equal copies") for i in range(500)]
     docs = documents(spark, rows)
     expected = brute_force(rows, 5)
     same_rows(near_duplicates(docs).collect(), expected)

@@ -20,7 +20,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, lea
     rng = random.Random(1)
     clean = [(i, prose(rng, 200), "en", ["a", "b", None][i % 3]) for i in range(120)]
     clean += [(None, prose(rng, 200), None, "a"), (120, prose(rng, 30_000), "en", "b")]
-    junk = [(200, " ### ".join(words(prose(rng, 100))), "en", "a"), *(row for row in ODD_ROWS if len(words(row[1])) < 10)]
+    junk = [(200, " ### ".join(words(prose(rng, 100))), "en", "a")]
+    junk += [row for row in ODD_ROWS if len(words(row[1])) < 10]
     copies = [(300, clean[0][1], "en", "a"), (301, clean[1][1] + " and more", "en", "b"), clean[2]]
     leaky = [(400, f"{prose(rng, 99)} {leak}", "en", "a")]
 

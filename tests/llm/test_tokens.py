@@ -19,6 +19,7 @@ from choicespark.llm.token_store import write_tokens
 from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows
 from tests.support import configured
 
+TEXT_PARTS = st.characters(codec="utf-8") | st.sampled_from([*"aZéß.,!' \n", "'s", "<|endoftext|>"])
 AWKWARD = [
     "It's <|endoftext|>x<|ENDOFTEXT|> don't WE'LL 3.14 !'s",
     "J̌ ́a ﬁ Ǆ 中文 ­ ﻿",
@@ -41,7 +42,7 @@ def encode(tokenizer, text):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.characters(codec="utf-8") | st.sampled_from([*"aZéß.,!' \n", "'s", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(TEXT_PARTS).map("".join)))
 def test_any_text_is_split_as_the_library_splits_it(splitter, library_tokenizer, texts):
     pieces = splitter.split(pa.array(texts, pa.string()))
     for text, start, stop in zip(texts, pieces.offsets, pieces.offsets[1:]):
@@ -51,7 +52,8 @@ def test_any_text_is_split_as_the_library_splits_it(splitter, library_tokenizer,
 
 def test_the_sample_is_counted_as_the_library_counts_it(spark, larger_sample_dir, sample_docs, library_tokenizer):
     rows = jobs.token_counts(spark, larger_sample_dir).collect()
-    counts = [(doc["doc_id"], len(doc["text"].encode()), len(encode(library_tokenizer, doc["text"]))) for doc in sample_docs]
+    texts = [(doc["doc_id"], doc["text"]) for doc in sample_docs]
+    counts = [(doc_id, len(text.encode()), len(encode(library_tokenizer, text))) for doc_id, text in texts]
     same_rows((row[:4] for row in rows), [(*row, row[2] > 2048) for row in counts])
     assert 0 < sum(row.n_whole for row in rows) < sum(row.n_pre_tokens for row in rows)
 

@@ -30,7 +30,8 @@ def record(block: bytes) -> bytes:
 
 def test_the_sample_comes_back(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    same_rows(jobs.warc_round_trip(spark, sample_dir).collect(), [described(row["page_id"], row["html"]) for row in rows])
+    expected = [described(row["page_id"], row["html"]) for row in rows]
+    same_rows(jobs.warc_round_trip(spark, sample_dir).collect(), expected)
 
 
 @pytest.mark.parametrize("compress", [True, False])
@@ -71,7 +72,8 @@ def test_pointer_jumping_matches_a_walk(spark):
         offset = 0
         while (file, offset) in successor:
             walked.append((file, offset, offset := successor[file, offset]))
-    candidates = small_table(spark, [(*key, to) for key, to in successor.items()], "file long, offset long, successor long")
+    rows = [(*key, to) for key, to in successor.items()]
+    candidates = small_table(spark, rows, "file long, offset long, successor long")
     same_rows(on_chain(candidates).collect(), walked)
 
 
