@@ -20,6 +20,7 @@ from choicespark.workspace import checkpoint
 
 Pack = Callable[[pa.Table], Sequence[np.ndarray]]
 Measure = Callable[..., Sequence]
+Combine = Sequence[np.ufunc] | None
 
 # No task, and not the application either, receives many more partial results than this.
 FAN_IN = 32
@@ -35,27 +36,27 @@ _SCHEMA = "arrays BINARY"
 class Blocks:
     """Rows packed into blocks across the cluster. ``pack`` turns an Arrow table into a tuple of arrays.
 
-    ``width`` is how many numbers a pass works out per row. Blocks are sized to keep those within memory.
+    ``width`` is how many numbers a pass works out per row, or per unit of a column named ``size`` if the rows
+    differ in length. Blocks are sized to keep those within memory.
     """
 
     def __init__(self, rows: DataFrame, pack: Pack, width: int):
-        rows_per_block = math.ceil(_NUMBERS_PER_BLOCK / max(width, 1))
-        self._blocks = checkpoint(rows.mapInArrow(partial(_pack_partition, pack, rows_per_block), _SCHEMA))
+        units_per_block = math.ceil(_NUMBERS_PER_BLOCK / max(width, 1))
+        self._blocks = checkpoint(rows.mapInArrow(partial(_pack_partition, pack, units_per_block), _SCHEMA))
         self._tasks = self._blocks.rdd.getNumPartitions()
         self._results_to_fetch = FAN_IN if width <= _WIDE_MODEL else 1
 
-    def total(self, measure: Measure, combine: Sequence[np.ufunc] | None = None) -> tuple | None:
+    def total(self, measure: Measure, combine: Combine = None) -> tuple | None:
         """Call ``measure`` with the arrays of each block and merge the results; None without blocks.
 
         Results are merged item by item in a tree of tasks: by addition, or by the functions in ``combine``.
         """
         partials = self._blocks.mapInArrow(partial(_total_partition, measure, combine), _SCHEMA)
-        tasks = self._tasks
-        while tasks > self._results_to_fetch:
-            tasks = math.ceil(tasks / FAN_IN)
-            merge_only = partial(_total_partition, lambda *items: items, combine)
-            partials = partials.repartition(tasks).mapInArrow(merge_only, _SCHEMA)
-        return _merge((pickle.loads(row.arrays) for row in partials.collect()), combine)
+        return _merge_in_a_tree(partials, self._tasks, self._results_to_fetch, combine)
+
+    def rows(self, unpack: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``unpack`` makes of the arrays of each block."""
+        return self._blocks.mapInArrow(lambda batches: (unpack(*block) for block in _unpacked(batches)), schema)
 
 
 class OneBlock:
@@ -64,7 +65,7 @@ class OneBlock:
     def __init__(self, *arrays: np.ndarray):
         self._arrays = arrays
 
-    def total(self, measure: Measure) -> tuple:
+    def total(self, measure: Measure, combine: Combine = None) -> tuple:
         return tuple(measure(*self._arrays))
 
 
@@ -74,27 +75,48 @@ def count_blocks(counts: DataFrame, pack: Pack, width: int) -> Blocks | OneBlock
     return OneBlock(*pack(fetched)) if fetched.num_rows <= MAX_LOCAL_ROWS else Blocks(counts, pack, width)
 
 
-def _pack_partition(pack: Pack, rows_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def total_of(rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence], combine: Combine = None) -> tuple | None:
+    """As ``Blocks.total``, for a stored table that is read only once."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_rows(_merge(map(measure, batches), combine))
+
+    return _merge_in_a_tree(rows.mapInArrow(per_task, _SCHEMA), rows.rdd.getNumPartitions(), FAN_IN, combine)
+
+
+def _merge_in_a_tree(partials: DataFrame, tasks: int, results_to_fetch: int, combine: Combine) -> tuple | None:
+    while tasks > results_to_fetch:
+        tasks = math.ceil(tasks / FAN_IN)
+        merge_only = partial(_total_partition, lambda *items: items, combine)
+        partials = partials.repartition(tasks).mapInArrow(merge_only, _SCHEMA)
+    return _merge((pickle.loads(row.arrays) for row in partials.collect()), combine)
+
+
+def _pack_partition(pack: Pack, units_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows_in_a_block(table: pa.Table) -> int:
+        if "size" not in table.column_names:
+            return units_per_block
+        return int(np.searchsorted(np.cumsum(table["size"].to_numpy()), units_per_block)) + 1
+
     waiting = None
     for batch in batches:
         waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
-        while len(waiting) >= rows_per_block:
-            yield _as_row(pack(waiting[:rows_per_block]))
-            waiting = waiting[rows_per_block:]
+        while len(waiting) >= (rows := rows_in_a_block(waiting)):
+            yield from _as_rows(pack(waiting[:rows]))
+            waiting = waiting[rows:]
     if waiting:
-        yield _as_row(pack(waiting))
+        yield from _as_rows(pack(waiting))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["arrays"])
 
 
-def _total_partition(
-    measure: Measure, combine: Sequence[np.ufunc] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    blocks = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["arrays"])
-    total = _merge((measure(*block) for block in blocks), combine)
-    if total is not None:
-        yield _as_row(total)
+def _total_partition(measure: Measure, combine: Combine, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _as_rows(_merge((measure(*block) for block in _unpacked(batches)), combine))
 
 
-def _merge(results: Iterable[Sequence], combine: Sequence[np.ufunc] | None) -> tuple | None:
+def _merge(results: Iterable[Sequence], combine: Combine) -> tuple | None:
     total = None
     for result in results:
         if total is not None:
@@ -103,5 +125,6 @@ def _merge(results: Iterable[Sequence], combine: Sequence[np.ufunc] | None) -> t
     return total
 
 
-def _as_row(arrays: Sequence) -> pa.RecordBatch:
-    return pa.record_batch({"arrays": [pickle.dumps(tuple(arrays), pickle.HIGHEST_PROTOCOL)]})
+def _as_rows(arrays: Sequence | None) -> Iterator[pa.RecordBatch]:
+    if arrays is not None:
+        yield pa.record_batch({"arrays": [pickle.dumps(tuple(arrays), pickle.HIGHEST_PROTOCOL)]})

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import all_finite, clamp_probability, clamp_utility
-from choicespark.models.packed_menus import bounded_labels
-from choicespark.models.spread_menus import softmax
+from choicespark.models.spread_menus import softmax, split_by_length
 from choicespark.operators.lookup import Lookup
 from choicespark.session import side_by_side
 from choicespark.workspace import checkpoint, checkpoint_and_measure
@@ -26,32 +25,30 @@ _MAX_DENSE_ALTS = 512
 
 def menu_probabilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> DataFrame:
     """Each offer's clamped probability within its chooser's menu."""
-    offers, menus_are_short = _utilities(choice_sets, intercepts, g)
-    if menus_are_short:
-        scored = (
-            _gather(offers)
-            .withColumn("top", F.array_max("utility"))
-            .withColumn("total", F.expr("aggregate(utility, 0D, (total, next) -> total + exp(next - top))"))
-            .selectExpr("chooser_id", "top", "total", "inline(arrays_zip(alt, utility)) AS (alt, utility)")
-            .withColumn("p", F.expr("exp(utility - top) / total"))
-        )
-    else:
-        scored = softmax(checkpoint(offers.distinct()), "chooser_id")
-    return scored.select("chooser_id", "alt", clamp_probability(F.col("p")).alias("p"))
+    short, long = _utilities(choice_sets, intercepts, g)
+    scored = (
+        _gather(short)
+        .withColumn("top", F.array_max("utility"))
+        .withColumn("total", F.expr("aggregate(utility, 0D, (total, next) -> total + exp(next - top))"))
+        .selectExpr("chooser_id", "top", "total", "inline(arrays_zip(alt, utility)) AS (alt, utility)")
+        .selectExpr("chooser_id", "alt", "exp(utility - top) / total AS p")
+    )
+    if long is not None:
+        scored = scored.union(softmax(long, "chooser_id").select(*scored.columns))
+    return scored.withColumn("p", clamp_probability(F.col("p")))
 
 
 def menu_marginal_effects(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> DataFrame:
     """The mean effect of ``wrt_alt``'s quality on the probability of ``alt``, over all menus.
 
-    Each task multiplies out its menus as matrices, and passes on only sums per pair of alternatives. Where
-    there are too many alternatives for that, the matrix is sparse and is multiplied out as a salted join.
+    Each task multiplies out its menus as matrices, and passes on only sums per pair of alternatives. The pairs
+    of a menu too long for one task, each of which is a row of the result, are made by a salted join.
     """
-    offers, menus_are_short = _utilities(choice_sets, intercepts, g)
-    if menus_are_short:
-        schema = "alt STRING, wrt_alt STRING, n_menus BIGINT, derivative DOUBLE, own_p DOUBLE"
-        terms = _gather(offers).mapInArrow(_dense_products, schema)
-    else:
-        terms = _sparse_products(softmax(checkpoint(offers.distinct()), "chooser_id"))
+    short, long = _utilities(choice_sets, intercepts, g)
+    schema = "alt STRING, wrt_alt STRING, n_menus BIGINT, derivative DOUBLE, own_p DOUBLE"
+    terms = _gather(short).mapInArrow(_dense_products, schema)
+    if long is not None:
+        terms = terms.union(_sparse_products(softmax(long, "chooser_id")))
     sums, measured = checkpoint_and_measure(
         terms.groupBy("alt", "wrt_alt").agg(*(F.sum(name).alias(name) for name in ("n_menus", "derivative", "own_p"))),
         # The probabilities of a menu add up to 1.
@@ -60,15 +57,21 @@ def menu_marginal_effects(choice_sets: DataFrame, intercepts: DataFrame, g: floa
     return sums.select("alt", "wrt_alt", "n_menus", (g * F.col("derivative") / measured["all_menus"]).alias("effect"))
 
 
-def _utilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> tuple[DataFrame, bool]:
-    """Each row's ``utility``, and whether menus are sure to be short enough to gather."""
-    known, labels = side_by_side(
+def _utilities(choice_sets: DataFrame, intercepts: DataFrame, g: float) -> tuple[DataFrame, DataFrame | None]:
+    """The ``utility`` of every row of a short menu, and of every distinct offer of the long menus, if any."""
+    known, (short, long) = side_by_side(
         choice_sets.sparkSession,
-        [lambda: Lookup(intercepts.select("alt", "intercept"), "alt"), lambda: bounded_labels(choice_sets)],
+        [
+            lambda: Lookup(intercepts.select("alt", "intercept"), "alt"),
+            lambda: split_by_length(choice_sets.where(all_finite("quality"))),
+        ],
     )
-    utility = clamp_utility(F.expr("coalesce(intercept, 0)") + g * F.col("quality"))
-    offers = known.attach(choice_sets.where(all_finite("quality")))
-    return offers.select("chooser_id", "alt", utility.alias("utility")), labels is not None
+
+    def scored(offers: DataFrame) -> DataFrame:
+        utility = clamp_utility(F.expr("coalesce(intercept, 0)") + g * F.col("quality"))
+        return known.attach(offers).select("chooser_id", "alt", utility.alias("utility"))
+
+    return scored(short), None if long is None else checkpoint(scored(long).distinct())
 
 
 def _gather(offers: DataFrame) -> DataFrame:

@@ -6,30 +6,75 @@ A menu is a chooser's distinct rows with finite features and a 0/1 label. It cou
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.functions.numeric import all_finite
-from choicespark.models.newton import Evaluation, Solution, minimize
-from choicespark.models.packed_menus import PackedMenus, bounded_labels
+from choicespark.models.newton import Evaluation, Opposition, Solution, minimize, minimize_together
+from choicespark.models.packed_menus import PackedMenus
 from choicespark.models.resampling import AS_GIVEN, new_draws
+from choicespark.models.separation import opposition_of
 from choicespark.models.shared_menu import Slope, compare_shares
-from choicespark.models.spread_menus import SpreadMenus
+from choicespark.models.spread_menus import SpreadMenus, split_by_length
 from choicespark.session import side_by_side
 
-Menus = PackedMenus | SpreadMenus
-
 # The step after this tolerance leaves each refit far closer to its optimum than the refits are to each other.
 _REFIT_TOLERANCE = 1e-8
 
 
+@dataclass(frozen=True)
+class Menus:
+    """Counted menus, each in the layout that suits its length. The one-slope methods use the first feature."""
+
+    spark: SparkSession
+    features: Sequence[str]
+    parts: Sequence[PackedMenus | SpreadMenus]
+
+    def without(self, pattern: str) -> Menus:
+        """The menus once the matching alternatives, and those who chose them, are gone."""
+        return replace(self, parts=[part.without(pattern) for part in self.parts])
+
+    def census(self, draws: np.ndarray) -> np.ndarray:
+        """Per draw: menus, offers, and menus that pass over a lower and a higher value of the feature."""
+        return np.array(self._total(lambda part: part.census(draws)) or np.zeros((4, len(draws))))
+
+    def slope_terms(self, draws: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """Per draw: the loss and its two derivatives at that draw's slope."""
+        return np.array(self._total(lambda part: part.slope_terms(draws, slopes)))
+
+    def terms(self, slopes: np.ndarray, labels: Broadcast | None = None, intercepts: np.ndarray | None = None) -> list:
+        """The loss with its gradient and Hessian in the slopes.
+
+        With an intercept for each of ``labels``, a matrix follows that has a column per label: its expected number
+        of choosers, and the derivative of that number in each slope.
+        """
+        return self._total(lambda part: part.terms(slopes, labels, intercepts))
+
+    def demand(self, g: float) -> DataFrame:
+        """Each offered ``alt`` with ``n_chosen``, and with its ``expected`` number of choosers at slope g."""
+        offers = reduce(DataFrame.union, [part.demand(g) for part in self.parts])
+        return offers.groupBy("alt").agg(F.sum("chosen").alias("n_chosen"), F.sum("p").alias("expected"))
+
+    def opposition(self) -> Opposition:
+        def gains(directions: np.ndarray, scales: np.ndarray) -> np.ndarray:
+            return np.array(self._total(lambda part: part.largest_gains(directions, scales), np.maximum))
+
+        return opposition_of(lambda: self._total(lambda part: part.log_sizes()), gains)
+
+    def _total(self, measure: Callable, merge: np.ufunc = np.add) -> list:
+        results = [result for result in map(measure, self.parts) if result is not None]
+        return [reduce(merge, items) for items in zip(*results)]
+
+
 class MenuFit(NamedTuple):
     """A fitted slope, with the number of menus and of offers behind it."""
 
@@ -38,10 +83,21 @@ class MenuFit(NamedTuple):
     n_rows: int
 
 
-def counted_menus(choice_sets: DataFrame, feature: str = "quality") -> Menus:
-    """The menus that count, laid out for fitting a slope on one feature."""
-    offers, labels = _usable(choice_sets, [feature]), bounded_labels(choice_sets)
-    return SpreadMenus.of(offers, feature) if labels is None else PackedMenus.of(offers, [feature], labels)
+def usable_offers(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows that a fit on these features can use."""
+    return choice_sets.where(all_finite(*features)).where("chosen IN (0, 1)")
+
+
+def counted_menus(choice_sets: DataFrame, features: Sequence[str] = ("quality",)) -> Menus:
+    """The menus that count, laid out for fitting. Short ones are packed, and only long ones stay spread out."""
+    short, long = split_by_length(usable_offers(choice_sets, features))
+    spread = [] if long is None else [SpreadMenus.of(long, features)]
+    return Menus(choice_sets.sparkSession, features, [PackedMenus.of(short, features), *spread])
+
+
+def fit_slopes(menus: Menus) -> Solution:
+    """The unpenalised maximum-likelihood slopes on all features, without intercepts. There must be a menu."""
+    return minimize(lambda slopes: Evaluation(*menus.terms(slopes)), np.zeros(len(menus.features)), menus.opposition())
 
 
 def fit_slope(menus: Menus) -> MenuFit:
@@ -50,7 +106,8 @@ def fit_slope(menus: Menus) -> MenuFit:
     It is finite exactly if some chooser passes over a lower value of the feature and some over a higher one.
     """
     n_choosers, n_rows, pass_lower, pass_higher = menus.census(AS_GIVEN)[:, 0]
-    solution = minimize(partial(_evaluate, menus, AS_GIVEN), np.zeros(1)) if pass_lower and pass_higher else Solution()
+    starts = {AS_GIVEN[0]: np.zeros(1)} if pass_lower and pass_higher else {}
+    solution = minimize_together(partial(_evaluate, menus), starts).get(AS_GIVEN[0], Solution())
     return MenuFit(solution, int(n_choosers), int(n_rows))
 
 
@@ -58,13 +115,9 @@ def refit_resamples(menus: Menus, g: float, n_resamples: int, seed: int = 0) ->
     """The slope on each resample of whole menus that has a finite one. All resamples share each pass."""
     draws = new_draws(n_resamples, seed)
     _, _, pass_lower, pass_higher = menus.census(draws)
-    draws = draws[(pass_lower > 0) & (pass_higher > 0)]
-    if len(draws) == 0:
-        return np.zeros(0)
-    refits = minimize(partial(_evaluate, menus, draws), np.full(len(draws), g), tolerance=_REFIT_TOLERANCE)
-    if not refits.converged:
-        raise ArithmeticError(f"the refits did not converge in {refits.iterations} iterations")
-    return refits.point
+    starts = {draw: np.array([g]) for draw in draws[(pass_lower > 0) & (pass_higher > 0)]}
+    refits = minimize_together(partial(_evaluate, menus), starts, tolerance=_REFIT_TOLERANCE)
+    return np.array([refits[draw].point.item() for draw in starts])
 
 
 def counterfactual_shares(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame:
@@ -74,8 +127,9 @@ def counterfactual_shares(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame
     """
 
     def predict(side: Menus) -> tuple[float | None, DataFrame]:
-        g = Slope.of(fit_slope(side).solution).g
-        return g, side.shares(g or 0.0)
+        fit = fit_slope(side)
+        g = Slope.of(fit.solution).g
+        return g, side.demand(g or 0.0).select("alt", (F.col("expected") / fit.n_choosers).alias("p"))
 
     sides = [partial(predict, menus), partial(predict, menus.without(pattern))]
     (g_before, before), (g_after, after) = side_by_side(menus.spark, sides)
@@ -105,53 +159,7 @@ def independence_test(menus: Menus, pattern: str = OTHER_GROUP) -> DataFrame:
     return small_table(menus.spark, [row], ", ".join(f"{name} DOUBLE" for name in columns))
 
 
-def fit_with_intercepts(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a slope per feature and an intercept per alternative; one row per offered alternative.
-
-    Half the sum of squared intercepts is added to the loss. That keeps never-chosen alternatives finite and
-    replaces a base: the intercepts sum to zero. The reported ``nll`` is without this penalty.
-    """
-    labels = bounded_labels(choice_sets)
-    if labels is None:
-        raise ValueError("there are too many alternatives to give each an intercept; coarsen them first")
-    menus = PackedMenus.of(_usable(choice_sets, features), features, labels)
-    slope_columns = ", ".join(f"g_{feature} DOUBLE" for feature in features)
-    schema = f"alt STRING, n_chosen BIGINT, intercept DOUBLE, {slope_columns}, nll DOUBLE"
-    outline = menus.outline()
-    if outline is None:
-        return small_table(menus.spark, [], schema)
-
-    n_offered, n_chosen, lowest_gap, highest_gap = outline
-    solution = _solve_with_intercepts(menus, lowest_gap, highest_gap)
-    intercepts, slopes, nll = [None] * len(labels), [None] * len(features), None
-    if solution.converged:
-        intercepts, slopes = np.split(solution.point, [len(labels)])
-        nll = solution.loss - intercepts @ intercepts / 2
-    rows = [(labels[alt], n_chosen[alt], intercepts[alt], *slopes, nll) for alt in np.flatnonzero(n_offered)]
-    return small_table(menus.spark, rows, schema)
-
-
-def _solve_with_intercepts(menus: PackedMenus, lowest_gap: np.ndarray, highest_gap: np.ndarray) -> Solution:
-    """The intercepts followed by the slopes. Each slope needs choosers who pass over lower and higher values."""
-    if not ((lowest_gap < 0).all() and (highest_gap > 0).all()):
-        return Solution()
-    n_intercepts = len(menus.labels)
-    spans = np.concatenate([np.ones(n_intercepts), highest_gap - lowest_gap])
-    is_intercept = np.arange(len(spans)) < n_intercepts
-
-    def evaluate(point: np.ndarray) -> Evaluation:
-        loss, gradient, hessian = menus.full_terms(*np.split(point, [n_intercepts]))
-        penalised = point * is_intercept
-        return Evaluation(loss + penalised @ penalised / 2, gradient + penalised, hessian + np.diag(is_intercept))
-
-    return minimize(evaluate, np.zeros(len(spans)), spans)
-
-
-def _usable(choice_sets: DataFrame, features: Sequence[str]) -> DataFrame:
-    return choice_sets.where(all_finite(*features)).where("chosen IN (0, 1)")
-
-
-def _evaluate(menus: Menus, draws: np.ndarray, slopes: np.ndarray) -> Evaluation:
-    """The draws' separate problems as one, whose Hessian is diagonal."""
-    losses, gradient, curvature = menus.slope_terms(draws, slopes)
-    return Evaluation(losses.sum(), gradient, np.diag(curvature))
+def _evaluate(menus: Menus, slopes: dict[int, np.ndarray]) -> dict[int, Evaluation]:
+    """Each draw's loss at its own slope, from one pass."""
+    terms = menus.slope_terms(np.array(list(slopes)), np.concatenate(list(slopes.values())))
+    return {draw: Evaluation(own[0], own[1:2], own[2:, None]) for draw, own in zip(slopes, terms.T)}

@@ -7,9 +7,9 @@ profiles alone, so an iteration costs the same for a thousand choosers as for a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from choicespark.frames import collect_model_rows, small_table
 from choicespark.models.blocks import Measure, count_blocks
-from choicespark.models.newton import Evaluation, Solution, minimize
+from choicespark.models.newton import Evaluation, Opposition, Solution, minimize_together
+from choicespark.models.separation import log_sizes, opposition_of, shortened
 from choicespark.workspace import checkpoint
 
 # Sums a function of (covariate values, numbers of choosers) over all profiles of a sample.
@@ -142,7 +143,9 @@ def fit_multinomial(counts: DataFrame, covariates: Sequence[str], drop_one_sided
     kept = chosen.without_one_sided() if drop_one_sided else chosen
     dropped = sorted(set(chosen.alts) - set(kept.alts))
     (profiles,) = collect_profiles(counts, covariates, [~F.col("alt").isin(dropped)], len(kept.alts))
-    return MultinomialFit(kept, solve(kept, profiles), dropped)
+    # With one covariate the ranges in the totals settle existence; several can still separate in combination.
+    opposition = _opposition(counts.where(~F.col("alt").isin(dropped)), covariates, kept) if covariates[1:] else None
+    return MultinomialFit(kept, solve(kept, profiles, opposition), dropped)
 
 
 def fit_on_score(counts: DataFrame) -> MultinomialFit:
@@ -152,6 +155,12 @@ def fit_on_score(counts: DataFrame) -> MultinomialFit:
 
 def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequence[Column]) -> list[Totals]:
     """The totals of several samples, each a condition on ``counts``, from one aggregation."""
+    members = counts.select("*", F.posexplode(F.array(*samples)).alias("sample", "belongs")).where("belongs")
+    return totals_per_sample(members, covariates, len(samples))
+
+
+def totals_per_sample(members: DataFrame, covariates: Sequence[str], n_samples: int) -> list[Totals]:
+    """The totals of counts that carry the number of their ``sample``, from 0."""
     figures = {
         "sums": "sum(n * double({}))",
         "lowest": "min(double({}))",
@@ -159,7 +168,6 @@ def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequen
         "modes": "max_by(double({}), n)",
     }
     arrays = [f"array({', '.join(map(figure.format, covariates))}) AS {name}" for name, figure in figures.items()]
-    members = counts.select("*", F.posexplode(F.array(*samples)).alias("sample", "belongs")).where("belongs")
     fetched = collect_model_rows(members.groupBy("alt", "sample").agg(F.expr("sum(n) AS n"), *map(F.expr, arrays)))
     return [
         Totals(
@@ -167,7 +175,7 @@ def collect_totals(counts: DataFrame, covariates: Sequence[str], samples: Sequen
             np.array([row["n"] for row in rows], dtype=np.int64),
             *(np.array([row[name] for row in rows]).reshape(-1, len(covariates)) for name in figures),
         )
-        for rows in ([row for row in fetched if row["sample"] == sample] for sample in range(len(samples)))
+        for rows in ([row for row in fetched if row["sample"] == sample] for sample in range(n_samples))
     ]
 
 
@@ -188,25 +196,58 @@ def collect_profiles(
     return [partial(total, sample) for sample in range(len(samples))]
 
 
-def solve(totals: Totals, profiles: Profiles) -> Solution:
+def solve(totals: Totals, profiles: Profiles, opposition: Opposition | None = None) -> Solution:
     """Maximise the likelihood over the coefficients of all but the anchor, on centred covariates."""
-    if len(totals.alts) == 1:
-        return Solution(point=np.zeros(0), loss=0.0, hessian=np.zeros((0, 0)))
-    if len(totals.alts) == 0 or any(map(_separates, totals.lowest.T, totals.highest.T)):
-        return Solution()
-    centre = totals.centre
-    observed = np.delete(totals.moments(centre), totals.anchor, axis=0)
+    return solve_together([totals], lambda measures: {0: profiles(measures[0])}, opposition)[0]
+
+
+def solve_together(
+    samples: Sequence[Totals],
+    profiles: Callable[[Mapping[int, Measure]], Mapping[int, Sequence]],
+    opposition: Opposition | None = None,
+) -> list[Solution]:
+    """``solve`` for several samples. ``profiles`` sums a measure of its own for each of them in one pass."""
+    solutions, observed, starts = {}, {}, {}
+    for sample, totals in enumerate(samples):
+        if len(totals.alts) == 1:
+            solutions[sample] = Solution(point=np.zeros(0), loss=0.0, hessian=np.zeros((0, 0)))
+        elif len(totals.alts) and not any(map(_separates, totals.lowest.T, totals.highest.T)):
+            observed[sample] = np.delete(totals.moments(totals.centre), totals.anchor, axis=0)
+            start = np.zeros(observed[sample].shape)
+            start[:, 0] = np.log(observed[sample][:, 0] / totals.n[totals.anchor])
+            starts[sample] = start.ravel()
+
+    def evaluate(points: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
+        free = {sample: point.reshape(observed[sample].shape) for sample, point in points.items()}
+        sums = profiles({sample: partial(_normaliser_terms, free[sample], samples[sample].centre) for sample in free})
+        return {
+            sample: Evaluation(loss - np.vdot(free[sample], observed[sample]), (expected - observed[sample]).ravel(), h)
+            for sample, (loss, expected, h) in sums.items()
+        }
+
+    solutions |= minimize_together(evaluate, starts, opposition)
+    return [solutions.get(sample, Solution()) for sample in range(len(samples))]
 
-    def evaluate(point: np.ndarray) -> Evaluation:
-        loss, expected, hessian = profiles(partial(_normaliser_terms, point.reshape(observed.shape), centre))
-        return Evaluation(loss - point @ observed.ravel(), (expected - observed).ravel(), hessian)
 
-    start = np.zeros(observed.shape)
-    start[:, 0] = np.log(observed[:, 0] / totals.n[totals.anchor])
-    # With one covariate the test above settles existence; several can still separate in combination.
-    ranges = totals.highest.max(axis=0) - totals.lowest.min(axis=0)
-    spans = None if len(ranges) == 1 else np.tile([1, *ranges], len(observed))
-    return minimize(evaluate, start.ravel(), spans)
+def _opposition(counts: DataFrame, covariates: Sequence[str], totals: Totals) -> Opposition:
+    """Checks directions against every distinct combination of a choice and covariates."""
+
+    def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        centred = np.column_stack([table[name].to_numpy() for name in covariates]) - totals.centre
+        return np.searchsorted(totals.alts, table["alt"].to_numpy()), np.vstack([np.ones(len(table)), centred.T])
+
+    cells = cache(lambda: count_blocks(counts, pack, width=len(totals.alts) + len(covariates)))
+
+    def gains(directions: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        anchored = np.insert(directions.reshape(len(directions), -1, len(scales)), totals.anchor, 0, axis=1)
+        return cells().total(partial(_largest_gains, anchored, scales), [np.maximum])[0]
+
+    return opposition_of(lambda: cells().total(lambda _, design: log_sizes(design)), gains)
+
+
+def _largest_gains(directions: np.ndarray, scales: np.ndarray, alts: np.ndarray, design: np.ndarray) -> list:
+    utilities = (direction @ shortened(design, scales) for direction in directions)
+    return [np.array([(utility.max(axis=0) - utility[alts, np.arange(len(alts))]).max() for utility in utilities])]
 
 
 def _separates(lowest: np.ndarray, highest: np.ndarray) -> bool:
@@ -215,25 +256,33 @@ def _separates(lowest: np.ndarray, highest: np.ndarray) -> bool:
     return bool((np.maximum.accumulate(highest[order])[:-1] <= lowest[order][1:]).any())
 
 
-def _softmax(free: np.ndarray, centre: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per profile: the probabilities of all but the anchor, and ln(sum of exp(utility))."""
+def _softmax(free: np.ndarray, centre: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per profile: ln(sum of exp(utility)), and p and 1 - p for all but the anchor.
+
+    The likeliest alternative's 1 - p is summed from the others, since subtraction would round it away.
+    """
     utility = np.column_stack([np.zeros(len(values)), free[:, 0] + (values - centre) @ free[:, 1:].T])
-    top = utility.max(axis=1)
-    weight = np.exp(utility - top[:, None])
-    total = weight.sum(axis=1)
-    return weight[:, 1:] / total[:, None], top + np.log(total)
+    likeliest = np.arange(len(values)), utility.argmax(axis=1)
+    weight = np.exp(utility - utility[likeliest][:, None])
+    weight[likeliest] = 0
+    others = weight.sum(axis=1)
+    weight[likeliest] = 1
+    p = weight / (1 + others[:, None])
+    rest = 1 - p
+    rest[likeliest] = others / (1 + others)
+    return utility[likeliest] + np.log1p(others), p[:, 1:], rest[:, 1:]
 
 
 def _normalisers(free: np.ndarray, centre: np.ndarray, values: np.ndarray, n: np.ndarray) -> tuple[float]:
-    return (n @ _softmax(free, centre, values)[1],)
+    return (n @ _softmax(free, centre, values)[0],)
 
 
 def _normaliser_terms(free: np.ndarray, centre: np.ndarray, values: np.ndarray, n: np.ndarray) -> Evaluation:
     """The sum over choosers of ln(sum of exp(utility)), with its derivatives in the free coefficients."""
-    p, normalisers = _softmax(free, centre, values)
+    normalisers, p, rest = _softmax(free, centre, values)
     design = np.column_stack([np.ones(len(n)), values - centre])
     spread = (p[:, :, None] * (np.sqrt(n)[:, None] * design)[:, None, :]).reshape(len(n), -1)
     hessian = -(spread.T @ spread).reshape(*free.shape, *free.shape)
     each = np.arange(len(free))
-    hessian[each, :, each, :] = np.tensordot(n[:, None] * p * (1 - p), design[:, :, None] * design[:, None, :], (0, 0))
+    hessian[each, :, each, :] = np.tensordot(n[:, None] * p * rest, design[:, :, None] * design[:, None, :], (0, 0))
     return Evaluation(n @ normalisers, (n[:, None] * p).T @ design, hessian.reshape(free.size, free.size))

@@ -6,14 +6,18 @@ distinct score, and then weighted by a count or joined back to the students.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.frames import collect_model_rows, small_table
 from choicespark.functions.alternatives import OTHER_GROUP
-from choicespark.functions.numeric import clamp_probability, clamp_utility, constant
+from choicespark.functions.numeric import clamp_probability, clamp_utility
 from choicespark.operators.lookup import Lookup
 
+# Every score meets the coefficients in this many blocks, so that a model of any length can stay a table.
+_BLOCKS = 16
+
 
 class MultinomialModel:
     """Coefficients (``alt``, ``intercept``, ``slope``) to score with; the smallest label is the base.
@@ -22,15 +26,15 @@ class MultinomialModel:
     """
 
     def __init__(self, coefficients: DataFrame, clamped: bool = True):
-        rows = collect_model_rows(coefficients.select("alt", "intercept", "slope"))
-        if any(None in row.values() for row in rows):
+        terms = coefficients.select("alt", "intercept", "slope")
+        self._terms = Lookup(terms.withColumn("block", F.pmod(F.hash("alt"), F.lit(_BLOCKS))), "block")
+        base, incomplete = self._terms.table.selectExpr(
+            "min(alt)", "bool_or(alt IS NULL OR intercept IS NULL OR slope IS NULL)"
+        ).first()
+        if incomplete:
             raise ValueError("the coefficients hold nulls, as they do after a fit without a finite optimum")
-        self._alts = constant([row["alt"] for row in rows], "array<string>")
-        self._terms = constant(
-            [{**row, "clamped": clamped and index > 0} for index, row in enumerate(rows)],
-            "array<struct<alt string, intercept double, slope double, clamped boolean>>",
-        )
-        self._labels = small_table(coefficients.sparkSession, [(row["alt"],) for row in rows], "alt STRING")
+        self._clamped = F.lit(clamped) & (F.col("alt") != base)
+        self._labels = self._terms.table.select("alt")
 
     def probabilities(self, students: DataFrame) -> DataFrame:
         """The reported probability ``p`` of every alternative for every scored student."""
@@ -56,7 +60,8 @@ class MultinomialModel:
     def neg_loglik(self, counts: DataFrame) -> DataFrame:
         """From ``choice_counts``: choosers used, choosers of unknown alternatives, and the loss of the former.
 
-        Unclamped log-probabilities are never exponentiated, so the loss stays finite where they underflow.
+        Unclamped log-probabilities are never exponentiated, so the loss stays finite where they underflow. A
+        loss too large for a double is given as the largest one.
         """
         log_p = F.when(F.col("clamped"), F.log(_reported())).otherwise(F.col("log_p"))
         per_score = self._softmax(counts.select("score").distinct()).select("score", "alt", log_p.alias("log_p"))
@@ -64,12 +69,12 @@ class MultinomialModel:
         return counts.join(per_score.hint("merge"), ["score", "alt"], "left").selectExpr(
             "coalesce(sum(n) FILTER (WHERE log_p IS NOT NULL), 0) AS n_used",
             "coalesce(sum(n) FILTER (WHERE log_p IS NULL), 0) AS n_skipped",
-            "coalesce(sum(-n * log_p), 0) AS nll",
+            f"least(coalesce(sum(-n * log_p), 0), {sys.float_info.max}D) AS nll",
         )
 
     def calibration(self, counts: DataFrame, band_width: int = 50) -> DataFrame:
         """From ``choice_counts``: observed and expected choosers per score band and alternative."""
-        known = counts.where(F.array_contains(self._alts, F.col("alt")))
+        known = counts.join(self._labels, "alt", "left_semi")
         observed = known.selectExpr("score", "alt", "n AS observed", "0D AS expected")
         expected = self._softmax(_score_counts(known, "n")).selectExpr("score", "alt", "0L", "n * p")
         band = F.expr(f"try_cast(floor(score / {band_width}) * {band_width} AS INT) AS score_band")
@@ -94,8 +99,10 @@ class MultinomialModel:
 
     def _softmax(self, per_score: DataFrame) -> DataFrame:
         """Unfold one row per score into one per alternative; no window below is longer than the model."""
+        per_block = per_score.withColumn("block", F.expr(f"explode(sequence(0, {_BLOCKS - 1}))"))
         utility = clamp_utility(F.expr("intercept + slope * score"))
-        return _normalise(per_score.select("*", F.inline(self._terms)).withColumn("utility", utility))
+        unfolded = self._terms.attach(per_block, "inner").drop("block")
+        return _normalise(unfolded.withColumns({"utility": utility, "clamped": self._clamped}))
 
 
 def _score_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,34 +20,42 @@ from choicespark.models.multinomial import (
     choice_counts,
     collect_profiles,
     collect_totals,
-    fit_multinomial,
     solve,
+    solve_together,
+    totals_per_sample,
 )
 from choicespark.operators.lookup import Lookup
-from choicespark.workspace import checkpoint, checkpoint_and_measure
+from choicespark.operators.ordering import number_rows
+from choicespark.workspace import checkpoint
+
+# The most large groups whose coefficients are held at a time.
+_GROUPS_PER_PASS = 1_000
 
 
 def fit_per_group(chosen: DataFrame, group: str) -> DataFrame:
     """Fit choice on ``score`` separately for each non-null value of ``group``.
 
-    A task sees a group's counts per (alt, score), never its choosers. The rare group with too many of those
-    cells for one task is fitted by the whole cluster instead.
+    A task sees a group's counts per (alt, score), never its choosers. The rare groups with too many of those
+    cells for one task are fitted by the whole cluster, together, with the same solver.
     """
     grouped = chosen.where(F.col(group).isNotNull()).groupBy(group, "alt", "score")
-    counts, measured = checkpoint_and_measure(
-        grouped.agg(F.count("*").alias("n")), cells=F.approx_count_distinct(F.xxhash64("alt", "score"))
-    )
-    large_fits = []
-    if measured["cells"] > blocks.MAX_LOCAL_ROWS:
-        large = checkpoint(counts.groupBy(group).count().where(F.col("count") > blocks.MAX_LOCAL_ROWS).select(group))
-        for (key,) in large.toLocalIterator():
-            large_fits += _group_rows(key, fit_multinomial(counts.where(F.col(group) == key), ["score"]))
-        counts = Lookup(large, group).attach(counts, "left_anti")
-
+    counts = checkpoint(grouped.agg(F.count("*").alias("n")))
     fit_columns = "alt STRING, n_choosers BIGINT, fitted BOOLEAN, intercept DOUBLE, slope DOUBLE"
-    schema = f"{group} {dict(counts.dtypes)[group]}, {fit_columns}"
-    small_fits = counts.groupBy(group).applyInArrow(_fit_group, schema)
-    return small_fits.union(small_table(chosen.sparkSession, large_fits, schema))
+    large = counts.groupBy(group).count().where(F.col("count") > blocks.MAX_LOCAL_ROWS).select(group)
+    fits = []
+    if n_large := large.count():
+        numbered = Lookup(number_rows(large, [group], "number"), group)
+        for first in range(1, n_large + 1, _GROUPS_PER_PASS):
+            size = min(_GROUPS_PER_PASS, n_large + 1 - first)
+            keys = numbered.table.selectExpr(group, f"int(number - {first}) AS sample")
+            keys = Lookup(keys.where(f"sample BETWEEN 0 AND {size - 1}"), group)
+            rows = _fit_together(checkpoint(keys.attach(counts, "inner")), size)
+            fitted = small_table(chosen.sparkSession, rows, f"sample INT, {fit_columns}")
+            fits.append(keys.table.join(checkpoint(fitted), "sample").drop("sample"))
+        counts = numbered.attach(counts, "left_anti")
+
+    small_fits = counts.groupBy(group).applyInArrow(_fit_group, f"{group} {dict(counts.dtypes)[group]}, {fit_columns}")
+    return reduce(DataFrame.union, fits, small_fits)
 
 
 def cross_validate(chosen: DataFrame, folds: int = 5) -> DataFrame:
@@ -75,6 +87,25 @@ def cross_validate(chosen: DataFrame, folds: int = 5) -> DataFrame:
     return small_table(chosen.sparkSession, rows, schema)
 
 
+def _fit_together(counts: DataFrame, n_samples: int) -> list[tuple]:
+    """Fit every ``sample`` of the counts; each Newton step of all of them is one pass over their scores."""
+    per_score = counts.groupBy("sample", "score").agg(F.sum("n"))
+    totals = totals_per_sample(counts, ["score"], n_samples)
+    width = 2 * max(len(own.alts) for own in totals)
+    packed = blocks.Blocks(per_score, lambda table: [column.to_numpy() for column in table], width)
+
+    def profiles(measures: Mapping[int, blocks.Measure]) -> dict[int, tuple]:
+        def measure_each(samples: np.ndarray, scores: np.ndarray, n: np.ndarray) -> list:
+            rows = {sample: np.flatnonzero(samples == sample) for sample in measures}
+            return [item for sample, own in rows.items() for item in measures[sample](scores[own, None], n[own])]
+
+        items = packed.total(measure_each)
+        return dict(zip(measures, batched(items, len(items) // len(measures))))
+
+    fits = map(MultinomialFit, totals, solve_together(totals, profiles))
+    return [row for sample, fit in enumerate(fits) for row in _group_rows(sample, fit)]
+
+
 def _fit_group(counts: pa.Table) -> pa.Table:
     alts, alt_of = np.unique(counts["alt"].to_numpy(), return_inverse=True)
     scores, score_of = np.unique(counts["score"].to_numpy().astype(float), return_inverse=True)

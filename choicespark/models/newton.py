@@ -1,28 +1,40 @@
-"""The Newton update that turns summed likelihood derivatives into the next coefficients."""
+"""The Newton update that turns summed likelihood derivatives into the next coefficients.
+
+A fit ends in one of three ways, and never passes one off as another:
+
+- with an optimum, once the next step is negligible and the curvature has stopped changing;
+- without one, once a direction has been checked against the data and no choice speaks against it;
+- with an ``ArithmeticError``, if neither could be shown.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Hashable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-logger = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 500
+MAX_ITERATIONS = 1000
 # Stop when the next step would lower the loss by less than this fraction, if rounding lets it get that far.
 TOLERANCE = 1e-16
 
 # A larger loss does not loosen that rule, or the coefficients of rare alternatives would stop short.
 _LARGEST_LOSS_SCALE = 1e7
-# Where no finite optimum exists, every Newton step moves some utility by at least 1 while the loss flattens.
-_SETTLED_UTILITY_CHANGE = 0.5
-_FLAT_STEPS = 4
 # Changes below this fraction of the loss are lost in rounding.
 _LOSS_NOISE = 1e-12
-# A coefficient is redundant if the others explain all but this fraction of its curvature.
-_REDUNDANT = 1e-12
+# A step that gains less than this finds the loss flat.
+_FLAT = 1e-6
+# A coefficient may be redundant if the others explain all but this fraction of its curvature,
+_DOUBTFUL = 1e-9
+# and below this fraction, what is left of its curvature is lost in rounding.
+_LOST = 1e-14
+# While some option's probability is on its way to 0, each step divides the curvature in that direction by e.
+_STEADY = 0.8
+# A rejected option that gains less than this along a direction, relative to the sizes of both, does not gain.
+_NO_GAIN = 1e-9
+
+# Given directions as rows, returns for each the largest relative gain of a rejected option over the chosen one.
+Opposition = Callable[[np.ndarray], np.ndarray]
 
 
 class Evaluation(NamedTuple):
@@ -49,53 +61,122 @@ class Solution(NamedTuple):
 def minimize(
     evaluate: Callable[[np.ndarray], Evaluation],
     start: np.ndarray,
-    spans: np.ndarray | None = None,
+    opposition: Opposition | None = None,
     tolerance: float = TOLERANCE,
 ) -> Solution:
     """Minimise a logit loss; each call of ``evaluate`` is one pass over the data.
 
+    Callers that have not shown that an optimum exists pass ``opposition``. Along a direction in which no rejected
+    option gains, the loss never rises, so the data is separated or collinear.
+    """
+    return minimize_together(lambda points: {0: evaluate(points[0])}, {0: start}, opposition, tolerance)[0]
+
+
+def minimize_together(
+    evaluate: Callable[[Mapping[Hashable, np.ndarray]], Mapping[Hashable, Evaluation]],
+    starts: Mapping[Hashable, np.ndarray],
+    opposition: Opposition | None = None,
+    tolerance: float = TOLERANCE,
+) -> dict[Hashable, Solution]:
+    """Minimise several losses in step, so that one pass over the data serves all that are unfinished."""
+    searches = {key: _search(start, opposition, tolerance) for key, start in starts.items()}
+    points, solutions = {key: next(search) for key, search in searches.items()}, {}
+    while points:
+        for key, evaluation in evaluate(dict(points)).items():
+            try:
+                points[key] = searches[key].send(evaluation)
+            except StopIteration as finished:
+                solutions[key] = finished.value
+                del points[key]
+    return solutions
+
+
+def _search(
+    start: np.ndarray, opposition: Opposition | None, tolerance: float
+) -> Generator[np.ndarray, Evaluation, Solution]:
+    """Yields each point that it needs evaluated.
+
     After a step that overshoots, some of the starting curvature is mixed in (Levenberg, 1944). That holds
     back just those coefficients whose probabilities have come close to 0 or 1.
-
-    Callers that have not shown that an optimum exists pass ``spans``, the most that a unit of each
-    coefficient can move a utility. Separated or collinear data is then recognised on the way.
     """
     point = start
-    at = first = evaluate(start)
+    at = first = yield start
     noise = _LOSS_NOISE * (1 + first.loss)
-    damping, flat_steps = 0.0, 0
+    damping, earlier_hessian, earlier_gain = 0.0, None, np.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
-        step = _newton_step(at.gradient, at.hessian)
-        settled = step is not None and (spans is None or np.abs(step) @ spans < _SETTLED_UTILITY_CHANGE)
-        negligible = tolerance * min(1 + at.loss, _LARGEST_LOSS_SCALE) if iteration < MAX_ITERATIONS else noise
-        if settled and -at.gradient @ step <= negligible:
-            return Solution(iteration, point + step, float(at.loss + at.gradient @ step / 2), at.hessian)
+        step, unexplained = _newton_step(at.gradient, at.hessian)
+        gain, regular = -at.gradient @ step, unexplained > _LOST
+        flat = gain <= max(noise, _FLAT, tolerance * at.loss)
+        steady = regular and flat and _is_steady(at.hessian, earlier_hessian)
+        if opposition and (unexplained < _DOUBTFUL or flat and not steady):
+            suspects = _runaway_directions(point, step, at.hessian, earlier_hessian)
+            if len(suspects) and opposition(suspects).min() <= _NO_GAIN:
+                return Solution(iteration)
+        if steady and (gain <= tolerance * min(1 + at.loss, _LARGEST_LOSS_SCALE) or earlier_gain / 4 <= gain <= noise):
+            return Solution(iteration, point + step, float(at.loss - gain / 2), at.hessian)
 
         if damping:
-            step = _newton_step(at.gradient, at.hessian + damping * first.hessian)
-        if step is None and damping > 1:
-            break
-        trial = None if step is None else evaluate(point + step)
-        if trial is not None and trial.loss <= at.loss + at.gradient @ step / 10 + noise:
-            flat = not settled and -at.gradient @ step < noise
-            point, at, damping, flat_steps = point + step, trial, damping / 5, flat_steps + 1 if flat else 0
+            step, _ = _newton_step(at.gradient, at.hessian + damping * first.hessian)
+        trial = yield point + step
+        promised = -at.gradient @ step
+        # Where rounding hides a change of the loss, the slope at the new point still bounds it.
+        if trial.loss <= at.loss - promised / 10 + noise or trial.gradient @ step <= min(promised / 2, _FLAT):
+            earlier_hessian, earlier_gain = at.hessian if regular and not damping else None, gain
+            point, at, damping = point + step, trial, 0.0 if promised >= 0.9 * gain else damping / 5
         else:
             damping = damping * 10 or 0.1
-        if flat_steps == _FLAT_STEPS:
-            break
-    logger.warning("no unique finite optimum was found in %d iterations", iteration)
-    return Solution(iteration)
+    raise ArithmeticError(f"the fit found neither an optimum nor proof that there is none in {iteration} iterations")
 
 
-def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray | None:
-    """The step to the minimum of the quadratic with these derivatives; None if the Hessian is singular."""
+def _standardised(hessian: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Hessian with a unit diagonal, as far as it has curvature, and the scale that was divided out."""
     curvature = np.diag(hessian)
-    if not (np.isfinite(hessian).all() and (curvature > 1e-200).all()):
-        return None
-    scale = np.sqrt(curvature)
-    correlation = hessian / np.outer(scale, scale)
+    scale = np.sqrt(np.where(curvature > 1e-200, curvature, 1.0))
+    return hessian / np.outer(scale, scale), scale
+
+
+def _unexplained(matrix: np.ndarray) -> float:
+    """The smallest share of a coefficient's curvature that the ones before it do not explain; 0 if not convex."""
     try:
-        unexplained = np.diag(np.linalg.cholesky(correlation)) ** 2
+        return np.diag(np.linalg.cholesky(_standardised(matrix)[0])).min() ** 2
     except np.linalg.LinAlgError:
-        return None
-    return -np.linalg.solve(correlation, gradient / scale) / scale if unexplained.min() > _REDUNDANT else None
+        return 0.0
+
+
+def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
+    """The step to a minimum of the quadratic with these derivatives, and the Hessian's ``_unexplained`` share."""
+    if not np.isfinite(hessian).all():
+        raise ArithmeticError("the curvature of the loss is not finite")
+    correlation, scale = _standardised(hessian)
+    unexplained = _unexplained(hessian)
+    if unexplained <= _LOST:
+        correlation = correlation + _LOST * np.eye(len(scale))
+    return -np.linalg.solve(correlation, gradient / scale) / scale, unexplained
+
+
+def _is_steady(hessian: np.ndarray, earlier: np.ndarray | None) -> bool:
+    """Whether the last full step left the curvature about the same in every direction.
+
+    A small step alone proves nothing: one absurd value can lend a direction a curvature that vanishes further on.
+    """
+    if earlier is None:
+        return False
+    return _unexplained(hessian - _STEADY * earlier) > 0 and _unexplained(earlier - _STEADY * hessian) > 0
+
+
+def _runaway_directions(
+    point: np.ndarray, step: np.ndarray, hessian: np.ndarray, earlier: np.ndarray | None
+) -> np.ndarray:
+    """Where the loss may never rise: on along the way so far, and where its curvature is gone or going."""
+    correlation, scale = _standardised(hessian)
+    curvatures, axes = np.linalg.eigh(correlation)
+    gone = axes[:, curvatures < _DOUBTFUL]
+    found = [point, step, gone @ gone.T @ (point * scale) / scale, *(gone.T / scale), *(-gone.T / scale)]
+    if earlier is not None:
+        correlation, scale = _standardised(earlier)
+        root = np.linalg.cholesky(correlation)
+        whitening = np.linalg.inv(root) / scale
+        ratios, axes = np.linalg.eigh(whitening @ hessian @ whitening.T)
+        going = axes[:, ratios < _STEADY]
+        found.append(whitening.T @ going @ going.T @ root.T @ (point * scale))
+    return np.array([direction for direction in found if direction.any()])

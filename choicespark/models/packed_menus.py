@@ -1,7 +1,7 @@
 """Menus of bounded length, gathered per chooser and packed into blocks.
 
-One shuffle gathers each chooser's distinct offers, removing copies before they travel. Every Newton step is
-then one pass over the blocks, without a shuffle.
+One shuffle gathers each chooser's distinct offers, removing copies before they travel. Every step of a fit is
+then one pass over the blocks, without a shuffle and at a cost that follows the number of offers.
 """
 
 from __future__ import annotations
@@ -15,35 +15,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.frames import small_table
-from choicespark.models.blocks import Blocks
-from choicespark.models.newton import Evaluation
+from choicespark.models.blocks import Blocks, Combine
 from choicespark.models.resampling import weights
-
-# More than the number of labels that the standard coarsening can produce.
-MAX_LABELS = 6_000
-
-
-def bounded_labels(choice_sets: DataFrame) -> list[str] | None:
-    """The sorted labels in use, or None if there are too many.
-
-    No menu has more distinct offers than there are labels, so this is what makes gathering menus safe.
-    """
-    labels = choice_sets.select("alt").distinct().limit(MAX_LABELS + 1).toArrow()["alt"].to_pylist()
-    return sorted(labels) if len(labels) <= MAX_LABELS else None
+from choicespark.models.separation import gaps_between, largest_gains, log_sizes
 
 
 class _Block(NamedTuple):
-    """Menus laid end to end. ``gaps`` holds each offer's features minus those of its menu's chosen offer."""
+    """Menus laid end to end. ``alts`` point into the block's own ``labels``; ``gaps`` has a row per feature."""
 
     sizes: np.ndarray
     chooser_hashes: np.ndarray
     chosen_alts: np.ndarray
     alts: np.ndarray
     gaps: np.ndarray
+    labels: pa.Array
 
     def per_menu(self, reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
         return reduce.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
@@ -58,77 +47,76 @@ class _Block(NamedTuple):
         total = self.per_menu(np.add, weight)
         return weight / self.per_offer(total), top + np.log(total)
 
-    def only(self, is_open: np.ndarray) -> _Block:
-        """The open offers of the choosers who chose an open alternative."""
-        if is_open.all():
-            return self
+    def without(self, pattern: str) -> _Block:
+        is_open = np.array([not re.search(pattern, label) for label in self.labels.to_pylist()], dtype=bool)
         menus = is_open[self.chosen_alts]
         offers = is_open[self.alts] & self.per_offer(menus)
         sizes = self.per_menu(np.add, offers.astype(int))[menus]
         per_menu = sizes, self.chooser_hashes[menus], self.chosen_alts[menus]
-        return _Block(*per_menu, self.alts[offers], self.gaps[:, offers])
+        return _Block(*per_menu, self.alts[offers], self.gaps[:, offers], self.labels)
 
 
 @dataclass(frozen=True)
 class PackedMenus:
-    """The menus that have exactly one chosen offer. The one-slope methods use the first feature."""
+    """The short menus that have exactly one chosen offer. ``menus.Menus`` describes the sums."""
 
-    spark: SparkSession
-    labels: Sequence[str]
-    is_open: np.ndarray
     blocks: Blocks
+    closed: Sequence[str] = ()
 
     @classmethod
-    def of(cls, offers: DataFrame, features: Sequence[str], labels: Sequence[str]) -> PackedMenus:
+    def of(cls, offers: DataFrame, features: Sequence[str]) -> PackedMenus:
         fields = ("alt", "chosen", *features)
         menus = (
             offers.groupBy("chooser_id")
             .agg(F.collect_set(F.struct(*fields)).alias("offers"))
-            .selectExpr("xxhash64(chooser_id) AS chooser_hash", *(f"offers.{name}" for name in fields))
+            .selectExpr("xxhash64(chooser_id) AS hash", "size(offers) AS size", *(f"offers.{name}" for name in fields))
             .where("size(array_remove(chosen, 0)) = 1")
         )
-        blocks = Blocks(menus, partial(_pack, features, labels), width=len(labels))
-        return cls(offers.sparkSession, labels, np.ones(len(labels), dtype=bool), blocks)
+        return cls(Blocks(menus, partial(_pack, features), width=2 * len(fields)))
 
     def without(self, pattern: str) -> PackedMenus:
-        """The menus once the matching alternatives, and those who chose them, are gone."""
-        matches = np.array([bool(re.search(pattern, label)) for label in self.labels], dtype=bool)
-        return replace(self, is_open=self.is_open & ~matches)
+        return replace(self, closed=(*self.closed, pattern))
+
+    def census(self, draws: np.ndarray) -> Sequence | None:
+        return self._total(partial(_census, draws))
+
+    def slope_terms(self, draws: np.ndarray, slopes: np.ndarray) -> Sequence | None:
+        return self._total(partial(_slope_terms, draws, slopes))
 
-    def census(self, draws: np.ndarray) -> np.ndarray:
-        """Per draw: menus, offers, and menus that pass over a lower and a higher value of the feature."""
-        return np.array(self._total(partial(_census, draws)) or np.zeros((4, len(draws))))
+    def terms(self, slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None) -> Sequence | None:
+        return self._total(partial(_terms, slopes, labels, intercepts))
 
-    def slope_terms(self, draws: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-        """Per draw: the loss and its two derivatives at that draw's slope."""
-        return np.array(self._total(partial(_slope_terms, draws, slopes)))
+    def log_sizes(self) -> Sequence | None:
+        return self._total(lambda block: log_sizes(block.gaps))
 
-    def shares(self, g: float) -> DataFrame:
-        """Each offered ``alt`` with its probability ``p`` at slope g, averaged over all menus."""
-        offered, expected = self._total(partial(_demand, len(self.labels), g)) or ([], [])
-        rows = [(self.labels[alt], expected[alt] / expected.sum()) for alt in np.flatnonzero(offered)]
-        return small_table(self.spark, rows, "alt STRING, p DOUBLE")
+    def largest_gains(self, directions: np.ndarray, scales: np.ndarray) -> Sequence | None:
+        return self._total(lambda block: largest_gains(directions, scales, block.gaps), [np.maximum] * len(directions))
 
-    def outline(self) -> tuple[np.ndarray, ...] | None:
-        """How often each label is offered and chosen, and each feature's lowest and highest gap."""
-        return self._total(partial(_outline, len(self.labels)), (np.add, np.add, np.minimum, np.maximum))
+    def demand(self, g: float) -> DataFrame:
+        return self.blocks.rows(self._on_open_offers(partial(_demand, g)), "alt STRING, chosen BIGINT, p DOUBLE")
 
-    def full_terms(self, intercepts: np.ndarray, slopes: np.ndarray) -> Evaluation:
-        """The loss and its derivatives in an intercept per label, followed by a slope per feature."""
-        return Evaluation(*self._total(partial(_full_terms, intercepts, slopes)))
+    def _total(self, measure: Callable[[_Block], Sequence], combine: Combine = None) -> tuple | None:
+        return self.blocks.total(self._on_open_offers(measure), combine)
 
-    def _total(self, measure: Callable[[_Block], Sequence], combine: Sequence[np.ufunc] | None = None) -> tuple | None:
-        is_open = self.is_open
-        return self.blocks.total(lambda *arrays: measure(_Block(*arrays).only(is_open)), combine)
+    def _on_open_offers(self, function: Callable[[_Block], object]) -> Callable:
+        closed = self.closed
 
+        def on_arrays(*arrays):
+            block = _Block(*arrays)
+            for pattern in closed:
+                block = block.without(pattern)
+            return function(block)
 
-def _pack(features: Sequence[str], labels: Sequence[str], menus: pa.Table) -> _Block:
-    sizes = pc.list_value_length(menus["alt"]).to_numpy()
-    alts = pc.index_in(pc.list_flatten(menus["alt"]), pa.array(labels)).to_numpy()
-    chosen = pc.list_flatten(menus["chosen"]).to_numpy() == 1
+        return on_arrays
+
+
+def _pack(features: Sequence[str], menus: pa.Table) -> _Block:
+    sizes = menus["size"].to_numpy()
+    coded = pc.list_flatten(menus["alt"]).combine_chunks().dictionary_encode()
+    alts, chosen = coded.indices.to_numpy(), pc.list_flatten(menus["chosen"]).to_numpy() == 1
     values = np.stack([pc.list_flatten(menus[feature]).to_numpy() for feature in features]).astype(float)
-    gaps = values - np.repeat(values[:, chosen], sizes, axis=1)
-    return _Block(sizes, menus["chooser_hash"].to_numpy(), alts[chosen], alts, gaps)
+    gaps = gaps_between(values, np.repeat(values[:, chosen], sizes, axis=1))
+    return _Block(sizes, menus["hash"].to_numpy(), alts[chosen], alts, gaps, coded.dictionary)
 
 
 def _census(draws: np.ndarray, block: _Block) -> np.ndarray:
@@ -148,27 +136,22 @@ def _slope_terms(draws: np.ndarray, slopes: np.ndarray, block: _Block) -> np.nda
     return totals
 
 
-def _demand(n_labels: int, g: float, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+def _demand(g: float, block: _Block) -> pa.RecordBatch:
     p, _ = block.softmax(g * block.gaps[0])
-    return np.bincount(block.alts, minlength=n_labels), np.bincount(block.alts, p, n_labels)
-
+    per_label = partial(np.bincount, minlength=len(block.labels))
+    columns = {"alt": block.labels, "chosen": per_label(block.chosen_alts), "p": per_label(block.alts, p).astype(float)}
+    return pa.record_batch(columns).filter(per_label(block.alts) > 0)
 
-def _outline(n_labels: int, block: _Block) -> tuple[np.ndarray, ...]:
-    offered, chosen = (np.bincount(alts, minlength=n_labels) for alts in (block.alts, block.chosen_alts))
-    return offered, chosen, block.gaps.min(axis=1), block.gaps.max(axis=1)
 
-
-def _full_terms(intercepts: np.ndarray, slopes: np.ndarray, block: _Block) -> Evaluation:
-    p, normalisers = block.softmax(intercepts[block.alts] + slopes @ block.gaps)
+def _terms(slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None, block: _Block) -> tuple:
+    utility = slopes @ block.gaps
+    if labels is not None:
+        alts = pc.index_in(block.labels, labels.value).fill_null(0).to_numpy()
+        utility += intercepts[alts[block.alts]] - block.per_offer(intercepts[alts[block.chosen_alts]])
+    p, losses = block.softmax(utility)
     means = block.per_menu(np.add, p * block.gaps)
     centred = block.gaps - block.per_offer(means)
-
-    by_menu = np.zeros((len(block.sizes), len(intercepts)))
-    by_menu[block.per_offer(np.arange(len(block.sizes))), block.alts] = p
-    expected, observed = by_menu.sum(axis=0), np.bincount(block.chosen_alts, minlength=len(intercepts))
-    mixed = np.stack([np.bincount(block.alts, p * feature, len(intercepts)) for feature in centred])
-    return Evaluation(
-        (normalisers - intercepts[block.chosen_alts]).sum(),
-        np.concatenate([expected - observed, means.sum(axis=1)]),
-        np.block([[np.diag(expected) - by_menu.T @ by_menu, mixed.T], [mixed, (p * centred) @ centred.T]]),
-    )
+    of_slopes = losses.sum(), means.sum(axis=1), (p * centred) @ centred.T
+    if labels is None:
+        return of_slopes
+    return *of_slopes, np.stack([np.bincount(alts[block.alts], row, len(intercepts)) for row in (p, *(p * centred))])

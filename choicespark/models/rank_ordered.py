@@ -6,6 +6,7 @@ are never unfolded into rows. One sweep from the end of the list carries what ev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,7 @@ from choicespark.functions.geo import miles_from_home
 from choicespark.functions.ranked_lists import slots_of
 from choicespark.models.blocks import Blocks
 from choicespark.models.newton import Evaluation, Solution, minimize
+from choicespark.models.separation import LONGEST_GAP, largest_gains, log_sizes, opposition_of
 from choicespark.operators.admissions import school_intake
 from choicespark.operators.applications import without_repeats
 from choicespark.operators.directory import canonical_schools, home_locations
@@ -34,14 +36,16 @@ def fit_rank_ordered(students: DataFrame, schools: DataFrame, districts: DataFra
     """
     lists = _list_features(students, schools, districts)
     blocks = Blocks(lists, partial(_pack, slots_of(students)), width=len(lists.columns) * len(_FEATURES))
-    n_students, lowest_gap, highest_gap = blocks.total(_census, (np.add, np.minimum, np.maximum)) or _census()
+    (n_students,) = blocks.total(lambda *by_length: [sum(lists.shape[2] for lists in by_length)]) or [0]
 
     def evaluate(slopes: np.ndarray) -> Evaluation:
         return Evaluation(*blocks.total(partial(_list_terms, slopes)))
 
-    # A slope is infinite if every list only rises in its feature, or only falls.
-    trades_off = (lowest_gap < 0).all() and (highest_gap > 0).all()
-    solution = minimize(evaluate, np.zeros(len(_FEATURES)), highest_gap - lowest_gap) if trades_off else Solution()
+    def gains(directions: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        return blocks.total(lambda *lists: [largest_gains(directions, scales, _all_gaps(lists))], [np.maximum])[0]
+
+    opposition = opposition_of(lambda: blocks.total(lambda *lists: log_sizes(_all_gaps(lists))), gains)
+    solution = minimize(evaluate, np.zeros(len(_FEATURES)), opposition) if n_students else Solution()
     slopes = solution.point if solution.converged else (None, None)
     schema = "g_quality DOUBLE, g_distance DOUBLE, nll DOUBLE, n_students BIGINT"
     return small_table(students.sparkSession, [(*slopes, solution.loss, n_students)], schema)
@@ -70,17 +74,14 @@ def _pack(slots: range, students: pa.Table) -> list[np.ndarray]:
     values = np.array([[students[f"{name}{slot}"].to_numpy() for slot in slots] for name in _FEATURES]).T
     usable = np.isfinite(values).all(axis=2)
     lengths = usable.sum(axis=1, keepdims=True)
+    values = values.clip(-LONGEST_GAP, LONGEST_GAP)
     by_length = [values[usable & (lengths == length)].reshape(-1, length, len(_FEATURES)) for length in slots[1:]]
     return [np.ascontiguousarray(lists.transpose(1, 2, 0)) for lists in by_length]
 
 
-def _census(*by_length: np.ndarray) -> tuple:
-    """The number of lists, and the range of later entries' features relative to earlier ones."""
-    lowest = highest = np.zeros(len(_FEATURES))
-    for lists in by_length:
-        lowest = np.minimum(lowest, (lists - np.maximum.accumulate(lists)).min(axis=(0, 2), initial=0))
-        highest = np.maximum(highest, (lists - np.minimum.accumulate(lists)).max(axis=(0, 2), initial=0))
-    return sum(lists.shape[2] for lists in by_length), lowest, highest
+def _all_gaps(by_length: Sequence[np.ndarray]) -> np.ndarray:
+    """Each entry relative to the one before it. If none gains on that one, none gains on any earlier one."""
+    return np.hstack([gaps for lists in by_length for gaps in np.diff(lists, axis=0)])
 
 
 def _list_terms(slopes: np.ndarray, *by_length: np.ndarray) -> Evaluation:
@@ -94,7 +95,7 @@ def _list_terms(slopes: np.ndarray, *by_length: np.ndarray) -> Evaluation:
             p, rest = np.exp(-surprise), -np.expm1(-surprise)
             gap = mean - entry
             covariance = rest * (covariance + p * gap[:, None] * gap[None, :])
-            normaliser, mean = utility + surprise, entry + rest * gap
+            normaliser, mean = np.logaddexp(utility, normaliser), p * entry + rest * mean
             loss += surprise.sum()
             gradient += gap @ rest
             hessian += covariance.sum(axis=2)

@@ -1,23 +1,38 @@
 """Menus of any length, left as one row per offer and spread over the cluster.
 
 Nothing here brings a menu into one task: every sum over a menu is a partial aggregate, joined back with
-salting. That costs shuffles on every pass, so it is used only where ``PackedMenus`` would be unsafe.
+salting. That costs shuffles on every pass, so it is used only for the menus that are too long to gather.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import constant
 from choicespark.models.resampling import weights
+from choicespark.models.separation import LONGEST_GAP
 from choicespark.operators.lookup import Lookup
 from choicespark.workspace import checkpoint
 
+# A chooser with more rows than this is never gathered into one.
+LONG_MENU = 1_000
+
+
+def split_by_length(offers: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the short menus, and those of the long ones if there are any."""
+    long_menus = offers.groupBy("chooser_id").count().where(F.col("count") > LONG_MENU).select("chooser_id")
+    if long_menus.isEmpty():
+        return offers, None
+    is_long = Lookup(long_menus, "chooser_id")
+    return is_long.attach(offers, "left_anti"), is_long.attach(offers, "left_semi")
+
 
 def softmax(offers: DataFrame, *menu_key: str) -> DataFrame:
     """Add each offer's probability ``p`` and its menu's ``normaliser``, ln(sum of exp(``utility``))."""
@@ -29,29 +44,38 @@ def softmax(offers: DataFrame, *menu_key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SpreadMenus:
-    """The menus that have exactly one chosen offer, with the one-slope methods of ``PackedMenus``."""
+    """Offers whose ``features`` columns hold their gaps to what was chosen. ``menus.Menus`` describes the sums.
+
+    In ``terms``, a menu stands for ``n`` choosers who all face it.
+    """
 
     offers: DataFrame
+    features: Sequence[str]
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.offers.sparkSession
+    @classmethod
+    def of(cls, offers: DataFrame, features: Sequence[str]) -> SpreadMenus:
+        """The menus that have exactly one chosen offer."""
+        distinct = offers.select("chooser_id", "alt", "chosen", *features).distinct()
+        picks = distinct.where("chosen = 1").groupBy("chooser_id")
+        picks = picks.agg(F.count("*").alias("n"), F.max(F.struct(*features)).alias("picked")).where("n = 1")
+        return cls.relative_to_picked(Lookup(picks, "chooser_id").attach(distinct, "inner"), features)
 
     @classmethod
-    def of(cls, offers: DataFrame, feature: str) -> SpreadMenus:
-        distinct = offers.select("chooser_id", "alt", "chosen", feature).distinct()
-        picks = distinct.where("chosen = 1").groupBy("chooser_id").agg(F.count("*"), F.max(feature))
-        answered = Lookup(picks.toDF("chooser_id", "picks", "picked").where("picks = 1"), "chooser_id")
-        counted = answered.attach(distinct, "inner")
-        return cls(checkpoint(counted.selectExpr("chooser_id", "alt", "chosen", f"{feature} - picked AS gap")))
+    def relative_to_picked(cls, offers: DataFrame, features: Sequence[str]) -> SpreadMenus:
+        """From offers that carry ``n`` and, in the struct ``picked``, the mean features of what the n chose."""
+        halves = {name: f"({name} / 2 - picked.{name} / 2)" for name in features}
+        longest = f"greatest({LONGEST_GAP / 2}D, {', '.join(f'abs{half}' for half in halves.values())})"
+        gaps = {name: F.expr(f"{half} * ({LONGEST_GAP}D / {longest})") for name, half in halves.items()}
+        return cls(checkpoint(offers.withColumns(gaps).drop("picked")), features)
 
     def without(self, pattern: str) -> SpreadMenus:
         still_open = self.offers.where(~F.col("alt").rlike(pattern))
         staying = Lookup(still_open.where("chosen = 1").select("chooser_id"), "chooser_id")
-        return SpreadMenus(checkpoint(staying.attach(still_open, "left_semi")))
+        return replace(self, offers=checkpoint(staying.attach(still_open, "left_semi")))
 
     def census(self, draws: np.ndarray) -> np.ndarray:
-        figures = "array(1D, count(*), int(bool_or(gap < 0)), int(bool_or(gap > 0))) AS figures"
+        gap = self.features[0]
+        figures = f"array(1D, count(*), int(bool_or({gap} < 0)), int(bool_or({gap} > 0))) AS figures"
         per_menu = self.offers.groupBy("chooser_id").agg(F.expr(figures))
         each_draw = F.explode(constant(draws.tolist(), "array<bigint>"))
         return _weighted_totals(per_menu.withColumn("draw", each_draw), draws, 4)
@@ -59,14 +83,69 @@ class SpreadMenus:
     def slope_terms(self, draws: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         trials = [{"draw": draw, "slope": slope} for draw, slope in zip(draws.tolist(), slopes.tolist())]
         offers = self.offers.select("*", F.inline(constant(trials, "array<struct<draw bigint, slope double>>")))
-        figures = "array(max(normaliser), sum(p * gap), sum(p * gap * gap) - pow(sum(p * gap), 2)) AS figures"
-        scored = softmax(offers.withColumn("utility", F.expr("slope * gap")), "chooser_id", "draw")
-        return _weighted_totals(scored.groupBy("chooser_id", "draw").agg(F.expr(figures)), draws, 3)
-
-    def shares(self, g: float) -> DataFrame:
-        n_menus = self.offers.where("chosen = 1").count()
-        scored = softmax(self.offers.withColumn("utility", g * F.col("gap")), "chooser_id")
-        return scored.groupBy("alt").agg((F.sum("p") / n_menus).alias("p"))
+        offers = offers.withColumn("utility", F.col("slope") * F.col(self.features[0]))
+        return _weighted_totals(_menu_figures(offers, self.features[:1], "chooser_id", "draw"), draws, 3)
+
+    def terms(self, slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None) -> tuple:
+        width, offers = len(slopes), self.offers.withColumn("utility", F.expr(self._times(slopes)))
+        if labels is not None:
+            known = pa.table({"alt": labels.value, "place": np.arange(len(intercepts)), "intercept": intercepts})
+            offers = Lookup(offers.sparkSession.createDataFrame(known), "alt").attach(offers)
+            offers = offers.withColumn("utility", F.expr("utility + intercept"))
+        per_menu = Lookup(_menu_figures(offers, self.features, "chooser_id", "n"), "chooser_id", "n")
+        sums = _sums(per_menu.table, [f"n * figures[{index}]" for index in range(1 + width + width**2)])
+        loss, gradient, hessian = sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
+        if labels is None:
+            return loss, gradient, hessian
+
+        centred = (f"{name} - figures[{1 + index}]" for index, name in enumerate(self.features))
+        shares = (F.expr(f"sum(exp(utility - figures[0]) * ({factor}))") for factor in ("1", *centred))
+        place, chosen, *found = per_menu.attach(offers).groupBy("place").agg(F.sum("chosen"), *shares).toArrow()
+        per_label = np.zeros((1 + width, len(intercepts)))
+        per_label[:, place.to_numpy()] = [column.to_numpy() for column in found]
+        return loss - intercepts[place.to_numpy()] @ chosen.to_numpy(), gradient, hessian, per_label
+
+    def log_sizes(self) -> np.ndarray:
+        figures = [figure.format(name) for figure in ("ln(abs({}))", "int({} != 0)") for name in self.features]
+        return _sums(self.offers, figures).reshape(2, -1)
+
+    def largest_gains(self, directions: np.ndarray, scales: np.ndarray) -> Sequence[float]:
+        sizes = ", ".join(f"abs({name}) / {scale!r}D" for name, scale in zip(self.features, scales.tolist()))
+        gains = (f"greatest(0D, max(({self._times(direction)}) / greatest(1D, {sizes})))" for direction in directions)
+        return self.offers.selectExpr(*gains).first()
+
+    def demand(self, g: float) -> DataFrame:
+        return self.probabilities(np.array([g])).select("alt", "chosen", "p")
+
+    def probabilities(self, slopes: np.ndarray) -> DataFrame:
+        """The offers with their probability ``p``."""
+        return softmax(self.offers.withColumn("utility", F.expr(self._times(slopes))), "chooser_id")
+
+    def _times(self, slopes: np.ndarray) -> str:
+        return " + ".join(f"{slope!r}D * {name}" for slope, name in zip(slopes.tolist(), self.features))
+
+
+def _menu_figures(offers: DataFrame, features: Sequence[str], *menu_key: str) -> DataFrame:
+    """Per menu, the array ``figures``: ln(sum of exp(``utility``)), then the features' means and covariances.
+
+    Moments are taken around the likeliest offer, so that nothing overflows or cancels.
+    """
+    tops = Lookup(offers.groupBy(*menu_key).agg(F.max(F.struct("utility", *features)).alias("top")), *menu_key)
+
+    def mean(*names: str) -> str:
+        factors = "".join(f" * ({name} - top.{name})" for name in names)
+        return f"sum(exp(utility - top.utility){factors}) / sum(exp(utility - top.utility))"
+
+    figures = [
+        "max(top.utility) + ln(sum(exp(utility - top.utility)))",
+        *(f"max(top.{name}) + {mean(name)}" for name in features),
+        *(f"{mean(row, column)} - ({mean(row)}) * ({mean(column)})" for row in features for column in features),
+    ]
+    return tops.attach(offers).groupBy(*menu_key).agg(F.expr(f"array({', '.join(figures)}) AS figures"))
+
+
+def _sums(rows: DataFrame, values: Sequence[str]) -> np.ndarray:
+    return np.array(rows.selectExpr(*(f"coalesce(sum(double({value})), 0)" for value in values)).first())
 
 
 def _weighted_totals(per_menu: DataFrame, draws: np.ndarray, n_figures: int) -> np.ndarray:

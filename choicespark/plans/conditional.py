@@ -1,4 +1,8 @@
-"""Jobs on the conditional logit: for students who share one menu, and for ``choice_sets`` with their own."""
+"""Jobs on the conditional logit: for students who share one menu, and for ``choice_sets`` with their own.
+
+Scoring jobs apply the input table ``clogit_coefs`` at slope ``g``, or with ``model_dir`` the intercepts and slope
+that ``clogit_train_and_score`` saved in that folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models import menu_scoring, menus, shared_menu, top_scorers
+from choicespark.models.menu_intercepts import fit_with_intercepts
 from choicespark.models.report import report_fit
+from choicespark.models.saved_menu_model import MenuModel
 from choicespark.models.shared_menu import SharedMenu, Slope
 from choicespark.operators.choice_data import SAMPLE_SIZE, alternatives
 from choicespark.sources.tables import load
@@ -64,28 +70,37 @@ def clogit_intercepts(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SL
     return _shared_menu(spark, data_dir).calibrated(g).drop("p")
 
 
-def clogit_probabilities(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
+def clogit_probabilities(
+    spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE, model_dir: str | None = None
+) -> DataFrame:
     """Each alternative's probability from its measured quality and the supplied coefficients.
 
     One row per alternative that has both a quality and an intercept. Probabilities are clamped.
     """
-    return _scored_alternatives(spark, data_dir, g).where("p IS NOT NULL").select("alt", "quality", "p")
+    scored = _scored_alternatives(spark, data_dir, _supplied_model(spark, data_dir, g, model_dir))
+    return scored.where("p IS NOT NULL").select("alt", "quality", "p")
 
 
-def clogit_neg_loglik(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
+def clogit_neg_loglik(
+    spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE, model_dir: str | None = None
+) -> DataFrame:
     """The negative log-likelihood of all first choices at the supplied coefficients.
 
     One row. Choosers of alternatives that lack a quality or an intercept are counted and skipped.
     """
-    return shared_menu.neg_loglik(_scored_alternatives(spark, data_dir, g))
+    return shared_menu.neg_loglik(_scored_alternatives(spark, data_dir, _supplied_model(spark, data_dir, g, model_dir)))
 
 
-def clogit_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
+def clogit_marginal_effects(
+    spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE, model_dir: str | None = None
+) -> DataFrame:
     """Own and cross effects of quality on every alternative at the supplied coefficients.
 
     One row per alternative and alternative whose quality rises by a point (``wrt_alt``).
     """
-    return shared_menu.marginal_effects(clogit_probabilities(spark, data_dir, g), g).select("alt", "wrt_alt", "effect")
+    model = _supplied_model(spark, data_dir, g, model_dir)
+    scored = _scored_alternatives(spark, data_dir, model).where("p IS NOT NULL")
+    return shared_menu.marginal_effects(scored, model.g).select("alt", "wrt_alt", "effect")
 
 
 def clogit_fit_menus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,23 +133,38 @@ def clogit_fit_quality_distance(spark: SparkSession, data_dir: str) -> DataFrame
     One row per offered alternative, with both slopes repeated. A small penalty keeps the intercepts of
     alternatives that nobody chose finite.
     """
-    return menus.fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"])
+    return fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"]).coefficients(spark)
+
+
+def clogit_train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit intercepts and a slope on quality, save them as ``clogit_model``, and score every menu with the copy.
+
+    One row per chooser and offer with a finite quality, whether or not the chooser's choice is known.
+    """
+    choice_sets = load(spark, data_dir, "choice_sets")
+    return MenuModel.train(choice_sets, out_dir or new_folder(spark, "clogit_train_and_score")).score(choice_sets)
 
 
-def menu_probabilities(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
+def menu_probabilities(
+    spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE, model_dir: str | None = None
+) -> DataFrame:
     """Each offer's probability within its chooser's menu at the supplied coefficients.
 
     One row per chooser and offer with a finite quality. Probabilities are clamped.
     """
-    return menu_scoring.menu_probabilities(*_menus_and_intercepts(spark, data_dir), g)
+    model = _supplied_model(spark, data_dir, g, model_dir)
+    return menu_scoring.menu_probabilities(load(spark, data_dir, "choice_sets"), *model)
 
 
-def menu_marginal_effects(spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE) -> DataFrame:
+def menu_marginal_effects(
+    spark: SparkSession, data_dir: str, g: float = SUPPLIED_SLOPE, model_dir: str | None = None
+) -> DataFrame:
     """Own and cross effects of quality, averaged over the choosers' menus at the supplied coefficients.
 
     One row per ordered pair of alternatives that share a menu, with the number of menus that they share.
     """
-    return menu_scoring.menu_marginal_effects(*_menus_and_intercepts(spark, data_dir), g)
+    model = _supplied_model(spark, data_dir, g, model_dir)
+    return menu_scoring.menu_marginal_effects(load(spark, data_dir, "choice_sets"), *model)
 
 
 def menu_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
@@ -161,10 +191,12 @@ def _shared_menu(spark: SparkSession, data_dir: str, top: int | None = None) ->
     return SharedMenu.of(alternatives(load(spark, data_dir, "students"), top))
 
 
-def _scored_alternatives(spark: SparkSession, data_dir: str, g: float) -> DataFrame:
-    measured = alternatives(load(spark, data_dir, "students"))
-    return shared_menu.with_probabilities(measured, load(spark, data_dir, "clogit_coefs"), g)
+def _scored_alternatives(spark: SparkSession, data_dir: str, model: MenuModel) -> DataFrame:
+    return shared_menu.with_probabilities(alternatives(load(spark, data_dir, "students")), *model)
 
 
-def _menus_and_intercepts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "choice_sets"), load(spark, data_dir, "clogit_coefs")
+def _supplied_model(spark: SparkSession, data_dir: str, g: float, model_dir: str | None) -> MenuModel:
+    model = MenuModel.load(spark, model_dir) if model_dir else MenuModel(load(spark, data_dir, "clogit_coefs"), g)
+    if model.g is None:
+        raise ValueError(f"the model in {model_dir} has no coefficients, as after a fit without a finite optimum")
+    return model

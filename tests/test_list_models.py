@@ -11,7 +11,7 @@ from choicespark.plans.demand import school_preference_strengths
 from choicespark.plans.geography import rank_ordered_logit_fit
 from tests import brute_force
 from tests.brute_force import grouped, select
-from tests.support import assert_rows, frame, student
+from tests.support import assert_rows, frame, rows_of, student
 
 FIRST_APPEARANCE = "QUALIFY row_number() OVER (PARTITION BY student_id, schoolcode ORDER BY slot) = 1 ORDER BY slot"
 
@@ -60,6 +60,12 @@ def test_strengths_of_more_schools_than_can_be_broadcast(spark, monkeypatch):
     assert_rows(pairwise.preference_strengths(students_with(spark, lists)), expected_strengths(lists), tol=0.005)
 
 
+def test_strengths_kept_as_a_table_take_the_same_steps(spark, sample_dir, monkeypatch):
+    as_array = rows_of(school_preference_strengths(spark, sample_dir))
+    monkeypatch.setattr(pairwise, "MAX_BROADCAST_SCHOOLS", 2)
+    assert_rows(school_preference_strengths(spark, sample_dir), as_array, tol=1e-9)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"), [(rank_ordered_logit_fit, [(None, None, None, 0)]), (school_preference_strengths, [])]
 )

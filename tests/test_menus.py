@@ -1,13 +1,17 @@
 """Conditional logits on choosers' own menus, against brute force and in both layouts of the menus."""
 
+import json
 from collections import Counter
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from choicespark.models import blocks, menu_scoring, menus, packed_menus, resampling
-from choicespark.models.spread_menus import SpreadMenus
+from choicespark.models import blocks, menu_scoring, menus, resampling
+from choicespark.models.menu_intercepts import fit_with_intercepts
+from choicespark.models.saved_menu_model import MenuModel
+from choicespark.models.spread_menus import LONG_MENU
 from choicespark.plans import conditional, conditional_sql
 from choicespark.sources.tables import load
 from tests import brute_force
@@ -94,7 +98,7 @@ def test_no_slope_if_the_best_offer_always_wins(spark):
     assert (fit.solution.converged, fit.n_choosers, fit.n_rows) == (False, 1, 3)
     nulls = (None,) * 4
     expected = [("A", 1, *nulls), ("B", 0, *nulls), ("C", 0, *nulls)]
-    assert_rows(menus.fit_with_intercepts(choice_sets, ["quality", "distance"]), expected)
+    assert_rows(fit_with_intercepts(choice_sets, ["quality", "distance"]).coefficients(spark), expected)
 
 
 def test_bootstrap_agrees_with_the_sandwich_estimate(spark, data_dir):
@@ -125,25 +129,92 @@ def test_resample_weights_are_poisson_and_independent():
     assert np.corrcoef(first, second)[0, 1] == pytest.approx(0, abs=0.01)
 
 
-def test_menus_too_long_to_gather_give_the_same_sums(spark, awkward_dir, monkeypatch):
-    choice_sets = load(spark, awkward_dir, "choice_sets")
-    packed = menus.counted_menus(choice_sets)
-    monkeypatch.setattr(packed_menus, "MAX_LABELS", 3)
-    spread = menus.counted_menus(choice_sets)
-    assert isinstance(spread, SpreadMenus)
+@pytest.fixture(scope="module")
+def with_long_menus(spark, awkward_dir):
+    """The same offers, every third chooser's repeated until the menu is too long to gather."""
+    copies = f"explode(sequence(0, if(chooser_id % 3 = 0, {LONG_MENU}, 0))) AS copy"
+    return load(spark, awkward_dir, "choice_sets").selectExpr("*", copies).drop("copy")
+
+
+def test_only_long_menus_are_spread_and_they_give_the_same_sums(spark, awkward_dir, with_long_menus):
+    features = ["quality", "distance"]
+    packed = menus.counted_menus(load(spark, awkward_dir, "choice_sets"), features)
+    mixed = menus.counted_menus(with_long_menus, features)
+    assert len(packed.parts) == 1
+    assert_rows(mixed.parts[1].offers.selectExpr("chooser_id % 3").distinct(), [(0,)])
 
     draws, slopes = np.append(resampling.AS_GIVEN, resampling.new_draws(2, seed=0)), np.array([0.02, -0.01, 30.0])
-    np.testing.assert_array_equal(spread.census(draws), packed.census(draws))
-    np.testing.assert_allclose(spread.slope_terms(draws, slopes), packed.slope_terms(draws, slopes), rtol=1e-6)
-    assert_same(spread.without("Others").shares(0.02), packed.without("Others").shares(0.02))
+    np.testing.assert_array_equal(mixed.census(draws), packed.census(draws))
+    np.testing.assert_allclose(mixed.slope_terms(draws, slopes), packed.slope_terms(draws, slopes), rtol=1e-6)
+    assert_same(mixed.without("Others").demand(0.02), packed.without("Others").demand(0.02))
 
+    labels = spark.sparkContext.broadcast(packed.demand(0).toArrow()["alt"].combine_chunks())
+    point = slopes[:2], labels, np.sin(np.arange(len(labels.value)))
+    for found, wanted in zip(mixed.terms(*point), packed.terms(*point), strict=True):
+        np.testing.assert_allclose(found, wanted, rtol=1e-6, atol=1e-9)
+    directions = np.array([[1.0, 0.3], [-1.0, 2.0]])
+    np.testing.assert_allclose(mixed.opposition()(directions), packed.opposition()(directions))
 
-def test_menus_too_long_to_gather_are_scored_alike(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(packed_menus, "MAX_LABELS", 3)
-    probabilities = run_sql(awkward_dir, conditional_sql.MENU_PROBABILITIES)
-    assert_same(conditional.menu_probabilities(spark, awkward_dir), probabilities)
-    effects = run_sql(awkward_dir, conditional_sql.MENU_MARGINAL_EFFECTS)
-    assert_same(conditional.menu_marginal_effects(spark, awkward_dir), effects)
+
+def test_menus_too_long_to_gather_are_scored_alike(spark, awkward_dir, with_long_menus):
+    model = with_long_menus, load(spark, awkward_dir, "clogit_coefs"), conditional.SUPPLIED_SLOPE
+    assert_same(menu_scoring.menu_probabilities(*model), run_sql(awkward_dir, conditional_sql.MENU_PROBABILITIES))
+    assert_same(menu_scoring.menu_marginal_effects(*model), run_sql(awkward_dir, conditional_sql.MENU_MARGINAL_EFFECTS))
+
+
+def test_labels_on_unusable_rows_change_nothing(spark, awkward_dir):
+    choice_sets = load(spark, awkward_dir, "choice_sets")
+    junk = frame(spark, "choice_sets", [(-1 - n, f"junk {n}", None, 1.0, 1) for n in range(6_000)])
+    found = fit_with_intercepts(choice_sets.union(junk), ["quality", "distance"]).coefficients(spark)
+    assert_same(found, conditional.clogit_fit_quality_distance(spark, awkward_dir))
+
+
+def test_ten_thousand_intercepts_end_with_no_gradient(spark):
+    rng, n_menus, n_labels = np.random.default_rng(0), 20_000, 10_000
+    strides = np.cumsum(rng.integers(1, 2000, (n_menus, 5)) * [0, 1, 1, 1, 1], axis=1)
+    alts = (np.arange(n_menus)[:, None] + strides) % n_labels
+    quality, distance = rng.normal(400, 40, alts.shape), rng.uniform(0, 60, alts.shape)
+    features = np.stack([quality, distance], axis=2)
+    taken = (features @ [0.02, -0.03] + np.sin(alts) + rng.gumbel(size=alts.shape)).argmax(axis=1)
+    chosen = np.eye(5, dtype=np.int32)[taken]
+    columns = [np.repeat(np.arange(n_menus), 5), np.char.zfill(alts.astype(str), 5), quality, distance, chosen]
+    table = pa.table([column.ravel() for column in columns], ["chooser_id", "alt", "quality", "distance", "chosen"])
+
+    fit = fit_with_intercepts(spark.createDataFrame(table), ["quality", "distance"])
+    intercepts, slopes = np.split(fit.solution.point, [n_labels])
+    utility = intercepts[alts] + features @ slopes
+    excess = np.exp(utility - np.logaddexp.reduce(utility, axis=1, keepdims=True)) - chosen
+    assert np.abs(np.bincount(alts.ravel(), excess.ravel()) + intercepts).max() < 1e-7
+    assert np.abs(np.tensordot(excess, features)).max() < 1e-5
+
+
+def test_a_trained_model_is_saved_and_scores_all_menus(spark, awkward_dir, sample_dir, tmp_path):
+    counted = brute_force.menus(awkward_dir, "quality")
+    alts = sorted({offer[0] for menu in counted.values() for offer in menu})
+    dummies = dict(zip(alts, np.eye(len(alts))))
+    rows = [[(alt, chosen, *dummies[alt], quality) for alt, chosen, quality in menu] for menu in counted.values()]
+    *fitted, g = brute_force.fit([situation(menu) for menu in rows], penalised=len(alts)).coefficients
+    intercepts = Counter(dict(zip(alts, fitted)))
+
+    def scored(data_dir):
+        offers = "SELECT DISTINCT chooser_id, alt, quality FROM choice_sets WHERE isfinite(quality) ORDER BY ALL"
+        for chooser, menu in brute_force.grouped(brute_force.select(data_dir, offers)).items():
+            p = softmax(np.array([intercepts[alt] + g * quality for alt, quality in menu])).clip(0.000001, 0.999999)
+            yield from ((chooser, alt, own) for (alt, _), own in zip(menu, p))
+
+    expected = [(chooser, alt, chooser in counted, intercepts[alt], g, p) for chooser, alt, p in scored(awkward_dir)]
+    assert_rows(conditional.clogit_train_and_score(spark, awkward_dir, str(tmp_path)), expected, **CLOSE)
+    assert json.loads((tmp_path / "clogit_model_report.json").read_text())["converged"]
+    others = conditional.menu_probabilities(spark, sample_dir, model_dir=str(tmp_path))
+    assert_rows(others, list(scored(sample_dir)), **CLOSE)
+
+
+def test_a_model_without_an_optimum_scores_nothing(spark, awkward_dir, tmp_path):
+    offers = frame(spark, "choice_sets", [(1, "A", 2.0, None, 1), (1, "B", 1.0, None, 0), (2, "C", 1.0, None, None)])
+    expected = [(*row, None, None, None) for row in [(1, "A", True), (1, "B", True), (2, "C", False)]]
+    assert_rows(MenuModel.train(offers, str(tmp_path)).score(offers), expected)
+    with pytest.raises(ValueError, match="no coefficients"):
+        conditional.clogit_probabilities(spark, awkward_dir, model_dir=str(tmp_path))
 
 
 def test_effects_do_not_depend_on_how_menus_are_tiled(spark, awkward_dir, monkeypatch):
@@ -158,3 +229,4 @@ def test_no_menus(spark, empty_dir):
     assert_rows(conditional.menu_independence_test(spark, empty_dir), [(None,) * 6])
     assert conditional.clogit_fit_quality_distance(spark, empty_dir).collect() == []
     assert conditional.menu_counterfactual_shares(spark, empty_dir).collect() == []
+    assert conditional.clogit_train_and_score(spark, empty_dir).collect() == []

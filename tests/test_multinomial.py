@@ -1,6 +1,7 @@
 """The multinomial logit against closed forms and a brute-force fit."""
 
 import json
+import sys
 from math import log
 from random import Random
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from choicespark.frames import small_table
-from choicespark.models import blocks
+from choicespark.models import blocks, multinomial_splits
 from choicespark.models.multinomial import choice_counts, fit_multinomial
 from choicespark.models.multinomial_scoring import MultinomialModel
 from choicespark.models.multinomial_splits import cross_validate, fit_per_group
@@ -210,10 +211,11 @@ def test_district_fits_match_brute_force(spark, data_dir):
     assert_rows(multinomial.mnl_fit_by_district(spark, data_dir), expected_per_group(choosers), **CLOSE)
 
 
-def test_many_tiny_groups_and_one_too_large_for_a_task(spark, monkeypatch):
+def test_many_tiny_groups_and_several_too_large_for_a_task(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_LOCAL_ROWS", 50)
+    monkeypatch.setattr(multinomial_splits, "_GROUPS_PER_PASS", 3)
     random = Random(1)
-    sizes = [300, *(random.randint(1, 12) for _ in range(400))]
+    sizes = [300, 90, 200, 120, *(random.randint(1, 12) for _ in range(400))]
     groups = [group for group, size in enumerate(sizes) for _ in range(size)]
     choosers = [(group, random.choice("ABCD"), random.randint(100, 600)) for group in groups]
     chosen = spark.createDataFrame(pa.table(list(zip(*choosers)), ["home", "alt", "score"]))
@@ -267,3 +269,20 @@ def test_only_the_base_escapes_clamping_even_when_utilities_overflow(spark):
     assert_rows(MultinomialModel(coefficients).probabilities(students), clamped)
     unclamped = [(1, "A", 0), (1, "B", 1), (1, "C", 0)]
     assert_rows(MultinomialModel(coefficients, clamped=False).probabilities(students), unclamped)
+
+
+def test_the_loss_stays_finite_when_utilities_overflow(spark):
+    model = MultinomialModel(frame(spark, "mnl_coefs", [("A", 0.0, 0.0), ("B", 0.0, 1e306)]))
+    assert_rows(model.neg_loglik(counts_of(spark, [("A", 400)] * 5)), [(5, 0, sys.float_info.max)])
+
+
+def test_a_model_may_have_any_number_of_alternatives(spark):
+    size = 100_001
+    model = MultinomialModel(spark.range(size).selectExpr("string(id) AS alt", "0D AS intercept", "0D AS slope"))
+    students, counts = frame(spark, "students", [student(1, 400, {})]), counts_of(spark, [("7", 400)])
+    assert_rows(model.neg_loglik(counts), [(1, 0, log(size))])
+    assert_rows(model.likeliest(students, 2), [(1, 1, "0", 1 / size), (1, 2, "1", 1 / size)])
+    assert_rows(model.probabilities(students).selectExpr("count(*)", "sum(p)"), [(size, 1)])
+    assert_rows(model.marginal_effects(students).selectExpr("count(*)", "max(effect)"), [(size, 0)])
+    assert_rows(model.calibration(counts).selectExpr("sum(observed)", "sum(expected)"), [(1, 1)])
+    assert_rows(model.shares_after_closing(students, "^1").selectExpr("count(*)", "sum(p_after)"), [(size, 1)])
