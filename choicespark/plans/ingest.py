@@ -40,7 +40,7 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     that a load lost nothing. A line is repeated if an earlier line of the delivery has its id.
     """
     audits = [
-        Delivery.open(spark, data_dir, table).audit().select(F.lit(source).alias("source"), "*")
+        Delivery.open(spark, data_dir, table, reused=False).audit().select(F.lit(source).alias("source"), "*")
         for table, source in LINE_TABLES.items()
     ]
     return reduce(lambda left, right: left.union(right), audits)

@@ -22,7 +22,7 @@ def stream_load_students_csv(spark: SparkSession, data_dir: str, out_dir: str |
     One row per distinct record. Different records under one id are all kept.
     """
     out_dir = out_dir or new_folder(spark, "stream_load_students_csv")
-    delivery = Delivery(load_stream(spark, data_dir, "student_lines"), schemas.STUDENTS)
+    delivery = Delivery.of(load_stream(spark, data_dir, "student_lines"), schemas.STUDENTS)
     return live_tables.typed_records(delivery, out_dir, "students").catch_up()
 
 

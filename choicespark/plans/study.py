@@ -32,7 +32,8 @@ def admissions_study(spark: SparkSession, data_dir: str, out_dir: str | None = N
     replaces its own outputs, so a run that was stopped is simply run again.
     """
     out_dir = out_dir or new_folder(spark, "admissions_study")
-    deliveries = {table: Delivery.open(spark, data_dir, table) for table in LINE_TABLES}
+    opened = side_by_side(spark, [partial(Delivery.open, spark, data_dir, table) for table in LINE_TABLES])
+    deliveries = dict(zip(LINE_TABLES, opened))
     students, schools, districts = side_by_side(
         spark, [partial(_load, delivery, table, out_dir) for table, delivery in deliveries.items()]
     )

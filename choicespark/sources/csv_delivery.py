@@ -6,19 +6,19 @@ a U+FFFF in one line spill into the next. So lines are numbered, checked and spl
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from choicespark.frames import small_table
+from choicespark.functions.numeric import evaluated_once
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
+from choicespark.operators.prefix_sums import sums_before
 from choicespark.sources import files, schemas
 from choicespark.sources.tables import load
-from choicespark.workspace import checkpoint
+from choicespark.workspace import scratch_table
 
 # How a missing value is spelt. A blank field is also missing in a number column, but is '' in a text column.
 MISSING = "NA"
@@ -34,39 +34,38 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 @dataclass(frozen=True)
 class Delivery:
-    """Numbered lines, batch or streaming, and the schema of their fields; the first field is an integer id.
+    """Numbered and parsed lines, batch or streaming. The first field of ``schema`` is an integer id.
 
     Line 1 of each file is a header. Fields go by position, so the blank name over the id does no harm.
     """
 
-    lines: DataFrame
+    parsed: DataFrame
     schema: StructType
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, table: str) -> Delivery:
-        """The delivery of a table: the CSV file or folder ``<table>.csv``, or else its table of lines."""
-        path = f"{data_dir}/{table}.csv"
-        lines = read_lines(spark, path) if files.exists(spark, path) else load(spark, data_dir, LINE_TABLES[table])
-        return cls(lines, schemas.BY_TABLE[table])
+    def of(cls, lines: DataFrame, schema: StructType) -> Delivery:
+        """The delivery in a table of numbered lines."""
+        return cls(_parse(lines, schema), schema)
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, table: str, reused: bool = True) -> Delivery:
+        """The delivery of a table: the CSV file or folder ``<table>.csv``, or else its table of lines.
+
+        The text is read and parsed once. The outcome is kept if it will be ``reused``, or has yet to be numbered.
+        """
+        path, schema = f"{data_dir}/{table}.csv", schemas.BY_TABLE[table]
+        if files.exists(spark, path):
+            return cls(_number_lines(scratch_table(_parse(_split_lines(spark, path), schema))), schema)
+        parsed = _parse(load(spark, data_dir, LINE_TABLES[table]), schema)
+        return cls(scratch_table(parsed) if reused else parsed, schema)
 
     def accepted(self) -> DataFrame:
         """``line_id`` and the typed fields of every sound line. A number that cannot be read becomes null."""
-        sound = self.lines.where("line_no <> 1").where(self._record_id().isNotNull())
-        fields = F.regexp_extract_all(F.expr("raw_line || ','"), F.lit(_CONTENT_BEFORE_COMMA), 1)
-        typed = [_typed(f"fields[{position}]", field) for position, field in enumerate(self.schema)]
-        return sound.select("line_id", fields.alias("fields")).selectExpr("line_id", *typed)
+        return self.parsed.where("line_no <> 1 AND reason IS NULL").select("line_id", *self.schema.names)
 
     def rejected(self) -> DataFrame:
         """Every line that is neither a header nor sound, with the first ``reason`` that applies."""
-        line = F.col("raw_line")
-        reason = (
-            F.when(line.isNull(), "null_line")
-            .when(line.rlike(r"[\r\n]"), "line_break")
-            .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "broken_quoting")
-            .when(~line.rlike(rf"\A{_FIELD}{self._other_fields()}"), "wrong_field_count")
-            .otherwise("no_id")
-        )
-        return self.lines.where("line_no <> 1").where(self._record_id().isNull()).withColumn("reason", reason)
+        return self.parsed.where("line_no <> 1 AND reason IS NOT NULL").select(*schemas.LINES.names, "reason")
 
     def first_of_each_id(self) -> DataFrame:
         """Like ``accepted``, keeping only the earliest line of each id."""
@@ -75,61 +74,69 @@ class Delivery:
     def audit(self) -> DataFrame:
         """Per file: lines, headers, accepted and rejected lines, and accepted lines that repeat an earlier id.
 
-        Repeats are the accepted lines less those that bring a new id, so no line is compared with another.
+        Lines are first counted per id and file, so a much-repeated id weighs one row for each file.
         """
-        ids = self.lines.select(
-            "file_name", "line_id", "line_no", F.when(F.col("line_no") != 1, self._record_id()).alias("id")
+        kind = "if(line_no = 1, 'header', nvl2(reason, 'rejected', 'accepted')) AS kind"
+        counted = (
+            self.parsed.selectExpr("file_name", "line_id", kind, "record_id")
+            .groupBy("file_name", "kind", "record_id")
+            .agg(F.count("*").alias("n"), F.min("line_id").alias("first_line"))
         )
-        firsts = ids.where("id IS NOT NULL").groupBy("id").agg(F.min_by("file_name", "line_id").alias("file_name"))
-        kinds = ids.selectExpr("file_name", "if(line_no = 1, 'header', nvl2(id, 'accepted', 'rejected')) AS kind")
+        same_id = Window.partitionBy("kind", "record_id", F.expr("if(kind = 'accepted', NULL, file_name)"))
         return (
-            kinds.union(firsts.selectExpr("file_name", "'new_id'"))
+            counted.withColumn("brings_id", F.col("first_line") == F.min("first_line").over(same_id))
             .groupBy("file_name")
             .agg(
-                F.expr("count_if(kind <> 'new_id') AS n_lines"),
-                F.expr("count_if(kind = 'header') AS n_headers"),
-                F.expr("count_if(kind = 'accepted') AS n_accepted"),
-                F.expr("count_if(kind = 'rejected') AS n_rejected"),
-                F.expr("count_if(kind = 'accepted') - count_if(kind = 'new_id') AS n_repeated"),
+                F.expr("sum(n) AS n_lines"),
+                F.expr("sum(if(kind = 'header', n, 0)) AS n_headers"),
+                F.expr("sum(if(kind = 'accepted', n, 0)) AS n_accepted"),
+                F.expr("sum(if(kind = 'rejected', n, 0)) AS n_rejected"),
+                F.expr("sum(if(kind = 'accepted', n - int(brings_id), 0)) AS n_repeated"),
             )
         )
 
-    def _record_id(self) -> Column:
-        """The id of a sound line, and null for any other."""
-        sound_line = rf'\A("?) *+({_INTEGER}) *+\1{self._other_fields()}'
-        return F.regexp_extract("raw_line", sound_line, 2).try_cast("bigint")
-
-    def _other_fields(self) -> str:
-        return rf"(?:,{_FIELD}){{{len(self.schema) - 1}}}\z"
 
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Give a sound line its ``record_id`` and typed fields, and any other a ``reason``; only those keep their text."""
+    line, other_fields = F.col("raw_line"), rf"(?:,{_FIELD}){{{len(schema) - 1}}}\z"
+    record_id = F.regexp_extract(line, rf'\A("?) *+({_INTEGER}) *+\1{other_fields}', 2).try_cast("bigint")
+    sound = F.col("record_id").isNotNull()
+    reason = (
+        F.when(sound, None)
+        .when(line.isNull(), "null_line")
+        .when(line.rlike(r"[\r\n]"), "line_break")
+        .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "broken_quoting")
+        .when(~line.rlike(rf"\A{_FIELD}{other_fields}"), "wrong_field_count")
+        .otherwise("no_id")
+    )
+    fields = F.when(sound, F.regexp_extract_all(F.expr("raw_line || ','"), F.lit(_CONTENT_BEFORE_COMMA), 1))
+    classified = lines.withColumn("record_id", evaluated_once(record_id)).withColumns(
+        {"reason": reason, "fields": fields, "raw_line": F.when(~sound, line)}
+    )
+    typed = [_typed(f"fields[{position}]", field) for position, field in enumerate(schema)]
+    return classified.selectExpr(*lines.columns, "record_id", "reason", *typed)
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, numbered within each file (``line_no``) and over all files (``line_id``).
 
-    Large files stay split: each split numbers its own lines, and only one count per split is fetched. The
-    checkpoint fixes the splits, which Spark would otherwise draw anew when executors come or go.
-    """
-    lines = checkpoint(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            "value AS raw_line",
-        )
-    )
-    splits = lines.groupBy("file_name", "split").agg(F.min("serial"), F.count("*"))
-    offsets, in_delivery, in_file = [], 0, Counter()
-    for file_name, split, first_serial, size in sorted(splits.collect()):
-        offsets.append((file_name, split, in_delivery + 1 - first_serial, in_file[file_name] + 1 - first_serial))
-        in_delivery += size
-        in_file[file_name] += size
-    table = small_table(spark, offsets, "file_name STRING, split BIGINT, id_offset BIGINT, no_offset BIGINT")
-    numbered = Lookup(table, "file_name", "split").attach(lines)
-    return numbered.selectExpr(
-        "serial + id_offset AS line_id", "file_name", "int(serial + no_offset) AS line_no", "raw_line"
+def _split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, each with the split that it lies in and a ``serial`` that rises within the split."""
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS raw_line",
     )
 
 
+def _number_lines(stored: DataFrame) -> DataFrame:
+    """Number lines within each file (``line_no``) and over all files (``line_id``), from a count per split."""
+    splits = stored.groupBy("file_name", "split").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
+    offsets = sums_before(splits, ["file_name", "split"], earlier=F.col("lines"))
+    offsets = offsets.withColumn("earlier_files", F.min("earlier").over(Window.partitionBy("file_name")))
+    numbered = Lookup(offsets, "file_name", "split").attach(stored)
+    numbered = numbered.withColumn("line_id", F.expr("earlier + serial - `first` + 1"))
+    return numbered.withColumn("line_no", F.expr("int(line_id - earlier_files)"))
+
+
 def _typed(text: str, field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"""nullif(replace({text}, '""', '"'), '{MISSING}') AS {field.name}"""

@@ -25,7 +25,7 @@ def csv_record(schema: StructType) -> Column:
 
 
 def export_csv(rows: DataFrame, out_dir: str, table: str) -> None:
-    """Replace the folder ``<out_dir>/<table>.csv`` by UTF-8 files that each start with the header.
+    """Replace the folder ``<out_dir>/<table>.csv`` by UTF-8 files ``*.csv`` that each start with the header.
 
     Every task writes one file and puts the header before its first record. Spark writes a file for the
     first task even if that has no rows, so the first task is given the header alone.
@@ -37,7 +37,9 @@ def export_csv(rows: DataFrame, out_dir: str, table: str) -> None:
         F.concat_ws("\n", F.when(opens_file, header), "record")
     )
     writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
-    writer.text(files.claim(rows.sparkSession, out_dir, f"{table}.csv"), compression="none", lineSep="\n")
+    folder = files.claim(rows.sparkSession, out_dir, f"{table}.csv")
+    writer.text(folder, compression="none", lineSep="\n")
+    files.change_endings(rows.sparkSession, folder, ".txt", ".csv")
 
 
 def save_coefficients(coefficients: DataFrame, out_dir: str) -> None:

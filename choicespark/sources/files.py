@@ -43,6 +43,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that Spark has just written to a folder, where it offers no choice of their ending."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old) and not file_system.rename(status.getPath(), _locate(spark, path[: -len(old)] + new)[1]):
+            raise OSError(f"{path} could not be renamed")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, such as a report."""
     file_system, location = _locate(spark, path)

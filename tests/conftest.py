@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            # Some tests look for a path in a plan.
+            "spark.sql.maxMetadataStringLength": "400",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,14 +37,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from choicespark.plans import ingest
 from choicespark.sources import schemas
-from choicespark.sources.csv_delivery import Delivery, read_lines
+from choicespark.sources.csv_delivery import Delivery
 from choicespark.sources.csv_export import export_csv
 from choicespark.sources.tables import load
 from tests.support import assert_rows, assert_same, configured, frame
@@ -19,7 +20,8 @@ from tests.support import assert_rows, assert_same, configured, frame
 
 def delivery_of(spark, *lines):
     numbered = [(number, "test.csv", number, line) for number, line in enumerate(['"","s","n","x"', *lines], start=1)]
-    return Delivery(frame(spark, "student_lines", numbered), StructType.fromDDL("id BIGINT, s STRING, n INT, x DOUBLE"))
+    schema = StructType.fromDDL("id BIGINT, s STRING, n INT, x DOUBLE")
+    return Delivery.of(frame(spark, "student_lines", numbered), schema)
 
 
 def test_fields_are_typed_and_blank_text_stays_apart_from_missing_values(spark):
@@ -76,13 +78,31 @@ def test_any_text_is_read_back_unchanged(spark, fields):
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+    (folder := tmp_path / "districts.csv").mkdir()
     for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n")):
-        (tmp_path / name).write_text("".join(f"{name} {number}{ending}" for number in range(1, 501)), newline="")
+        (folder / name).write_text("".join(f"{name} {number}{ending}" for number in range(1, 501)), newline="")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0}):
-        lines = read_lines(spark, str(tmp_path))
-    assert lines.rdd.getNumPartitions() > 2
+        lines = Delivery.open(spark, str(tmp_path), "districts").parsed
+    assert lines.select("file_name", "split").distinct().count() > 4
     texts = [(number, f"{name} {number}") for name in ("a.csv", "b.csv") for number in range(1, 501)]
-    assert_rows(lines.drop("file_name"), [(line_id, *line) for line_id, line in enumerate(texts, start=1)])
+    expected = [(line_id, *line) for line_id, line in enumerate(texts, start=1)]
+    assert_rows(lines.select("line_id", "line_no", "raw_line"), expected)
+
+
+def test_a_load_scans_the_text_once_and_keeps_no_copy_of_sound_lines(spark, tmp_path):
+    (tmp_path / "schools.csv").write_text("header\n1,Alpha,10,North,0,1\ncut sho\n")
+    ingest.load_schools_csv(spark, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executed = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [executed.apply(number).physicalPlanDescription() for number in range(executed.size())][-30:]
+    assert sum(len(re.findall(rf"FileScan text.*{tmp_path.name[:20]}", plan)) for plan in plans) == 1
+    kept = Delivery.open(spark, str(tmp_path), "schools").parsed
+    assert_rows(kept.select("line_no", "raw_line"), [(1, "header"), (2, None), (3, "cut sho")])
+
+
+def test_the_audit_scans_each_delivery_once(spark, awkward_dir, capsys):
+    ingest.csv_load_audit(spark, awkward_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == 3
 
 
 def test_every_line_is_stored_once_even_after_a_rerun(spark, awkward_dir, tmp_path):
@@ -106,7 +126,7 @@ def test_each_exported_file_has_one_header_and_a_rerun_replaces_them(spark, awkw
         for _ in range(2):
             export_csv(students.repartition(tasks), str(tmp_path), "students")
     exported = []
-    for path in Path(tmp_path, "students.csv").glob("part-*"):
+    for path in Path(tmp_path, "students.csv").glob("*.csv"):
         header, *records = csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))
         assert header == ["", *schemas.STUDENTS.names[1:]]
         exported += records
