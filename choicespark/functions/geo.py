@@ -14,6 +14,11 @@ def miles_from_home(school: str | None = None) -> Column:
     ``school`` names a struct that holds the school's coordinates, if they are not columns of their own.
     """
     within = f"{school}." if school else ""
-    east = f"{MILES_PER_DEGREE}D * ({within}ssslong - jsslong) * cos(jsslat / {DEGREES_PER_RADIAN}D)"
-    north = f"{MILES_PER_DEGREE}D * ({within}ssslat - jsslat)"
+    return miles_to(f"{within}ssslong", f"{within}ssslat")
+
+
+def miles_to(longitude: str, latitude: str) -> Column:
+    """Miles from (``jsslong``, ``jsslat``) to the point that two SQL expressions give."""
+    east = f"{MILES_PER_DEGREE}D * ({longitude} - jsslong) * cos(jsslat / {DEGREES_PER_RADIAN}D)"
+    north = f"{MILES_PER_DEGREE}D * ({latitude} - jsslat)"
     return F.expr(f"sqrt(pow({east}, 2) + pow({north}, 2))")

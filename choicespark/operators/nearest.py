@@ -1,39 +1,45 @@
-"""An exact nearest-neighbour join from districts to schools.
+"""An exact nearest-neighbour join from districts to schools, made of joins and aggregates.
 
-Schools are summarised on a grid. From the summary alone, each district finds a radius that surely holds k
-schools, and is then joined to just the cells that reach into that radius.
+Schools are numbered along a space-filling curve. Consecutive ones form boxes, consecutive boxes larger boxes, and so
+on, which makes boxes small wherever schools are dense. Districts descend through these levels. At each, the boxes
+alone give a radius that surely holds k schools, and only the boxes that reach into it are opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.functions.geo import DEGREES_PER_RADIAN, MILES_PER_DEGREE, miles_from_home
-from choicespark.functions.numeric import all_finite, clamp
+from choicespark.functions.geo import miles_from_home, miles_to
+from choicespark.functions.numeric import all_finite
 from choicespark.operators.directory import canonical_schools
 from choicespark.operators.lookup import Lookup
+from choicespark.operators.ordering import number_rows
 from choicespark.workspace import checkpoint
 
-# Quarter-degree cells cover the globe with about a million, which bounds the summary at some 50 MB.
-_CELLS_PER_DEGREE = 4
-# Widens the radius beyond any rounding difference between NumPy and Spark.
+# How many schools, or smaller boxes, a box holds.
+_FAN_OUT = 64
+_BITS_PER_AXIS = 31
+# Widens the radius beyond any rounding error.
 _RADIUS_MARGIN = 1 + 1e-9
 
 
 def nearest_schools(schools: DataFrame, districts: DataFrame, k: int = 5) -> DataFrame:
     """The k canonical schools nearest to each located district; equal distances go to the lower code."""
-    sites = checkpoint(_sites_on_grid(schools))
-    homes = districts.selectExpr("district_id", "jssdistrict", "point_x AS jsslong", "point_y AS jsslat")
-    searches = _with_cells_to_search(homes.where(all_finite("jsslong", "jsslat")), sites, k)
+    sites = _numbered_sites(schools, k)
+    n_sites, box_sizes = sites.count(), [_FAN_OUT]
+    while box_sizes[-1] < n_sites:
+        box_sizes.append(box_sizes[-1] * _FAN_OUT)
+
+    homes = districts.selectExpr("district_id", "jssdistrict", "point_x AS jsslong", "point_y AS jsslat", "0L AS box")
+    searches = checkpoint(homes.where(all_finite("jsslong", "jsslat")))
+    for size in reversed(box_sizes[:-1]):
+        searches = _open_boxes(searches, _boxes(sites, size), k)
+
     nearest_first = Window.partitionBy("district_id").orderBy("distance", "schoolcode")
     return (
-        Lookup(searches, "cell")
-        .attach(sites, "inner")
+        Lookup(searches, "box")
+        .attach(sites.withColumn("box", F.expr(f"(place - 1) div {_FAN_OUT}")), "inner")
         .withColumn("distance", miles_from_home())
         .withColumn("nearness", F.row_number().over(nearest_first))
         .where(F.col("nearness") <= k)
@@ -41,48 +47,50 @@ def nearest_schools(schools: DataFrame, districts: DataFrame, k: int = 5) -> Dat
     )
 
 
-def _sites_on_grid(schools: DataFrame) -> DataFrame:
-    """Located schools with their cell. Coordinates off the globe fall into the cells at its edge."""
-    column = F.floor((clamp(F.col("ssslong"), -180, 180) + 180) * _CELLS_PER_DEGREE)
-    row = F.floor((clamp(F.col("ssslat"), -90, 90) + 90) * _CELLS_PER_DEGREE)
-    cell = row * (360 * _CELLS_PER_DEGREE + 1) + column
+def _numbered_sites(schools: DataFrame, k: int) -> DataFrame:
+    """Located schools with their ``place`` on the curve. Of those at one spot, only k can be anyone's nearest."""
     located = canonical_schools(schools.where("schoolcode IS NOT NULL")).where(all_finite("ssslong", "ssslat"))
-    return located.select("schoolcode", "ssslong", "ssslat", cell.alias("cell"))
+    at_spot = F.row_number().over(Window.partitionBy("ssslong", "ssslat").orderBy("schoolcode"))
+    sites = located.select("schoolcode", "ssslong", "ssslat", at_spot.alias("at_spot")).where(F.col("at_spot") <= k)
+    return number_rows(sites.withColumn("curve", _z_order()), ["curve", "ssslong", "ssslat", "schoolcode"], "place")
+
+
+def _z_order() -> Column:
+    """The interleaved bits of both coordinates. Those off the globe count as lying at its edge."""
+    x, y = (
+        f"bigint(least(1, greatest(0, {name} / 360 + 0.5)) * {2**_BITS_PER_AXIS - 1})" for name in ("ssslong", "ssslat")
+    )
+    bits = f"sequence({_BITS_PER_AXIS - 1}, 0)"
+    return F.expr(f"aggregate({bits}, 0L, (curve, bit) -> 4 * curve + 2 * getbit({x}, bit) + getbit({y}, bit))")
 
 
-def _with_cells_to_search(homes: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    """One row per home and cell that can hold one of its k nearest schools."""
-    summary = sites.groupBy("cell").agg(
-        F.count("*").alias("schools"),
-        F.min("ssslong").alias("west"),
-        F.max("ssslong").alias("east"),
-        F.min("ssslat").alias("south"),
-        F.max("ssslat").alias("north"),
+def _boxes(sites: DataFrame, size: int) -> DataFrame:
+    """The bounds of every ``size`` consecutive schools, as ``inner`` boxes of the next larger ``box``."""
+    return (
+        sites.groupBy(F.expr(f"(place - 1) div {size}").alias("inner"))
+        .agg(
+            F.count("*").alias("schools"),
+            F.min("ssslong").alias("west"),
+            F.max("ssslong").alias("east"),
+            F.min("ssslat").alias("south"),
+            F.max("ssslat").alias("north"),
+        )
+        .withColumn("box", F.expr(f"`inner` div {_FAN_OUT}"))
+    )
+
+
+def _open_boxes(searches: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
+    """Replace each district's boxes by those inside them that can hold one of its k nearest schools."""
+    nearest = miles_to("least(east, greatest(west, jsslong))", "least(north, greatest(south, jsslat))")
+    farthest = F.greatest(*(miles_to(x, y) for x in ("west", "east") for y in ("south", "north")))
+    district = Window.partitionBy("district_id")
+    return (
+        Lookup(searches, "box")
+        .attach(boxes, "inner")
+        .withColumn("farthest", farthest)
+        .withColumn("enough", F.sum("schools").over(district.orderBy("farthest")) >= k)
+        .withColumn("radius", F.min(F.when(F.col("enough"), F.col("farthest"))).over(district))
+        .where(F.col("radius").isNull() | (nearest <= F.col("radius") * _RADIUS_MARGIN))
+        .withColumn("box", F.col("inner"))
+        .select(*searches.columns)
     )
-    fetched = summary.toArrow()
-    grid = homes.sparkSession.sparkContext.broadcast({name: fetched[name].to_numpy() for name in summary.columns})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = zip(batch["jsslong"].to_pylist(), batch["jsslat"].to_pylist())
-            cells = [_cells_to_search(grid.value, longitude, latitude, k) for longitude, latitude in points]
-            yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
-
-    searched = homes.mapInArrow(search, f"{homes.schema.toDDL()}, cells ARRAY<BIGINT>")
-    return searched.select(*homes.columns, F.explode("cells").alias("cell"))
-
-
-def _cells_to_search(grid: dict[str, np.ndarray], longitude: float, latitude: float, k: int) -> np.ndarray:
-    def miles(east: np.ndarray, north: np.ndarray) -> np.ndarray:
-        narrowing = np.cos(latitude / DEGREES_PER_RADIAN)
-        return np.sqrt((MILES_PER_DEGREE * east * narrowing) ** 2 + (MILES_PER_DEGREE * north) ** 2)
-
-    with np.errstate(over="ignore"):
-        west, east = grid["west"] - longitude, grid["east"] - longitude
-        south, north = grid["south"] - latitude, grid["north"] - latitude
-        nearest = miles(np.clip(0, west, east), np.clip(0, south, north))
-        farthest = miles(np.maximum(-west, east), np.maximum(-south, north))
-    closest_cells = np.argsort(farthest)[:k]
-    sufficient = closest_cells[np.cumsum(grid["schools"][closest_cells]) >= k]
-    radius = farthest[sufficient[0]] if len(sufficient) else np.inf
-    return grid["cell"][nearest <= radius * _RADIUS_MARGIN]
