@@ -42,12 +42,6 @@ def application_distance(students: DataFrame, schools: DataFrame, districts: Dat
     return located.select("student_id", "slot", *CHOICE, *school, *home, "distance")
 
 
-def placement_distance(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
-    """Every admitted student with their school and its distance from home. ``students`` may be a stream."""
-    located = Atlas(schools, districts, "schoolname", "sssdistrict").locate(school_admissions(students))
-    return located.select("student_id", *CHOICE, "schoolname", "sssdistrict", "jssdistrict", "distance")
-
-
 def application_features(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
     """Every complete application with its choice's statistics, its distance and whether it won the place."""
     atlas, stats = side_by_side(

@@ -42,9 +42,6 @@ class Lookup:
         """Join the attributes to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if self.is_broadcast:
             return _join(rows, F.broadcast(self.table), self._keys, how)
-        if rows.isStreaming:
-            # A stream cannot be sampled, and its trigger already limits the rows of any one key.
-            return _join(rows, self.table, self._keys, how)
         return self._attach_salted(rows, how)
 
     def attach_each(self, rows: DataFrame, row_id: str, probes: dict[str, Sequence[str]]) -> DataFrame:

@@ -42,6 +42,12 @@ def register_changes(register: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest_revisions(revisions).join(in_force, F.expr(outranked), "left_anti").select(*register.columns)
 
 
+def rebased(register: DataFrame, students: DataFrame) -> DataFrame:
+    """The register as it would be had it started from these students. A revision in force outranks their record."""
+    revised = register.where("revision_id IS NOT NULL")
+    return new_register(students.join(revised, "student_id", "left_anti")).unionByName(revised)
+
+
 def current_students(register: DataFrame) -> DataFrame:
     """The students who have not withdrawn, with the ``revision_id`` in force, if any."""
     return register.where("NOT withdrawn").drop("revised_at", "withdrawn")
@@ -57,31 +63,22 @@ def in_batches(revisions: DataFrame, batches: int) -> list[DataFrame]:
 
 
 def school_changes(students: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Size, cutoff and quality before and after the revisions, for every school that they touch.
+    """Every school's size, cutoff and quality before and after the revisions.
 
-    ``affected`` marks schools that admit a revised student before or after. The others are named only by
-    superseded revisions, which an earlier refresh may have counted.
+    ``affected`` marks schools that admit a revised student before or after.
 
     A lowest score cannot be undone by subtraction, so both sides are aggregated anew, in one shared scan.
     """
     revised = Lookup(revisions.selectExpr("student_id", "true AS revised").distinct(), "student_id")
     original = revised.attach(school_admissions(students).select("student_id", "schoolcode", "score"))
     in_force = school_admissions(latest_revisions(revisions).where("NOT withdrawn"))
-    placements = (
-        original.selectExpr("schoolcode", "score", "if(revised, 'left', 'stayed') AS fate")
-        .union(in_force.selectExpr("schoolcode", "score", "'joined'"))
-        .union(school_admissions(revisions).selectExpr("schoolcode", "score", "'named'"))
+    placements = original.selectExpr("schoolcode", "score", "if(revised, 'left', 'stayed') AS fate").union(
+        in_force.selectExpr("schoolcode", "score", "'joined'")
     )
-    return (
-        placements.groupBy("schoolcode")
-        .agg(
-            *_intake_among("fate IN ('stayed', 'left')", "before"),
-            *_intake_among("fate IN ('stayed', 'joined')", "after"),
-            F.expr("bool_or(fate IN ('left', 'joined')) AS affected"),
-            F.expr("bool_or(fate <> 'stayed') AS touched"),
-        )
-        .where("touched")
-        .drop("touched")
+    return placements.groupBy("schoolcode").agg(
+        *_intake_among("fate IN ('stayed', 'left')", "before"),
+        *_intake_among("fate IN ('stayed', 'joined')", "after"),
+        F.expr("bool_or(fate <> 'stayed') AS affected"),
     )
 
 

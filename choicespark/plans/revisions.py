@@ -7,9 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from choicespark.operators.admissions import school_intake
-from choicespark.operators.revisions import current_students, in_batches, new_register, register_changes, school_changes
-from choicespark.session import side_by_side
+from choicespark.operators.revisions import (
+    current_students,
+    in_batches,
+    new_register,
+    rebased,
+    register_changes,
+    school_changes,
+)
 from choicespark.sources.tables import load
 from choicespark.sources.versioned import KeyedTable
 from choicespark.workspace import checkpoint, new_folder
@@ -20,11 +25,13 @@ def merge_student_revisions(
 ) -> DataFrame:
     """Merge the revisions into the stored ``student_register``, and return the students who remain.
 
-    The students are written once. Each batch then commits only the records that it changes.
+    The students are written once. Each batch then commits only the records that it changes, and so does a later
+    run that finds the students themselves changed.
     """
     out_dir = out_dir or new_folder(spark, "merge_student_revisions")
     register = KeyedTable(spark, f"{out_dir}/student_register", ["student_id"])
-    register.replace(new_register(load(spark, data_dir, "students")), version=0)
+    students = load(spark, data_dir, "students")
+    register.reconcile(rebased(register.read(), students) if register.next_version else new_register(students))
     for batch in in_batches(load(spark, data_dir, "student_revisions"), batches):
         register.upsert(register_changes(register.read(), batch), register.next_version)
     return current_students(register.read())
@@ -33,20 +40,13 @@ def merge_student_revisions(
 def refresh_school_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the stored ``school_intake`` for the revisions, and show each affected school before and after.
 
-    One row per school that admits a revised student on either side. Only those schools are rewritten, and one
-    that is left empty is deleted.
+    One row per school that admits a revised student on either side. Only schools whose stored figures differ are
+    rewritten, whatever changed them, and one that is left empty is deleted.
     """
     out_dir = out_dir or new_folder(spark, "refresh_school_stats")
     students, revisions = load(spark, data_dir, "students"), load(spark, data_dir, "student_revisions")
-    stored = KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"])
-    changes, _ = side_by_side(
-        spark,
-        [
-            lambda: checkpoint(school_changes(students, revisions)),
-            lambda: stored.replace(school_intake(students), version=0),
-        ],
-    )
+    changes = checkpoint(school_changes(students, revisions))
     after = changes.selectExpr("schoolcode", "size_after AS size", "cutoff_after AS cutoff", "quality_after AS quality")
-    stored.upsert(after, stored.next_version, delete_where="size = 0")
+    KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"]).reconcile(after.where("size > 0"))
     figures = [f"{figure}_{side}" for figure in ("size", "cutoff", "quality") for side in ("before", "after")]
     return changes.where("affected").select("schoolcode", *figures)

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from choicespark.operators.ordering import first_per_key
 from choicespark.sources import files
+from choicespark.workspace import checkpoint
 
 # After this many sets of changes a new snapshot is written, which keeps reading cheap.
 CHANGES_PER_SNAPSHOT = 8
+# The keys of a lookup are summarised as about this many ranges, which a scan can still test cheaply.
+_KEY_RANGES = 64
 
 
 class VersionedTable:
@@ -105,6 +108,19 @@ class KeyedTable(VersionedTable):
         if len(pending) >= CHANGES_PER_SNAPSHOT:
             self._write_snapshot(self.read(), version)
 
+    def reconcile(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, writing only the differences, and no version if there are none."""
+        if not self._complete["snapshot"]:
+            self.replace(rows, self.next_version)
+            return
+        values = [name for name in rows.columns if name not in self._keys]
+        wanted = rows.select(*self._keys, F.struct(*values).alias("_wanted"))
+        stored = self.read().select(*self._keys, F.struct(*values).alias("_stored"))
+        differing = checkpoint(wanted.join(stored, self._keys, "full").where("NOT _wanted <=> _stored").drop("_stored"))
+        if not differing.isEmpty():
+            changes = differing.select(*self._keys, "_wanted.*", F.isnull("_wanted").alias("_deleted"))
+            self.upsert(changes.select(*rows.columns, "_deleted"), self.next_version, delete_where="_deleted")
+
     def add(self, increments: DataFrame, version: int, delete_where: str = "false") -> None:
         """Like ``upsert``, for a table of counts: add ``increments`` to the stored counts of their keys."""
         counts = [name for name in increments.columns if name not in self._keys]
@@ -114,3 +130,24 @@ class KeyedTable(VersionedTable):
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
         self._write(rows.withColumn("_deleted", F.lit(False)), "snapshot", version)
+
+
+class OrderedTable(KeyedTable):
+    """A table whose files are sorted by its one integer key, so that a few keys can be read without the rest."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, [key])
+
+    def around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that have the keys of ``wanted``, and some others. Parquet pages without any are skipped."""
+        [key] = self._keys
+        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+        if lowest is None:
+            return self.read(version).limit(0)
+        width = (highest - lowest) // _KEY_RANGES + 1
+        ranges = wanted.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+        return self.read(version).where(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges))
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        spread = rows.repartitionByRange(*self._keys) if kind == "snapshot" else rows
+        super()._write(spread.sortWithinPartitions(*self._keys), kind, version)

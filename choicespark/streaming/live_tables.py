@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from choicespark.frames import small_table
 from choicespark.functions.ranked_lists import slot_columns, slots_of
 from choicespark.operators.admissions import CHOICE, choice_intake
+from choicespark.operators.applications import school_admissions
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers
-from choicespark.operators.distances import placement_distance
+from choicespark.operators.distances import Atlas
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import top_k_with_ties
 from choicespark.operators.revisions import new_register, register_changes
 from choicespark.session import side_by_side
 from choicespark.sources.csv_delivery import Delivery
-from choicespark.sources.versioned import AppendOnlyTable, KeyedTable
+from choicespark.sources.versioned import AppendOnlyTable, KeyedTable, OrderedTable
 from choicespark.streaming.runner import LiveTable, appending_to, first_sightings, updating
 from choicespark.workspace import checkpoint
 
@@ -37,10 +38,21 @@ def typed_records(delivery: Delivery, out_dir: str, table: str) -> LiveTable:
 
 
 def placements(students: DataFrame, schools: DataFrame, districts: DataFrame, out_dir: str) -> LiveTable:
-    """Each streamed student's placement with its school and distance; the directory is read once per run."""
-    spark, placed = students.sparkSession, placement_distance(students, schools, districts)
-    read = partial(spark.read.schema(placed.schema).parquet, f"{out_dir}/placements")
-    return LiveTable(spark, [appending_to(placed, out_dir, "placements")], read)
+    """Each streamed student's placement with its school and distance; the directory is read once per run.
+
+    Each batch is joined as a table of its own, so that a school which fills much of it can be found and salted.
+    """
+    atlas = Atlas(schools, districts, "schoolname", "sssdistrict")
+    admitted = school_admissions(students).select("student_id", *CHOICE, "jssdistrict")
+    stored = AppendOnlyTable(students.sparkSession, f"{out_dir}/placements")
+
+    def append(batch: DataFrame, version: int) -> None:
+        columns = ("student_id", *CHOICE, "schoolname", "sssdistrict", "jssdistrict", "distance")
+        stored.append(atlas.locate(batch).select(*columns), version)
+
+    append(_no_rows(admitted), 0)
+    writer = updating(admitted, stored, f"{out_dir}/progress/placements", append)
+    return LiveTable(students.sparkSession, [writer], stored.read)
 
 
 def choice_stats(students: DataFrame, out_dir: str) -> LiveTable:
@@ -99,19 +111,20 @@ def top_scorers(students: DataFrame, out_dir: str, k: int = SAMPLE_SIZE) -> Live
 def first_choice_demand(students: DataFrame, revisions: DataFrame, out_dir: str) -> LiveTable:
     """How many current records name each school first, starting from ``students`` as revisions stream in.
 
-    A narrow register holds each student's first choice. A batch takes the records that it overwrites off
-    the counts and adds the new ones. The counts are written last and everything is derived from the previous
-    version, so a stop between the two writes is made good when the batch is repeated.
+    A narrow register holds each student's first choice, and a batch reads only the parts around its own students.
+    It takes the records that it overwrites off the counts and adds the new ones. The counts are written last and
+    everything is derived from the previous version, so a stop between the two writes is made good when the batch
+    is repeated.
     """
     spark = students.sparkSession
-    register = KeyedTable(spark, f"{out_dir}/first_choices", ["student_id"])
+    register = OrderedTable(spark, f"{out_dir}/first_choices", "student_id")
     demand = KeyedTable(spark, f"{out_dir}/first_choice_demand", ["schoolcode"])
     first_school = F.coalesce(*slot_columns("schoolcode", slots_of(students))).alias("schoolcode")
     initial = new_register(students.select("student_id", first_school))
     side_by_side(spark, [partial(register.replace, initial, 0), partial(demand.replace, _tally(_votes(initial, 1)), 0)])
 
     def update(batch: DataFrame, version: int) -> None:
-        before = register.read(version - 1)
+        before = register.around(batch, version - 1)
         changes = checkpoint(register_changes(before, batch))
         register.upsert(changes, version)
         overwritten = Lookup(changes.select("student_id"), "student_id").attach(before, "left_semi")

@@ -24,6 +24,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SHARES = 64
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -65,11 +66,13 @@ def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch that first brings it. For use with ``updating``.
 
-    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand. In
-    a stream the current time is that of the batch, so a row is new if it was only ever seen at one time.
+    The state holds a SHA-256 digest of each row seen. Copies are dropped among a share of the input's tasks first,
+    so that those of a much-repeated row do not all meet in one task.
     """
-    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
-    return seen.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_new")
+    marked = rows.withColumns(
+        {"_digest": F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), "_share": F.spark_partition_id() % _SHARES}
+    )
+    return marked.dropDuplicates(["_digest", "_share"]).dropDuplicates(["_digest"]).select(*rows.columns)
 
 
 def appending_to(rows: DataFrame, out_dir: str, table: str) -> DataStreamWriter:

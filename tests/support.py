@@ -13,8 +13,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from choicespark.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from choicespark.sources import schemas
 
+NOTHING_IS_SMALL = {BROADCAST_BYTES_SETTING: 0, ROWS_PER_SALT_SETTING: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def student(student_id, score, choices, jssdistrict=None, rankplace=None, **others) -> dict:
     """A student record. ``choices`` maps slots to (school, program); other slots are empty."""

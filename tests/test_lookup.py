@@ -4,11 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from choicespark.frames import small_table
-from choicespark.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING, Lookup
+from choicespark.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from choicespark.plans import demand, demand_sql, geography, geography_sql, ingest, ingest_sql, streams, streams_sql
-from tests.support import assert_same, configured, run_sql
-
-NOTHING_IS_SMALL = {BROADCAST_BYTES_SETTING: 0, ROWS_PER_SALT_SETTING: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
+from tests.support import NOTHING_IS_SMALL, assert_same, configured, run_sql
 
 
 @pytest.fixture(scope="module")

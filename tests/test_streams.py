@@ -6,13 +6,23 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from choicespark.plans import streams, streams_sql
 from choicespark.sources.versioned import KeyedTable
 from choicespark.streaming import live_tables
 from choicespark.streaming.runner import FILES_PER_BATCH_SETTING, STATE_SETTINGS, load_stream
 from tests import awkward
-from tests.support import add_file, assert_rows, assert_same, configured, run_sql, student, write_tables
+from tests.support import (
+    NOTHING_IS_SMALL,
+    add_file,
+    assert_rows,
+    assert_same,
+    configured,
+    run_sql,
+    student,
+    write_tables,
+)
 
 STREAMS = {
     "typed records": (streams.stream_load_students_csv, "student_lines", streams_sql.STREAM_LOAD_STUDENTS_CSV),
@@ -81,3 +91,13 @@ def test_a_running_stream_updates_its_table_after_each_delivery(spark, tmp_path)
             query.processAllAvailable()
             assert_rows(table.read(), [(10, "Business", size, score, score)])
     assert not spark.streams.active
+
+
+def test_a_school_that_fills_a_batch_is_spread_over_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", schools=[(1, "Alpha", 10, "North", 0.0, 1.0)])
+    for first in range(0, 800, 100):
+        add_file(data_dir, "students", [student(first + n, 300, {1: (10, "")}, rankplace=1) for n in range(100)])
+    with configured(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": False}):
+        placed = streams.stream_placement_distance(spark, data_dir)
+    per_task = [row["count"] for row in placed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 800 and len(per_task) >= 3
