@@ -9,6 +9,7 @@ Tables with one row per alternative are broadcast, but only after ``collect_mode
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -162,14 +163,18 @@ def one_hot(chosen: DataFrame) -> DataFrame:
     return indexed.selectExpr("student_id", "alt", "alt_index", f"{indicators} AS indicators")
 
 
-def long_choice_data(chosen: DataFrame, offered: DataFrame) -> DataFrame:
+def long_choice_data(
+    chosen: DataFrame, offered: DataFrame, of_chooser: Sequence[str] = (), of_alt: Sequence[str] = ()
+) -> DataFrame:
     """One row per chooser and offered alternative, with its ``quality`` and a 0/1 ``chosen`` flag.
 
-    The menu is a constant of the plan and is unfolded in place, so no row is shuffled.
+    Further columns of either side can be carried along. The menu is a constant of the plan and is unfolded in
+    place, so no row is shuffled.
     """
-    menu = constant(collect_model_rows(offered.select("alt", "quality")), "array<struct<alt string, quality double>>")
-    unfolded = chosen.select("student_id", F.col("alt").alias("own_alt"), F.inline(menu))
-    return unfolded.selectExpr("student_id", "alt", "quality", "int(alt = own_alt) AS chosen")
+    described = offered.select("alt", "quality", *of_alt)
+    menu = constant(collect_model_rows(described), f"array<{described.schema.simpleString()}>")
+    unfolded = chosen.select("student_id", *of_chooser, F.col("alt").alias("own_alt"), F.inline(menu))
+    return unfolded.selectExpr("student_id", "alt", *of_chooser, "quality", "int(alt = own_alt) AS chosen", *of_alt)
 
 
 def wide_choice_data(chosen: DataFrame, offered: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Jobs that coarsen choices into alternatives and lay out the data of the choice models."""
+"""Jobs that coarsen choices into alternatives and lay out the data of the choice models.
+
+The layouts cover all choosers, or with ``top`` that many best scorers, with ties.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +14,10 @@ from choicespark.frames import on_all_cores
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.operators import choice_data
 from choicespark.operators.choice_data import SAMPLE_SIZE, choosers, quality_columns
+from choicespark.operators.ordering import top_k_with_ties
+from choicespark.session import side_by_side
 from choicespark.sources.tables import load, store
-from choicespark.workspace import new_folder
+from choicespark.workspace import checkpoint, new_folder
 
 _CHOOSER_COLUMNS = ("student_id", "alt", "score", "quality")
 
@@ -60,57 +67,90 @@ def estimation_sample(
     return store(sample, out_dir or new_folder(spark, "estimation_sample"), "estimation_sample")
 
 
-def first_choice_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_choice_frequencies(spark: SparkSession, data_dir: str, top: int = 0) -> DataFrame:
     """How many students choose each alternative first, and whether its slope on score can be estimated.
 
     One row per chosen alternative, with its share and range of scores. ``one_sided`` marks those chosen only at
     the very lowest or the very highest score.
     """
-    return choice_data.choice_frequencies(choosers(load(spark, data_dir, "students")))
+    return choice_data.choice_frequencies(_choosers(spark, data_dir, top))
 
 
-def first_choice_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_choice_one_hot(spark: SparkSession, data_dir: str, top: int = 0) -> DataFrame:
     """Every chooser's first choice as indicators over all chosen alternatives.
 
     One row per chooser. The indicators follow the sorted labels and leave none out as a base.
     """
-    return choice_data.one_hot(choosers(load(spark, data_dir, "students")))
+    return choice_data.one_hot(_choosers(spark, data_dir, top))
 
 
-def expand_choice_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def expand_choice_set(spark: SparkSession, data_dir: str, top: int = 0) -> DataFrame:
     """Long choice data: each chooser's whole menu, with qualities and the chosen alternative flagged.
 
     One row per chooser and chosen alternative. This is the layout that other estimation software expects; the
     fits in this library do not need it.
     """
-    return choice_data.long_choice_data(*_choosers_and_menu(spark, data_dir))
+    return choice_data.long_choice_data(*_choosers_and_menu(spark, data_dir, top))
 
 
-def wide_choice_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def wide_choice_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 0) -> DataFrame:
     """Store ``wide_choice_data``, with a quality column per alternative; return those as one array.
 
     One row per chooser. The stored columns are named ``quality.`` and the label, and follow the data.
     """
-    wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
+    wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir, top))
     stored = store(wide, out_dir or new_folder(spark, "wide_choice_data"), "wide_choice_data")
     qualities = ", ".join(f"`{name}`" for name in quality_columns(stored))
     return stored.selectExpr(*_CHOOSER_COLUMNS, f"CAST(array({qualities}) AS ARRAY<DOUBLE>) AS qualities")
 
 
 def exclude_alternatives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = OTHER_GROUP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = OTHER_GROUP, top: int = 0
 ) -> DataFrame:
     """Store ``restricted_choice_data``: wide choice data without the matching alternatives or their choosers.
 
     One row per remaining chooser, with the number of alternatives left. Nobody moves to a later slot, and
     qualities stay as they were.
     """
-    wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir))
+    wide = choice_data.wide_choice_data(*_choosers_and_menu(spark, data_dir, top))
     out_dir = out_dir or new_folder(spark, "exclude_alternatives")
     stored = store(choice_data.exclude_alternatives(wide, pattern), out_dir, "restricted_choice_data")
     return stored.select(*_CHOOSER_COLUMNS, F.lit(len(quality_columns(stored))).alias("n_alts"))
 
 
-def _choosers_and_menu(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    students = load(spark, data_dir, "students")
-    return on_all_cores(choosers(students)), choice_data.alternatives(students).where("n_choosers > 0")
+def top_scorer_model_data(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = SAMPLE_SIZE, pattern: str = OTHER_GROUP
+) -> DataFrame:
+    """Store the top scorers in all four layouts, before and after the matching alternatives are removed.
+
+    The folders ``before`` and ``after`` each get the tables frequencies, wide, indicators and long. The result is
+    both long tables: one row per stage, chooser and alternative chosen in that stage.
+    """
+    out_dir = out_dir or new_folder(spark, "top_scorer_model_data")
+    chosen, offered = map(checkpoint, _choosers_and_menu(spark, data_dir, top))
+    remaining = [choice_data.exclude_alternatives(rows, pattern) for rows in (chosen, offered)]
+    stages = {"before": (chosen, offered), "after": remaining}
+    stored = side_by_side(spark, [partial(_store_layouts, *stages[name], f"{out_dir}/{name}") for name in stages])
+    before, after = (long.select(F.lit(name).alias("stage"), "*") for name, long in zip(stages, stored))
+    return before.union(after)
+
+
+def _store_layouts(chosen: DataFrame, offered: DataFrame, folder: str) -> DataFrame:
+    long = choice_data.long_choice_data(chosen, offered, of_chooser=["score"], of_alt=["n_choosers"])
+    layouts = {
+        "frequencies": choice_data.choice_frequencies(chosen),
+        "wide": choice_data.wide_choice_data(chosen, offered),
+        "indicators": choice_data.one_hot(chosen),
+        "long": long,
+    }
+    return side_by_side(chosen.sparkSession, [partial(store, rows, folder, name) for name, rows in layouts.items()])[-1]
+
+
+def _choosers(spark: SparkSession, data_dir: str, top: int) -> DataFrame:
+    everyone = choosers(load(spark, data_dir, "students"))
+    return top_k_with_ties(everyone, "score", top, all_if_fewer=True) if top else everyone
+
+
+def _choosers_and_menu(spark: SparkSession, data_dir: str, top: int) -> tuple[DataFrame, DataFrame]:
+    offered = choice_data.alternatives(load(spark, data_dir, "students"), top).where("n_choosers > 0")
+    return on_all_cores(_choosers(spark, data_dir, top)), offered

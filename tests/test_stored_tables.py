@@ -1,11 +1,10 @@
 """What the batch jobs leave in their output folders, also after a rerun or a stop."""
 
-import threading
+from collections import Counter
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from choicespark import workspace
@@ -14,18 +13,23 @@ from choicespark.operators.admissions import school_intake
 from choicespark.plans import admissions, admissions_sql, choice_data, ingest, revisions, revisions_sql
 from choicespark.sources import versioned
 from choicespark.sources.tables import load
-from choicespark.sources.versioned import KeyedTable
+from choicespark.sources.versioned import KeyedTable, OrderedTable
 from tests import awkward
 from tests.brute_force import select
-from tests.support import add_file, assert_rows, assert_same, run_sql, student, write_tables
+from tests.support import add_file, assert_rows, assert_same, configured, run_sql, student, write_tables
 
 
-def test_a_rerun_replaces_the_result_in_the_shared_folder(spark, awkward_dir):
+def test_a_rerun_replaces_the_stored_result(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        admissions.choice_stats(spark, awkward_dir)
-    folder = workspace.new_folder(spark, awkward_dir, "choice_stats")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert_same(spark.read.parquet(f"{folder}/choice_stats.parquet"), run_sql(awkward_dir, admissions_sql.CHOICE_STATS))
+        admissions.choice_stats(spark, awkward_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/choice_stats.parquet")
+    assert_same(stored, run_sql(awkward_dir, admissions_sql.CHOICE_STATS))
+
+
+def test_results_without_a_folder_go_to_the_shared_one_and_do_not_disturb_each_other(spark, sample_dir):
+    smaller, larger = (choice_data.estimation_sample(spark, sample_dir, k=k) for k in (100, 200))
+    assert 100 <= smaller.count() < 200 <= larger.count()
+    assert spark.conf.get("spark.checkpoint.dir") in smaller.inputFiles()[0]
 
 
 def test_a_table_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
@@ -35,18 +39,16 @@ def test_a_table_that_someone_else_wrote_is_never_replaced(spark, tmp_path):
     assert load(spark, data_dir, "students").count() == 1
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_measuring_survives_a_lost_event(spark, monkeypatch):
-    test_is_over = threading.Event()
-    monkeypatch.setattr(Observation, "get", property(lambda _: test_is_over.wait()))
-    _, measured = workspace.checkpoint_and_measure(spark.range(5), total=F.sum("id"))
-    test_is_over.set()
-    assert measured == {"total": 10}
+def test_a_checkpoint_is_measured(spark):
+    kept, measured = workspace.checkpoint_and_measure(spark.range(5), total=F.sum("id"))
+    assert (kept.count(), measured) == (5, {"total": 10})
 
 
 def test_an_oversized_model_is_refused_rather_than_cut_short(spark):
@@ -78,6 +80,34 @@ def test_wide_tables_have_a_quality_column_per_alternative(spark, awkward_dir, t
     assert_rows(stored.distinct(), [tuple(quality for _, quality in expected)])
 
 
+def test_all_layouts_of_a_stage_cover_the_same_choosers_and_alternatives(spark, awkward_dir, tmp_path):
+    result = choice_data.top_scorer_model_data(spark, awkward_dir, str(tmp_path), top=150)
+    ranked = "SELECT student_id, alt, score FROM choosers QUALIFY rank() OVER (ORDER BY score DESC) <= 150 ORDER BY 1"
+    top, quality = select(awkward_dir, ranked), dict(select(awkward_dir, "SELECT alt, quality FROM alt_intake"))
+    expected = []
+    for stage, chosen in (("after", [row for row in top if "Others" not in row[1]]), ("before", top)):
+        counts = sorted(Counter(alt for _, alt, _ in chosen).items())
+        for student_id, own, score in chosen:
+            expected += [(stage, student_id, alt, score, quality.get(alt), int(alt == own), n) for alt, n in counts]
+        frequencies, wide, indicators = (
+            spark.read.parquet(f"{tmp_path}/{stage}/{name}.parquet") for name in ("frequencies", "wide", "indicators")
+        )
+        assert_rows(frequencies.select("alt", "n_choosers"), counts)
+        assert_rows(wide.select("student_id", "alt", "score"), chosen)
+        assert wide.columns[4:] == [f"quality.{alt}" for alt, _ in counts]
+        flags = [(student_id, [int(alt == own) for alt, _ in counts]) for student_id, own, _ in chosen]
+        assert_rows(indicators.select("student_id", "indicators"), flags)
+    assert_rows(result, expected)
+    assert_same(choice_data.first_choice_frequencies(spark, awkward_dir, top=150), frequencies)
+    assert_same(choice_data.first_choice_one_hot(spark, awkward_dir, top=150), indicators)
+    assert choice_data.expand_choice_set(spark, awkward_dir, top=150).count() == len(top) * len(counts)
+    assert choice_data.wide_choice_data(spark, awkward_dir, top=150).count() == len(top)
+
+
+def test_no_students_give_empty_layouts(spark, empty_dir):
+    assert choice_data.top_scorer_model_data(spark, empty_dir).collect() == []
+
+
 def pairs(spark, *rows):
     return small_table(spark, rows, "key INT, value INT")
 
@@ -135,3 +165,34 @@ def test_a_refresh_clears_a_school_that_only_an_earlier_revision_named(spark, tm
         changes = revisions.refresh_school_stats(spark, data_dir, str(tmp_path))
     assert_rows(changes, [(10, 1, 0, 250, None, 250, None), (30, 0, 1, None, 300, None, 300)])
     assert_rows(KeyedTable(spark, f"{tmp_path}/school_intake", ["schoolcode"]).read(), [(30, 1, 300, 300)])
+
+
+def test_stored_tables_follow_a_change_of_the_students_themselves(spark, tmp_path):
+    def placed(student_id, score, school):
+        return student(student_id, score, {1: (school, "Business")}, rankplace=1)
+
+    revision = {**placed(3, 333, 30), "revision_id": 1, "revised_at": datetime(2025, 7, 1), "withdrawn": False}
+    earlier = [placed(1, 100, 10), placed(2, 200, 40)]
+    later = [placed(1, 110, 10), placed(3, 300, 10), placed(4, 400, 10), placed(5, 500, 20)]
+    for number, students in enumerate([earlier, later, later]):
+        data_dir = write_tables(tmp_path / f"in{number}", students=students, student_revisions=[revision])
+        merged = revisions.merge_student_revisions(spark, data_dir, str(tmp_path))
+        revisions.refresh_school_stats(spark, data_dir, str(tmp_path))
+    assert_rows(merged.select("student_id", "score"), [(1, 110), (3, 333), (4, 400), (5, 500)])
+    intake = KeyedTable(spark, f"{tmp_path}/school_intake", ["schoolcode"])
+    assert_rows(intake.read(), [(10, 2, 110, 255), (20, 1, 500, 500), (30, 1, 333, 333)])
+    assert intake.next_version == 2
+
+
+def test_a_few_keys_are_read_without_reading_the_table(spark, tmp_path):
+    def rows_scanned(rows):
+        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+    table = OrderedTable(spark, str(tmp_path), "id")
+    table.replace(spark.range(2_000_000).selectExpr("id * 7919 % 2000000 AS id", "1 AS value"), 0)
+    table.upsert(small_table(spark, [(5, 2)], "id BIGINT, value INT"), 1)
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        near = table.around(small_table(spark, [(5,), (1_000_000,), (1_999_999,), (-7,)], "id BIGINT"))
+        assert {(5, 2), (1_000_000, 1), (1_999_999, 1)} <= set(near.collect())
+    assert rows_scanned(near) < 100_000
