@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from choicespark.frames import small_table
-from choicespark.operators import admissions, cohort, directory, sketches
+from choicespark.functions.alternatives import OTHER_GROUP, STANDARD_COARSENING
+from choicespark.operators import admissions, cohort, directory, placement, sketches
 from choicespark.sources.tables import load, store
 from choicespark.workspace import new_folder
 
@@ -117,6 +119,15 @@ def merit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.merit_list(load(spark, data_dir, "students"))
 
 
+def simulate_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the admissions by merit with the observed seats, then again with the Others programs closed.
+
+    One row per scenario, before and after, and scored student, with the place taken and its cutoff if there is one.
+    """
+    scenarios = {"before": F.lit(True), "after": STANDARD_COARSENING.group() != OTHER_GROUP}
+    return placement.simulate_placements(load(spark, data_dir, "students"), scenarios)
+
+
 def district_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home districts compared by their students' scores and placements.
 
