@@ -6,7 +6,8 @@ No bucket is ever expanded into all its pairs, and none is capped:
 2. Each bucket's members are compared with its hub, the member that shares the most buckets with others. That
    joins nearly every family of near copies at a cost linear in its size.
 3. Where a bucket still spans several components, its members are matched across components by their rarest
-   shingles (the prefix and position filters of Xiao et al., 2008), which cannot miss a link.
+   shingles (the prefix and position filters of Xiao et al., 2008), which cannot miss a link. Where many sets
+   share such a shingle, they are tried as partners in growing waves, and what one wave joins the next leaves alone.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from choicespark.llm.text import version
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
 
+# About this many of the sets that share a shingle are partners in the first wave.
+_FIRST_WAVE = 64
+_WAVE_GROWTH = 8
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -45,8 +50,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     groups = connected_components(copies.union(hub_links)).toDF("doc_id", "group")
 
     unsettled = materialise(profiles.join(_in_divided_buckets(spokes, groups), "doc_id"))
-    bridges = _confirmed(_pairs_across_groups(unsettled, similarity), unsettled, similarity)
-    merged = connected_components(bridges.selectExpr("group_a AS a", "group_b AS b")).toDF("group", "component_id")
+    merged = _merge_groups(unsettled, similarity)
 
     grouped = _with_group(sketches.select("doc_id", "n_shingles"), groups).join(merged, "group", "left")
     labelled = grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "group").alias("component_id"))
@@ -55,10 +59,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; of rows equal in id and text, one."""
-    dropped = Lookup(near_duplicates(docs, similarity).where("NOT kept").select("doc_id").distinct(), "doc_id")
+    verdicts = materialise(near_duplicates(docs, similarity))
+    dropped = Lookup(verdicts.where("NOT kept").select("doc_id").distinct(), "doc_id")
     kept = dropped.attach(docs.select("doc_id", F.struct("*").alias("row")), "left_anti")
-    keyed = kept.withColumn("version", F.xxhash64("row.text"))
-    return first_per_key(keyed, ["doc_id", "version"], [F.xxhash64(F.to_json("row"))]).select("row.*")
+    if not verdicts.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
+        keyed = kept.withColumn("version", F.xxhash64("row.text"))
+        kept = first_per_key(keyed, ["doc_id", "version"], [F.xxhash64(F.to_json("row"))])
+    return kept.select("row.*")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -99,12 +106,24 @@ def _in_divided_buckets(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(materialise(divided), "bucket", "left_semi").select("doc_id", "group").distinct()
 
 
-def _pairs_across_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different groups that could be linked, judging by the rarest shingle they share.
+def _merge_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group`` and ``component_id`` of the groups that further links join."""
+    probes = _rarest_shingles(profiles, similarity)
+    merged = probes.selectExpr("`group`", "`group` AS component_id").limit(0)
+    for (wave,) in sorted(probes.select("wave").dropna().distinct().collect()):
+        current = probes.join(merged, "group", "left").withColumn("group", F.coalesce("component_id", "group"))
+        pairs = materialise(_pairs_across_groups(current, current.where(F.col("wave") == wave)).distinct())
+        if not pairs.isEmpty():
+            bridges = _confirmed(pairs, profiles, similarity).select("group_a", "group_b")
+            merged = connected_components(merged.union(bridges).toDF("a", "b")).toDF("group", "component_id")
+    return merged
+
+
+def _rarest_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with those of its shingles that can be the rarest one that it shares with a linked set.
 
     Two sets have at most the shingles from that one on in common. This limits the size of a set's partner: its
-    ``reach`` at that shingle. A set is first held against the best case of a whole group, so a large family costs
-    the sets around it one comparison each.
+    ``reach`` at that shingle. A set that reaches its own size can be the smaller one of a pair, in some ``wave``.
     """
     top, bottom = similarity.ratio
     entries = profiles.select(
@@ -112,19 +131,30 @@ def _pairs_across_groups(profiles: DataFrame, similarity: Similarity) -> DataFra
     )
     frequencies = materialise(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    probes = materialise(
+    place_in_line = F.col("count") * (F.hash("doc_id") / 2**32 + 0.5)
+    wave = F.ceil(F.log(float(_WAVE_GROWTH), F.greatest(F.lit(1), place_in_line / _FIRST_WAVE)))
+    return materialise(
         entries.join(frequencies, "shingle")
         .withColumn("left", F.row_number().over(commonest_first).cast("long"))
         .where(f"{bottom} * left >= {top}L * size")
-        .selectExpr("shingle", "doc_id", "`group`", "size", f"{top + bottom} * left div {top} - size AS reach")
+        .withColumn("reach", F.expr(f"{top + bottom} * left div {top} - size"))
+        .select("shingle", "doc_id", "group", "size", "reach", F.when(F.expr("reach >= size"), wave).alias("wave"))
     )
-    # The smaller set of a pair must be able to reach its own size.
-    targets = probes.where("reach >= size").toDF("shingle", "b", "group_b", "size_b", "reach_b")
+
+
+def _pairs_across_groups(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs from different groups that are within each other's reach at some shingle.
+
+    A set is first held against the best case of a whole group, so a large family costs the sets around it one
+    comparison each.
+    """
+    targets = partners.select("shingle", "doc_id", "group", "size", "reach")
+    targets = targets.toDF("shingle", "b", "group_b", "size_b", "reach_b")
     best_cases = targets.groupBy("shingle", "group_b").agg(
         F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
     )
     within_reach = "size_b <= least(size, reach) AND size <= reach_b"
     hopeful = probes.join(materialise(best_cases), "shingle").where(f"`group` != group_b AND {within_reach}")
     pairs = hopeful.drop("size_b", "reach_b").join(targets, ["shingle", "group_b"])
-    once = f"{within_reach} AND (size_b < size OR b < doc_id)"
+    once = f"{within_reach} AND (size_b < size OR hash(b) <= hash(doc_id))"
     return pairs.where(once).selectExpr("doc_id AS a", "b", "`group` AS group_a", "group_b")

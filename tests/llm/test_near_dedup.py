@@ -6,7 +6,7 @@ import string
 import numpy as np
 
 from choicespark.frames import small_table
-from choicespark.llm import jobs
+from choicespark.llm import jobs, near_dedup
 from choicespark.llm.batches import mix
 from choicespark.llm.components import connected_components
 from choicespark.llm.minhash import BATCH_HASHES, Similarity, min_hashes, profile
@@ -64,6 +64,22 @@ def test_a_large_family_chains_and_the_exact_threshold(spark):
     same_rows(near_duplicates(documents(spark, rows), Similarity(4)).collect(), brute_force(rows, 4))
 
 
+def test_a_family_without_its_original_is_joined_without_trying_all_pairs(spark, monkeypatch):
+    rng, size = random.Random(4), 1500
+    base = words(prose(rng, 100))
+    edits = [set(rng.sample(range(5, 95), 1 + number % 2)) for number in range(size)]
+    rows = [(n, " ".join(f"own{n}" if i in edits[n] else word for i, word in enumerate(base))) for n in range(size)]
+    tried, confirmed = [], near_dedup._confirmed
+
+    def counting(pairs, *others):
+        tried.append(pairs.distinct().count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    same_rows(near_duplicates(documents(spark, rows)).collect(), brute_force(rows, 5))
+    assert sum(tried) < size**2 / 20
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(2), 100_000)
     rows = [*ODD_ROWS, (1, long_text), (2, "start " + long_text), (3, "LONELY"), (4, "É b"), (5, "é b"), (6, "é\tB")]
