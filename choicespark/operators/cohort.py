@@ -9,48 +9,54 @@ from pyspark.sql import functions as F
 
 from choicespark.functions.ranked_lists import UNPLACED, Rule
 from choicespark.operators.admissions import CHOICE, with_admitted_choice
-from choicespark.operators.applications import applications, school_admissions
+from choicespark.operators.applications import applications
 from choicespark.operators.demand import home_district_applicants
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import accumulate_by_score, number_rows
-from choicespark.workspace import checkpoint_and_measure
+from choicespark.session import side_by_side
+from choicespark.workspace import checkpoint, checkpoint_and_measure
 
 
 def summary(students: DataFrame, schools: DataFrame) -> DataFrame:
     """One row of headline figures: what was listed, who applied near home, and who was admitted."""
-    named_schools = schools.groupBy("schoolcode").agg(F.expr("bool_and(schoolname IS NOT NULL) AS named"))
-    per_program = (
-        applications(students)
-        .where("program <> ''")
-        .select(*CHOICE)
-        .distinct()
-        .groupBy("program")
-        .agg(F.count("schoolcode").alias("n_choices"))
+    admitted = "FILTER (WHERE slot = rankplace AND schoolcode IS NOT NULL)"
+    listed = applications(students).groupBy(*CHOICE)
+    listed = listed.agg(
+        F.expr("count_if(slot = 1) AS n_students"),
+        F.expr(f"count(*) {admitted} AS size"),
+        F.expr(f"count(score) {admitted} AS n_scored"),
+        F.expr(f"min(score) {admitted} AS cutoff"),
+        F.expr(f"sum(double(score)) {admitted} AS total"),
+    )
+    per_choice, near_home = side_by_side(
+        students.sparkSession, [lambda: checkpoint(listed), lambda: home_district_applicants(students, schools)]
     )
+    named_schools = schools.groupBy("schoolcode").agg(F.expr("bool_and(schoolname IS NOT NULL) AS named"))
+    per_program = per_choice.where("program <> ''").groupBy("program").agg(F.count("schoolcode").alias("n_choices"))
     parts = [
-        students.selectExpr("count(*) AS n_students"),
+        per_choice.selectExpr("coalesce(sum(n_students), 0) AS n_students"),
         named_schools.selectExpr("count_if(named) AS n_schools"),
         per_program.selectExpr("count(*) AS n_programs", "coalesce(sum(n_choices), 0) AS n_choices"),
-        home_district_applicants(students, schools).selectExpr("count(*) AS n_home_applicants"),
-        overall_intake(students),
+        near_home.selectExpr("count(*) AS n_home_applicants"),
+        _overall_intake(per_choice),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
-def overall_intake(students: DataFrame) -> DataFrame:
+def _overall_intake(per_choice: DataFrame) -> DataFrame:
     """One row: students admitted, the lowest cutoff and the unweighted mean of the schools' qualities.
 
     One unscored admission makes the last two null, so both are also given over scored students only.
     """
     per_school = (
-        school_admissions(students)
+        per_choice.where("size > 0")
         .groupBy("schoolcode")
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr("count(score) = count(*) AS all_scored"),
-            F.expr("min(score) AS cutoff"),
-            F.expr("avg(score) AS quality"),
+            F.expr("sum(size) AS size"),
+            F.expr("sum(n_scored) = sum(size) AS all_scored"),
+            F.expr("min(cutoff) AS cutoff"),
+            F.expr("try_divide(sum(total), sum(n_scored)) AS quality"),
         )
     )
     return per_school.selectExpr(
