@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from choicespark.session import build_session
 
 _FOLDER_HELP = {
     "out_dir": "folder for what the job stores",
-    "model_dir": "output folder of a fit whose coefficients to use, instead of the table mnl_coefs",
+    "model_dir": "output folder of a fit whose coefficients to use, instead of the supplied table",
 }
 
 
@@ -24,17 +25,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in ``choicespark.plans``."""
     found = {}
     for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module_info.name.endswith("_sql"):
-            continue
-        module = importlib.import_module(module_info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
+        if not module_info.name.endswith("_sql"):
+            found |= jobs_in(importlib.import_module(module_info.name))
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the arguments name, out of those ``offered``; by default out of all ``jobs``."""
+    arguments = vars(_parser(offered or jobs()).parse_args(argv))
     job, master, save, show = (arguments.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("choicespark").setLevel(logging.INFO)
@@ -47,11 +51,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each parameter of the job that has a default."""
-    parser = argparse.ArgumentParser(prog="choicespark", description="Admissions analytics and choice models on Spark.")
+    parser = argparse.ArgumentParser(prog="choicespark", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
