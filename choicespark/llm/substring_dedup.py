@@ -8,7 +8,8 @@ Shuffling every window of words would move several times the corpus. Instead:
 3. The confirmed windows are cut out of their texts.
 
 In both shuffles a batch first settles what it can by itself and sends each key once, so a passage that stands in
-a third of all documents weighs one row per batch.
+a third of all documents weighs one row per batch. Batches are cut from sorted rows, so a repeated task sends the
+same rows again.
 """
 
 from __future__ import annotations
@@ -47,13 +48,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def with_spans(spans: DataFrame) -> DataFrame:
         same_row = F.expr("doc_id <=> of_doc AND version <=> of_version")
-        return texts.join(spans.toDF("of_doc", "of_version", "spans"), same_row, "left").drop("of_doc", "of_version")
+        renamed = spans.toDF("of_doc", "of_version", "spans")
+        return texts.join(renamed.hint("merge"), same_row, "left").drop("of_doc", "of_version")
 
     def per_document(rows: DataFrame) -> DataFrame:
         return rows.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans"))
 
     row = "doc_id long, version int, known boolean, key long"
-    anchored = texts.mapInArrow(partial(_anchor_rows, window=window), f"{row}, span long")
+    in_order = texts.sortWithinPartitions("doc_id", "version")
+    anchored = in_order.mapInArrow(partial(_anchor_rows, window=window), f"{row}, span long")
     shared = anchored.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
     suspects = with_spans(materialise(per_document(shared)))
 

@@ -59,7 +59,9 @@ def write_warc(
                     size, count = size + stream.write(record), count + 1
             yield pa.record_batch({"path": [path], "n_records": [count], "n_bytes": [size]})
 
-    records = _with_originals(pages, min_revisit_bytes).select(_record(date).alias("record"))
+    # In a fixed order, a repeated task writes the very same files.
+    ordered = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "record_id")
+    records = ordered.select(_record(date).alias("record"))
     return materialise(records.mapInArrow(write, "path string, n_records long, n_bytes long"))
 
 
