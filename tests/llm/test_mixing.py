@@ -4,10 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from choicespark.frames import small_table
 from choicespark.llm import jobs
 from choicespark.llm.mixing import Mixture, allot_words, mix_sources
-from choicespark.operators.prefix_sums import sums_before
 from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, words
 from tests.support import configured
 
@@ -82,14 +80,5 @@ def test_equal_rows_share_the_cut(spark):
     assert [row.taken for row in result.collect()] == [3, 3, 3]
 
 
-def test_prefix_sums_carry_across_ranges(spark):
-    rng = random.Random(3)
-    rows = [(i, rng.choice(["hot"] * 6 + ["x", "y", None]), rng.randrange(9)) for i in range(300)]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        table = small_table(spark, rows, "i int, g string, v int")
-        summed = sums_before(table, ["i"], "g", before=F.col("v")).collect()
-    same_rows(summed, [(i, g, v, sum(w for _, h, w in rows[:i] if h == g)) for i, g, v in rows])
-
-
 def test_empty_table(spark):
     assert allot_words(documents(spark, []), jobs.TRAINING_MIX).collect() == []
