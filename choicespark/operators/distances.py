@@ -31,7 +31,7 @@ class Atlas:
 
         An unknown school or district gives nulls and never drops a row.
         """
-        return self._sites.attach(self._homes.attach(rows)).withColumn("distance", miles_from_home())
+        return self._homes.attach(self._sites.attach(rows)).withColumn("distance", miles_from_home())
 
 
 def application_distance(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
