@@ -7,43 +7,40 @@ from pyspark.sql import functions as F
 
 from choicespark.llm.scratch import materialise
 
+# These many steps merge towards the smallest node, which ends most graphs. Later ones merge towards a node drawn by
+# hash, so that even a chain of rising ids shrinks by a constant factor each time.
+_PLAIN_STEPS = 2
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, step: int = 0) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every end of a link (``a``, ``b``), a != b.
 
-    Each step shuffles the nodes' priorities and merges all nodes that see the same first node within two links.
-    A star vanishes in one step and a chain shrinks by a constant factor. A node with very many links costs only
-    partial aggregates and joins that Spark can split.
+    Each step merges all nodes that see the same first node within two links, so a star vanishes at once. A node
+    with very many links costs only partial aggregates and joins that Spark can split.
     """
-    steps = []
-    edges = materialise(_simple(links))
-    while not edges.isEmpty():
-        merged = _merge_neighbourhoods(edges, seed=len(steps))
-        steps.append(merged)
-        for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
-        edges = materialise(_simple(edges))
-    if not steps:
+    edges = materialise(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    if edges.isEmpty():
         return edges.toDF("node", "component")
 
-    labels = steps.pop()
-    for merged in reversed(steps):
-        later = labels.toDF("label", "final")
-        labels = materialise(merged.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label"))
-    smallest = materialise(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return materialise(labels.join(smallest, "label").select("node", "component"))
-
-
-def _simple(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    merged = _merge_neighbourhoods(edges, step)
+    for end in ("a", "b"):
+        edges = edges.join(merged.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
+    later = connected_components(edges, step + 1).toDF("label", "component")
+    if later.isEmpty():
+        return merged.toDF("node", "component")
+    return materialise(merged.join(later, "label", "left").selectExpr("node", "nvl(component, label) AS component"))
 
 
-def _merge_neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the first node, in hashed order, that lies within two links of it."""
+def _merge_neighbourhoods(edges: DataFrame, step: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of its merged node. The smallest node of a component labels itself."""
 
     def first(column: str) -> Column:
-        return F.min_by(column, F.xxhash64(F.lit(seed), column)).alias("label")
+        return F.min_by(column, column if step < _PLAIN_STEPS else F.xxhash64(F.lit(step), column)).alias("label")
 
     arcs = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
     nearby = materialise(arcs.groupBy("node").agg(first("other")))
-    return materialise(arcs.join(nearby.toDF("other", "label"), "other").groupBy("node").agg(first("label")))
+    merged = materialise(arcs.join(nearby.toDF("other", "label"), "other").groupBy("node").agg(first("label")))
+    if step < _PLAIN_STEPS:
+        return merged
+    smallest = materialise(merged.groupBy("label").agg(F.min("node").alias("smallest")))
+    return materialise(merged.join(smallest, "label").selectExpr("node", "smallest AS label"))

@@ -12,6 +12,8 @@ No bucket is ever expanded into all its pairs, and none is capped:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,12 +112,17 @@ def _merge_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """``group`` and ``component_id`` of the groups that further links join."""
     probes = _rarest_shingles(profiles, similarity)
     merged = probes.selectExpr("`group`", "`group` AS component_id").limit(0)
-    for (wave,) in sorted(probes.select("wave").dropna().distinct().collect()):
+    waves = sorted(wave for (wave,) in probes.select("wave").dropna().distinct().collect())
+    waiting = []
+    for wave in waves:
         current = probes.join(merged, "group", "left").withColumn("group", F.coalesce("component_id", "group"))
-        pairs = materialise(_pairs_across_groups(current, current.where(F.col("wave") == wave)).distinct())
-        if not pairs.isEmpty():
+        waiting.append(materialise(_pairs_across_groups(current, current.where(F.col("wave") == wave)).distinct()))
+        pairs = reduce(DataFrame.union, waiting)
+        # While pairs are fewer than documents, merging now would save the next wave little.
+        if wave == waves[-1] or pairs.count() > profiles.count():
             bridges = _confirmed(pairs, profiles, similarity).select("group_a", "group_b")
             merged = connected_components(merged.union(bridges).toDF("a", "b")).toDF("group", "component_id")
+            waiting = []
     return merged
 
 

@@ -116,7 +116,7 @@ def test_hash_functions_agree_as_often_and_as_independently_as_theory_says():
 
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(3)
-    chain = rng.sample(range(1000), 60)
+    chain = [*rng.sample(range(1000), 60), *range(1000, 1040)]
     links = [*zip(chain, chain[1:]), *((5000, 2000 + i) for i in range(300)), (-1, -2), (-2, -1)]
     found = connected_components(small_table(spark, links, "a long, b long")).collect()
     assert dict(found) == components(set(itertools.chain(*links)), links)
