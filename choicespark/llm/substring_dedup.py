@@ -28,8 +28,9 @@ from choicespark.llm.scratch import materialise
 from choicespark.llm.text import version
 
 _BATCH_BYTES = 2 << 20
-# A span of consecutive windows is one number: its first window, and its length in these low bits.
-_LENGTH_BITS = 32
+# A span of consecutive windows is one number: its first window in these low bits, and how many more follow.
+_PLACE_BITS = 32
+_SPANS = pa.list_(pa.int64())
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 
 
@@ -60,11 +61,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = anchored.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
     suspects = with_spans(materialise(per_document(shared)))
 
-    windows = suspects.mapInArrow(partial(_window_rows, window=window), f"{row}, check long, spans array<long>")
+    fingerprinted = f"{row}, check long, span long, more array<long>"
+    windows = suspects.mapInArrow(partial(_window_rows, window=window), fingerprinted)
     repeats = (
         windows.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("key", "check")))
         .where("known OR doc_id > earliest")
-        .select("doc_id", "version", F.explode("spans").alias("span"))
+        .selectExpr("doc_id", "version", "explode(concat(array(span), coalesce(more, array()))) AS span")
     )
     return with_spans(per_document(repeats)).mapInArrow(partial(_cut, window=window), _RESULT)
 
@@ -110,16 +112,19 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
         later = np.sort(order[is_later])
         owner, spans = _joined_spans(doc[later], places[later], np.ones(len(later), np.int64))
-        alone = pa.ListArray.from_arrays(np.arange(len(spans) + 1, dtype=np.int32), spans)
-        yield _rows(batch, owner, True, _scattered(batch, owner, spans), check=spans, spans=alone)
+        keys_of_own = _scattered(batch, owner, spans)
+        yield _rows(batch, owner, True, keys_of_own, check=0 * spans, span=spans, more=pa.nulls(len(spans), _SPANS))
 
         earliest = order[~is_later]
         first = group_starts(keys[earliest], checks[earliest], doc[earliest])
-        spans = pa.ListArray.from_arrays(np.append(first, len(earliest)).astype(np.int32), _pack(places[earliest], 1))
+        bounds = np.append(first, len(earliest)) - np.arange(len(first) + 1)
+        others = _pack(places[np.delete(earliest, first)], 1)
+        more = pa.ListArray.from_arrays(bounds.astype(np.int32), others, mask=pa.array(np.diff(bounds) == 0))
         # Rows in text order compress better in the shuffle than rows in the order of their keys.
         in_text_order = np.argsort(earliest[first])
-        sent, spans = earliest[first][in_text_order], spans.take(in_text_order)
-        yield _rows(batch, doc[sent], False, keys[sent], check=checks[sent].view(np.int64), spans=spans)
+        sent, more = earliest[first][in_text_order], more.take(in_text_order)
+        check, span = checks[sent].view(np.int64), _pack(places[sent], 1)
+        yield _rows(batch, doc[sent], False, keys[sent], check=check, span=span, more=more)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -165,11 +170,12 @@ def _scattered(batch: pa.RecordBatch, doc: np.ndarray, spans: np.ndarray) -> np.
 
 
 def _pack(places: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    return places << _LENGTH_BITS | lengths
+    return (lengths - 1) << _PLACE_BITS | places
 
 
 def _unpack(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(spans, 1 << _LENGTH_BITS)
+    following, places = np.divmod(spans, 1 << _PLACE_BITS)
+    return places, following + 1
 
 
 def _joined_spans(doc: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
