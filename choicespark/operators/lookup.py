@@ -36,6 +36,7 @@ class Lookup:
         self.table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table)))
         self._rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_empty = measured["size"] is None
         self.is_broadcast = (measured["size"] or 0) <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
