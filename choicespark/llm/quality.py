@@ -6,6 +6,7 @@ Each pool of documents therefore gets a robust estimate of its own. All of it ru
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from choicespark.llm.robust import chi_square_quantile, fit_mcd
 from choicespark.llm.scratch import materialise
 from choicespark.llm.selection import without
-from choicespark.llm.text import WORD, below, bind, or_empty, words
+from choicespark.llm.text import WORD, bind, or_empty, words
 from choicespark.operators.lookup import Lookup
 
 REPEAT_WINDOW = 5
@@ -121,24 +122,47 @@ def _version() -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window that occurs twice or more, in O(n log n) steps."""
+    """How many words lie in a window that occurs twice or more, in O(n log n) steps.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry.text == F.get(ordered, i - 1).text) | (entry.text == F.get(ordered, i + 1).text)
+    Windows are compared word for word, but only those that a hash cannot already tell from all others.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(found, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, i - 1)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(bind(ordered, repeated_starts), covered))
+    repeated = _with_twins(F.transform(_suspect_windows(found), spelt_out), lambda window: window.text)
+    return bind(F.sort_array(repeated.start), covered)
+
+
+def _suspect_windows(found: Column) -> Column:
+    """The starts of the windows whose first two and last two words hash like those of another window."""
+    n_windows = F.greatest(F.size(found) - REPEAT_WINDOW + 1, F.lit(0))
+
+    def hashed_with(values: Column, distance: int) -> Column:
+        return F.zip_with(values, F.slice(values, distance + 1, F.size(values)), lambda a, b: F.xxhash64(a, b))
+
+    def suspects(hashes: Column) -> Column:
+        # Half the hash and the start make one number, which sorts far faster than a struct.
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        twins = _with_twins(tagged, lambda value: F.shiftright(value, 32))
+        starts = F.transform(twins, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+        return F.when(F.size(F.array_distinct(hashes)) < n_windows, starts).otherwise(F.array())
+
+    windows = bind(hashed_with(found, 1), lambda pairs: hashed_with(pairs, REPEAT_WINDOW - 2))
+    return bind(F.slice(windows, 1, n_windows), suspects)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another has too. The key must be what they sort by first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(found, start + 1, REPEAT_WINDOW))
+        return F.filter(ordered, has_twin)
 
-    return bind(F.transform(below(F.size(found) - REPEAT_WINDOW + 1), window), count)
+    return bind(F.sort_array(values), twins)
