@@ -77,7 +77,7 @@ class MultinomialModel:
         known = counts.join(self._labels, "alt", "left_semi")
         observed = known.selectExpr("score", "alt", "n AS observed", "0D AS expected")
         expected = self._softmax(_score_counts(known, "n")).selectExpr("score", "alt", "0L", "n * p")
-        band = F.expr(f"try_cast(floor(score / {band_width}) * {band_width} AS INT) AS score_band")
+        band = F.expr(f"floor(score / {band_width}) * {band_width} AS score_band")
         return (
             observed.union(expected)
             .groupBy(band, "alt")

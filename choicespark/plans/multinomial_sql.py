@@ -36,7 +36,7 @@ SELECT student_id, choice_rank, alt, p FROM students JOIN likeliest USING (score
 """
 
 MNL_CALIBRATION = f"""{_SCORED}
-SELECT TRY_CAST(floor(score / 50) * 50 AS INTEGER) AS score_band, scored.alt,
+SELECT CAST(floor(score / 50) * 50 AS BIGINT) AS score_band, scored.alt,
        count(*) FILTER (choosers.alt = scored.alt) AS observed, sum(p) AS expected
 FROM choosers JOIN scored USING (score)
 WHERE choosers.alt IN (SELECT alt FROM mnl_coefs) GROUP BY score_band, scored.alt

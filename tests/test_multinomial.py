@@ -286,3 +286,8 @@ def test_a_model_may_have_any_number_of_alternatives(spark):
     assert_rows(model.marginal_effects(students).selectExpr("count(*)", "max(effect)"), [(size, 0)])
     assert_rows(model.calibration(counts).selectExpr("sum(observed)", "sum(expected)"), [(1, 1)])
     assert_rows(model.shares_after_closing(students, "^1").selectExpr("count(*)", "sum(p_after)"), [(size, 1)])
+
+
+def test_the_lowest_score_has_a_band(spark):
+    model = MultinomialModel(frame(spark, "mnl_coefs", [("A", 0.0, 0.0)]))
+    assert_rows(model.calibration(counts_of(spark, [("A", -(2**31))])), [(-2_147_483_650, "A", 1, 1)])
