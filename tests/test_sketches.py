@@ -25,7 +25,8 @@ def assert_quantiles(estimated, exact_rows, quantiles, rank_error):
     for key, n, *estimates in rows:
         for quantile, estimate in zip(quantiles, estimates, strict=True):
             first, last = math.floor((quantile - rank_error) * n), math.ceil((quantile + rank_error) * n)
-            assert estimate in exact[key][max(first, 1) - 1 : last]
+            # On some processors the two engines' distances differ in the last bit.
+            assert pytest.approx(estimate, rel=1e-14) in exact[key][max(first, 1) - 1 : last]
 
 
 def test_school_score_quantiles(spark, tables):
