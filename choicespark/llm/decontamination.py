@@ -119,10 +119,16 @@ def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
     """Replace ``text`` by its ``length`` in tokens and its windows: position, tokens, template and join ``key``."""
     carried = [name for name in texts.columns if name != "text"]
 
+    def mark(cell: Column, token: Column) -> Column:
+        """A hash of a token's template, whose lowest bit says whether it is an ordinary word."""
+        return F.shiftleft(F.xxhash64(cell), 1) + (cell == token).cast("long")
+
     def pieces(text: Column) -> Column:
         def piece(start: Column) -> Column:
-            parts = (F.slice(text[name], start + 1, _PIECE_TOKENS + overlap.window - 1).alias(name) for name in _PARTS)
-            return F.struct(start.alias("start"), F.size(text.tokens).alias("length"), *parts)
+            tokens, template = (F.slice(text[name], start + 1, _PIECE_TOKENS + overlap.window - 1) for name in _PARTS)
+            parts = {"tokens": tokens, "template": template, "marks": F.zip_with(template, tokens, mark)}
+            parts |= {"start": start, "length": F.size(text.tokens)}
+            return F.struct(*(value.alias(name) for name, value in parts.items()))
 
         return F.transform(below(F.size(text.tokens), _PIECE_TOKENS), piece)
 
@@ -132,9 +138,10 @@ def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
         .withColumn("width", F.explode(widths))
         .withColumn("place", F.explode(places))
     )
-    plain = (f"if({k} < width AND tokens[place + {k}] = template[place + {k}], 1, 0)" for k in range(overlap.window))
+    marks = [F.expr(f"if({k} < width, marks[place + {k}], 0)") for k in range(overlap.window)]
+    is_telling = sum(each.bitwiseAND(1) for each in marks) >= overlap.min_plain_words
     tokens, template = (F.slice(name, F.col("place") + 1, F.col("width")) for name in _PARTS)
-    key = F.xxhash64(F.when(F.expr(" + ".join(plain)) >= overlap.min_plain_words, template).otherwise(tokens))
+    key = F.when(is_telling, F.xxhash64(*marks)).otherwise(F.xxhash64(tokens))
     window = {"position": F.expr("start + place"), "tokens": tokens, "template": template, "key": key}
     return rows.select(*carried, "length", *(value.alias(name) for name, value in window.items()))
 

@@ -40,6 +40,8 @@ _NO_NAME = "|".join(word.capitalize() for word in SENTENCE_OPENERS + NUMBER_WORD
 _NAME_WORD = rf"(?=\p{{Lu}})(?!(?:{_NO_NAME})\b)\p{{Lu}}[\p{{Ll}}\p{{M}}]++(?!\p{{L}})"
 # A name of up to three words, a word, a number with its separators, or the sign of a unit. All else is skipped.
 _TOKEN = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|[\p{{L}}\p{{M}}]+|[0-9](?:[0-9.,]*[0-9])?|\p{{N}}+|[$€£¥%°]"
+# Stepping over the commonest gaps spares the search a failed attempt at each of their characters.
+_NEXT_TOKEN = rf"[ .,]?+ ?+({_TOKEN})"
 
 
 def canonicalise(text: Column | str) -> Column:
@@ -48,7 +50,8 @@ def canonicalise(text: Column | str) -> Column:
     def placeholder(written: Column, token: Column) -> Column:
         is_name = (written != token) & ~token.isin(SENTENCE_OPENERS) & (written != F.upper(written))
         return (
-            F.when((token >= "0") & (token < ":") | token.isin(NUMBER_WORDS), NUMBER)
+            F.when((written == token) & (token >= ":") & ~token.isin(NUMBER_WORDS + UNITS), token)
+            .when((token >= "0") & (token < ":") | token.isin(NUMBER_WORDS), NUMBER)
             .when(token.isin(UNITS), UNIT)
             .when(is_name, NAME)
             .otherwise(token)
@@ -60,4 +63,4 @@ def canonicalise(text: Column | str) -> Column:
             lambda tokens: F.struct(tokens.alias("tokens"), F.zip_with(written, tokens, placeholder).alias("template")),
         )
 
-    return bind(F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0), both)
+    return bind(F.regexp_extract_all(or_empty(text), F.lit(_NEXT_TOKEN), 1), both)
