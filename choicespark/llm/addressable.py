@@ -16,7 +16,7 @@ All numbers are little-endian. A file holds, in this order:
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -30,14 +30,15 @@ _CHUNK_BITS = 8
 _BLOCK_BITS = 512
 
 
-def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) -> Iterator[bytes]:
-    """The parts of the file for consecutive documents of the given lengths."""
-    counts = np.bincount(tokens)
+def encode_shard(doc_ids: pa.Array, lengths: np.ndarray, tokens: Sequence[np.ndarray]) -> Iterator[bytes]:
+    """The parts of the file for consecutive documents of the given lengths, whose tokens come in several pieces."""
+    highest = max(int(piece.max()) for piece in tokens)
+    counts = sum(np.bincount(piece, minlength=highest + 1) for piece in tokens)
     ids = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    code_of = np.zeros(len(counts), np.uint32)
+    code_of = np.zeros(len(counts), np.min_scalar_type(len(ids)))
     code_of[ids] = np.arange(len(ids))
 
-    codes, level_lengths, levels = code_of[tokens], [], []
+    codes, level_lengths, levels = np.concatenate([code_of[piece] for piece in tokens]), [], []
     while True:
         level_lengths.append(len(codes))
         levels.append(codes.astype(np.uint8))

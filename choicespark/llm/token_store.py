@@ -43,11 +43,11 @@ def write_tokens(
         encoded = _encode(batches, vocabulary, end_id, shard_tokens)
         for number, pieces in groupby(encoded, key=lambda piece: piece[0]):
             _, doc_ids, lengths, tokens = zip(*pieces)
-            lengths, tokens = np.concatenate(lengths), np.concatenate(tokens)
+            lengths = np.concatenate(lengths)
             name = f"tokens-{TaskContext.get().partitionId():010d}-{number:010d}.dac"
             with publish(f"{folder}/{name}") as stream:
                 stream.writelines(encode_shard(pa.concat_arrays(doc_ids), lengths, tokens))
-            yield pa.record_batch({"file": [name], "n_tokens": [len(tokens)], "n_docs": [len(lengths)]})
+            yield pa.record_batch({"file": [name], "n_tokens": [lengths.sum()], "n_docs": [len(lengths)]})
 
     order = [F.asc_nulls_last("doc_id"), "version"]
     ordered = docs.select(F.col("doc_id").cast("long"), version(), "text").repartitionByRange(*order)

@@ -103,7 +103,7 @@ def test_odd_rows_over_many_shards_and_random_access(spark, tmp_path, odd_rows,
 def test_any_token_of_a_shard_is_read_with_a_few_bytes(distinct):
     rng = np.random.default_rng(distinct)
     tokens = rng.permutation(np.append(np.arange(distinct), rng.zipf(1.3, 50_000) % distinct)).astype(np.uint32)
-    data = b"".join(encode_shard(pa.array([7], pa.int64()), np.array([len(tokens)]), tokens))
+    data = b"".join(encode_shard(pa.array([7], pa.int64()), np.array([len(tokens)]), np.array_split(tokens, 3)))
 
     class CountingFile:
         bytes_read = 0
