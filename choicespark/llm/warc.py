@@ -163,6 +163,7 @@ def _record(date: str) -> Column:
         "WARC-Profile": F.when(revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
+        "WARC-Refers-To-Date": F.when(revisit, date),
         "Page-ID": F.col("page_id"),
         "Refers-To-Page-ID": F.col("original.page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
