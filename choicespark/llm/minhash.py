@@ -128,7 +128,7 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(compute, "doc_id long, version int, signature array<long>, shingles array<long>")
+    return texts.mapInArrow(compute, "doc_id long, version long, signature array<long>, shingles array<long>")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -118,7 +118,7 @@ def _pool(*columns: str) -> Column:
 
 def _version() -> Column:
     """Tells apart rows that share an id and could be judged differently."""
-    return F.hash("text", _pool("lang", "source")).alias("version")
+    return F.xxhash64("text", _pool("lang", "source")).alias("version")
 
 
 def _repeated_words(found: Column) -> Column:

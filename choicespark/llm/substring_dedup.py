@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def per_document(rows: DataFrame) -> DataFrame:
         return rows.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans"))
 
-    row = "doc_id long, version int, known boolean, key long"
+    row = "doc_id long, version long, known boolean, key long"
     in_order = texts.sortWithinPartitions("doc_id", "version")
     anchored = in_order.mapInArrow(partial(_anchor_rows, window=window), f"{row}, span long")
     shared = anchored.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")

@@ -22,8 +22,8 @@ def words(text: Column | str) -> Column:
 
 
 def version() -> Column:
-    """A hash of ``text``, which tells apart rows that share a ``doc_id``."""
-    return F.hash("text").alias("version")
+    """A 64-bit hash of ``text``, which tells apart rows that share a ``doc_id`` or have none."""
+    return F.xxhash64("text").alias("version")
 
 
 def below(count: Column, step: int = 1) -> Column:
