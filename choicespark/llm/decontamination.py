@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from choicespark.llm.bloom import possible_matches
+from choicespark.llm.scratch import materialise
 from choicespark.llm.selection import without
 from choicespark.llm.templates import NAME, canonicalise
 from choicespark.llm.text import below, bind, version
@@ -52,7 +54,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     widths = sorted(row[0] for row in index.table.select(F.size("template")).distinct().collect())
 
     windows = _windows(docs.select("doc_id", version(), "text"), F.lit(widths).cast("array<int>"), overlap)
-    hits = index.attach(windows.drop("template", "length"), "inner").repartition("doc_id", "version")
+    hits = _hits(windows.drop("template", "length"), index).repartition("doc_id", "version")
     item = ["doc_id", "version", "item_id", "spelling", "item_length"]
 
     def covered(positions: Column) -> Column:
@@ -146,6 +148,17 @@ def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
     return rows.select(*carried, "length", *(value.alias(name) for name, value in window.items()))
 
 
+def _hits(windows: DataFrame, index: Lookup) -> DataFrame:
+    """Each window of the corpus with the items' windows that have its key.
+
+    All windows together are many times the size of the corpus. If the index is too large to broadcast, only
+    those that pass its Bloom filter are therefore shuffled to it.
+    """
+    if not index.is_broadcast:
+        windows = materialise(possible_matches(windows, index.table, "key"))
+    return index.attach(windows, "inner")
+
+
 def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
     """Per item and place in a document: the item's positions ``matched`` and ``unchanged``, and slot ``conflicts``."""
     cells = hits.selectExpr(
