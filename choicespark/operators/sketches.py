@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import all_finite
@@ -16,10 +16,8 @@ from choicespark.workspace import checkpoint_and_measure
 
 # 2^14 HyperLogLog buckets give a relative standard error of 0.8%.
 _HLL_BITS = 14
-# Quantile sketches are off by at most 1 / _QUANTILE_ACCURACY in rank.
-_QUANTILE_ACCURACY = 4_000
-# They can be merged in one step only, so no more than this many tasks build them, however large the input.
-_MAX_QUANTILE_TASKS = 10_000
+# A KLL quantile sketch of this size is off by less than 0.04% in rank, 99 times out of 100.
+_KLL_SIZE = 8192
 # Every task holds a sketch of a frequent key. They are merged in this many groups before the final merge.
 _MERGE_GROUPS = 128
 
@@ -51,9 +49,15 @@ def district_choice_counts(students: DataFrame) -> DataFrame:
 
 
 def school_score_quantiles(students: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
-    """Estimated percentiles of each school's admitted scores; every estimate is one of those scores."""
-    admitted = school_admissions(students.where("score IS NOT NULL"))
-    return _percentiles(admitted, "schoolcode", "score", percents).withColumnRenamed("n", "n_scored")
+    """Percentiles of each school's admitted scores; each is one of those scores.
+
+    Scores take few values, so a school's counts per score are smaller than a sketch would be, and exact as well.
+    """
+    per_score = school_admissions(students.where("score IS NOT NULL")).groupBy("schoolcode", "score").count()
+    school = Window.partitionBy("schoolcode")
+    totals = {"so_far": F.sum("count").over(school.orderBy("score")), "n_scored": F.sum("count").over(school)}
+    reached = (f"min(if(100 * so_far >= {percent} * n_scored, score, NULL)) AS p{percent}" for percent in percents)
+    return per_score.withColumns(totals).groupBy("schoolcode", "n_scored").agg(*map(F.expr, reached))
 
 
 def distance_quantiles(
@@ -61,7 +65,15 @@ def distance_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of the home-to-school distance of the applications in each slot."""
     located = Atlas(schools, districts).locate(applications(students, Rule.HAS_SCHOOL))
-    return _percentiles(located.where(all_finite("distance")), "slot", "distance", percents)
+    merged = (
+        _in_merge_groups(located.where(all_finite("distance")).select("slot", "distance"))
+        .groupBy("slot", "merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"kll_sketch_agg_double(distance, {_KLL_SIZE}) AS sketch"))
+        .groupBy("slot")
+        .agg(F.sum("n").alias("n"), F.expr(f"kll_merge_agg_double(sketch, {_KLL_SIZE}) AS sketch"))
+    )
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}" for percent in percents)
+    return merged.selectExpr("slot", "n", *estimates)
 
 
 def popular_choices(students: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -100,10 +112,3 @@ def _sketch(values: Sequence[str]) -> str:
     """SQL for one distinct-count sketch over several values per row, without unfolding the rows."""
     first = f"hll_sketch_agg({values[0]}, {_HLL_BITS})"
     return first if len(values) == 1 else f"hll_union({first}, {_sketch(values[1:])})"
-
-
-def _percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    groups = rows.coalesce(_MAX_QUANTILE_TASKS).groupBy(key)
-    sketched = groups.agg(F.count("*").alias("n"), estimates.alias("estimates"))
-    return sketched.selectExpr(key, "n", *(f"estimates[{i}] AS p{percent}" for i, percent in enumerate(percents)))
