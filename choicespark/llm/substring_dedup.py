@@ -7,9 +7,9 @@ Shuffling every window of words would move several times the corpus. Instead:
 2. The windows of shared anchors are verified by 128-bit fingerprints of their words.
 3. The confirmed windows are cut out of their texts.
 
-In both shuffles a batch first settles what it can by itself and sends each key once, so a passage that stands in
-a third of all documents weighs one row per batch. Batches are cut from sorted rows, so a repeated task sends the
-same rows again.
+In both shuffles a batch first settles what it can by itself and sends each key once, and a task remembers the
+frequent keys that it has sent. A passage that stands in a third of all documents thus weighs about one row per
+task, like a partial aggregate. Batches are cut from sorted rows, so a repeated task sends the same rows again.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from choicespark.llm.text import version
 _BATCH_BYTES = 2 << 20
 # A span of consecutive windows is one number: its first window in these low bits, and how many more follow.
 _PLACE_BITS = 32
+_REMEMBERED_KEYS = 1 << 18
+_NEVER = np.iinfo(np.int64).max
 _SPANS = pa.list_(pa.int64())
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 
@@ -71,8 +73,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_spans(per_document(repeats)).mapInArrow(partial(_cut, window=window), _RESULT)
 
 
+class _SentKeys:
+    """Frequent keys that a task has sent, in a table of fixed size. One that gets displaced is merely sent again."""
+
+    def __init__(self):
+        self._keys, self._checks = np.zeros((2, _REMEMBERED_KEYS), np.uint64)
+        self._doc_ids = np.full(_REMEMBERED_KEYS, _NEVER)
+
+    def sent_for(self, keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        """The doc_id with which each key was sent, or ``_NEVER``."""
+        slots = self._slots(keys)
+        found = np.flatnonzero(self._keys[slots] == keys)
+        found = found[self._checks[slots[found]] == checks[found]]
+        doc_ids = np.full(len(keys), _NEVER)
+        doc_ids[found] = self._doc_ids[slots[found]]
+        return doc_ids
+
+    def add(self, keys: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> None:
+        slots, kept = np.unique(self._slots(keys), return_index=True)
+        self._keys[slots], self._checks[slots], self._doc_ids[slots] = keys[kept], checks[kept], doc_ids[kept]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (len(self._keys) - 1)
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """One row per distinct anchor of a batch, and ``known`` rows for the windows whose anchor it has twice."""
+    """One row per distinct new anchor of a batch, and ``known`` rows for the windows whose anchor is seen to repeat."""
+    frequent = _SentKeys()
     for batch in by_text_size(batches, _BATCH_BYTES):
         batch = batch.filter(batch["doc_id"].is_valid())
         words, offsets = hash_words(batch["text"])
@@ -85,16 +112,20 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         keys, doc = keys[first], doc[first]
         places = starts[first] - offsets[doc]
         _, sent, group, uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        sent.sort()
+        is_new = frequent.sent_for(keys, keys) == _NEVER
+        sent = np.sort(sent[is_new[sent]])
         yield _rows(batch, doc[sent], False, keys[sent], span=_pack(places[sent], lengths[sent]))
 
-        twice = uses[group] > 1
+        twice = (uses[group] > 1) | ~is_new
+        repeated = sent[twice[sent]]
+        frequent.add(keys[repeated], keys[repeated], batch["doc_id"].to_numpy()[doc[repeated]])
         doc, spans = _joined_spans(doc[twice], places[twice], lengths[twice])
         yield _rows(batch, doc, True, _scattered(batch, doc, spans), span=spans)
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each distinct suspect window with its places in the batch's earliest document; ``known`` rows for the rest."""
+    """Each distinct new suspect window with its places in its earliest document; ``known`` rows for the rest."""
+    frequent = _SentKeys()
     for batch in by_text_size(batches, _BATCH_BYTES):
         batch = batch.filter(batch["spans"].is_valid()).sort_by([("doc_id", "ascending"), ("version", "ascending")])
         batch = batch.take(group_starts(batch["doc_id"].to_numpy(), batch["version"].to_numpy()))
@@ -108,7 +139,11 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
         order = np.lexsort((checks, keys))
         first = group_starts(keys[order], checks[order])
-        is_later = doc_ids[order] > np.repeat(doc_ids[order[first]], np.diff(first, append=len(order)))
+        heads, uses = order[first], np.diff(first, append=len(order))
+        sent_for = frequent.sent_for(keys[heads], checks[heads])
+        is_later = doc_ids[order] > np.repeat(np.minimum(doc_ids[heads], sent_for), uses)
+        repeated = heads[(uses > 1) & (doc_ids[heads] < sent_for)]
+        frequent.add(keys[repeated], checks[repeated], doc_ids[repeated])
 
         later = np.sort(order[is_later])
         owner, spans = _joined_spans(doc[later], places[later], np.ones(len(later), np.int64))

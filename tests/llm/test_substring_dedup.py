@@ -2,11 +2,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from choicespark.llm import jobs
+from choicespark.llm import jobs, substring_dedup
 from choicespark.llm.batches import mix
 from choicespark.llm.recompression import anchors
 from choicespark.llm.substring_dedup import remove_repeated_passages
@@ -53,6 +54,26 @@ def test_runs_periods_and_passages_at_the_limit(spark, window):
     check(spark, rows, window)
 
 
+@pytest.mark.parametrize("remembered", [4, 1024])
+def test_keys_remembered_between_batches_change_no_result(spark, monkeypatch, remembered):
+    monkeypatch.setattr(substring_dedup, "_BATCH_BYTES", 1000)
+    monkeypatch.setattr(substring_dedup, "_REMEMBERED_KEYS", remembered)
+    rng = random.Random(remembered)
+    passages = [prose(rng, 15) for _ in range(60)]
+    ids = [*range(250), 2**63 - 1, None]
+    drawn = rng.choices(passages, [1 / rank for rank in range(1, 61)], k=400)
+    check(spark, [(rng.choice(ids), f"{prose(rng, 3)} {passage} " * rng.randint(1, 2)) for passage in drawn], 13)
+
+
+@pytest.mark.parametrize("step", [substring_dedup._anchor_rows, substring_dedup._window_rows])
+def test_a_task_sends_the_keys_of_a_common_passage_once(step):
+    passage = prose(random.Random(0), 20)
+    columns = {"version": [0] * 5, "text": [passage] * 5, "spans": [list(range(8))] * 5}
+    batches = (pa.record_batch({"doc_id": list(range(first, first + 5))} | columns) for first in range(0, 200, 5))
+    sent = [row["key"] for batch in step(batches, 13) for row in batch.to_pylist() if not row["known"]]
+    assert 0 < len(sent) == len(set(sent))
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     long_text, shared = prose(rng, 350_000), prose(rng, 20)
