@@ -35,7 +35,7 @@ class Mixture:
     seed: int = 0
 
 
-def allot_words(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def allot_words(docs: DataFrame, mixture: Mixture, size: str | None = None) -> DataFrame:
     """For each row of ``docs`` (doc_id, text, source), the words that the mix takes from it.
 
     The result has doc_id, ``size`` in words, ``source_size``, the source's ``target``, ``taken`` (repeats counted)
@@ -43,8 +43,11 @@ def allot_words(docs: DataFrame, mixture: Mixture) -> DataFrame:
     source, and ids may be null. Rows equal in id, text and source are treated alike: if the cut falls among
     them they share it evenly, less than a word each being lost to rounding. Other columns are ignored, and an
     empty table gives an empty result.
+
+    ``size`` may name a column of whole numbers to count instead of words, such as a tokenizer's ``n_tokens``.
+    Targets and ``taken`` are then in that unit; a null or negative count is 0.
     """
-    sized = materialise(_sized(docs, mixture))
+    sized = materialise(_sized(docs, mixture, size=size))
     return _allotted(sized, _cuts(sized, mixture)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -88,9 +91,10 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.select("source", "source_size", F.least("cap", level * F.col("weight")).alias("target"))
 
 
-def _sized(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
+def _sized(docs: DataFrame, mixture: Mixture, *carried: Column, size: str | None = None) -> DataFrame:
     key = F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("key")
-    return docs.select("doc_id", "source", key, F.size(words("text")).cast("long").alias("size"), *carried)
+    count = F.greatest(size, F.lit(0)) if size else F.size(words("text"))
+    return docs.select("doc_id", "source", key, count.cast("long").alias("size"), *carried)
 
 
 def _weighted(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -82,3 +82,11 @@ def test_equal_rows_share_the_cut(spark):
 
 def test_empty_table(spark):
     assert allot_words(documents(spark, []), jobs.TRAINING_MIX).collect() == []
+
+
+def test_budgets_can_be_counted_in_tokens(spark):
+    docs = documents(spark, [(i, "one", "en", "ab"[i % 2]) for i in range(-2, 41)])
+    counted = docs.selectExpr("doc_id", "text", "source", "nullif(doc_id, -2) AS n_tokens")
+    rows = allot_words(counted, Mixture({"a": 3, "b": 1}, scale=0.5), size="n_tokens").collect()
+    assert all(row.taken <= row["size"] == max(row.doc_id, 0) for row in rows)
+    assert [sum(row.taken for row in rows if row.source == source) for source in "ab"] == [308, 103]
