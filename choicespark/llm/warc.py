@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from choicespark.llm.scratch import materialise
 from choicespark.llm.task_files import open_file, publish
-from choicespark.llm.text import or_empty
+from choicespark.llm.text import bind, or_empty
 from choicespark.llm.warc_records import Split
 from choicespark.operators.lookup import Lookup
 from choicespark.sources import files
@@ -26,6 +26,9 @@ from choicespark.sources import files
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
 _BATCH_BYTES = 4 << 20
+# The Base32 alphabet of RFC 4648, and the digits of the same values that ``conv`` reads.
+_BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
+_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 
 def write_warc(
@@ -191,13 +194,24 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array(values, kind) for (name, kind), values in zip(types.items(), zip(*rows))})
 
 
+def _hex_sha1(labelled: Column) -> Column:
+    """A digest ``sha1:...`` in hex, whether it is written so or, as by most crawlers, in Base32; else null."""
+
+    def decoded(digest: Column) -> Column:
+        digits = F.translate(digest, _BASE32, _BASE32_DIGITS)
+        quarters = (F.lpad(F.conv(F.substring(digits, start, 8), 32, 16), 10, "0") for start in range(1, 33, 8))
+        return F.when(F.length(digest) == 32, F.lower(F.concat(*quarters))).otherwise(digest)
+
+    return bind(F.regexp_substr(F.lower(labelled), F.lit(r"(?<=^sha1:)(?:[0-9a-f]{40}|[a-z2-7]{32})$")), decoded)
+
+
 def _parsed(records: DataFrame) -> DataFrame:
     def field(name: str, header: str = "header") -> Column:
         return F.get(F.regexp_extract_all(header, F.lit(rf"(?i)\r\n{name}:[ \t]*([^\r]*)")), 0)
 
     revisit = F.col("record_type") == "revisit"
     stated_bytes = field("Content-Length", "http_header").try_cast("long")
-    stated_digest = F.lower(F.regexp_substr(field("WARC-Payload-Digest"), F.lit(r"(?i)(?<=^sha1:)[0-9a-f]{40}$")))
+    stated_digest = _hex_sha1(field("WARC-Payload-Digest"))
     return records.withColumn("record_type", field("WARC-Type")).select(
         "path",
         "offset",

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import random
@@ -94,3 +95,14 @@ def test_existing_files_are_not_overwritten(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path))
     assert read_warc(spark, str(tmp_path)).collect() == []
+
+
+def test_revisits_may_state_their_digest_in_base32(spark, tmp_path):
+    digests = [bytes(20), bytes(range(20)), b"\xff" * 20, hashlib.sha1(b"page").digest()]
+    stated = {f"sha1:{base64.b32encode(digest).decode()}": digest.hex() for digest in digests}
+    stated |= {f"SHA1:{digests[3].hex().upper()}": digests[3].hex(), f"md5:{'a' * 32}": None, "sha1:": None}
+    # Records made up for the test.
+    record = "WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: {}\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    (tmp_path / "crawl.warc").write_bytes("".join(map(record.format, stated)).encode())
+    found = read_warc(spark, str(tmp_path)).select("offset", "payload_digest").collect()
+    assert [row.payload_digest for row in sorted(found)] == list(stated.values())
