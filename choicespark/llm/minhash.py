@@ -128,7 +128,8 @@ def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(compute, "doc_id long, version long, signature array<long>, shingles array<long>")
+    typed = texts.select(F.col("doc_id").cast("long"), F.col("version").cast("long"), "text")
+    return typed.mapInArrow(compute, "doc_id long, version long, signature array<long>, shingles array<long>")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
