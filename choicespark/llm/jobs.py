@@ -50,8 +50,8 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = 13) -> Dat
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def line_dedup(spark: SparkSession, data_dir: str, min_lines: int = 2) -> DataFrame:
-    """Each document without the runs of lines that occur earlier in the corpus."""
+def line_dedup(spark: SparkSession, data_dir: str, min_lines: int = 1) -> DataFrame:
+    """Each document without the lines, single or in runs, that occur earlier in the corpus."""
     return remove_repeated_line_runs(load(spark, data_dir, "documents"), min_lines)
 
 

@@ -19,7 +19,7 @@ from choicespark.operators.prefix_sums import ascending_ids, sums_before
 _SPACE = " \t\v\f\r"
 
 
-def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from ``docs`` (doc_id, text) every run of ``min_lines`` or more lines that also starts earlier.
 
     Earlier means in a smaller doc_id, or higher up in the same text. Lines are compared without the white space

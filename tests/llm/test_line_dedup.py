@@ -41,9 +41,16 @@ def test_the_suffix_array_matches_sorting(spark):
     same_rows(suffix_array(table).select("slot", "sequence", "offset", "lcp").collect(), expected)
 
 
-def test_the_sample_matches_brute_force(spark, larger_sample_dir, sample_docs):
-    expected = brute_force([(doc["doc_id"], doc["text"]) for doc in sample_docs], 2)
-    same_rows((row[:4] for row in jobs.line_dedup(spark, larger_sample_dir).collect()), expected)
+@pytest.mark.parametrize(("options", "min_lines"), [({}, 1), ({"min_lines": 2}, 2)])
+def test_the_sample_matches_brute_force(spark, larger_sample_dir, sample_docs, options, min_lines):
+    expected = brute_force([(doc["doc_id"], doc["text"]) for doc in sample_docs], min_lines)
+    same_rows((row[:4] for row in jobs.line_dedup(spark, larger_sample_dir, **options).collect()), expected)
+
+
+def test_a_repeated_line_goes_from_between_unrepeated_ones(spark):
+    rows = [(1, "a\nshared\nb"), (2, "c\nshared\nd"), (3, "e\ntwice\nf\ntwice\ng")]
+    result = remove_repeated_line_runs(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    same_rows(result.collect(), [(1, "a\nshared\nb", 0), (2, "c\nd", 1), (3, "e\ntwice\nf\ng", 1)])
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
