@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
 Documents and items are reduced to templates, whose windows are joined by hash. Windows that put an item at the
-same place in a document form an alignment. An alignment is consistent if each value of the item is replaced by one
-value throughout, and different names stay different. All of it runs as built-in functions.
+same place in a document form an alignment, along which all of the item's windows are compared by template. An
+alignment is consistent if each value of the item is replaced by one value throughout, and different names stay
+different. All of it runs as built-in functions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from choicespark.llm.bloom import possible_matches
 from choicespark.llm.scratch import materialise
 from choicespark.llm.selection import without
-from choicespark.llm.templates import NAME, canonicalise
+from choicespark.llm.templates import NAME, NUMBER, UNIT, canonicalise
 from choicespark.llm.text import below, bind, version
 from choicespark.operators.lookup import Lookup
 
@@ -32,7 +33,7 @@ class Overlap:
     # Matching windows must cover this many of an item's tokens, or this share of them if that is fewer.
     min_tokens: int = 13
     min_share: float = 0.8
-    # A window with fewer ordinary words, such as a row of figures, matches only with its own values.
+    # An alignment with fewer ordinary words in all, such as a row of figures, matches only with its own values.
     min_plain_words: int = 4
     # Shorter items turn up anywhere by chance. Others that are shorter than a window are matched whole.
     min_item_tokens: int = 5
@@ -53,15 +54,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     index = Lookup(_windows(items, own_width, overlap).withColumnsRenamed(renamed), "key")
     widths = sorted(row[0] for row in index.table.select(F.size("template")).distinct().collect())
 
-    windows = _windows(docs.select("doc_id", version(), "text"), F.lit(widths).cast("array<int>"), overlap)
-    hits = _hits(windows.drop("template", "length"), index).repartition("doc_id", "version")
+    texts, all_widths = docs.select("doc_id", version(), "text"), F.lit(widths).cast("array<int>")
+    seeds = _hits(_windows(texts, all_widths, overlap).drop("template", "length"), index)
+    hits = _completed(seeds, texts, index, all_widths, overlap).repartition("doc_id", "version")
     item = ["doc_id", "version", "item_id", "spelling", "item_length"]
 
     def covered(positions: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
 
     coverage = (
-        _alignments(hits, item)
+        _alignments(hits, item, overlap)
         .groupBy(*item)
         .agg(
             covered(F.col("unchanged")).alias("unchanged"),
@@ -118,7 +120,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
 
 
 def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
-    """Replace ``text`` by its ``length`` in tokens and its windows: position, tokens, template and join ``key``."""
+    """Replace ``text`` by its ``length`` in tokens and its windows: position, tokens, template and join ``key``.
+
+    A window with an ordinary word is keyed by its template. One with few or none has a row keyed by its tokens.
+    """
     carried = [name for name in texts.columns if name != "text"]
 
     def mark(cell: Column, token: Column) -> Column:
@@ -141,10 +146,17 @@ def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
         .withColumn("place", F.explode(places))
     )
     marks = [F.expr(f"if({k} < width, marks[place + {k}], 0)") for k in range(overlap.window)]
-    is_telling = sum(each.bitwiseAND(1) for each in marks) >= overlap.min_plain_words
+    # Columns of their own, since a generator would compute them anew in each of its branches.
+    rows = rows.withColumns({"n_plain": sum(each.bitwiseAND(1) for each in marks), "shape": F.xxhash64(*marks)})
     tokens, template = (F.slice(name, F.col("place") + 1, F.col("width")) for name in _PARTS)
-    key = F.when(is_telling, F.xxhash64(*marks)).otherwise(F.xxhash64(tokens))
+    ways = (
+        F.when(F.col("n_plain") >= overlap.min_plain_words, F.lit([True]))
+        .when(F.col("n_plain") > 0, F.lit([True, False]))
+        .otherwise(F.lit([False]))
+    )
+    key = F.when(F.col("by_shape"), F.col("shape")).otherwise(F.xxhash64(tokens))
     window = {"position": F.expr("start + place"), "tokens": tokens, "template": template, "key": key}
+    rows = rows.withColumn("by_shape", F.explode(ways))
     return rows.select(*carried, "length", *(value.alias(name) for name, value in window.items()))
 
 
@@ -159,7 +171,25 @@ def _hits(windows: DataFrame, index: Lookup) -> DataFrame:
     return index.attach(windows, "inner")
 
 
-def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
+def _completed(seeds: DataFrame, texts: DataFrame, index: Lookup, widths: Column, overlap: Overlap) -> DataFrame:
+    """The hits in ``seeds``, and along their alignments those of windows that hold nothing but placeholders.
+
+    Joined by template alone, every row of figures would meet every other at every shift. Such windows are
+    therefore compared only at the places where an alignment puts them.
+    """
+    only_slots = index.table.where(F.forall("template", lambda cell: cell.isin(NAME, NUMBER, UNIT))).drop("key")
+    if only_slots.isEmpty():
+        return seeds
+    seeds = materialise(seeds.drop("key"))
+    doc, item = ["doc_id", "version"], ["item_id", "spelling"]
+    aligned = seeds.selectExpr(*doc, *item, "position - item_position AS shift").distinct()
+    places = Lookup(only_slots, *item).attach(aligned, "inner").withColumn("position", F.expr("item_position + shift"))
+    wanted = Lookup(places.drop("shift"), *doc, "position", "template")
+    candidates = Lookup(wanted.table.select(*doc).distinct(), *doc).attach(texts, "left_semi")
+    return seeds.unionByName(wanted.attach(_windows(candidates, widths, overlap).drop("length", "key"), "inner"))
+
+
+def _alignments(hits: DataFrame, item: list[str], overlap: Overlap) -> DataFrame:
     """Per item and place in a document: the item's positions ``matched`` and ``unchanged``, and slot ``conflicts``."""
     cells = hits.selectExpr(
         *item,
@@ -175,8 +205,10 @@ def _alignments(hits: DataFrame, item: list[str]) -> DataFrame:
 
     split_values = distinct(is_slot, "item_tokens", "tokens") - distinct(is_slot, "item_tokens")
     merged_names = distinct(is_name, "item_tokens", "tokens") - distinct(is_name, "tokens")
+    is_telling = distinct(~is_slot, "position") >= overlap.min_plain_words
+    unchanged = F.collect_set(F.when(F.col("same"), F.col("position")))
     return cells.groupBy(*item, "shift").agg(
-        F.collect_set("position").alias("matched"),
-        F.collect_set(F.when(F.col("same"), F.col("position"))).alias("unchanged"),
-        (split_values + merged_names).alias("conflicts"),
+        F.when(is_telling, F.collect_set("position")).otherwise(unchanged).alias("matched"),
+        unchanged.alias("unchanged"),
+        F.when(is_telling, split_values + merged_names).otherwise(0).alias("conflicts"),
     )
