@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from choicespark.llm.decontamination import flag_contamination
+from choicespark.llm.fingerprints import ScaledSketch, containment_in, fingerprint_documents, merge_fingerprints, to_text
 from choicespark.llm.licences import scan_licences, train_licence_model
 from choicespark.llm.line_dedup import remove_repeated_line_runs
 from choicespark.llm.minhash import Similarity
 from choicespark.llm.mixing import Mixture, allot_words
 from choicespark.llm.near_dedup import near_duplicates
 from choicespark.llm.quality import judge_quality
+from choicespark.llm.spelling import VariantRules, group_variants, letter_runs
 from choicespark.llm.substring_dedup import remove_repeated_passages
 from choicespark.llm.tables import load
 from choicespark.llm.text import words
 from choicespark.llm.token_counts import count_tokens
 from choicespark.llm.token_store import write_tokens
 from choicespark.llm.warc import read_warc, write_warc
+from choicespark.llm.whitening import whiten
 from choicespark.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +86,25 @@ def token_output(
     """Write all documents as token shards in a new folder, and give each one's place and checksum as read back."""
     folder = out_dir or new_folder(spark, "tokens")
     return write_tokens(load(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT).checksums()
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Each embedding's leading principal components, centred and scaled to unit variance."""
+    return whiten(load(spark, data_dir, "embeddings"), components=components).select("vec_id", "whitened")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Each word of the corpus with the much more frequent spelling, if any, of which it seems to be a slip."""
+    return group_variants(letter_runs(load(spark, data_dir, "documents"), min_length), VariantRules(min_length))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, scale: int = 8) -> DataFrame:
+    """Each document's fingerprint as text, for comparisons with documents of any length."""
+    marked = fingerprint_documents(load(spark, data_dir, "documents"), ScaledSketch(scale=scale))
+    return marked.select("doc_id", to_text("fingerprint").alias("fingerprint"))
+
+
+def corpus_overlap(spark: SparkSession, data_dir: str, other_dir: str | None = None) -> DataFrame:
+    """The estimated share of each document that the corpus in ``other_dir`` holds; by default, the benchmark."""
+    other = load(spark, other_dir, "documents") if other_dir else load(spark, data_dir, "benchmark")
+    return containment_in(load(spark, data_dir, "documents"), merge_fingerprints(other))
