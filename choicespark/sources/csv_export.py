@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from choicespark.sources import files, schemas
-from choicespark.sources.csv_delivery import MISSING
+from choicespark.sources.csv_fields import MISSING
+from choicespark.sources.csv_parts import write_parts
 
 
 def csv_record(schema: StructType) -> Column:
@@ -24,22 +25,15 @@ def csv_record(schema: StructType) -> Column:
     return F.expr(f"concat_ws(',', {', '.join(fields)})")
 
 
-def export_csv(rows: DataFrame, out_dir: str, table: str) -> None:
-    """Replace the folder ``<out_dir>/<table>.csv`` by UTF-8 files ``*.csv`` that each start with the header.
+def export_csv(rows: DataFrame, out_dir: str, table: str) -> str:
+    """Make the rows the content of the folder ``<out_dir>/<table>.csv``, whose path is returned.
 
-    Every task writes one file and puts the header before its first record. Spark writes a file for the
-    first task even if that has no rows, so the first task is given the header alone.
+    Every task writes and commits one file, which starts with the header. Line breaks in texts are written as they are.
     """
     header = ",".join('"' + name.replace('"', '""') + '"' for name in ["", *rows.columns[1:]])
-    no_record = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr("string(NULL) AS record")
-    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    lines = no_record.union(rows.select(csv_record(rows.schema))).select(
-        F.concat_ws("\n", F.when(opens_file, header), "record")
-    )
-    writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
     folder = files.claim(rows.sparkSession, out_dir, f"{table}.csv")
-    writer.text(folder, compression="none", lineSep="\n")
-    files.change_endings(rows.sparkSession, folder, ".txt", ".csv")
+    write_parts(rows.select(csv_record(rows.schema).alias("record")), header, folder)
+    return folder
 
 
 def save_coefficients(coefficients: DataFrame, out_dir: str) -> None:

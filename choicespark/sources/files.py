@@ -37,19 +37,33 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder now instead of at exit. Only one that ``remove_at_exit`` was given is touched."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the files that Spark has just written to a folder, where it offers no choice of their ending."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        path = status.getPath().toString()
-        if path.endswith(old) and not file_system.rename(status.getPath(), _locate(spark, path[: -len(old)] + new)[1]):
-            raise OSError(f"{path} could not be renamed")
+def listing_mark(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file at or below the path is added, removed or rewritten."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return str(listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

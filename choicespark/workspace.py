@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +17,10 @@ from choicespark.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of each scratch table that this process wrote; nothing else is ever removed.
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the running step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -41,15 +49,46 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a Parquet table in the shared folder that lasts until the application ends.
+    """Compute the rows once, into a Parquet table in the shared folder that lasts until it is released.
 
-    Unlike a checkpoint, the table is compressed, can be read by column and has a size that the planner knows.
+    Unlike a checkpoint, the table is compressed, can be read by column and has a size that the planner knows. One
+    that is never released is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path, compression="zstd")
     files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_folders[table] = path
+    _made_in_step.get([]).append(table)
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``scratch_table`` returned, once nothing will read it again. Any other is left alone."""
+    if path := _scratch_folders.pop(table, None):
+        files.remove_scratch(table.sparkSession, path)
+
+
+def frees_scratch[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a step return its result as a scratch table, and release all the others that it made on the way."""
+
+    @wraps(step)
+    def tidy_step(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        made, result = [], None
+        outer = _made_in_step.set(made)
+        try:
+            rows = step(*arguments, **options)
+            result = rows if rows in made else scratch_table(rows)
+        finally:
+            _made_in_step.reset(outer)
+            for table in made:
+                if table is not result:
+                    release(table)
+        _made_in_step.get([]).append(result)
+        return result
+
+    return tidy_step
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

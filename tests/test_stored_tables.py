@@ -11,8 +11,8 @@ from choicespark import workspace
 from choicespark.frames import collect_model_rows, small_table
 from choicespark.operators.admissions import school_intake
 from choicespark.plans import admissions, admissions_sql, choice_data, ingest, revisions, revisions_sql
-from choicespark.sources import versioned
-from choicespark.sources.tables import load
+from choicespark.sources import files, versioned
+from choicespark.sources.tables import load, store
 from choicespark.sources.versioned import KeyedTable, OrderedTable
 from tests import awkward
 from tests.brute_force import select
@@ -196,3 +196,22 @@ def test_a_few_keys_are_read_without_reading_the_table(spark, tmp_path):
         near = table.around(small_table(spark, [(5,), (1_000_000,), (1_999_999,), (-7,)], "id BIGINT"))
         assert {(5, 2), (1_000_000, 1), (1_999_999, 1)} <= set(near.collect())
     assert rows_scanned(near) < 100_000
+
+
+def test_a_step_frees_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    def folder_of(table):
+        return table.inputFiles()[0].rpartition("/")[0]
+
+    given, made = workspace.scratch_table(spark.range(3)), []
+
+    @workspace.frees_scratch
+    def doubled(rows):
+        made.append(workspace.scratch_table(rows.union(rows)))
+        return made[-1].where("id > 0")
+
+    result = workspace.frees_scratch(lambda: doubled(doubled(given)))()
+    kept = store(result, str(tmp_path), "kept")
+    assert [files.exists(spark, folder_of(table)) for table in (given, result, *made)] == [True, True, False, False]
+    for table in (result, kept):
+        workspace.release(table)
+    assert not files.exists(spark, folder_of(result)) and kept.count() == 8
