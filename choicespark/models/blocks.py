@@ -6,6 +6,7 @@ so a pass is a scan without a shuffle, and a lost executor costs only the blocks
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,7 +21,9 @@ from choicespark.workspace import checkpoint
 
 Pack = Callable[[pa.Table], Sequence[np.ndarray]]
 Measure = Callable[..., Sequence]
-Combine = Sequence[np.ufunc] | None
+Combine = Sequence[Callable] | None
+# Sums for just a block's own columns of a wide matrix: that matrix's width, the columns' places, and their values.
+Scattered = tuple[int, np.ndarray | slice, np.ndarray]
 
 # No task, and not the application either, receives many more partial results than this.
 FAN_IN = 32
@@ -41,6 +44,7 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, pack: Pack, width: int):
+        self.spark = rows.sparkSession
         units_per_block = math.ceil(_NUMBERS_PER_BLOCK / max(width, 1))
         self._blocks = checkpoint(rows.mapInArrow(partial(_pack_partition, pack, units_per_block), _SCHEMA))
         self._tasks = self._blocks.rdd.getNumPartitions()
@@ -58,6 +62,21 @@ class Blocks:
         """The rows that ``unpack`` makes of the arrays of each block."""
         return self._blocks.mapInArrow(lambda batches: (unpack(*block) for block in _unpacked(batches)), schema)
 
+    def mapped(self, change: Callable[..., Sequence]) -> Blocks:
+        """The blocks that ``change`` makes of the arrays of each of these, worked out once and kept in place."""
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpacked(batches):
+                yield from _as_rows(change(*block))
+
+        changed = copy.copy(self)
+        changed._blocks = checkpoint(self._blocks.mapInArrow(each, _SCHEMA))
+        return changed
+
+    def fetch(self) -> list[tuple]:
+        """The arrays of all blocks, for a caller that has measured them to be small."""
+        return list(_unpacked(self._blocks.toArrow().to_batches()))
+
 
 class OneBlock:
     """Counts small enough to keep at hand, behind the interface of ``Blocks``."""
@@ -84,6 +103,23 @@ def total_of(rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence], com
     return _merge_in_a_tree(rows.mapInArrow(per_task, _SCHEMA), rows.rdd.getNumPartitions(), FAN_IN, combine)
 
 
+def spread_out(sums: Scattered) -> np.ndarray:
+    """The whole matrix, with zeros in the other columns."""
+    width, places, values = sums
+    if isinstance(places, slice):
+        return values
+    spread = np.zeros((len(values), width))
+    spread[:, places] = values
+    return spread
+
+
+def add_scattered(total: Scattered, more: Scattered) -> Scattered:
+    """Combines the results of blocks so that a task, rather than each block, pays for the whole width."""
+    (width, places, values), spread = more, spread_out(total)
+    spread[:, places] += values
+    return width, slice(None), spread
+
+
 def _merge_in_a_tree(partials: DataFrame, tasks: int, results_to_fetch: int, combine: Combine) -> tuple | None:
     while tasks > results_to_fetch:
         tasks = math.ceil(tasks / FAN_IN)

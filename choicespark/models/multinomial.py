@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from choicespark.frames import collect_model_rows, small_table
 from choicespark.models.blocks import Measure, count_blocks
-from choicespark.models.newton import Evaluation, Opposition, Solution, minimize_together
-from choicespark.models.separation import log_sizes, opposition_of, shortened
+from choicespark.models.curvature import Curvature
+from choicespark.models.multinomial_qr import profile_blocks, solve_by_qr
+from choicespark.models.newton import Evaluation, Solution, minimize_together
 from choicespark.workspace import checkpoint
 
 # Sums a function of (covariate values, numbers of choosers) over all profiles of a sample.
@@ -47,6 +48,17 @@ class Totals(NamedTuple):
         """The most chosen alternative. Against a rare one, all other coefficients would be nearly collinear."""
         return int(self.n.argmax())
 
+    @property
+    def overlap(self) -> bool:
+        """Whether there is a choice to explain, and no single covariate tells some alternatives from the rest."""
+        return len(self.alts) > 1 and not any(map(_separates, self.lowest.T, self.highest.T))
+
+    @property
+    def plain_shares(self) -> np.ndarray:
+        """The coefficients, of all but the anchor, that give every chooser the overall shares."""
+        intercepts = np.log(np.delete(self.n, self.anchor) / self.n[self.anchor])
+        return np.pad(intercepts[:, None], [(0, 0), (0, self.sums.shape[1])])
+
     def only(self, kept: np.ndarray) -> Totals:
         return Totals(*(values[kept] for values in self))
 
@@ -97,7 +109,7 @@ class MultinomialFit:
         alts = self.totals.alts[1:]
         errors = [[None] * self._width] * len(alts)
         if self.solution.converged:
-            covariance = np.linalg.inv(self.solution.hessian).reshape(*self._free.shape, *self._free.shape)
+            covariance = self.solution.curvature.inverse().reshape(*self._free.shape, *self._free.shape)
             for axis in (0, 2):
                 covariance = np.insert(covariance, self.totals.anchor, 0, axis)
                 covariance = np.delete(covariance - covariance.take([0], axis), 0, axis)
@@ -142,10 +154,14 @@ def fit_multinomial(counts: DataFrame, covariates: Sequence[str], drop_one_sided
     (chosen,) = collect_totals(counts, covariates, [F.lit(True)])
     kept = chosen.without_one_sided() if drop_one_sided else chosen
     dropped = sorted(set(chosen.alts) - set(kept.alts))
-    (profiles,) = collect_profiles(counts, covariates, [~F.col("alt").isin(dropped)], len(kept.alts))
-    # With one covariate the ranges in the totals settle existence; several can still separate in combination.
-    opposition = _opposition(counts.where(~F.col("alt").isin(dropped)), covariates, kept) if covariates[1:] else None
-    return MultinomialFit(kept, solve(kept, profiles, opposition), dropped)
+    is_kept = ~F.col("alt").isin(dropped)
+    # With one covariate the ranges in the totals settle existence; several can be collinear or separate together.
+    if covariates[1:] and kept.overlap:
+        anchor_last = [*np.delete(kept.alts, kept.anchor), kept.alts[kept.anchor]]
+        blocks = profile_blocks(counts.where(is_kept), covariates, anchor_last, kept.centre)
+        return MultinomialFit(kept, solve_by_qr(blocks, kept.plain_shares), dropped)
+    (profiles,) = collect_profiles(counts, covariates, [is_kept], len(kept.alts))
+    return MultinomialFit(kept, solve(kept, profiles), dropped)
 
 
 def fit_on_score(counts: DataFrame) -> MultinomialFit:
@@ -196,26 +212,22 @@ def collect_profiles(
     return [partial(total, sample) for sample in range(len(samples))]
 
 
-def solve(totals: Totals, profiles: Profiles, opposition: Opposition | None = None) -> Solution:
+def solve(totals: Totals, profiles: Profiles) -> Solution:
     """Maximise the likelihood over the coefficients of all but the anchor, on centred covariates."""
-    return solve_together([totals], lambda measures: {0: profiles(measures[0])}, opposition)[0]
+    return solve_together([totals], lambda measures: {0: profiles(measures[0])})[0]
 
 
 def solve_together(
-    samples: Sequence[Totals],
-    profiles: Callable[[Mapping[int, Measure]], Mapping[int, Sequence]],
-    opposition: Opposition | None = None,
+    samples: Sequence[Totals], profiles: Callable[[Mapping[int, Measure]], Mapping[int, Sequence]]
 ) -> list[Solution]:
     """``solve`` for several samples. ``profiles`` sums a measure of its own for each of them in one pass."""
     solutions, observed, starts = {}, {}, {}
     for sample, totals in enumerate(samples):
         if len(totals.alts) == 1:
-            solutions[sample] = Solution(point=np.zeros(0), loss=0.0, hessian=np.zeros((0, 0)))
-        elif len(totals.alts) and not any(map(_separates, totals.lowest.T, totals.highest.T)):
+            solutions[sample] = Solution(point=np.zeros(0), loss=0.0, curvature=Curvature(np.zeros((0, 0))))
+        elif totals.overlap:
             observed[sample] = np.delete(totals.moments(totals.centre), totals.anchor, axis=0)
-            start = np.zeros(observed[sample].shape)
-            start[:, 0] = np.log(observed[sample][:, 0] / totals.n[totals.anchor])
-            starts[sample] = start.ravel()
+            starts[sample] = totals.plain_shares.ravel()
 
     def evaluate(points: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
         free = {sample: point.reshape(observed[sample].shape) for sample, point in points.items()}
@@ -225,31 +237,10 @@ def solve_together(
             for sample, (loss, expected, h) in sums.items()
         }
 
-    solutions |= minimize_together(evaluate, starts, opposition)
+    solutions |= minimize_together(evaluate, starts)
     return [solutions.get(sample, Solution()) for sample in range(len(samples))]
 
 
-def _opposition(counts: DataFrame, covariates: Sequence[str], totals: Totals) -> Opposition:
-    """Checks directions against every distinct combination of a choice and covariates."""
-
-    def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        centred = np.column_stack([table[name].to_numpy() for name in covariates]) - totals.centre
-        return np.searchsorted(totals.alts, table["alt"].to_numpy()), np.vstack([np.ones(len(table)), centred.T])
-
-    cells = cache(lambda: count_blocks(counts, pack, width=len(totals.alts) + len(covariates)))
-
-    def gains(directions: np.ndarray, scales: np.ndarray) -> np.ndarray:
-        anchored = np.insert(directions.reshape(len(directions), -1, len(scales)), totals.anchor, 0, axis=1)
-        return cells().total(partial(_largest_gains, anchored, scales), [np.maximum])[0]
-
-    return opposition_of(lambda: cells().total(lambda _, design: log_sizes(design)), gains)
-
-
-def _largest_gains(directions: np.ndarray, scales: np.ndarray, alts: np.ndarray, design: np.ndarray) -> list:
-    utilities = (direction @ shortened(design, scales) for direction in directions)
-    return [np.array([(utility.max(axis=0) - utility[alts, np.arange(len(alts))]).max() for utility in utilities])]
-
-
 def _separates(lowest: np.ndarray, highest: np.ndarray) -> bool:
     """Whether the alternatives split into two sets, with no value in one above any value in the other."""
     order = np.lexsort((highest, lowest))

@@ -4,7 +4,7 @@ A fit ends in one of three ways, and never passes one off as another:
 
 - with an optimum, once the next step is negligible and the curvature has stopped changing;
 - without one, once a direction has been checked against the data and no choice speaks against it;
-- with an ``ArithmeticError``, if neither could be shown.
+- with an ``ArithmeticError``, as soon as it stalls without having shown either.
 """
 
 from __future__ import annotations
@@ -14,20 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 
+from choicespark.models.curvature import Curvature
+
 MAX_ITERATIONS = 1000
+# A fit has stalled once this many iterations bring no new low of the loss, the curvature or the damping.
+PATIENCE = 30
 # Stop when the next step would lower the loss by less than this fraction, if rounding lets it get that far.
 TOLERANCE = 1e-16
 
 # A larger loss does not loosen that rule, or the coefficients of rare alternatives would stop short.
 _LARGEST_LOSS_SCALE = 1e7
 # Changes below this fraction of the loss are lost in rounding.
-_LOSS_NOISE = 1e-12
+LOSS_NOISE = 1e-12
 # A step that gains less than this finds the loss flat.
 _FLAT = 1e-6
-# A coefficient may be redundant if the others explain all but this fraction of its curvature,
+# A coefficient may be redundant if the others explain all but this fraction of its curvature.
 _DOUBTFUL = 1e-9
-# and below this fraction, what is left of its curvature is lost in rounding.
-_LOST = 1e-14
 # While some option's probability is on its way to 0, each step divides the curvature in that direction by e.
 _STEADY = 0.8
 # A rejected option that gains less than this along a direction, relative to the sizes of both, does not gain.
@@ -42,7 +44,7 @@ class Evaluation(NamedTuple):
 
     loss: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: np.ndarray | Curvature
 
 
 class Solution(NamedTuple):
@@ -51,7 +53,7 @@ class Solution(NamedTuple):
     iterations: int = 0
     point: np.ndarray | None = None
     loss: float | None = None
-    hessian: np.ndarray | None = None
+    curvature: Curvature | None = None
 
     @property
     def converged(self) -> bool:
@@ -79,7 +81,14 @@ def minimize_together(
     tolerance: float = TOLERANCE,
 ) -> dict[Hashable, Solution]:
     """Minimise several losses in step, so that one pass over the data serves all that are unfinished."""
-    searches = {key: _search(start, opposition, tolerance) for key, start in starts.items()}
+    return run_together(evaluate, {key: _search(start, opposition, tolerance) for key, start in starts.items()})
+
+
+def run_together[T](
+    evaluate: Callable[[Mapping[Hashable, np.ndarray]], Mapping[Hashable, Evaluation]],
+    searches: Mapping[Hashable, Generator[np.ndarray, Evaluation, T]],
+) -> dict[Hashable, T]:
+    """Evaluate the points that the searches yield, all in one call, until each has returned its outcome."""
     points, solutions = {key: next(search) for key, search in searches.items()}, {}
     while points:
         for key, evaluation in evaluate(dict(points)).items():
@@ -100,83 +109,50 @@ def _search(
     back just those coefficients whose probabilities have come close to 0 or 1.
     """
     point = start
-    at = first = yield start
-    noise = _LOSS_NOISE * (1 + first.loss)
-    damping, earlier_hessian, earlier_gain = 0.0, None, np.inf
+    at = yield start
+    curvature = first = Curvature.of(at.hessian)
+    noise = LOSS_NOISE * (1 + at.loss)
+    damping, earlier, earlier_gain = 0.0, None, np.inf
+    lows, last_progress = np.full(3, np.inf), 0
     for iteration in range(1, MAX_ITERATIONS + 1):
-        step, unexplained = _newton_step(at.gradient, at.hessian)
-        gain, regular = -at.gradient @ step, unexplained > _LOST
+        step = -curvature.divide(at.gradient)
+        gain = -at.gradient @ step
         flat = gain <= max(noise, _FLAT, tolerance * at.loss)
-        steady = regular and flat and _is_steady(at.hessian, earlier_hessian)
-        if opposition and (unexplained < _DOUBTFUL or flat and not steady):
-            suspects = _runaway_directions(point, step, at.hessian, earlier_hessian)
+        # A small step alone proves nothing: one absurd value can lend a direction a curvature that vanishes further on.
+        steady = curvature.regular and flat and earlier is not None and curvature.is_within(_STEADY, earlier)
+        if opposition and (curvature.unexplained < _DOUBTFUL or flat and not steady):
+            suspects = _runaway_directions(point, step, curvature, earlier)
             if len(suspects) and opposition(suspects).min() <= _NO_GAIN:
                 return Solution(iteration)
         if steady and (gain <= tolerance * min(1 + at.loss, _LARGEST_LOSS_SCALE) or earlier_gain / 4 <= gain <= noise):
-            return Solution(iteration, point + step, float(at.loss - gain / 2), at.hessian)
+            return Solution(iteration, point + step, float(at.loss - gain / 2), curvature)
+
+        standing = np.array([at.loss, curvature.log_determinant, damping or np.inf])
+        if (lower := standing + [noise, -np.log(_STEADY), 0] < lows).any():
+            lows, last_progress = np.where(lower | lower[0], standing, lows), iteration
+        elif iteration - last_progress >= PATIENCE:
+            break
 
         if damping:
-            step, _ = _newton_step(at.gradient, at.hessian + damping * first.hessian)
+            step = -curvature.plus(damping, first).divide(at.gradient)
         trial = yield point + step
         promised = -at.gradient @ step
         # Where rounding hides a change of the loss, the slope at the new point still bounds it.
         if trial.loss <= at.loss - promised / 10 + noise or trial.gradient @ step <= min(promised / 2, _FLAT):
-            earlier_hessian, earlier_gain = at.hessian if regular and not damping else None, gain
+            earlier, earlier_gain = curvature if curvature.regular and not damping else None, gain
             point, at, damping = point + step, trial, 0.0 if promised >= 0.9 * gain else damping / 5
+            curvature = Curvature.of(at.hessian)
         else:
             damping = damping * 10 or 0.1
     raise ArithmeticError(f"the fit found neither an optimum nor proof that there is none in {iteration} iterations")
 
 
-def _standardised(hessian: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The Hessian with a unit diagonal, as far as it has curvature, and the scale that was divided out."""
-    curvature = np.diag(hessian)
-    scale = np.sqrt(np.where(curvature > 1e-200, curvature, 1.0))
-    return hessian / np.outer(scale, scale), scale
-
-
-def _unexplained(matrix: np.ndarray) -> float:
-    """The smallest share of a coefficient's curvature that the ones before it do not explain; 0 if not convex."""
-    try:
-        return np.diag(np.linalg.cholesky(_standardised(matrix)[0])).min() ** 2
-    except np.linalg.LinAlgError:
-        return 0.0
-
-
-def _newton_step(gradient: np.ndarray, hessian: np.ndarray) -> tuple[np.ndarray, float]:
-    """The step to a minimum of the quadratic with these derivatives, and the Hessian's ``_unexplained`` share."""
-    if not np.isfinite(hessian).all():
-        raise ArithmeticError("the curvature of the loss is not finite")
-    correlation, scale = _standardised(hessian)
-    unexplained = _unexplained(hessian)
-    if unexplained <= _LOST:
-        correlation = correlation + _LOST * np.eye(len(scale))
-    return -np.linalg.solve(correlation, gradient / scale) / scale, unexplained
-
-
-def _is_steady(hessian: np.ndarray, earlier: np.ndarray | None) -> bool:
-    """Whether the last full step left the curvature about the same in every direction.
-
-    A small step alone proves nothing: one absurd value can lend a direction a curvature that vanishes further on.
-    """
-    if earlier is None:
-        return False
-    return _unexplained(hessian - _STEADY * earlier) > 0 and _unexplained(earlier - _STEADY * hessian) > 0
-
-
 def _runaway_directions(
-    point: np.ndarray, step: np.ndarray, hessian: np.ndarray, earlier: np.ndarray | None
+    point: np.ndarray, step: np.ndarray, curvature: Curvature, earlier: Curvature | None
 ) -> np.ndarray:
     """Where the loss may never rise: on along the way so far, and where its curvature is gone or going."""
-    correlation, scale = _standardised(hessian)
-    curvatures, axes = np.linalg.eigh(correlation)
-    gone = axes[:, curvatures < _DOUBTFUL]
-    found = [point, step, gone @ gone.T @ (point * scale) / scale, *(gone.T / scale), *(-gone.T / scale)]
+    gone, scale = curvature.flat_axes(_DOUBTFUL), curvature.scale
+    found = [point, step, gone.T @ gone @ (point * scale) / scale, *(gone / scale), *(-gone / scale)]
     if earlier is not None:
-        correlation, scale = _standardised(earlier)
-        root = np.linalg.cholesky(correlation)
-        whitening = np.linalg.inv(root) / scale
-        ratios, axes = np.linalg.eigh(whitening @ hessian @ whitening.T)
-        going = axes[:, ratios < _STEADY]
-        found.append(whitening.T @ going @ going.T @ root.T @ (point * scale))
+        found.append(curvature.fading_part(point, _STEADY, earlier))
     return np.array([direction for direction in found if direction.any()])

@@ -34,7 +34,7 @@ class Slope(NamedTuple):
     def of(cls, solution: Solution) -> Slope:
         if not solution.converged:
             return cls()
-        return cls(solution.point.item(), solution.hessian.item() ** -0.5, solution.loss)
+        return cls(solution.point.item(), solution.curvature.inverse().item() ** 0.5, solution.loss)
 
 
 @dataclass(frozen=True)
