@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from choicespark.operators import validation
 from choicespark.session import side_by_side
-from choicespark.sources.csv_delivery import LINE_TABLES, Delivery
+from choicespark.sources.csv_delivery import LINE_TABLES, Delivery, delivered_lines
 from choicespark.sources.csv_export import csv_record, export_csv
+from choicespark.sources.csv_inferred import InferredDelivery
+from choicespark.sources.csv_records import load_csv
 from choicespark.sources.tables import load, store
 from choicespark.workspace import new_folder
 
@@ -21,7 +23,8 @@ def load_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per sound line, repeats included, with its ``line_id``. A line is set aside, with file, line number
     and reason, if its quoting is broken, its field count is wrong or it has no id.
     """
-    return _load_csv(spark, data_dir, "students", out_dir or new_folder(spark, "load_students_csv"))
+    out_dir = out_dir or new_folder(spark, "load_students_csv")
+    return _store_lines(Delivery.open(spark, data_dir, "students"), "students", out_dir)
 
 
 def load_schools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +33,26 @@ def load_schools_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per sound line, repeats included, with its ``line_id``. A garbled code or coordinate becomes null
     and does not cost the line.
     """
-    return _load_csv(spark, data_dir, "schools", out_dir or new_folder(spark, "load_schools_csv"))
+    out_dir = out_dir or new_folder(spark, "load_schools_csv")
+    return _store_lines(Delivery.open(spark, data_dir, "schools"), "schools", out_dir)
+
+
+def load_csv_inferred(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: str = ",".join(LINE_TABLES)
+) -> DataFrame:
+    """Store deliveries of any layout as typed tables, matching columns by header name, and describe every column.
+
+    One row per source and column: the narrowest type that fits all its fields, and its numbers of rows, nulls and
+    distinct values. Each of the comma-separated ``tables`` is stored under its name, beside its rejected lines.
+    """
+    out_dir = out_dir or new_folder(spark, "load_csv_inferred")
+
+    def described(table: str) -> DataFrame:
+        delivery = InferredDelivery.of(delivered_lines(spark, data_dir, table))
+        columns = delivery.describe(_store_lines(delivery, table, out_dir))
+        return columns.select(F.lit(LINE_TABLES.get(table, table)).alias("source"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(described, table) for table in tables.split(",")]))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +62,7 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     that a load lost nothing. A line is repeated if an earlier line of the delivery has its id.
     """
     audits = [
-        Delivery.open(spark, data_dir, table, reused=False).audit().select(F.lit(source).alias("source"), "*")
+        Delivery.open(spark, data_dir, table).audit().select(F.lit(source).alias("source"), "*")
         for table, source in LINE_TABLES.items()
     ]
     return reduce(lambda left, right: left.union(right), audits)
@@ -56,6 +78,18 @@ def export_students_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return students.select("student_id", csv_record(students.schema).alias("record"))
 
 
+def csv_multiline_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "documents"
+) -> DataFrame:
+    """Export a table whose texts hold line breaks to the folder ``<table>.csv``, and load it back from there.
+
+    The result equals the table: null, blank and the text NA stay apart, and a record may span any number of lines.
+    """
+    rows = load(spark, data_dir, table)
+    folder = export_csv(rows, out_dir or new_folder(spark, "csv_multiline_round_trip"), table)
+    return load_csv(spark, folder, rows.schema)
+
+
 def validate_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the students into ``clean_students`` and ``quarantined_students``, and list each one's issues.
 
@@ -90,13 +124,8 @@ def unmatched_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.unmatched_districts(load(spark, data_dir, "students"), load(spark, data_dir, "districts"))
 
 
-def _load_csv(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
-    delivery = Delivery.open(spark, data_dir, table)
-    typed, _ = side_by_side(
-        spark,
-        [
-            partial(store, delivery.accepted(), out_dir, table),
-            partial(store, delivery.rejected(), out_dir, f"rejected_{table}"),
-        ],
-    )
-    return typed
+def _store_lines(delivery: Delivery | InferredDelivery, table: str, out_dir: str) -> DataFrame:
+    """Write every line but the headers once, to the typed table or to its rejects, and return the former."""
+    outcomes = {table: delivery.accepted(), f"rejected_{table}": delivery.rejected()}
+    writes = [partial(store, rows, out_dir, name) for name, rows in outcomes.items()]
+    return side_by_side(outcomes[table].sparkSession, writes)[0]

@@ -42,6 +42,41 @@ def _audit(lines: str, schema: StructType) -> str:
     ) GROUP BY file_name"""
 
 
+def _inferred_columns(lines: str) -> str:
+    return rf"""(
+    WITH split AS (
+        SELECT *, CASE WHEN regexp_full_match(raw_line || ',', '({_FIELD},)*') THEN
+            [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+             FOR field IN regexp_extract_all(raw_line || ',', '{_FIELD},', 1)] END AS fields
+        FROM {lines}
+    ), headers AS (
+        SELECT *, list_transform(fields, lambda name, place: if(name = '', 'V' || place, name)) AS names
+        FROM split WHERE line_no = 1 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1
+    ), named AS (
+        SELECT *, unnest(names) AS name, generate_subscripts(names, 1) AS place
+        FROM headers WHERE len(list_distinct(names)) = len(names)
+    ), cells AS (
+        SELECT name, line.line_id, line.fields[place] AS field, nullif(nullif(trim(field, ' '), ''), 'NA') AS digits
+        FROM named LEFT JOIN split line ON line.file_name = named.file_name
+            AND len(line.fields) = len(named.fields) AND line.fields <> named.fields
+    ), fitted AS (
+        SELECT *, regexp_full_match(digits, '[+-]?[0-9]+') AS is_whole, CASE
+            WHEN digits IS NULL OR is_whole AND TRY_CAST(digits AS INT) IS NOT NULL THEN 1
+            WHEN is_whole AND TRY_CAST(digits AS BIGINT) IS NOT NULL THEN 2
+            WHEN regexp_full_match(digits, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                AND isfinite(TRY_CAST(digits AS DOUBLE)) THEN 3
+            ELSE 4 END AS fit
+        FROM cells
+    ), typed AS (
+        SELECT *, CASE kind WHEN 4 THEN nullif(field, 'NA') WHEN 3 THEN CAST(TRY_CAST(digits AS DOUBLE) + 0 AS VARCHAR)
+            ELSE CAST(TRY_CAST(digits AS BIGINT) AS VARCHAR) END AS value
+        FROM (SELECT *, max(fit) OVER (PARTITION BY name) AS kind FROM fitted)
+    )
+    SELECT '{lines}' AS source, name AS column_name, ['INT', 'BIGINT', 'DOUBLE', 'STRING'][kind] AS data_type,
+           count(line_id) AS n_rows, count(line_id) - count(value) AS n_null, count(DISTINCT value) AS n_distinct
+    FROM typed GROUP BY name, kind)"""
+
+
 def _write_field(field: StructField) -> str:
     if field.dataType == StringType() or field.name == "student_id":
         return f"""coalesce('"' || replace(CAST({field.name} AS VARCHAR), '"', '""') || '"', 'NA')"""
@@ -56,6 +91,10 @@ LOAD_SCHOOLS_CSV = f"""
 SELECT * EXCLUDE (file_name, line_no, accepted) FROM {parsed_lines("school_lines", schemas.SCHOOLS)} WHERE accepted
 """
 
+LOAD_CSV_INFERRED = " UNION ALL ".join(map(_inferred_columns, ["student_lines", "school_lines", "district_lines"]))
+
+CSV_MULTILINE_ROUND_TRIP = "SELECT * FROM documents"
+
 CSV_LOAD_AUDIT = f"""
 {_audit("student_lines", schemas.STUDENTS)}
 UNION ALL {_audit("school_lines", schemas.SCHOOLS)}

@@ -17,19 +17,17 @@ from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
 from choicespark.operators.prefix_sums import sums_before
 from choicespark.sources import files, schemas
+from choicespark.sources.csv_fields import DECIMAL, INTEGER, MISSING
+from choicespark.sources.csv_parts import require_complete
 from choicespark.sources.tables import load
 from choicespark.workspace import scratch_table
 
-# How a missing value is spelt. A blank field is also missing in a number column, but is '' in a text column.
-MISSING = "NA"
 # The table of unparsed lines that stands for the CSV files of each input.
 LINE_TABLES = {"students": "student_lines", "schools": "school_lines", "districts": "district_lines"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _CONTENT_BEFORE_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 @dataclass(frozen=True)
@@ -48,16 +46,16 @@ class Delivery:
         return cls(_parse(lines, schema), schema)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, table: str, reused: bool = True) -> Delivery:
+    def open(cls, spark: SparkSession, data_dir: str, table: str) -> Delivery:
         """The delivery of a table: the CSV file or folder ``<table>.csv``, or else its table of lines.
 
-        The text is read and parsed once. The outcome is kept if it will be ``reused``, or has yet to be numbered.
+        Files are read and parsed once, and the outcome is kept so that it can be numbered. A table of lines needs no
+        copy: ``rejected`` only checks each line against one pattern, and ``accepted`` alone splits and types them.
         """
         path, schema = f"{data_dir}/{table}.csv", schemas.BY_TABLE[table]
         if files.exists(spark, path):
             return cls(_number_lines(scratch_table(_parse(_split_lines(spark, path), schema))), schema)
-        parsed = _parse(load(spark, data_dir, LINE_TABLES[table]), schema)
-        return cls(scratch_table(parsed) if reused else parsed, schema)
+        return cls.of(load(spark, data_dir, LINE_TABLES[table]), schema)
 
     def accepted(self) -> DataFrame:
         """``line_id`` and the typed fields of every sound line. A number that cannot be read becomes null."""
@@ -96,10 +94,18 @@ class Delivery:
         )
 
 
+def delivered_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The numbered, unparsed lines of the CSV file or folder ``<table>.csv``, or else of the table of its lines."""
+    path = f"{data_dir}/{table}.csv"
+    if files.exists(spark, path):
+        return _number_lines(scratch_table(_split_lines(spark, path))).select(*schemas.LINES.names)
+    return spark.read.schema(schemas.LINES).parquet(f"{data_dir}/{LINE_TABLES.get(table, table)}.parquet")
+
+
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     """Give a sound line its ``record_id`` and typed fields, and any other a ``reason``; only those keep their text."""
     line, other_fields = F.col("raw_line"), rf"(?:,{_FIELD}){{{len(schema) - 1}}}\z"
-    record_id = F.regexp_extract(line, rf'\A("?) *+({_INTEGER}) *+\1{other_fields}', 2).try_cast("bigint")
+    record_id = F.regexp_extract(line, rf'\A("?) *+({INTEGER}) *+\1{other_fields}', 2).try_cast("bigint")
     sound = F.col("record_id").isNotNull()
     reason = (
         F.when(sound, None)
@@ -119,6 +125,7 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _split_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, each with the split that it lies in and a ``serial`` that rises within the split."""
+    require_complete(spark, path)
     return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
@@ -140,6 +147,6 @@ def _number_lines(stored: DataFrame) -> DataFrame:
 def _typed(text: str, field: StructField) -> str:
     if isinstance(field.dataType, StringType):
         return f"""nullif(replace({text}, '""', '"'), '{MISSING}') AS {field.name}"""
-    number = _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
+    number = INTEGER if isinstance(field.dataType, IntegralType) else DECIMAL
     digits = rf"if({text} RLIKE r'\A *+{number} *+\z', {text}, NULL)"
     return f"try_cast({digits} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -52,6 +52,7 @@ CHOICE_SETS = _table(
 )
 MNL_COEFS = _table(alt=StringType(), intercept=DoubleType(), slope=DoubleType())
 CLOGIT_COEFS = _table(alt=StringType(), intercept=DoubleType())
+DOCUMENTS = _table(doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType(), n_chars=LongType())
 LINES = _table(line_id=LongType(), file_name=StringType(), line_no=IntegerType(), raw_line=StringType())
 
 BY_TABLE = {
@@ -65,4 +66,5 @@ BY_TABLE = {
     "student_lines": LINES,
     "school_lines": LINES,
     "district_lines": LINES,
+    "documents": DOCUMENTS,
 }

@@ -41,6 +41,7 @@ def tables(seed: int = 0) -> dict[str, list]:
             *((alt, 1000 + random.uniform(-2, 2)) for alt in ALTS[2:]),
             ("404 NA", 5.0),
         ],
+        "documents": [(-1, None, "", "NA", None), (0, "", None, "a,b", 0), (7, '"\r\n\n"7","x\\', "en", None, 11)],
         "student_lines": _lines(random, [[record[name] for name in schemas.STUDENTS.names] for record in students]),
         "school_lines": _lines(random, schools),
         "district_lines": _lines(random, districts),
