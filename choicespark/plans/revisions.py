@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from choicespark.operators.list_changes import list_changes, listed_choices
 from choicespark.operators.revisions import (
     current_students,
     in_batches,
@@ -15,6 +16,8 @@ from choicespark.operators.revisions import (
     register_changes,
     school_changes,
 )
+from choicespark.sources import files
+from choicespark.sources.bucketed import BucketedTable
 from choicespark.sources.tables import load
 from choicespark.sources.versioned import KeyedTable
 from choicespark.workspace import checkpoint, new_folder
@@ -50,3 +53,20 @@ def refresh_school_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     KeyedTable(spark, f"{out_dir}/school_intake", ["schoolcode"]).reconcile(after.where("size > 0"))
     figures = [f"{figure}_{side}" for figure in ("size", "cutoff", "quality") for side in ("before", "after")]
     return changes.where("affected").select("schoolcode", *figures)
+
+
+def application_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which choices each student's latest revision added, dropped or moved, against the stored ``listed_choices``.
+
+    One row per student and changed choice. The long table is built on the first run, and again only if the files of
+    ``students`` have changed since; further revisions are reconciled without rebuilding or shuffling it.
+    """
+    out_dir = out_dir or new_folder(spark, "application_changes")
+    source = files.listing_mark(spark, f"{data_dir}/students.parquet")
+    stored = BucketedTable.open(spark, out_dir, "listed_choices")
+    if stored is None or stored.source != source:
+        students = load(spark, data_dir, "students")
+        buckets = max(students.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        long = listed_choices(students)
+        stored = BucketedTable.write(long, out_dir, "listed_choices", ["student_id"], buckets, source)
+    return list_changes(stored, load(spark, data_dir, "student_revisions"))

@@ -32,3 +32,21 @@ SELECT schoolcode,
        max(quality) FILTER (side = 'after') AS quality_after
 FROM intake WHERE schoolcode IS NOT NULL GROUP BY schoolcode HAVING bool_or(affected)
 """
+
+APPLICATION_CHANGES = f"""{REVISED_STUDENTS}, sides AS (
+    SELECT 'before' AS side, * FROM students UNION ALL BY NAME SELECT 'after' AS side, * FROM revised
+), slots AS (
+    SELECT side, student_id, unnest([1, 2, 3, 4, 5, 6]) AS slot,
+           unnest([schoolcode1, schoolcode2, schoolcode3, schoolcode4, schoolcode5, schoolcode6]) AS schoolcode,
+           unnest([program1, program2, program3, program4, program5, program6]) AS program
+    FROM sides
+), choices AS (
+    SELECT student_id, schoolcode, program,
+           min(slot) FILTER (side = 'before') AS slot_before, min(slot) FILTER (side = 'after') AS slot_after
+    FROM slots WHERE schoolcode IS NOT NULL AND program <> '' GROUP BY student_id, schoolcode, program
+)
+SELECT choices.*,
+       CASE WHEN slot_before IS NULL THEN 'added' WHEN slot_after IS NULL THEN 'dropped' ELSE 'moved' END AS change,
+       revision_id
+FROM choices JOIN latest USING (student_id) WHERE slot_before IS DISTINCT FROM slot_after
+"""
