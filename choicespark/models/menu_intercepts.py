@@ -3,22 +3,32 @@
 Half the sum of squared intercepts is added to the loss. That keeps never-chosen alternatives finite and replaces a
 base: the intercepts sum to zero. It also means that an optimum exists exactly if the slopes alone have one, so
 those are fitted first. No matrix of alternatives by alternatives is ever formed.
+
+The alternatives are measured before anything is fetched. Few enough get an array of intercepts that is broadcast to
+the packed menus. Any more stay a table, which is joined to the offers on every pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.models.menus import Menus, counted_menus, fit_slopes
+from choicespark.frames import small_table
+from choicespark.models.menus import Menus, counted_menus, fit_slopes, usable_offers
 from choicespark.models.newton import Solution
-from choicespark.models.quasi_newton import ArrayIterate, descend
+from choicespark.models.quasi_newton import ArrayIterate, Iterate, descend
+from choicespark.models.spread_menus import SpreadMenus
+from choicespark.models.table_iterate import TableIterate
+from choicespark.workspace import checkpoint, checkpoint_and_measure
+
+# At this many alternatives, the intercepts take 2 MB and a task's partial sums about 6 MB.
+MAX_BROADCAST_ALTS = 250_000
+MAX_LABEL_BYTES = 32 << 20
 
 # Stop when the next step would lower the loss by less than this fraction.
 _TOLERANCE = 1e-24
@@ -26,57 +36,121 @@ _TOLERANCE = 1e-24
 
 @dataclass(frozen=True)
 class InterceptFit:
-    """``offered`` lists the alternatives of the counted menus. The solution has their intercepts, then the slopes."""
+    """``offered`` has each ``alt`` of the counted menus with ``n_chosen`` and ``intercept``; the solution, the slopes.
+
+    After a fit as an array, ``menus`` numbers the alternatives in the order of their labels.
+    """
 
-    offered: pa.Table
-    features: Sequence[str]
+    offered: DataFrame
+    menus: Menus
     solution: Solution
+    is_array: bool = False
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
+    def coefficients(self) -> DataFrame:
         """Per alternative: ``n_chosen``, ``intercept``, ``g_<feature>`` and ``nll``, which is without the penalty."""
-        intercepts, slopes = pa.nulls(len(self.offered), pa.float64()), [None] * len(self.features)
-        if self.solution.converged:
-            intercepts, slopes = np.split(self.solution.point, [len(self.offered)])
-        shared = {f"g_{name}": slope for name, slope in zip(self.features, slopes)} | {"nll": self.solution.loss}
-        table = spark.createDataFrame(self.offered.append_column("intercept", [intercepts]))
-        return table.withColumns({name: F.lit(value).cast("double") for name, value in shared.items()})
+        features = self.menus.features
+        slopes = self.solution.point.tolist() if self.solution.converged else [None] * len(features)
+        shared = {f"g_{name}": slope for name, slope in zip(features, slopes)} | {"nll": self.solution.loss}
+        return self.offered.withColumns({name: F.lit(value).cast("double") for name, value in shared.items()})
+
+
+class Bordered(NamedTuple):
+    """The Hessian without the rivalry between alternatives: a ``diagonal`` for the intercepts, bordered by the slopes.
+
+    Its methods take vectors as rows, with the intercepts first.
+    """
+
+    diagonal: np.ndarray
+    border: np.ndarray
+    corner: np.ndarray
+
+    @classmethod
+    def of(cls, of_slopes: np.ndarray, per_alt: np.ndarray) -> Bordered:
+        """From the last two results of ``Menus.terms``."""
+        return cls(per_alt[0] + 1, per_alt[1:], of_slopes)
+
+    def times(self, rows: np.ndarray) -> np.ndarray:
+        intercepts, slopes = np.hsplit(rows, [len(self.diagonal)])
+        of_intercepts = intercepts * self.diagonal + slopes @ self.border
+        return np.hstack([of_intercepts, intercepts @ self.border.T + slopes @ self.corner])
+
+    def divide(self, rows: np.ndarray) -> np.ndarray:
+        """Solve for each row, keeping the sum of the intercepts at zero."""
+        of_intercepts, of_slopes = np.hsplit(rows, [len(self.diagonal)])
+        of_intercepts = of_intercepts - of_intercepts.mean(axis=1, keepdims=True)
+        relative, scale = self.border / self.diagonal, np.sqrt(np.diag(self.corner))
+        reduced = (self.corner - relative @ self.border.T) / np.outer(scale, scale)
+        slopes = np.linalg.solve(reduced, ((of_slopes - of_intercepts @ relative.T) / scale).T).T / scale
+        intercepts = of_intercepts / self.diagonal - slopes @ relative
+        return np.hstack([intercepts - intercepts.mean(axis=1, keepdims=True), slopes])
 
 
 def fit_with_intercepts(choice_sets: DataFrame, features: Sequence[str]) -> InterceptFit:
     """Fit a slope per feature and an intercept per alternative that a counted menu offers."""
     menus = counted_menus(choice_sets, features)
-    offered = menus.demand(0.0).select("alt", "n_chosen").toArrow().sort_by("alt")
-    solution = fit_slopes(menus) if len(offered) else Solution()
-    if solution.converged:
-        solution = _add_intercepts(menus, offered, solution)
-    return InterceptFit(offered, features, solution)
+    measures = {"alts": F.count("*"), "bytes": F.sum(F.octet_length("alt"))}
+    offered, size = checkpoint_and_measure(menus.demand(0.0).select("alt", "n_chosen"), **measures)
+    slopes_alone = fit_slopes(menus) if size["alts"] else Solution()
+    if not slopes_alone.converged:
+        return InterceptFit(offered.withColumn("intercept", F.lit(None).cast("double")), menus, slopes_alone)
+    if size["alts"] <= MAX_BROADCAST_ALTS and size["bytes"] <= MAX_LABEL_BYTES:
+        return _fit_as_array(menus, offered, slopes_alone)
+    return _fit_as_table(SpreadMenus.of(usable_offers(choice_sets, features), features), offered, slopes_alone)
 
 
-def _add_intercepts(menus: Menus, offered: pa.Table, slopes_alone: Solution) -> Solution:
-    labels = menus.spark.sparkContext.broadcast(offered["alt"].combine_chunks())
-    n_chosen, passes = offered["n_chosen"].to_numpy(), slopes_alone.iterations
+def _finished(at: Iterate, promised: float) -> bool:
+    return promised <= _TOLERANCE * (1 + at.loss)
+
+
+def _fit_as_array(menus: Menus, offered: DataFrame, slopes_alone: Solution) -> InterceptFit:
+    alts = offered.toArrow().sort_by("alt")
+    menus, n_chosen = menus.numbered(alts["alt"].to_pylist()), alts["n_chosen"].to_numpy()
+    passes = slopes_alone.iterations
 
     def objective(point: np.ndarray) -> tuple:
         nonlocal passes
         passes += 1
-        intercepts, slopes = np.split(point, [len(offered)])
-        loss, of_slopes, curvature, per_label = menus.terms(slopes, labels, intercepts)
-        gradient = np.concatenate([per_label[0] - n_chosen + intercepts, of_slopes])
-        precondition = partial(_solve_bordered, per_label[0] + 1, per_label[1:], curvature)
-        return loss + intercepts @ intercepts / 2, gradient, precondition
-
-    start = ArrayIterate(objective, np.concatenate([np.zeros(len(offered)), slopes_alone.point]))
-    end = descend(start, lambda at, promised: promised <= _TOLERANCE * (1 + at.loss))
-    intercepts = end.point[: len(offered)]
-    return Solution(passes, end.point, float(end.loss - intercepts @ intercepts / 2))
-
-
-def _solve_bordered(diagonal: np.ndarray, border: np.ndarray, corner: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Divide by the Hessian with its block of intercepts bounded by a diagonal, keeping their sum at zero."""
-    of_intercepts, of_slopes = np.hsplit(rows, [len(diagonal)])
-    of_intercepts = of_intercepts - of_intercepts.mean(axis=1, keepdims=True)
-    relative, scale = border / diagonal, np.sqrt(np.diag(corner))
-    reduced = (corner - relative @ border.T) / np.outer(scale, scale)
-    slopes = np.linalg.solve(reduced, ((of_slopes - of_intercepts @ relative.T) / scale).T).T / scale
-    intercepts = of_intercepts / diagonal - slopes @ relative
-    return np.hstack([intercepts - intercepts.mean(axis=1, keepdims=True), slopes])
+        intercepts, slopes = np.split(point, [len(alts)])
+        loss, of_slopes, curvature, per_alt = menus.terms(slopes, intercepts)
+        gradient = np.concatenate([per_alt[0] - n_chosen + intercepts, of_slopes])
+        return loss + intercepts @ intercepts / 2, gradient, Bordered.of(curvature, per_alt).divide
+
+    end = descend(ArrayIterate(objective, np.concatenate([np.zeros(len(alts)), slopes_alone.point])), _finished)
+    intercepts, slopes = np.split(end.point, [len(alts)])
+    fitted = menus.spark.createDataFrame(alts.append_column("intercept", [intercepts]))
+    solution = Solution(passes, slopes, float(end.loss - intercepts @ intercepts / 2))
+    return InterceptFit(fitted, menus, solution, is_array=True)
+
+
+def _fit_as_table(menus: SpreadMenus, offered: DataFrame, slopes_alone: Solution) -> InterceptFit:
+    """The slopes are further rows of the table, told apart by the number of their ``feature``."""
+    spark, passes = offered.sparkSession, slopes_alone.iterations
+
+    def slopes_of(state: DataFrame) -> np.ndarray:
+        rows = state.where("NOT penalised").select("feature", "value").collect()
+        return np.array([value for _, value in sorted(rows)])
+
+    def with_derivatives(state: DataFrame) -> DataFrame:
+        nonlocal passes
+        passes += 1
+        intercepts = state.where("penalised").selectExpr("alt", "value AS intercept")
+        normalisers, gradient, hessian, per_alt = menus.intercept_terms(slopes_of(state), intercepts)
+        derivatives = {
+            "gradient": ("expected - chosen + value", gradient),
+            "curvature": ("expected + 1", np.diag(hessian)),
+            "loss": ("-chosen * value", np.full(len(gradient), normalisers / len(gradient))),
+        }
+        return state.join(per_alt, "alt", "left").withColumns(
+            {
+                name: F.coalesce(F.expr(of_intercept), F.get(F.lit(of_slopes.tolist()), "feature"))
+                for name, (of_intercept, of_slopes) in derivatives.items()
+            }
+        )
+
+    slopes = small_table(spark, enumerate(slopes_alone.point.tolist()), "feature INT, value DOUBLE")
+    start = offered.withColumn("value", F.lit(0.0)).unionByName(slopes, allowMissingColumns=True)
+    start = start.withColumn("penalised", F.isnull("feature"))
+    state = descend(TableIterate.at(start, with_derivatives), _finished).state
+    solution = Solution(passes, slopes_of(state), state.agg(F.sum("loss")).first()[0])
+    fitted = state.where("penalised").selectExpr("alt", "n_chosen", "value AS intercept")
+    return InterceptFit(fitted, Menus(spark, menus.features, [menus]), solution)

@@ -12,7 +12,6 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +50,17 @@ class Menus:
         """Per draw: the loss and its two derivatives at that draw's slope."""
         return np.array(self._total(lambda part: part.slope_terms(draws, slopes)))
 
-    def terms(self, slopes: np.ndarray, labels: Broadcast | None = None, intercepts: np.ndarray | None = None) -> list:
+    def numbered(self, labels: Sequence[str]) -> Menus:
+        """The menus with each alternative's label replaced by its place among ``labels``, which must hold them all."""
+        return replace(self, parts=[part.numbered(labels) for part in self.parts])
+
+    def terms(self, slopes: np.ndarray, intercepts: np.ndarray | None = None) -> list:
         """The loss with its gradient and Hessian in the slopes.
 
-        With an intercept for each of ``labels``, a matrix follows that has a column per label: its expected number
-        of choosers, and the derivative of that number in each slope.
+        With an intercept for each alternative of ``numbered`` menus, a matrix follows that has a column for each:
+        its expected number of choosers, and the derivative of that number in each slope.
         """
-        return self._total(lambda part: part.terms(slopes, labels, intercepts))
+        return self._total(lambda part: part.terms(slopes, intercepts))
 
     def demand(self, g: float) -> DataFrame:
         """Each offered ``alt`` with ``n_chosen``, and with its ``expected`` number of choosers at slope g."""

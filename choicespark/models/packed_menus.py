@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.models.blocks import Blocks, Combine
+from choicespark.models.blocks import Blocks, Combine, Scattered, add_scattered, spread_out
 from choicespark.models.resampling import weights
 from choicespark.models.separation import gaps_between, largest_gains, log_sizes
 
 
-class _Block(NamedTuple):
+class MenuBlock(NamedTuple):
     """Menus laid end to end. ``alts`` point into the block's own ``labels``; ``gaps`` has a row per feature."""
 
     sizes: np.ndarray
@@ -32,7 +32,7 @@ class _Block(NamedTuple):
     chosen_alts: np.ndarray
     alts: np.ndarray
     gaps: np.ndarray
-    labels: pa.Array
+    labels: pa.Array | np.ndarray
 
     def per_menu(self, reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
         return reduce.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
@@ -47,13 +47,13 @@ class _Block(NamedTuple):
         total = self.per_menu(np.add, weight)
         return weight / self.per_offer(total), top + np.log(total)
 
-    def without(self, pattern: str) -> _Block:
+    def without(self, pattern: str) -> MenuBlock:
         is_open = np.array([not re.search(pattern, label) for label in self.labels.to_pylist()], dtype=bool)
         menus = is_open[self.chosen_alts]
         offers = is_open[self.alts] & self.per_offer(menus)
         sizes = self.per_menu(np.add, offers.astype(int))[menus]
         per_menu = sizes, self.chooser_hashes[menus], self.chosen_alts[menus]
-        return _Block(*per_menu, self.alts[offers], self.gaps[:, offers], self.labels)
+        return MenuBlock(*per_menu, self.alts[offers], self.gaps[:, offers], self.labels)
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,29 @@ class PackedMenus:
     def slope_terms(self, draws: np.ndarray, slopes: np.ndarray) -> Sequence | None:
         return self._total(partial(_slope_terms, draws, slopes))
 
-    def terms(self, slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None) -> Sequence | None:
-        return self._total(partial(_terms, slopes, labels, intercepts))
+    def numbered(self, labels: Sequence[str]) -> PackedMenus:
+        numbers = self.blocks.spark.sparkContext.broadcast({label: number for number, label in enumerate(labels)})
+
+        def renamed(block: MenuBlock) -> MenuBlock:
+            return block._replace(labels=np.array([numbers.value[label] for label in block.labels.to_pylist()]))
+
+        return PackedMenus(self.mapped(renamed))
+
+    def terms(self, slopes: np.ndarray, intercepts: np.ndarray | None) -> Sequence | None:
+        if intercepts is None:
+            return self._total(partial(_terms, slopes, None))
+        shared = self.blocks.spark.sparkContext.broadcast(intercepts)
+        totals = self._total(partial(_terms, slopes, shared), [np.add, np.add, np.add, add_scattered])
+        shared.destroy()
+        return totals and (*totals[:3], spread_out(totals[3]))
+
+    def rivalry(self, slopes: np.ndarray, intercepts: np.ndarray) -> PackedRivalry:
+        shared = self.blocks.spark.sparkContext.broadcast(intercepts)
+
+        def scored(block: MenuBlock) -> tuple[np.ndarray, ...]:
+            return block.labels, block.sizes, block.alts, block.softmax(_utility(slopes, shared, block))[0]
+
+        return PackedRivalry(self.mapped(scored))
 
     def log_sizes(self) -> Sequence | None:
         return self._total(lambda block: log_sizes(block.gaps))
@@ -93,16 +114,22 @@ class PackedMenus:
         return self._total(lambda block: largest_gains(directions, scales, block.gaps), [np.maximum] * len(directions))
 
     def demand(self, g: float) -> DataFrame:
-        return self.blocks.rows(self._on_open_offers(partial(_demand, g)), "alt STRING, chosen BIGINT, p DOUBLE")
+        return self.rows(partial(_demand, g), "alt STRING, chosen BIGINT, p DOUBLE")
+
+    def rows(self, unpack: Callable[[MenuBlock], pa.RecordBatch], schema: str) -> DataFrame:
+        return self.blocks.rows(self._on_open_offers(unpack), schema)
+
+    def mapped(self, change: Callable[[MenuBlock], Sequence]) -> Blocks:
+        return self.blocks.mapped(self._on_open_offers(change))
 
-    def _total(self, measure: Callable[[_Block], Sequence], combine: Combine = None) -> tuple | None:
+    def _total(self, measure: Callable[[MenuBlock], Sequence], combine: Combine = None) -> tuple | None:
         return self.blocks.total(self._on_open_offers(measure), combine)
 
-    def _on_open_offers(self, function: Callable[[_Block], object]) -> Callable:
+    def _on_open_offers(self, function: Callable[[MenuBlock], object]) -> Callable:
         closed = self.closed
 
         def on_arrays(*arrays):
-            block = _Block(*arrays)
+            block = MenuBlock(*arrays)
             for pattern in closed:
                 block = block.without(pattern)
             return function(block)
@@ -110,22 +137,40 @@ class PackedMenus:
         return on_arrays
 
 
-def _pack(features: Sequence[str], menus: pa.Table) -> _Block:
+@dataclass(frozen=True)
+class PackedRivalry:
+    """The sum over the menus of the outer product of their probabilities, kept as just those probabilities."""
+
+    blocks: Blocks
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product with each row, from one pass."""
+        shared = self.blocks.spark.sparkContext.broadcast(vectors)
+        totals = self.blocks.total(lambda *block: [_rivalry_times(shared.value, *block)], [add_scattered])
+        shared.destroy()
+        return spread_out(*totals) if totals else np.zeros(vectors.shape)
+
+    @staticmethod
+    def times_fetched(blocks: Sequence[tuple], vectors: np.ndarray) -> np.ndarray:
+        return spread_out(reduce(add_scattered, (_rivalry_times(vectors, *block) for block in blocks)))
+
+
+def _pack(features: Sequence[str], menus: pa.Table) -> MenuBlock:
     sizes = menus["size"].to_numpy()
     coded = pc.list_flatten(menus["alt"]).combine_chunks().dictionary_encode()
     alts, chosen = coded.indices.to_numpy(), pc.list_flatten(menus["chosen"]).to_numpy() == 1
     values = np.stack([pc.list_flatten(menus[feature]).to_numpy() for feature in features]).astype(float)
     gaps = gaps_between(values, np.repeat(values[:, chosen], sizes, axis=1))
-    return _Block(sizes, menus["hash"].to_numpy(), alts[chosen], alts, gaps, coded.dictionary)
+    return MenuBlock(sizes, menus["hash"].to_numpy(), alts[chosen], alts, gaps, coded.dictionary)
 
 
-def _census(draws: np.ndarray, block: _Block) -> np.ndarray:
+def _census(draws: np.ndarray, block: MenuBlock) -> np.ndarray:
     passes_over = block.per_menu(np.maximum, np.stack([block.gaps[0] < 0, block.gaps[0] > 0]))
     per_menu = np.vstack([np.ones(len(block.sizes)), block.sizes, passes_over])
     return np.column_stack([per_menu @ weights(block.chooser_hashes, draw) for draw in draws])
 
 
-def _slope_terms(draws: np.ndarray, slopes: np.ndarray, block: _Block) -> np.ndarray:
+def _slope_terms(draws: np.ndarray, slopes: np.ndarray, block: MenuBlock) -> np.ndarray:
     gaps, totals = block.gaps[0], np.zeros((3, len(draws)))
     for slope in np.unique(slopes):
         p, losses = block.softmax(slope * gaps)
@@ -136,22 +181,35 @@ def _slope_terms(draws: np.ndarray, slopes: np.ndarray, block: _Block) -> np.nda
     return totals
 
 
-def _demand(g: float, block: _Block) -> pa.RecordBatch:
+def _demand(g: float, block: MenuBlock) -> pa.RecordBatch:
     p, _ = block.softmax(g * block.gaps[0])
     per_label = partial(np.bincount, minlength=len(block.labels))
     columns = {"alt": block.labels, "chosen": per_label(block.chosen_alts), "p": per_label(block.alts, p).astype(float)}
     return pa.record_batch(columns).filter(per_label(block.alts) > 0)
 
 
-def _terms(slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None, block: _Block) -> tuple:
-    utility = slopes @ block.gaps
-    if labels is not None:
-        alts = pc.index_in(block.labels, labels.value).fill_null(0).to_numpy()
-        utility += intercepts[alts[block.alts]] - block.per_offer(intercepts[alts[block.chosen_alts]])
-    p, losses = block.softmax(utility)
+def _utility(slopes: np.ndarray, intercepts: Broadcast | None, block: MenuBlock) -> np.ndarray:
+    if intercepts is None:
+        return slopes @ block.gaps
+    own = intercepts.value[block.labels]
+    return slopes @ block.gaps + (own[block.alts] - block.per_offer(own[block.chosen_alts]))
+
+
+def _terms(slopes: np.ndarray, intercepts: Broadcast | None, block: MenuBlock) -> tuple:
+    p, losses = block.softmax(_utility(slopes, intercepts, block))
     means = block.per_menu(np.add, p * block.gaps)
     centred = block.gaps - block.per_offer(means)
     of_slopes = losses.sum(), means.sum(axis=1), (p * centred) @ centred.T
-    if labels is None:
+    if intercepts is None:
         return of_slopes
-    return *of_slopes, np.stack([np.bincount(alts[block.alts], row, len(intercepts)) for row in (p, *(p * centred))])
+    per_label = np.stack([np.bincount(block.alts, row, len(block.labels)) for row in (p, *(p * centred))])
+    return *of_slopes, (len(intercepts.value), block.labels, per_label)
+
+
+def _rivalry_times(
+    vectors: np.ndarray, labels: np.ndarray, sizes: np.ndarray, alts: np.ndarray, p: np.ndarray
+) -> Scattered:
+    starts, alts, products = np.cumsum(sizes) - sizes, alts.astype(np.intp), vectors[:, labels].copy()
+    for row in products:
+        row[:] = np.bincount(alts, p * np.repeat(np.add.reduceat(p * row[alts], starts), sizes), len(labels))
+    return vectors.shape[1], labels, products

@@ -14,7 +14,9 @@ from choicespark.sources import files
 logger = logging.getLogger(__name__)
 
 
-def report_fit(spark: SparkSession, out_dir: str, model: str, solution: Solution, dropped: Sequence[str]) -> None:
+def report_fit(
+    spark: SparkSession, out_dir: str, model: str, solution: Solution, dropped: Sequence[str] = (), **details: object
+) -> None:
     """Log the outcome of a fit, and keep it as ``<out_dir>/<model>_report.json``."""
     report = {
         "model": model,
@@ -22,6 +24,7 @@ def report_fit(spark: SparkSession, out_dir: str, model: str, solution: Solution
         "iterations": solution.iterations,
         "nll": solution.loss,
         "dropped_alts": list(dropped),
+        **details,
     }
     line = json.dumps(report)
     logger.log(logging.INFO if solution.converged and not dropped else logging.WARNING, "fit: %s", line)

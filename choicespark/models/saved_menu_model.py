@@ -27,8 +27,8 @@ class MenuModel(NamedTuple):
     def train(cls, choice_sets: DataFrame, out_dir: str) -> MenuModel:
         """Fit, save and report the model, and return it as it is read back."""
         spark, fit = choice_sets.sparkSession, fit_with_intercepts(choice_sets, ["quality"])
-        store(fit.coefficients(spark).selectExpr("alt", "intercept", "g_quality AS g"), out_dir, _TABLE)
-        report_fit(spark, out_dir, _TABLE, fit.solution, dropped=[])
+        store(fit.coefficients().selectExpr("alt", "intercept", "g_quality AS g"), out_dir, _TABLE)
+        report_fit(spark, out_dir, _TABLE, fit.solution)
         return cls.load(spark, out_dir)
 
     @classmethod

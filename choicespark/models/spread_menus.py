@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import constant
+from choicespark.models.blocks import spread_out
 from choicespark.models.resampling import weights
 from choicespark.models.separation import LONGEST_GAP
 from choicespark.operators.lookup import Lookup
@@ -84,30 +84,41 @@ class SpreadMenus:
         trials = [{"draw": draw, "slope": slope} for draw, slope in zip(draws.tolist(), slopes.tolist())]
         offers = self.offers.select("*", F.inline(constant(trials, "array<struct<draw bigint, slope double>>")))
         offers = offers.withColumn("utility", F.col("slope") * F.col(self.features[0]))
-        return _weighted_totals(_menu_figures(offers, self.features[:1], "chooser_id", "draw"), draws, 3)
-
-    def terms(self, slopes: np.ndarray, labels: Broadcast | None, intercepts: np.ndarray | None) -> tuple:
-        width, offers = len(slopes), self.offers.withColumn("utility", F.expr(self._times(slopes)))
-        if labels is not None:
-            known = pa.table({"alt": labels.value, "place": np.arange(len(intercepts)), "intercept": intercepts})
-            offers = Lookup(offers.sparkSession.createDataFrame(known), "alt").attach(offers)
-            offers = offers.withColumn("utility", F.expr("utility + intercept"))
-        per_menu = Lookup(_menu_figures(offers, self.features, "chooser_id", "n"), "chooser_id", "n")
-        sums = _sums(per_menu.table, [f"n * figures[{index}]" for index in range(1 + width + width**2)])
-        loss, gradient, hessian = sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
-        if labels is None:
-            return loss, gradient, hessian
-
-        centred = (f"{name} - figures[{1 + index}]" for index, name in enumerate(self.features))
-        shares = (F.expr(f"sum(exp(utility - figures[0]) * ({factor}))") for factor in ("1", *centred))
-        place, chosen, *found = per_menu.attach(offers).groupBy("place").agg(F.sum("chosen"), *shares).toArrow()
-        per_label = np.zeros((1 + width, len(intercepts)))
-        per_label[:, place.to_numpy()] = [column.to_numpy() for column in found]
-        return loss - intercepts[place.to_numpy()] @ chosen.to_numpy(), gradient, hessian, per_label
+        return _weighted_totals(menu_figures(offers, self.features[:1], "chooser_id", "draw"), draws, 3)
+
+    def numbered(self, labels: Sequence[str]) -> SpreadMenus:
+        numbers = self.offers.sparkSession.createDataFrame(pa.table({"alt": labels, "number": range(len(labels))}))
+        renamed = Lookup(numbers, "alt").attach(self.offers).drop("alt").withColumnRenamed("number", "alt")
+        return replace(self, offers=checkpoint(renamed))
+
+    def terms(self, slopes: np.ndarray, intercepts: np.ndarray | None) -> tuple:
+        if intercepts is None:
+            offers = self.offers.withColumn("utility", self.utility(slopes))
+            return self._slope_sums(menu_figures(offers, self.features, "chooser_id", "n"))
+        normalisers, gradient, hessian, per_alt = self.intercept_terms(slopes, self._by_number(intercepts))
+        number, chosen, *found = (column.to_numpy() for column in per_alt.toArrow())
+        sums = spread_out((len(intercepts), number, np.array(found)))
+        return normalisers - intercepts[number] @ chosen, gradient, hessian, sums
+
+    def intercept_terms(self, slopes: np.ndarray, intercepts: DataFrame) -> tuple:
+        """Like ``terms`` for a table of intercepts, but those of the chosen offers have yet to be taken off the loss.
+
+        The sums per ``alt`` stay a table: times ``chosen``, times ``expected``, and a derivative named by each feature.
+        """
+        offers = self._with_intercepts(slopes, intercepts)
+        per_menu = Lookup(menu_figures(offers, self.features, "chooser_id", "n"), "chooser_id", "n")
+        factors = {"expected": "1"} | {name: f"{name} - figures[{1 + i}]" for i, name in enumerate(self.features)}
+        shares = (F.expr(f"sum(exp(utility - figures[0]) * ({factor})) AS {name}") for name, factor in factors.items())
+        per_alt = per_menu.attach(offers).groupBy("alt").agg(F.sum("chosen").alias("chosen"), *shares)
+        return *self._slope_sums(per_menu.table), per_alt
+
+    def rivalry(self, slopes: np.ndarray, intercepts: np.ndarray) -> SpreadRivalry:
+        scored = softmax(self._with_intercepts(slopes, self._by_number(intercepts)), "chooser_id")
+        return SpreadRivalry(checkpoint(scored.select("chooser_id", "alt", "p")))
 
     def log_sizes(self) -> np.ndarray:
         figures = [figure.format(name) for figure in ("ln(abs({}))", "int({} != 0)") for name in self.features]
-        return _sums(self.offers, figures).reshape(2, -1)
+        return sums_of(self.offers, figures).reshape(2, -1)
 
     def largest_gains(self, directions: np.ndarray, scales: np.ndarray) -> Sequence[float]:
         sizes = ", ".join(f"abs({name}) / {scale!r}D" for name, scale in zip(self.features, scales.tolist()))
@@ -119,13 +130,47 @@ class SpreadMenus:
 
     def probabilities(self, slopes: np.ndarray) -> DataFrame:
         """The offers with their probability ``p``."""
-        return softmax(self.offers.withColumn("utility", F.expr(self._times(slopes))), "chooser_id")
+        return softmax(self.offers.withColumn("utility", self.utility(slopes)), "chooser_id")
+
+    def utility(self, slopes: np.ndarray) -> Column:
+        return F.expr(self._times(slopes))
+
+    def _with_intercepts(self, slopes: np.ndarray, intercepts: DataFrame) -> DataFrame:
+        offers = Lookup(intercepts, "alt").attach(self.offers)
+        return offers.withColumn("utility", self.utility(slopes) + F.col("intercept"))
+
+    def _by_number(self, intercepts: np.ndarray) -> DataFrame:
+        numbered = pa.table({"alt": range(len(intercepts)), "intercept": intercepts})
+        return self.offers.sparkSession.createDataFrame(numbered)
+
+    def _slope_sums(self, per_menu: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+        width = len(self.features)
+        sums = sums_of(per_menu, [f"n * figures[{index}]" for index in range(1 + width + width**2)])
+        return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
 
     def _times(self, slopes: np.ndarray) -> str:
         return " + ".join(f"{slope!r}D * {name}" for slope, name in zip(slopes.tolist(), self.features))
 
 
-def _menu_figures(offers: DataFrame, features: Sequence[str], *menu_key: str) -> DataFrame:
+@dataclass(frozen=True)
+class SpreadRivalry:
+    """The sum over the menus of the outer product of their probabilities ``p``, kept as just those."""
+
+    offers: DataFrame
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product with each row: every menu's mean of the row, handed back to its offers by probability."""
+        entries = pa.table({"alt": range(vectors.shape[1]), "entries": list(vectors.T)})
+        offers = Lookup(self.offers.sparkSession.createDataFrame(entries), "alt").attach(self.offers)
+        per_vector = offers.select("chooser_id", "p", F.posexplode("entries").alias("vector", "entry"))
+        means = Lookup(per_vector.groupBy("chooser_id", "vector").agg(F.expr("sum(p * entry) AS mean")), "chooser_id")
+        vector, alt, sums = means.attach(self.offers).groupBy("vector", "alt").agg(F.expr("sum(p * mean)")).toArrow()
+        products = np.zeros(vectors.shape)
+        products[vector.to_numpy(), alt.to_numpy()] = sums.to_numpy()
+        return products
+
+
+def menu_figures(offers: DataFrame, features: Sequence[str], *menu_key: str) -> DataFrame:
     """Per menu, the array ``figures``: ln(sum of exp(``utility``)), then the features' means and covariances.
 
     Moments are taken around the likeliest offer, so that nothing overflows or cancels.
@@ -144,7 +189,8 @@ def _menu_figures(offers: DataFrame, features: Sequence[str], *menu_key: str) ->
     return tops.attach(offers).groupBy(*menu_key).agg(F.expr(f"array({', '.join(figures)}) AS figures"))
 
 
-def _sums(rows: DataFrame, values: Sequence[str]) -> np.ndarray:
+def sums_of(rows: DataFrame, values: Sequence[str]) -> np.ndarray:
+    """The total of each SQL expression over all rows."""
     return np.array(rows.selectExpr(*(f"coalesce(sum(double({value})), 0)" for value in values)).first())
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from choicespark.frames import small_table
 from choicespark.functions.alternatives import OTHER_GROUP
 from choicespark.models import menu_scoring, menus, shared_menu, top_scorers
+from choicespark.models.exact_menus import fit_exact
+from choicespark.models.menu_errors import summarise
 from choicespark.models.menu_intercepts import fit_with_intercepts
+from choicespark.models.nested import fit_nested
 from choicespark.models.report import report_fit
 from choicespark.models.saved_menu_model import MenuModel
 from choicespark.models.shared_menu import SharedMenu, Slope
@@ -113,6 +116,17 @@ def clogit_fit_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(*Slope.of(solution), n_choosers, n_rows, solution.iterations)], schema)
 
 
+def clogit_fit_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit choice on quality by the exact conditional likelihood, so that menus with several chosen offers count too.
+
+    One row: the slope, its standard error, the loss, and the menus, offers and multiple choices behind them.
+    """
+    solution, *counts = fit_exact(load(spark, data_dir, "choice_sets"))
+    report_fit(spark, out_dir or new_folder(spark, "clogit_fit_exact"), "clogit_exact", solution)
+    schema = f"{_SLOPE_COLUMNS}, n_choosers BIGINT, n_rows BIGINT, n_multiple BIGINT"
+    return small_table(spark, [(*Slope.of(solution), *counts)], schema)
+
+
 def clogit_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 200, seed: int = 0) -> DataFrame:
     """The uncertainty of the slope on quality, from refits on resampled choosers.
 
@@ -133,7 +147,15 @@ def clogit_fit_quality_distance(spark: SparkSession, data_dir: str) -> DataFrame
     One row per offered alternative, with both slopes repeated. A small penalty keeps the intercepts of
     alternatives that nobody chose finite.
     """
-    return fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"]).coefficients(spark)
+    return fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"]).coefficients()
+
+
+def clogit_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of the fit on quality, distance and intercepts: each coefficient's estimate, error and z.
+
+    One row per slope and per offered alternative. The errors come from the whole penalised Hessian.
+    """
+    return summarise(fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"]))
 
 
 def clogit_train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,6 +197,20 @@ def menu_counterfactual_shares(spark: SparkSession, data_dir: str, pattern: str
     return menus.counterfactual_shares(_own_menus(spark, data_dir), pattern)
 
 
+def nested_logit_counterfactual(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = OTHER_GROUP
+) -> DataFrame:
+    """Fit a nested logit with areas as nests, and predict the shares once the matching alternatives close.
+
+    One row per offered alternative, with both slopes and ``tau`` repeated. Below 1, tau keeps the choosers of a
+    closed program in its area. The report says whether the fit converged, and whether tau lies on a bound.
+    """
+    fit = fit_nested(menus.counted_menus(load(spark, data_dir, "choice_sets"), ["quality", "distance"]))
+    out_dir = out_dir or new_folder(spark, "nested_logit_counterfactual")
+    report_fit(spark, out_dir, "nested_logit", fit.solution, tau_on_bound=fit.tau_on_bound)
+    return fit.shares(pattern)
+
+
 def menu_independence_test(spark: SparkSession, data_dir: str, pattern: str = OTHER_GROUP) -> DataFrame:
     """Whether the slope survives removing the matching alternatives, as the counterfactual assumes.
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from choicespark.models import blocks, menu_scoring, menus, resampling
+from choicespark.models import blocks, menu_errors, menu_intercepts, menu_scoring, menus, resampling
 from choicespark.models.menu_intercepts import fit_with_intercepts
 from choicespark.models.saved_menu_model import MenuModel
 from choicespark.models.spread_menus import LONG_MENU
@@ -25,6 +25,13 @@ def fit_of(counted):
     return brute_force.fit([situation(menu) for menu in counted])
 
 
+def fit_with_dummies(counted):
+    alts = sorted({offer[0] for menu in counted for offer in menu})
+    dummies = dict(zip(alts, np.eye(len(alts))))
+    with_dummies = [[(alt, chosen, *dummies[alt], *features) for alt, chosen, *features in menu] for menu in counted]
+    return alts, brute_force.fit([situation(menu) for menu in with_dummies], penalised=len(alts))
+
+
 def without_others(counted):
     shortened = [[offer for offer in menu if "Others" not in offer[0]] for menu in counted]
     return [menu for menu in shortened if any(offer[1] for offer in menu)]
@@ -47,10 +54,7 @@ def test_slope_matches_brute_force(spark, data_dir):
 
 def test_intercepts_and_slopes_match_brute_force(spark, data_dir):
     counted = list(brute_force.menus(data_dir, "quality", "distance").values())
-    alts = sorted({offer[0] for menu in counted for offer in menu})
-    dummies = dict(zip(alts, np.eye(len(alts))))
-    with_dummies = [[(alt, chosen, *dummies[alt], *features) for alt, chosen, *features in menu] for menu in counted]
-    fit = brute_force.fit([situation(menu) for menu in with_dummies], penalised=len(alts))
+    alts, fit = fit_with_dummies(counted)
     n_chosen = Counter(offer[0] for menu in counted for offer in menu if offer[1])
     expected = [(alt, n_chosen[alt], own, *fit.coefficients[-2:], fit.nll) for alt, own in zip(alts, fit.coefficients)]
     assert_rows(conditional.clogit_fit_quality_distance(spark, data_dir), expected, **CLOSE)
@@ -98,7 +102,10 @@ def test_no_slope_if_the_best_offer_always_wins(spark):
     assert (fit.solution.converged, fit.n_choosers, fit.n_rows) == (False, 1, 3)
     nulls = (None,) * 4
     expected = [("A", 1, *nulls), ("B", 0, *nulls), ("C", 0, *nulls)]
-    assert_rows(fit_with_intercepts(choice_sets, ["quality", "distance"]).coefficients(spark), expected)
+    with_intercepts = fit_with_intercepts(choice_sets, ["quality", "distance"])
+    assert_rows(with_intercepts.coefficients(), expected)
+    terms = ["g_distance", "g_quality", "intercept:A", "intercept:B", "intercept:C"]
+    assert_rows(menu_errors.summarise(with_intercepts), [(term, None, None, None) for term in terms])
 
 
 def test_bootstrap_agrees_with_the_sandwich_estimate(spark, data_dir):
@@ -148,10 +155,12 @@ def test_only_long_menus_are_spread_and_they_give_the_same_sums(spark, awkward_d
     np.testing.assert_allclose(mixed.slope_terms(draws, slopes), packed.slope_terms(draws, slopes), rtol=1e-6)
     assert_same(mixed.without("Others").demand(0.02), packed.without("Others").demand(0.02))
 
-    labels = spark.sparkContext.broadcast(packed.demand(0).toArrow()["alt"].combine_chunks())
-    point = slopes[:2], labels, np.sin(np.arange(len(labels.value)))
-    for found, wanted in zip(mixed.terms(*point), packed.terms(*point), strict=True):
+    labels = packed.demand(0).toArrow()["alt"].to_pylist()
+    point, numbered = (slopes[:2], np.sin(np.arange(len(labels)))), [mixed.numbered(labels), packed.numbered(labels)]
+    for found, wanted in zip(*(layout.terms(*point) for layout in numbered), strict=True):
         np.testing.assert_allclose(found, wanted, rtol=1e-6, atol=1e-9)
+    rivalries = ([part.rivalry(*point).times(np.eye(len(labels))) for part in layout.parts] for layout in numbered)
+    np.testing.assert_allclose(*map(sum, rivalries), atol=1e-9)
     directions = np.array([[1.0, 0.3], [-1.0, 2.0]])
     np.testing.assert_allclose(mixed.opposition()(directions), packed.opposition()(directions))
 
@@ -165,11 +174,11 @@ def test_menus_too_long_to_gather_are_scored_alike(spark, awkward_dir, with_long
 def test_labels_on_unusable_rows_change_nothing(spark, awkward_dir):
     choice_sets = load(spark, awkward_dir, "choice_sets")
     junk = frame(spark, "choice_sets", [(-1 - n, f"junk {n}", None, 1.0, 1) for n in range(6_000)])
-    found = fit_with_intercepts(choice_sets.union(junk), ["quality", "distance"]).coefficients(spark)
+    found = fit_with_intercepts(choice_sets.union(junk), ["quality", "distance"]).coefficients()
     assert_same(found, conditional.clogit_fit_quality_distance(spark, awkward_dir))
 
 
-def test_ten_thousand_intercepts_end_with_no_gradient(spark):
+def test_ten_thousand_intercepts_end_with_no_gradient_and_widen_the_errors_of_the_slopes(spark):
     rng, n_menus, n_labels = np.random.default_rng(0), 20_000, 10_000
     strides = np.cumsum(rng.integers(1, 2000, (n_menus, 5)) * [0, 1, 1, 1, 1], axis=1)
     alts = (np.arange(n_menus)[:, None] + strides) % n_labels
@@ -181,12 +190,47 @@ def test_ten_thousand_intercepts_end_with_no_gradient(spark):
     table = pa.table([column.ravel() for column in columns], ["chooser_id", "alt", "quality", "distance", "chosen"])
 
     fit = fit_with_intercepts(spark.createDataFrame(table), ["quality", "distance"])
-    intercepts, slopes = np.split(fit.solution.point, [n_labels])
+    intercepts, slopes = fit.offered.toArrow().sort_by("alt")["intercept"].to_numpy(), fit.solution.point
     utility = intercepts[alts] + features @ slopes
     excess = np.exp(utility - np.logaddexp.reduce(utility, axis=1, keepdims=True)) - chosen
     assert np.abs(np.bincount(alts.ravel(), excess.ravel()) + intercepts).max() < 1e-7
     assert np.abs(np.tensordot(excess, features)).max() < 1e-5
 
+    # The slopes' information, less what the intercepts explain of it, by plain fixed-point iteration.
+    p = excess + chosen
+    centred = features - (p[:, :, None] * features).sum(axis=1, keepdims=True)
+    border = np.array([np.bincount(alts.ravel(), (p * centred[:, :, k]).ravel()) for k in range(2)])
+    solved, diagonal = np.zeros(border.shape), np.bincount(alts.ravel(), p.ravel()) + 1
+    for _ in range(150):
+        rivalry = [np.bincount(alts.ravel(), (p * (p * row[alts]).sum(axis=1)[:, None]).ravel()) for row in solved]
+        solved = (border + rivalry) / diagonal
+    errors = np.sqrt(np.diag(np.linalg.inv(np.einsum("mj,mjk,mjl->kl", p, centred, centred) - border @ solved.T)))
+    expected = sorted(zip(["g_quality", "g_distance"], slopes, errors, slopes / errors))
+    assert_rows(menu_errors.summarise(fit, slopes_only=True), expected, **CLOSE)
+
+
+def test_the_summary_equals_a_dense_inverse_however_the_solves_are_arranged(spark, data_dir, monkeypatch):
+    alts, fit = fit_with_dummies(list(brute_force.menus(data_dir, "quality", "distance").values()))
+    terms = [*(f"intercept:{alt}" for alt in alts), "g_quality", "g_distance"]
+    expected = sorted(zip(terms, fit.coefficients, fit.std_errors, fit.coefficients / fit.std_errors))
+    fitted = fit_with_intercepts(load(spark, data_dir, "choice_sets"), ["quality", "distance"])
+    assert_rows(menu_errors.summarise(fitted), expected, **CLOSE)
+    for limit, value in (("NUMBERS_PER_PASS", len(alts) ** 2 - 1), ("MAX_BROADCAST_OFFERS", 0)):
+        monkeypatch.setattr(menu_errors, limit, value)
+        assert_rows(menu_errors.summarise(fitted), expected, **CLOSE)
+
+
+def test_intercepts_too_many_to_fetch_stay_a_table_and_end_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    counted = [list(zip("ABC", rng.permutation([1, 0, 0]).tolist(), rng.normal(size=3))) for _ in range(40)]
+    rows = [(n, alt, quality, None, chosen) for n, menu in enumerate(counted) for alt, chosen, quality in menu]
+    alts, fit = fit_with_dummies(counted)
+    monkeypatch.setattr(menu_intercepts, "MAX_BROADCAST_ALTS", 2)
+    found = fit_with_intercepts(frame(spark, "choice_sets", rows), ["quality"])
+    assert not found.is_array
+    expected = [(alt, own, fit.coefficients[-1], fit.nll) for alt, own in zip(alts, fit.coefficients)]
+    assert_rows(found.coefficients().drop("n_chosen"), expected, **CLOSE)
+
 
 def test_a_trained_model_is_saved_and_scores_all_menus(spark, awkward_dir, sample_dir, tmp_path):
     counted = brute_force.menus(awkward_dir, "quality")
@@ -230,3 +274,5 @@ def test_no_menus(spark, empty_dir):
     assert conditional.clogit_fit_quality_distance(spark, empty_dir).collect() == []
     assert conditional.menu_counterfactual_shares(spark, empty_dir).collect() == []
     assert conditional.clogit_train_and_score(spark, empty_dir).collect() == []
+    unfitted = [(term, None, None, None) for term in ("g_distance", "g_quality")]
+    assert_rows(conditional.clogit_standard_errors(spark, empty_dir), unfitted)
