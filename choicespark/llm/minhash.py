@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -59,6 +59,7 @@ class Similarity:
     def bands(self) -> int:
         return math.ceil(math.log(self.miss_probability) / math.log1p(-(self.threshold**self.band_rows)))
 
+    @cache
     def matches_needed(self, compared: int) -> int:
         """The fewest matching hashes, out of those compared, at which a pair is still worth following.
 
@@ -81,6 +82,18 @@ class Similarity:
             tests.append(f"{' + '.join(misses)} <= {compared - self.matches_needed(compared)}")
         return F.expr(" AND ".join(tests))
 
+    def plausible_pairs(self, first: np.ndarray, second: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """``plausible`` for two blocks of signatures: those of a matrix of ``candidates`` that pass every batch."""
+        alive, misses = candidates.copy(), np.zeros(candidates.shape, np.int32)
+        for batch in range(self.batches):
+            rows = np.flatnonzero(alive.any(axis=1))
+            planes = range(batch * HASH_BITS, (batch + 1) * HASH_BITS)
+            differ = reduce(np.bitwise_or, (np.bitwise_xor.outer(first[rows, k], second[:, k].copy()) for k in planes))
+            misses[rows] += np.bitwise_count(differ.view(np.uint64))
+            compared = (batch + 1) * BATCH_HASHES
+            alive &= misses <= compared - self.matches_needed(compared)
+        return alive
+
     def reached(self, first: str, second: str) -> Column:
         """Whether two columns of shingle sets are similar enough, exactly."""
         top, bottom = self.ratio
@@ -92,11 +105,9 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row of ``texts``: doc_id, ``n_shingles``, a 128-bit ``digest`` of the set, and a bucket per band."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, rows = similarity.bands, similarity.band_rows
         for batch in by_text_size(batches, _BATCH_BYTES):
             shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
-            minima = min_hashes(shingles, offsets, bands * rows).reshape(-1, bands, rows)
-            buckets = reduce(combine, np.moveaxis(minima, 2, 0), np.arange(1, bands + 1))
+            buckets = _buckets(min_hashes(shingles, offsets, similarity.bands * similarity.band_rows), similarity)
             sums = [np.diff(np.append(np.uint64(0), np.cumsum(part))[offsets]) for part in (shingles, mix(shingles))]
             yield pa.record_batch(
                 {
@@ -111,25 +122,29 @@ def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def profile(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row of ``texts``, what pairs are verified with: doc_id, version, ``signature`` and all ``shingles``."""
+    """Per row of ``texts``, what pairs are verified with: doc_id, version, buckets, signature and shingles."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
             shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
-            minima = min_hashes(shingles, offsets, similarity.batches * BATCH_HASHES)
-            short = mix(minima.astype(np.uint64)).astype(np.uint8).reshape(len(minima), -1, 1, BATCH_HASHES)
+            n_signed = similarity.batches * BATCH_HASHES
+            minima = min_hashes(shingles, offsets, max(n_signed, similarity.bands * similarity.band_rows))
+            short = mix(minima[:, :n_signed].astype(np.uint64)).astype(np.uint8)
+            short = short.reshape(len(minima), -1, 1, BATCH_HASHES)
             planes = np.packbits(np.unpackbits(short, axis=2), axis=3)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "version": batch["version"],
+                    "buckets": _lists(_buckets(minima, similarity)),
                     "signature": _lists(planes.reshape(len(minima), -1).view(np.uint64)),
                     "shingles": pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64)),
                 }
             )
 
     typed = texts.select(F.col("doc_id").cast("long"), F.col("version").cast("long"), "text")
-    return typed.mapInArrow(compute, "doc_id long, version long, signature array<long>, shingles array<long>")
+    lists = ", ".join(f"{name} array<long>" for name in ("buckets", "signature", "shingles"))
+    return typed.mapInArrow(compute, f"doc_id long, version long, {lists}")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +177,12 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int) -> np.ndar
     return np.ascontiguousarray(minima.T)
 
 
+def _buckets(minima: np.ndarray, similarity: Similarity) -> np.ndarray:
+    bands, rows = similarity.bands, similarity.band_rows
+    banded = minima[:, : bands * rows].reshape(-1, bands, rows)
+    return reduce(combine, np.moveaxis(banded, 2, 0), np.arange(1, bands + 1))
+
+
 def _lists(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))

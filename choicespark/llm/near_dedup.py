@@ -5,30 +5,33 @@ No bucket is ever expanded into all its pairs, and none is capped:
 1. Documents with equal sets are represented by one of them.
 2. Each bucket's members are compared with its hub, the member that shares the most buckets with others. That
    joins nearly every family of near copies at a cost linear in its size.
-3. Where a bucket still spans several components, its members are matched across components by their rarest
-   shingles (the prefix and position filters of Xiao et al., 2008), which cannot miss a link. Where many sets
-   share such a shingle, they are tried as partners in growing waves, and what one wave joins the next leaves alone.
+3. Where a bucket still spans several components, its pairs are narrowed by their rarest shingles (the prefix and
+   position filters of Xiao et al., 2008), which cannot miss a link. Only a few sets per shingle are partners, so
+   the pairs that are made grow in proportion to the documents.
+4. Sets that share such a shingle with more partners than that, and are still apart, form crowds. Those are
+   compared in tiles, which return links only. That work alone grows with the square of a crowd's size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from choicespark.llm.components import connected_components
+from choicespark.llm.crowds import links_in_crowds
 from choicespark.llm.minhash import Similarity, profile, sketch
 from choicespark.llm.scratch import materialise
 from choicespark.llm.text import version
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
+from choicespark.workspace import frees_scratch
 
-# About this many of the sets that share a shingle are partners in the first wave.
-_FIRST_WAVE = 64
-_WAVE_GROWTH = 8
+# About this many of the sets that share a shingle are paired with the others as rows.
+_PARTNERS = 16
+_WITHIN_REACH = "size_b <= least(size, reach) AND size <= reach_b"
 
 
+@frees_scratch
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -56,12 +59,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     grouped = _with_group(sketches.select("doc_id", "n_shingles"), groups).join(merged, "group", "left")
     labelled = grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "group").alias("component_id"))
-    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
+    return materialise(labelled.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; of rows equal in id and text, one."""
-    verdicts = materialise(near_duplicates(docs, similarity))
+    verdicts = near_duplicates(docs, similarity)
     dropped = Lookup(verdicts.where("NOT kept").select("doc_id").distinct(), "doc_id")
     kept = dropped.attach(docs.select("doc_id", F.struct("*").alias("row")), "left_anti")
     if not verdicts.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -85,15 +88,16 @@ def _with_hubs(members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) that are links. Only those whose signatures pass the Bayesian test fetch their sets."""
+    """The pairs (a, b) that are links. Only those that share a band and pass the Bayesian test fetch their sets."""
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
-            rows = rows.join(profiles.select("doc_id", column).toDF(end, f"of_{end}"), end)
+            rows = rows.join(profiles.select("doc_id", F.struct(*columns)).toDF(end, f"of_{end}"), end)
         return rows
 
-    survivors = with_both(pairs.distinct(), "signature").where(similarity.plausible("of_a", "of_b"))
-    links = with_both(survivors.select(*pairs.columns), "shingles").where(similarity.reached("of_a", "of_b"))
+    banded = with_both(pairs.distinct(), "buckets", "signature").where("arrays_overlap(of_a.buckets, of_b.buckets)")
+    survivors = banded.where(similarity.plausible("of_a.signature", "of_b.signature")).select(*pairs.columns)
+    links = with_both(survivors, "shingles").where(similarity.reached("of_a.shingles", "of_b.shingles"))
     return links.select(*pairs.columns)
 
 
@@ -111,26 +115,36 @@ def _in_divided_buckets(spokes: DataFrame, groups: DataFrame) -> DataFrame:
 def _merge_groups(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """``group`` and ``component_id`` of the groups that further links join."""
     probes = _rarest_shingles(profiles, similarity)
-    merged = probes.selectExpr("`group`", "`group` AS component_id").limit(0)
-    waves = sorted(wave for (wave,) in probes.select("wave").dropna().distinct().collect())
-    waiting = []
-    for wave in waves:
-        current = probes.join(merged, "group", "left").withColumn("group", F.coalesce("component_id", "group"))
-        waiting.append(materialise(_pairs_across_groups(current, current.where(F.col("wave") == wave)).distinct()))
-        pairs = reduce(DataFrame.union, waiting)
-        # While pairs are fewer than documents, merging now would save the next wave little.
-        if wave == waves[-1] or pairs.count() > profiles.count():
-            bridges = _confirmed(pairs, profiles, similarity).select("group_a", "group_b")
-            merged = connected_components(merged.union(bridges).toDF("a", "b")).toDF("group", "component_id")
-            waiting = []
-    return merged
+    pairs = materialise(_pairs_across_groups(probes, probes.where("drawn")).distinct())
+    merged = connected_components(_confirmed(pairs, profiles, similarity).selectExpr("group_a AS a", "group_b AS b"))
+
+    current = probes.join(merged.toDF("group", "component"), "group", "left")
+    members = _crowds(current.withColumn("group", F.coalesce("component", "group")), probes.where("NOT drawn"))
+    if not members.isEmpty():
+        links = links_in_crowds(materialise(profiles.drop("group").join(members, "doc_id")), similarity)
+        merged = connected_components(merged.toDF("a", "b").union(links))
+    return merged.toDF("group", "component_id")
+
+
+def _crowds(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    """``doc_id``, ``group`` and ``crowd`` of the sets that may still be linked, through a partner not yet tried.
+
+    Such sets are in one crowd if shingles connect their groups.
+    """
+    best_cases = partners.groupBy("shingle").agg(F.min("size").alias("size_b"), F.max("reach").alias("reach_b"))
+    hopeful = materialise(Lookup(best_cases, "shingle").attach(probes, "inner").where(_WITHIN_REACH))
+    spans = hopeful.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("last")).where("a < last")
+    contested = Lookup(spans, "shingle").attach(hopeful, "inner")
+    crowds = connected_components(contested.selectExpr("a", "`group` AS b")).toDF("group", "crowd")
+    return materialise(contested.select("doc_id", "group").distinct().join(crowds, "group"))
 
 
 def _rarest_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set with those of its shingles that can be the rarest one that it shares with a linked set.
 
     Two sets have at most the shingles from that one on in common. This limits the size of a set's partner: its
-    ``reach`` at that shingle. A set that reaches its own size can be the smaller one of a pair, in some ``wave``.
+    ``reach`` at that shingle. A set that reaches its own size can be the smaller one of a pair, the partner;
+    ``drawn`` says whether it is among the first few of those, and is null for other sets.
     """
     top, bottom = similarity.ratio
     entries = profiles.select(
@@ -138,14 +152,13 @@ def _rarest_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     )
     frequencies = materialise(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    place_in_line = F.col("count") * (F.hash("doc_id") / 2**32 + 0.5)
-    wave = F.ceil(F.log(float(_WAVE_GROWTH), F.greatest(F.lit(1), place_in_line / _FIRST_WAVE)))
+    drawn = F.col("count") * (F.hash("doc_id") / 2**32 + 0.5) <= _PARTNERS
     return materialise(
         entries.join(frequencies, "shingle")
         .withColumn("left", F.row_number().over(commonest_first).cast("long"))
         .where(f"{bottom} * left >= {top}L * size")
         .withColumn("reach", F.expr(f"{top + bottom} * left div {top} - size"))
-        .select("shingle", "doc_id", "group", "size", "reach", F.when(F.expr("reach >= size"), wave).alias("wave"))
+        .select("shingle", "doc_id", "group", "size", "reach", F.when(F.expr("reach >= size"), drawn).alias("drawn"))
     )
 
 
@@ -160,8 +173,7 @@ def _pairs_across_groups(probes: DataFrame, partners: DataFrame) -> DataFrame:
     best_cases = targets.groupBy("shingle", "group_b").agg(
         F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
     )
-    within_reach = "size_b <= least(size, reach) AND size <= reach_b"
-    hopeful = probes.join(materialise(best_cases), "shingle").where(f"`group` != group_b AND {within_reach}")
-    pairs = hopeful.drop("size_b", "reach_b").join(targets, ["shingle", "group_b"])
-    once = f"{within_reach} AND (size_b < size OR hash(b) <= hash(doc_id))"
+    hopeful = Lookup(best_cases, "shingle").attach(probes, "inner").where(f"`group` != group_b AND {_WITHIN_REACH}")
+    pairs = Lookup(targets, "shingle", "group_b").attach(hopeful.drop("size_b", "reach_b"), "inner")
+    once = f"{_WITHIN_REACH} AND (size_b < size OR hash(b) <= hash(doc_id))"
     return pairs.where(once).selectExpr("doc_id AS a", "b", "`group` AS group_a", "group_b")

@@ -4,9 +4,10 @@ import random
 import string
 
 import numpy as np
+import pytest
 
 from choicespark.frames import small_table
-from choicespark.llm import jobs, near_dedup
+from choicespark.llm import crowds, jobs, near_dedup
 from choicespark.llm.batches import mix
 from choicespark.llm.components import connected_components
 from choicespark.llm.minhash import BATCH_HASHES, Similarity, min_hashes, profile
@@ -64,18 +65,48 @@ def test_a_large_family_chains_and_the_exact_threshold(spark):
     same_rows(near_duplicates(documents(spark, rows), Similarity(4)).collect(), brute_force(rows, 4))
 
 
-def test_a_family_without_its_original_is_joined_without_trying_all_pairs(spark, monkeypatch):
-    rng, size = random.Random(4), 1500
-    base = words(prose(rng, 100))
-    edits = [set(rng.sample(range(5, 95), 1 + number % 2)) for number in range(size)]
-    rows = [(n, " ".join(f"own{n}" if i in edits[n] else word for i, word in enumerate(base))) for n in range(size)]
-    tried, confirmed = [], near_dedup._confirmed
+@pytest.fixture
+def tried(monkeypatch):
+    """How many pairs each step made as rows."""
+    counts, confirmed = [], near_dedup._confirmed
 
     def counting(pairs, *others):
-        tried.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return confirmed(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    return counts
+
+
+def form_letters(rng, count, changes):
+    """One text of 400 words, of which each letter has some of its own."""
+    base = words(prose(rng, 400))
+    places = [set(rng.sample(range(400), rng.choice(changes))) for _ in range(count)]
+    return [(n, " ".join(f"w{n}.{i}" if i in places[n] else word for i, word in enumerate(base))) for n in range(count)]
+
+
+def test_pairs_of_form_letters_grow_in_proportion(spark, tried):
+    totals = []
+    for count in (1000, 2000):
+        assert near_duplicates(documents(spark, form_letters(random.Random(5), count, [9]))).count() == count
+        totals.append(sum(tried) - sum(totals))
+    assert totals[1] < 2.5 * totals[0] and totals[1] < 50 * 2000
+
+
+def test_the_rare_links_among_form_letters_are_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 64)
+    rng = random.Random(6)
+    rows = form_letters(rng, 450, [7, 7, 8]) + [(500 + n, text) for n, text in form_letters(rng, 200, [4, 8, 8, 9])]
+    expected = brute_force(rows, 4)
+    assert 10 < sum(not kept for *_, kept in expected[:450]) < 300
+    same_rows(near_duplicates(documents(spark, rows), Similarity(4)).collect(), expected)
+
+
+def test_a_family_without_its_original_is_joined_without_trying_all_pairs(spark, tried):
+    rng, size = random.Random(4), 1500
+    base = words(prose(rng, 100))
+    edits = [set(rng.sample(range(5, 95), 1 + number % 2)) for number in range(size)]
+    rows = [(n, " ".join(f"own{n}" if i in edits[n] else word for i, word in enumerate(base))) for n in range(size)]
     same_rows(near_duplicates(documents(spark, rows)).collect(), brute_force(rows, 5))
     assert sum(tried) < size**2 / 20
 
@@ -104,6 +135,8 @@ def test_the_bayesian_test_keeps_its_promise_and_prunes(spark):
     first, at_threshold, far = (row.signature for row in sorted(profiles.collect()))
     pairs = small_table(spark, [(first, at_threshold), (first, far)], "a array<long>, b array<long>")
     assert [row[0] for row in pairs.select(similarity.plausible("a", "b")).collect()] == [True, False]
+    in_blocks = similarity.plausible_pairs(np.array([first]), np.array([at_threshold, far]), np.ones((1, 2), bool))
+    assert in_blocks.tolist() == [[True, False]]
 
 
 def test_hash_functions_agree_as_often_and_as_independently_as_theory_says():
