@@ -1,7 +1,9 @@
 """Quality filtering: documents whose statistics lie far from those of their language and source are rejected.
 
 Fixed thresholds suit no two sources alike, and plain means are dragged by the very junk they should expose.
-Each pool of documents therefore gets a robust estimate of its own. All of it runs as built-in functions.
+Every language and source therefore gets a robust estimate of its own, whatever its size. The smaller it is, the
+more that leans on the estimate of its language, which in turn leans on the corpus. All of it runs as built-in
+functions.
 """
 
 from __future__ import annotations
@@ -12,26 +14,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from choicespark.llm.robust import chi_square_quantile, fit_mcd
+from choicespark.llm.robust import Borrowing, chi_square_quantile, fit_mcd
 from choicespark.llm.scratch import materialise
 from choicespark.llm.selection import without
 from choicespark.llm.text import WORD, bind, or_empty, words
-from choicespark.operators.lookup import Lookup
 
 REPEAT_WINDOW = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Each statistic, transformed to have an even spread, and the difference in it that says nothing about quality.
+# Each statistic, and the number n of independent trials behind it. So transformed, its sampling variance is about
+# 1 / (4 n) whatever its level. Words repeat two windows at a time.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.04),
-    "capitals": ("asin(sqrt(n_capitals / word_chars))", 0.08),
-    "non_letters": ("asin(sqrt(n_non_letters / word_chars))", 0.08),
-    "duplicate_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.15),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.15),
+    "word_length": ("ln(word_chars / n_words)", "n_words"),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", "word_chars"),
+    "capitals": ("asin(sqrt(n_with_capital / n_words))", "n_words"),
+    "non_letters": ("asin(sqrt(n_with_non_letter / n_words))", "n_words"),
+    "duplicate_lines": ("asin(sqrt(n_dup_lines / n_lines))", "n_lines"),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", f"n_words / {2 * REPEAT_WINDOW}"),
 }
-# On this grid the sums of features are exact, so verdicts do not depend on the order of the rows.
-_GRID = 32
+_NOISES = [f"noise_of_{name}" for name in FEATURES]
+# On these grids the sums over a pool are exact, so verdicts do not depend on the order of the rows.
+_FEATURE_GRID, _NOISE_GRID = 2**12, 2**32
+_REST_OF_WORD = r"[^\x20\x09-\x0D]*+"
 
 
 @dataclass(frozen=True)
@@ -40,14 +44,14 @@ class QualityRules:
 
     min_words: int = 10
     max_repeated_percent: int = 20
-    # The share of each pool that is taken to be sound.
+    # The share of each language and source that is taken to be sound.
     support: float = 0.75
     # The share of a normally distributed pool that would be rejected.
     false_alarms: float = 1e-4
-    # A language and source with fewer documents is judged by its language, and failing that by the corpus.
-    min_pool: int = 100
-    # Ratios in a text of this many words vary twice as much as in a long one, and are given that much more room.
-    noisy_words: int = 30
+    # For how many documents the centre and the covariance of the next wider pool count in a tiny one.
+    borrowed_centre: float = 2
+    borrowed_covariance: float = 50
+    max_steps: int = 30
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
@@ -62,8 +66,8 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
             "n_repeat_words": _repeated_words(parts.words),
             "n_lines": F.size(parts.lines),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+            "n_with_capital": F.regexp_count(text, F.lit(r"\p{Lu}" + _REST_OF_WORD)),
+            "n_with_non_letter": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]" + _REST_OF_WORD)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
@@ -76,35 +80,38 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """One verdict per row of ``docs`` (doc_id, text, lang, source); other columns are ignored.
 
     The result has ``doc_id``, the ``STATISTICS``, ``base_failed`` (too short or too repetitive), ``kept``,
-    ``distance`` (squared Mahalanobis; null if base_failed) and ``version``. Null and empty texts fail the base
-    rules. A null language or source is a value like any other. Ids may be null or repeated: every row counts
-    towards its pool, and equal rows get equal verdicts. An empty table gives an empty result.
+    ``distance`` (squared Mahalanobis), whether the pool's fit ``converged``, and ``version``. The distance allows
+    for the greater noise of a short text; it and ``converged`` are null if base_failed.
+
+    Texts of any length are counted whole; null and empty ones fail the base rules. A null language or source is a
+    value like any other. Ids may be null or repeated: every row counts towards its pool, and equal rows get equal
+    verdicts. An empty table gives an empty result.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     passed = ~F.col("base_failed")
-    features = {
-        name: F.when(passed, F.rint(F.expr(value) / tolerance * _GRID) / _GRID)
-        for name, (value, tolerance) in FEATURES.items()
-    }
-    pools = {"own": _pool("lang", "source"), "language": _pool("lang"), "corpus": _pool()}
+    measures = {}
+    for (name, (value, trials)), noise in zip(FEATURES.items(), _NOISES):
+        measures[name] = F.when(passed, F.rint(F.expr(value) * _FEATURE_GRID) / _FEATURE_GRID)
+        measures[noise] = F.when(passed, F.ceil(_NOISE_GRID / 4 / F.expr(trials)) / _NOISE_GRID)
+    pools = {"corpus": _pool(), "language": _pool("lang"), "pool": _pool("lang", "source")}
     measured = materialise(
         text_statistics(docs, "doc_id", _version(), *(pool.alias(name) for name, pool in pools.items()))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-        .withColumns(features)
+        .withColumns(measures)
     )
 
-    members = measured.where(passed).select(F.explode(F.array(*pools)).alias("pool"), *FEATURES)
-    large = Lookup(members.groupBy("pool").count().where(F.col("count") >= rules.min_pool), "pool")
-    pooled = measured.withColumn("pool", F.col("own"))
-    for wider in ("language", "corpus"):
-        pooled = large.attach(pooled).withColumn("pool", F.expr(f"if(count IS NULL, {wider}, pool)")).drop("count")
-    in_use = Lookup(pooled.where(passed).select("pool").distinct(), "pool")
-    estimates = fit_mcd(materialise(in_use.attach(members, "left_semi")), list(FEATURES), rules.support)
-
-    limit = chi_square_quantile(1 - rules.false_alarms, len(FEATURES))
-    near = F.col("distance") <= limit * (1 + rules.noisy_words / F.col("n_words"))
-    kept = F.when(passed, near).otherwise(False).alias("kept")
-    return estimates.with_distance(pooled).select("doc_id", *STATISTICS, "base_failed", kept, "distance", "version")
+    borrowing = Borrowing(("corpus", "language"), rules.borrowed_centre, rules.borrowed_covariance)
+    estimates = fit_mcd(measured.where(passed), list(FEATURES), rules.support, _NOISES, borrowing, rules.max_steps)
+    near = F.col("distance") <= chi_square_quantile(1 - rules.false_alarms, len(FEATURES))
+    return estimates.with_distance(measured, noises=_NOISES).select(
+        "doc_id",
+        *STATISTICS,
+        "base_failed",
+        F.when(passed, near).otherwise(False).alias("kept"),
+        "distance",
+        F.when(passed, F.col("converged")).alias("converged"),
+        "version",
+    )
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

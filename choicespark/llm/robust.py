@@ -2,28 +2,40 @@
 
 The estimate of a pool is the mean and covariance of the share of its points whose covariance has the smallest
 determinant, so the other points cannot drag it. It is found by the concentration steps of Rousseeuw and Van
-Driessen (1999), from several starts, and then reweighted. The identity matrix is added to every covariance,
-after Boudt et al. (2020), which keeps it invertible when a feature is constant: scale each feature so that a
-difference of 1 does not matter.
+Driessen (1999), from several starts, and then reweighted.
+
+Two additions give every pool a usable estimate. No variance is taken to be below the sampling noise of the pool's
+own points, so a constant feature leaves the covariance invertible. And a pool may borrow from the estimate of a
+wider one, as a normal-inverse-Wishart prior whose pull fades smoothly as the pool grows.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from choicespark.functions.numeric import evaluated_once
 from choicespark.operators.lookup import Lookup
 from choicespark.operators.ordering import first_per_key
+from choicespark.workspace import checkpoint
 
 # Points are ranked by shells of distance, each about 3% wider than the one before.
 _SHELLS_PER_LOG = 32
-_SETTLED_LOG_DET = 2e-3
+_SETTLED_LOG_DET = 0.01
 # All starts take this many steps; only the best one of each pool then goes on.
 _TRIAL_STEPS = 2
 _RANDOM_STARTS = 4
+# The final estimate rests on the points that lie where this share of a normal pool would.
+_ORDINARY_SHARE = 0.975
+# A wider pool may be a mixture of narrower ones, so its estimate rests on as few of its points as can be.
+_WIDE_SUPPORT = 0.5
+_NO_NOISE = "1e-9D"
 
 
 def chi_square_cdf(value: float, dimensions: int) -> float:
@@ -43,97 +55,200 @@ def chi_square_quantile(share: float, dimensions: int) -> float:
 
 
 class RobustEstimates:
-    """A centre ``c_i`` and a Cholesky factor ``l_i_j`` of the covariance per ``pool``, kept as a table."""
+    """A table with a row per ``pool``.
+
+    It holds the centre ``c_i`` and covariance ``v_i_j`` of ``n`` points, their mean sampling variance ``e_i``, and
+    the Cholesky factor ``l_i_j`` of the covariance once its diagonal is raised to that noise.
+    """
 
     def __init__(self, table: DataFrame, features: Sequence[str]):
         self._lookup = Lookup(table, "pool")
         self._features = features
         self.table = self._lookup.table
 
-    def with_distance(self, points: DataFrame, how: str = "left") -> DataFrame:
-        """Add the pool's estimate and ``distance``, the squared Mahalanobis distance from its centre."""
-        points = self._lookup.attach(points, how)
+    def with_distance(self, points: DataFrame, how: str = "left", noises: Sequence[str] = ()) -> DataFrame:
+        """Add ``distance``, the squared Mahalanobis distance from the pool's centre, and the centre itself.
+
+        With ``noises``, the covariance of a point that is noisier than its pool is widened by the excess.
+        """
+        points, size = self._lookup.attach(points, how), len(self._features)
+        if noises:
+            excess = [f"greatest({noise} - e_{i}, 0)" for i, noise in enumerate(noises)]
+            points = _factorised(points.drop(*_matrix("l", size)), excess)
         for i, feature in enumerate(self._features):
             explained = "".join(f" - l_{i}_{j} * z_{j}" for j in range(i))
             points = points.selectExpr("*", f"({feature} - c_{i}{explained}) / l_{i}_{i} AS z_{i}")
-        return points.selectExpr("*", " + ".join(f"z_{i} * z_{i}" for i in range(len(self._features))) + " AS distance")
+        points = points.selectExpr("*", " + ".join(f"{z} * {z}" for z in _vector("z", size)) + " AS distance")
+        points = points.drop(*_vector("z", size), *_vector("e", size), *_matrix("v", size), *_matrix("l", size))
+        return points.withColumn("distance", evaluated_once(F.col("distance")))
+
+
+@dataclass(frozen=True)
+class Borrowing:
+    """The columns that name each point's ``wider`` pools, widest first, and how much a pool takes from the next.
+
+    In a tiny pool, the wider one's centre and covariance count for these many points. Both fall by a factor of e
+    with every ``covariance_points`` of the pool's own, since the wider pool may be wider by orders of magnitude.
+    """
+
+    wider: Sequence[str] = ()
+    centre_points: float = 2
+    covariance_points: float = 50
 
+    def __post_init__(self):
+        if min(self.centre_points, self.covariance_points) <= 0:
+            raise ValueError("a wider pool must count for more than 0 points")
 
-def fit_mcd(points: DataFrame, features: Sequence[str], support: float = 0.75, max_steps: int = 30) -> RobustEstimates:
+
+def fit_mcd(
+    points: DataFrame,
+    features: Sequence[str],
+    support: float = 0.75,
+    noises: Sequence[str] = (),
+    borrowing: Borrowing = Borrowing(),
+    max_steps: int = 30,
+) -> RobustEstimates:
     """Fit every ``pool`` of ``points`` on all of its rows. ``support`` is the share that is taken to be sound.
 
-    Each step is one pass of partial sums, so a pool of any size is spread over all tasks.
+    ``noises`` are the columns with each feature's sampling variance. Pools of different levels must have different
+    names. Each step is one pass of partial sums, so a pool of any size is spread over all tasks. A pool that is
+    still improving after ``max_steps`` has ``converged`` false, and causes a warning.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    size = len(features)
-    sums = {"n": "1D"} | {f"s_{i}": features[i] for i in range(size)}
+    size, pools = len(features), f"array({', '.join([*borrowing.wider, 'pool'])})"
+    members = points.selectExpr(*features, *noises, f"{pools} AS pools", f"posexplode({pools}) AS (level, pool)")
+    members = members.withColumn("parent", F.expr("get(pools, level - 1)")).drop("pools")
+    supports = [_WIDE_SUPPORT] * len(borrowing.wider) + [support]
+    own_support, widening = (F.lit(each)[F.col("level")] for each in (supports, [_widening(s, size) for s in supports]))
+
+    sums = {"n": "1D"} | dict(zip(_vector("s", size), features))
     sums |= {f"s_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in _triangle(size)}
+    sums |= dict(zip(_vector("t", size), noises or [_NO_NOISE] * size))
     moments = [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
 
     def concentrated(estimates: RobustEstimates) -> DataFrame:
         shells = (
-            estimates.with_distance(points, "inner")
-            .groupBy("pool", "start", F.floor(_SHELLS_PER_LOG * F.log1p("distance")).alias("shell"))
+            estimates.with_distance(members.drop("parent"), "inner")
+            .where("NOT converged")
+            .groupBy("pool", "level", "start", F.floor(_SHELLS_PER_LOG * F.log1p("distance")).alias("shell"))
             .agg(F.max("log_det").alias("previous"), *moments)
         )
-        return _estimate(_nearest_share(shells, list(sums), support), size, support, "pool", "start", "previous")
+        nearest = _nearest_share(shells, list(sums), own_support)
+        return _with_factor(_estimate(nearest, size, widening, "pool", "start", "previous"), size)
 
-    estimates = RobustEstimates(_starts(points, features, moments), features)
+    estimates = RobustEstimates(_starts(members, features, moments).withColumn("converged", F.lit(False)), features)
     for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):
-        table = concentrated(estimates)
+        settled = f"{step} >= {_TRIAL_STEPS} AND previous - log_det <= {_SETTLED_LOG_DET}"
+        table = concentrated(estimates).withColumn("converged", F.expr(settled)).drop("previous")
         if step == _TRIAL_STEPS:
             table = first_per_key(table, ["pool"], ["log_det", "start"])
-        estimates = RobustEstimates(table, features)
-        if step >= _TRIAL_STEPS and estimates.table.where(f"previous - log_det > {_SETTLED_LOG_DET}").isEmpty():
+        estimates = RobustEstimates(table.unionByName(estimates.table.where("converged")), features)
+        if step >= _TRIAL_STEPS and estimates.table.where("NOT converged").isEmpty():
             break
+    else:
+        warnings.warn(f"some robust estimates were still improving after {step} steps", RuntimeWarning, stacklevel=2)
+
+    lineage = checkpoint(members.select("pool", "level", "parent").distinct())
 
-    ordinary = estimates.with_distance(points, "inner").where(F.col("distance") <= chi_square_quantile(0.975, size))
-    return RobustEstimates(_estimate(ordinary.groupBy("pool").agg(*moments), size, 0.975, "pool"), features)
+    def shrunk(own: DataFrame) -> RobustEstimates:
+        return RobustEstimates(_with_factor(_shrunk(own.join(lineage, "pool"), size, borrowing), size), features)
+
+    is_ordinary = f"distance <= {chi_square_quantile(_ORDINARY_SHARE, size)}D"
+    of_ordinary = (F.expr(f"sum(if({is_ordinary}, {value}, 0)) AS {name}") for name, value in sums.items())
+    totals = shrunk(estimates.table).with_distance(members, "inner").groupBy("pool", "converged").agg(*of_ordinary)
+    return shrunk(checkpoint(_estimate(totals, size, F.lit(_widening(_ORDINARY_SHARE, size)), "pool", "converged")))
 
 
 def _triangle(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i + 1)]
 
 
+def _vector(name: str, size: int) -> list[str]:
+    return [f"{name}_{i}" for i in range(size)]
+
+
+def _matrix(name: str, size: int) -> list[str]:
+    return [f"{name}_{i}_{j}" for i, j in _triangle(size)]
+
+
+def _widening(share: float, size: int) -> float:
+    """The factor by which a normal covariance exceeds that of its nearest ``share``."""
+    return share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
+
+
 def _starts(points: DataFrame, features: Sequence[str], moments: Sequence[Column]) -> DataFrame:
-    """Per pool: a sphere around its medians, and the estimates of a few smallest subsets, drawn by hash."""
+    """Per pool: its noise around its medians, and the estimates of a few smallest subsets, drawn by hash."""
     size = len(features)
     # Medians are taken on a grid, which bounds the values that the aggregate has to count.
-    medians = (F.expr(f"median(rint(4 * {feature})) / 4 AS c_{i}") for i, feature in enumerate(features))
-    unit = (f"{int(i == j)}D AS l_{i}_{j}" for i, j in _triangle(size))
-    spheres = points.groupBy("pool").agg(*medians).selectExpr("*", "0 AS start", "0D AS log_det", *unit)
+    medians = (F.expr(f"median(rint(128 * {feature})) / 128 AS c_{i}") for i, feature in enumerate(features))
+    spread = [f"t_{i} / n AS e_{i}" for i in range(size)] + [f"0D AS {name}" for name in _matrix("v", size)]
+    central = points.groupBy("pool").agg(*medians, *moments)
+    central = central.selectExpr("pool", "0 AS start", "n", *_vector("c", size), *spread)
 
     drawn = points.withColumn("start", F.expr(f"explode(sequence(1, {_RANDOM_STARTS}))"))
-    place = F.row_number().over(Window.partitionBy("pool", "start").orderBy(F.xxhash64("start", *features)))
+    place = F.row_number().over(Window.partitionBy("pool", "start").orderBy(F.xxhash64(*drawn.columns)))
     subsets = drawn.withColumn("place", place).where(F.col("place") <= size + 1).groupBy("pool", "start").agg(*moments)
-    return spheres.unionByName(_estimate(subsets, size, 1.0, "pool", "start"))
+    return _with_factor(central.unionByName(_estimate(subsets, size, F.lit(1.0), "pool", "start")), size)
 
 
-def _nearest_share(shells: DataFrame, moments: Sequence[str], support: float) -> DataFrame:
+def _nearest_share(shells: DataFrame, moments: Sequence[str], support: Column) -> DataFrame:
     """The moments of the nearest ``support`` of each pool; the shell in which that share ends counts in part."""
     pool = Window.partitionBy("pool", "start")
     room = support * F.sum("n").over(pool) - F.sum("n").over(pool.orderBy("shell")) + F.col("n")
     weighted = shells.withColumn("weight", F.least(F.lit(1.0), room / F.col("n"))).where("weight > 0")
     sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in moments)
-    return weighted.groupBy("pool", "start").agg(F.max("previous").alias("previous"), *sums)
+    return weighted.groupBy("pool", "level", "start").agg(F.max("previous").alias("previous"), *sums)
+
+
+def _estimate(moments: DataFrame, size: int, widening: Column, *carried: str) -> DataFrame:
+    """Centre, noise and widened covariance from the moments of ``n`` points; zeros if there are none."""
+    return moments.withColumns({"widening": widening, "each": F.expr("if(n > 0, 1 / n, 0)")}).selectExpr(
+        *carried,
+        "n",
+        *(f"s_{i} * each AS c_{i}" for i in range(size)),
+        *(f"t_{i} * each AS e_{i}" for i in range(size)),
+        *(f"widening * (s_{i}_{j} - s_{i} * s_{j} * each) * each AS v_{i}_{j}" for i, j in _triangle(size)),
+    )
+
 
+def _shrunk(own: DataFrame, size: int, borrowing: Borrowing) -> DataFrame:
+    """Each estimate blended with that of its ``parent``, ``level`` by level."""
+    fading = F.exp(-F.col("n") / borrowing.covariance_points)
+    borrowed = {"of_centre": borrowing.centre_points * fading, "of_covariance": borrowing.covariance_points * fading}
+    weights = dict.fromkeys(_vector("c", size), "of_centre")
+    weights |= dict.fromkeys(_vector("e", size) + _matrix("v", size), "of_covariance")
+    totals = {name: f"n * {name} + {weight} * prior.{name}" for name, weight in weights.items()}
+    # A pool far from its parent is widened towards it, so that the pull on its centre does not reject its points.
+    for i, j in _triangle(size):
+        totals[f"v_{i}_{j}"] += f" + (c_{i} - prior.c_{i}) * (c_{j} - prior.c_{j}) * n * of_centre / (n + of_centre)"
+    blends = [f"({totals[name]}) / (n + {weight}) AS {name}" for name, weight in weights.items()]
 
-def _estimate(moments: DataFrame, size: int, share: float, *carried: str) -> DataFrame:
-    """Centre and Cholesky factor from the moments of the nearest ``share``, widened to make up for the rest."""
-    widening = 1.0 if share == 1 else share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
+    levels = [own.where("level = 0").select("pool", "converged", "n", *weights)]
+    for level in range(1, len(borrowing.wider) + 1):
+        priors = levels[-1].select(F.col("pool").alias("parent"), F.struct(*weights).alias("prior"))
+        children = own.where(F.col("level") == level).withColumns(borrowed).join(priors, "parent")
+        levels.append(children.selectExpr("pool", "converged", "n + of_covariance AS n", *blends))
+    return reduce(DataFrame.union, levels)
+
+
+def _with_factor(estimates: DataFrame, size: int) -> DataFrame:
+    log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in range(size))
+    return _factorised(estimates, ["0"] * size).selectExpr("*", f"{log_det} AS log_det")
+
+
+def _factorised(rows: DataFrame, extra_variances: Sequence[str]) -> DataFrame:
+    """Add the Cholesky factor of the covariance, with its diagonal raised to the noise and then by the extra.
+
+    Every variance gains a share of its noise that falls with n, so collinear features stay invertible.
+    """
+    size = len(extra_variances)
 
     def left_over(i: int, j: int) -> str:
-        covariance = f"{widening}D * (s_{i}_{j} / n - c_{i} * c_{j}) + {int(i == j)}"
-        return covariance + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
+        raised = f"greatest(v_{i}_{i} + e_{i} / sqrt(1 + n), e_{i}) + {extra_variances[i]}"
+        return (raised if i == j else f"v_{i}_{j}") + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
 
-    rows = moments.selectExpr("*", *(f"s_{i} / n AS c_{i}" for i in range(size)))
     for j in range(size):
         column = (f"({left_over(i, j)}) / sqrt({left_over(j, j)}) AS l_{i}_{j}" for i in range(j, size))
         rows = rows.selectExpr("*", *column)
-    return rows.selectExpr(
-        *carried,
-        *(f"c_{i}" for i in range(size)),
-        *(f"l_{i}_{j}" for i, j in _triangle(size)),
-        " + ".join(f"2 * ln(l_{i}_{i})" for i in range(size)) + " AS log_det",
-    )
+    return rows

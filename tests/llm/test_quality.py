@@ -6,11 +6,12 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from choicespark.frames import small_table
 from choicespark.llm import jobs
 from choicespark.llm.quality import STATISTICS, drop_low_quality, judge_quality
-from choicespark.llm.robust import chi_square_quantile, fit_mcd
+from choicespark.llm.robust import chi_square_cdf, chi_square_quantile, fit_mcd
 from tests.llm.corpora import ODD_ROWS, documents, prose, runs_python, same_rows, words
 
 
@@ -24,8 +25,70 @@ def statistics(text):
     return *counts, repeated, len(found) < 10 or 100 * repeated > 20 * len(found)
 
 
-def test_statistics_match_brute_force_and_verdicts_match_the_labels(spark, larger_sample_dir, sample_docs):
-    result = jobs.quality_rules(spark, larger_sample_dir)
+def features_and_noises(text):
+    n, chars, symbols, duplicates, repeated, _ = statistics(text)
+    lines = sum(bool(words(line)) for line in text.split("\n"))
+    marked = (sum(bool(regex.search(mark, word)) for word in words(text)) / n for mark in (r"\p{Lu}", r"[^\p{L}\p{M}]"))
+    shares = [symbols / chars, *marked, duplicates / lines, repeated / n]
+    return [np.log(chars / n), *np.arcsin(np.sqrt(shares))], 0.25 / np.array([n, chars, n, n, lines, n / 10])
+
+
+def distances(points, estimate, own_noises=None):
+    n, centre, covariance, noise = estimate
+    ridge = np.maximum(noise - covariance.diagonal(), noise / np.sqrt(1 + n))
+    excess = np.zeros_like(points) if own_noises is None else np.maximum(own_noises - noise, 0)
+    matrices = covariance + (ridge + excess)[:, None] * np.eye(6)
+    return np.einsum("ni,nij,nj->n", points - centre, np.linalg.inv(matrices), points - centre)
+
+
+def estimates_by_sorting(points, noises, support, priors=(None, None)):
+    """The estimate of a pool before and after reweighting, given those of the wider pool."""
+
+    def weighted(weights, share, prior=None):
+        n, widening = weights.sum(), share / chi_square_cdf(chi_square_quantile(share, 6), 8)
+        mean, noise = weights @ points / max(n, 1e-9), weights @ noises
+        scatter = widening * (weights * (points - mean).T) @ (points - mean)
+        if prior is None:
+            return n, mean, scatter / n, noise / n
+        k, m = 2 * np.exp(-n / 50), 50 * np.exp(-n / 50)
+        scatter += m * prior[2] + k * n / (n + k) * np.outer(mean - prior[1], mean - prior[1])
+        return n + m, (n * mean + k * prior[1]) / (n + k), scatter / (n + m), (noise + m * prior[3]) / (n + m)
+
+    far = ((points - np.median(points, axis=0)) ** 2 / noises.mean(axis=0)).sum(axis=1)
+    for _ in range(10):
+        nearest = np.clip(support * len(points) - far.argsort().argsort(), 0, 1)
+        far = distances(points, weighted(nearest, support))
+    raw = weighted(nearest, support, priors[0])
+    return raw, weighted(1.0 * (distances(points, raw) <= chi_square_quantile(0.975, 6)), 0.975, priors[1])
+
+
+@pytest.fixture(scope="module")
+def result(spark, larger_sample_dir):
+    return jobs.quality_rules(spark, larger_sample_dir)
+
+
+def test_verdicts_and_distances_match_a_version_that_sorts_each_pool(result, sample_docs):
+    docs = [doc for doc in sample_docs if not statistics(doc["text"])[-1]]
+    points, noises = map(np.array, zip(*(features_and_noises(doc["text"]) for doc in docs)))
+    langs, sources = (np.array([doc[name] for doc in docs]) for name in ("lang", "source"))
+    expected = np.zeros(len(docs))
+    of_corpus = estimates_by_sorting(points, noises, 0.5)
+    for lang in set(langs):
+        of_language = estimates_by_sorting(points[langs == lang], noises[langs == lang], 0.5, of_corpus)
+        for source in set(sources[langs == lang]):
+            own = (langs == lang) & (sources == source)
+            _, estimate = estimates_by_sorting(points[own], noises[own], 0.75, of_language)
+            expected[own] = distances(points[own], estimate, noises[own])
+
+    rows = {row.doc_id: row for row in result.collect()}
+    found = [rows[doc["doc_id"]] for doc in docs]
+    assert [row.kept for row in found] == list(expected <= chi_square_quantile(1 - 1e-4, 6))
+    # The two searches start differently, and so may end in slightly different subsets.
+    assert np.median(np.abs(np.log([row.distance for row in found] / expected))) < 0.05
+    assert all(row.converged for row in found)
+
+
+def test_statistics_match_brute_force_and_verdicts_match_the_labels(result, larger_sample_dir, sample_docs):
     rows = result.collect()
     same_rows((row[:7] for row in rows), [(doc["doc_id"], *statistics(doc["text"])) for doc in sample_docs])
     assert not runs_python(result)
@@ -74,6 +137,30 @@ def test_each_source_is_judged_by_its_own_standard_and_small_ones_by_their_langu
     same_rows((row[:4] for row in kept.collect()), usual)
 
 
+def test_sources_of_any_size_are_judged_alike_and_a_correlation_alone_can_reject(spark):
+    rng = random.Random(4)
+
+    def marked(capitals, stops):
+        found = words(prose(rng, 1000).lower().replace(".", ""))
+        found = [word.capitalize() if rng.random() < capitals else word for word in found]
+        return " ".join(word + "." * (rng.random() < stops) for word in found)
+
+    # In this source, the more sentences begin, the more end.
+    usual = [(marked(share, share), "en", "news") for share in np.linspace(0.03, 0.3, 400).tolist()]
+    for size in (20, 99, 100):
+        usual += [(" | ".join(words(prose(rng, 80))), "en", f"{size} tables") for _ in range(size)]
+    odd = [(marked(0.08, 0.24), "en", "news"), (marked(0.24, 0.08), "en", "news")]
+    verdicts = judge_quality(documents(spark, [(i, *row) for i, row in enumerate(odd + usual)]))
+    assert sorted(row.doc_id for row in verdicts.where("NOT kept").collect()) == [0, 1]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark):
+    skewed = np.random.default_rng(5).lognormal(size=(500, 2)) @ [[1, 1], [0, 0.01]]
+    table = small_table(spark, [(0, *point) for point in skewed], "pool int, x double, y double")
+    with pytest.warns(RuntimeWarning, match="still improving"):
+        assert fit_mcd(table, ["x", "y"], 0.5, max_steps=2).table.first().converged is False
+
+
 def test_the_estimate_flags_what_an_exhaustive_search_leaves_out(spark):
     rng = np.random.default_rng(3)
     along = rng.normal(size=12) * 100
