@@ -1,214 +1,132 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Documents and items are reduced to templates, whose windows are joined by hash. Windows that put an item at the
-same place in a document form an alignment, along which all of the item's windows are compared by template. An
-alignment is consistent if each value of the item is replaced by one value throughout, and different names stay
-different. All of it runs as built-in functions.
+Documents and items are reduced to templates, whose windows are joined by hash. A shared window aligns an item
+with a document, and the whole item is then compared there. Its slots are consistent if each name is replaced by
+one name throughout and different names stay different; a number or unit need only remain one, since equal values
+in an item are often equal by chance. All of it runs as built-in functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from choicespark.llm.bloom import possible_matches
+from choicespark.llm.alignment import ItemIndex
 from choicespark.llm.scratch import materialise
 from choicespark.llm.selection import without
-from choicespark.llm.templates import NAME, NUMBER, UNIT, canonicalise
-from choicespark.llm.text import below, bind, version
+from choicespark.llm.templates import NAME
+from choicespark.llm.text import version
 from choicespark.operators.lookup import Lookup
+from choicespark.workspace import frees_scratch
 
-# Windows are cut from pieces of a text, so that no row of a window carries a whole long text along.
-_PIECE_TOKENS = 128
-_PARTS = ("tokens", "template")
+# The kinds of match, the most telling first. The first two are leaks.
+KINDS = ("verbatim", "reparameterised", "inconsistent", "weak")
+_IS_LEAK = f"kind IN {KINDS[:2]}"
+_PAIR = ("doc_id", "version", "spelling", "item_length")
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """How much of an item a document must contain."""
+    """How much of an item a document must contain, and when that could be chance."""
 
+    # An item with fewer tokens is matched whole.
     window: int = 8
     # Matching windows must cover this many of an item's tokens, or this share of them if that is fewer.
     min_tokens: int = 13
     min_share: float = 0.8
-    # An alignment with fewer ordinary words in all, such as a row of figures, matches only with its own values.
+    # A match is weak if it has other values around fewer ordinary words than this, as any row of figures might,
     min_plain_words: int = 4
-    # Shorter items turn up anywhere by chance. Others that are shorter than a window are matched whole.
-    min_item_tokens: int = 5
+    # or if the item is a stock phrase of fewer UTF-8 bytes than this.
+    min_item_bytes: int = 16
     max_conflicts: int = 0
 
 
+@frees_scratch
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document and item whose templates overlap enough.
+    """One row per document and item that overlap enough: doc_id, version, item_id, ``n_tokens`` matched and ``kind``.
 
-    The result has doc_id, version, item_id, ``n_tokens`` of the item that were matched, and ``kind``: "verbatim",
-    "reparameterised", or "inconsistent" if the template matches but its slots contradict each other.
+    The kind is "verbatim" if no slot differs along the alignment, "reparameterised" if some do, "inconsistent" if
+    its names contradict each other and too little is unchanged, and "weak" if it could be chance. Every item with
+    a token is searched. Wording that several items share names the one with the smallest id; the others are
+    named where the document also has wording of their own.
     """
-    # A copy in all lower or upper case shows no names, so items are also indexed in lower case.
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    items = spellings.select("item_id", F.xxhash64("text").alias("spelling"), "text")
-    own_width = F.when(F.col("length") >= overlap.min_item_tokens, F.array(F.least("length", F.lit(overlap.window))))
-    renamed = {"position": "item_position", "tokens": "item_tokens", "length": "item_length"}
-    index = Lookup(_windows(items, own_width, overlap).withColumnsRenamed(renamed), "key")
-    widths = sorted(row[0] for row in index.table.select(F.size("template")).distinct().collect())
-
-    texts, all_widths = docs.select("doc_id", version(), "text"), F.lit(widths).cast("array<int>")
-    seeds = _hits(_windows(texts, all_widths, overlap).drop("template", "length"), index)
-    hits = _completed(seeds, texts, index, all_widths, overlap).repartition("doc_id", "version")
-    item = ["doc_id", "version", "item_id", "spelling", "item_length"]
-
-    def covered(positions: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
-
-    coverage = (
-        _alignments(hits, item, overlap)
-        .groupBy(*item)
-        .agg(
-            covered(F.col("unchanged")).alias("unchanged"),
-            covered(F.when(F.col("conflicts") <= overlap.max_conflicts, F.col("matched"))).alias("consistent"),
-            covered(F.col("matched")).alias("matched"),
-        )
-    )
+    # In a copy in all lower or upper case, a name of several words is several tokens.
+    spelt = benchmark.select("item_id", F.posexplode(F.array("text", F.lower("text"))).alias("edition", "text"))
+    spelt = spelt.withColumn("spelling", F.xxhash64("text"))
+    items = spelt.groupBy("spelling", "text").agg(F.min("edition").alias("edition"), F.min("item_id").alias("rank"))
+    cells = ItemIndex(items, overlap.window, overlap.min_tokens).align(docs.select("doc_id", version(), "text"))
+
     needed = F.least(F.lit(overlap.min_tokens), F.ceil(overlap.min_share * F.col("item_length")))
-    # Slots are judged on the spelling that matches most; another may match only the parts without any conflict.
-    fullest = F.max(F.struct("matched", (F.col("consistent") >= needed).alias("consistent")))
+
+    def covered(condition: Column, positions: str = "matched") -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(F.when(condition, F.col(positions))))))
+
+    everywhere, is_telling = F.lit(True), F.col("n_plain") >= overlap.min_plain_words
+    is_consistent = is_telling & (F.col("conflicts") <= overlap.max_conflicts)
     kind = (
-        F.when(F.bool_or(F.col("unchanged") >= needed), "verbatim")
-        .when(fullest.consistent, "reparameterised")
-        .when(F.bool_or(F.col("matched") >= needed), "inconsistent")
+        F.when(covered(F.col("n_changed") == 0) >= needed, "verbatim")
+        .when(F.greatest(covered(is_consistent), covered(everywhere, "unchanged")) >= needed, "reparameterised")
+        .when(covered(is_telling) >= needed, "inconsistent")
+        .otherwise("weak")
     )
-    matches = coverage.groupBy("doc_id", "version", "item_id")
-    return matches.agg(F.max("matched").alias("n_tokens"), kind.alias("kind")).where("kind IS NOT NULL")
+    pairs = _alignments(cells, overlap).groupBy(*_PAIR).agg(covered(everywhere).alias("n_tokens"), kind.alias("kind"))
+
+    is_stock = (F.octet_length("text") < overlap.min_item_bytes).alias("is_stock")
+    ids = Lookup(spelt.select("spelling", "item_id", is_stock).distinct(), "spelling")
+    named = ids.attach(pairs.where(F.col("n_tokens") >= needed))
+    named = named.withColumn("kind", F.expr("if(is_stock, 'weak', kind)"))
+    # Slots are judged on the spelling that matches most; another may match only the parts without any change.
+    fullest = F.max(F.struct("n_tokens", -F.array_position(F.lit(list(KINDS)), F.col("kind")), "kind"))
+    best = named.groupBy("doc_id", "version", "item_id").agg(fullest.alias("best"))
+    return materialise(best.select("doc_id", "version", "item_id", "best.n_tokens", "best.kind"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One verdict per row of ``docs`` (doc_id, text) against ``benchmark`` (item_id, text).
 
-    The result has doc_id, ``contaminated``, the sorted ``item_ids`` found, and how many were found verbatim and
-    reparameterised. Texts of any length are searched whole; null and empty texts and items match nothing. Ids of
-    either table may be null or repeated, since each text is judged by itself. Other columns are ignored. An empty
-    benchmark flags nothing, and an empty corpus gives an empty result.
+    The result has doc_id, ``contaminated``, the sorted ``item_ids`` of the leaks, and the number of matches of each
+    of the ``KINDS``. Texts and items of any length are searched whole; those that are null or hold no letter,
+    digit or unit match nothing. Ids of either table may be null or repeated, since each text is judged by itself.
+    Other columns are ignored. An empty benchmark flags nothing, and an empty corpus gives an empty result.
     """
-    found = (
-        _leaks(docs, benchmark, overlap)
-        .groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_version"))
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.expr("count_if(kind = 'verbatim') AS n_verbatim"),
-            F.expr("count_if(kind = 'reparameterised') AS n_reparameterised"),
-        )
+    per_text = benchmark_matches(docs, benchmark, overlap).groupBy("doc_id", "version")
+    found = per_text.agg(
+        F.expr(f"bool_or({_IS_LEAK}) AS contaminated"),
+        F.expr(f"sort_array(collect_set(item_id) FILTER (WHERE {_IS_LEAK})) AS item_ids"),
+        *(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in KINDS),
     )
-    rows = docs.select("doc_id", version()).join(found, F.expr("doc_id <=> of_doc AND version = of_version"), "left")
+    rows = Lookup(found, "doc_id", "version").attach(docs.select("doc_id", version()))
     return rows.selectExpr(
         "doc_id",
-        "of_version IS NOT NULL AS contaminated",
+        "coalesce(contaminated, false) AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
-        "coalesce(n_verbatim, 0) AS n_verbatim",
-        "coalesce(n_reparameterised, 0) AS n_reparameterised",
+        *(f"coalesce(n_{kind}, 0) AS n_{kind}" for kind in KINDS),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    return without(docs, _leaks(docs, benchmark, overlap), version())
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    return benchmark_matches(docs, benchmark, overlap).where("kind != 'inconsistent'")
-
-
-def _windows(texts: DataFrame, widths: Column, overlap: Overlap) -> DataFrame:
-    """Replace ``text`` by its ``length`` in tokens and its windows: position, tokens, template and join ``key``.
-
-    A window with an ordinary word is keyed by its template. One with few or none has a row keyed by its tokens.
-    """
-    carried = [name for name in texts.columns if name != "text"]
-
-    def mark(cell: Column, token: Column) -> Column:
-        """A hash of a token's template, whose lowest bit says whether it is an ordinary word."""
-        return F.shiftleft(F.xxhash64(cell), 1) + (cell == token).cast("long")
-
-    def pieces(text: Column) -> Column:
-        def piece(start: Column) -> Column:
-            tokens, template = (F.slice(text[name], start + 1, _PIECE_TOKENS + overlap.window - 1) for name in _PARTS)
-            parts = {"tokens": tokens, "template": template, "marks": F.zip_with(template, tokens, mark)}
-            parts |= {"start": start, "length": F.size(text.tokens)}
-            return F.struct(*(value.alias(name) for name, value in parts.items()))
-
-        return F.transform(below(F.size(text.tokens), _PIECE_TOKENS), piece)
-
-    places = below(F.least(F.size("tokens") - F.col("width") + 1, F.lit(_PIECE_TOKENS)))
-    rows = (
-        texts.select(*carried, F.inline(bind(canonicalise("text"), pieces)))
-        .withColumn("width", F.explode(widths))
-        .withColumn("place", F.explode(places))
-    )
-    marks = [F.expr(f"if({k} < width, marks[place + {k}], 0)") for k in range(overlap.window)]
-    # Columns of their own, since a generator would compute them anew in each of its branches.
-    rows = rows.withColumns({"n_plain": sum(each.bitwiseAND(1) for each in marks), "shape": F.xxhash64(*marks)})
-    tokens, template = (F.slice(name, F.col("place") + 1, F.col("width")) for name in _PARTS)
-    ways = (
-        F.when(F.col("n_plain") >= overlap.min_plain_words, F.lit([True]))
-        .when(F.col("n_plain") > 0, F.lit([True, False]))
-        .otherwise(F.lit([False]))
-    )
-    key = F.when(F.col("by_shape"), F.col("shape")).otherwise(F.xxhash64(tokens))
-    window = {"position": F.expr("start + place"), "tokens": tokens, "template": template, "key": key}
-    rows = rows.withColumn("by_shape", F.explode(ways))
-    return rows.select(*carried, "length", *(value.alias(name) for name, value in window.items()))
-
-
-def _hits(windows: DataFrame, index: Lookup) -> DataFrame:
-    """Each window of the corpus with the items' windows that have its key.
-
-    All windows together are many times the size of the corpus. If the index is too large to broadcast, only
-    those that pass its Bloom filter are therefore shuffled to it.
-    """
-    if not index.is_broadcast:
-        windows = materialise(possible_matches(windows, index.table, "key"))
-    return index.attach(windows, "inner")
-
-
-def _completed(seeds: DataFrame, texts: DataFrame, index: Lookup, widths: Column, overlap: Overlap) -> DataFrame:
-    """The hits in ``seeds``, and along their alignments those of windows that hold nothing but placeholders.
-
-    Joined by template alone, every row of figures would meet every other at every shift. Such windows are
-    therefore compared only at the places where an alignment puts them.
-    """
-    only_slots = index.table.where(F.forall("template", lambda cell: cell.isin(NAME, NUMBER, UNIT))).drop("key")
-    if only_slots.isEmpty():
-        return seeds
-    seeds = materialise(seeds.drop("key"))
-    doc, item = ["doc_id", "version"], ["item_id", "spelling"]
-    aligned = seeds.selectExpr(*doc, *item, "position - item_position AS shift").distinct()
-    places = Lookup(only_slots, *item).attach(aligned, "inner").withColumn("position", F.expr("item_position + shift"))
-    wanted = Lookup(places.drop("shift"), *doc, "position", "template")
-    candidates = Lookup(wanted.table.select(*doc).distinct(), *doc).attach(texts, "left_semi")
-    return seeds.unionByName(wanted.attach(_windows(candidates, widths, overlap).drop("length", "key"), "inner"))
-
-
-def _alignments(hits: DataFrame, item: list[str], overlap: Overlap) -> DataFrame:
-    """Per item and place in a document: the item's positions ``matched`` and ``unchanged``, and slot ``conflicts``."""
-    cells = hits.selectExpr(
-        *item,
-        "position - item_position AS shift",
-        "item_position",
-        "tokens = item_tokens AS same",
-        "posexplode(arrays_zip(template, item_tokens, tokens)) AS (place, cell)",
-    ).selectExpr(*item, "shift", "same", "item_position + place AS position", "cell.*")
-    is_slot, is_name = F.col("template") != F.col("item_tokens"), F.col("template") == NAME
-
-    def distinct(condition: Column, *columns: str) -> Column:
-        return F.size(F.collect_set(F.when(condition, F.struct(*columns))))
-
-    split_values = distinct(is_slot, "item_tokens", "tokens") - distinct(is_slot, "item_tokens")
-    merged_names = distinct(is_name, "item_tokens", "tokens") - distinct(is_name, "tokens")
-    is_telling = distinct(~is_slot, "position") >= overlap.min_plain_words
-    unchanged = F.collect_set(F.when(F.col("same"), F.col("position")))
-    return cells.groupBy(*item, "shift").agg(
-        F.when(is_telling, F.collect_set("position")).otherwise(unchanged).alias("matched"),
-        unchanged.alias("unchanged"),
-        F.when(is_telling, split_values + merged_names).otherwise(0).alias("conflicts"),
+    return without(docs, benchmark_matches(docs, benchmark, overlap).where(_IS_LEAK), version())
+
+
+def _alignments(cells: DataFrame, overlap: Overlap) -> DataFrame:
+    """Per alignment: the positions in windows that are ``matched`` or even ``unchanged``, and counts of the former."""
+    along = Window.partitionBy(*_PAIR, "shift").orderBy("position")
+    ahead, behind = along.rangeBetween(0, overlap.window - 1), along.rangeBetween(1 - overlap.window, 0)
+    width, same = F.least("item_length", F.lit(overlap.window)), F.col("found") == F.col("token")
+    starts = {"matched": F.count("*").over(ahead) == width, "unchanged": F.count_if(same).over(ahead) == width}
+    windowed = cells.withColumns(starts).withColumns({name: F.bool_or(name).over(behind) for name in starts})
+
+    def names(*columns: str) -> Column:
+        return F.size(F.collect_set(F.when(F.col("cell") == NAME, F.struct(*columns))))
+
+    per_alignment = windowed.where("matched").groupBy(*_PAIR, "shift")
+    return per_alignment.agg(
+        F.collect_list("position").alias("matched"),
+        F.collect_list(F.when(F.col("unchanged"), F.col("position"))).alias("unchanged"),
+        F.count_if(~same).alias("n_changed"),
+        F.expr("count_if(cell = token) AS n_plain"),
+        (2 * names("token", "found") - names("token") - names("found")).alias("conflicts"),
     )

@@ -38,8 +38,12 @@ SENTENCE_OPENERS = """
 
 _NO_NAME = "|".join(word.capitalize() for word in SENTENCE_OPENERS + NUMBER_WORDS)
 _NAME_WORD = rf"(?=\p{{Lu}})(?!(?:{_NO_NAME})\b)\p{{Lu}}[\p{{Ll}}\p{{M}}]++(?!\p{{L}})"
-# A name of up to three words, a word, a number with its separators, or the sign of a unit. All else is skipped.
-_TOKEN = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|[\p{{L}}\p{{M}}]+|[0-9](?:[0-9.,]*[0-9])?|\p{{N}}+|[$€£¥%°]"
+# The scripts that put no space between words: Thai and Lao, Myanmar, Khmer, the kana, and the blocks of Han.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|\p{{L}}\p{{M}}*"
+# A name of up to three words, a word or a letter of an unspaced script, a number with its separators, or the sign
+# of a unit. All else is skipped.
+_TOKEN = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}|{_WORD}|[0-9](?:[0-9.,]*[0-9])?|\p{{N}}+|[$€£¥%°]"
 # Stepping over the commonest gaps spares the search a failed attempt at each of their characters.
 _NEXT_TOKEN = rf"[ .,]?+ ?+({_TOKEN})"
 

@@ -5,7 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from choicespark.llm import scratch
 from choicespark.llm.jobs import TOKENIZER
+from choicespark.workspace import scratch_table
+from tests.llm.corpora import runs_python
 
 
 @pytest.fixture(scope="session")
@@ -16,3 +19,14 @@ def sample_docs(larger_sample_dir):
 @pytest.fixture(scope="session")
 def library_tokenizer():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER)))
+
+
+@pytest.fixture
+def only_built_ins(monkeypatch):
+    """Fail if a step that is stored on the way runs Python on the executors."""
+
+    def checked(rows):
+        assert not runs_python(rows)
+        return scratch_table(rows)
+
+    monkeypatch.setattr(scratch, "scratch_table", checked)
