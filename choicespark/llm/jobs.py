@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from choicespark.llm.decontamination import flag_contamination
 from choicespark.llm.fingerprints import ScaledSketch, containment_in, fingerprint_documents, merge_fingerprints, to_text
-from choicespark.llm.licences import scan_licences, train_licence_model
+from choicespark.llm.licence_training import train_licence_model
+from choicespark.llm.licences import scan_licences
 from choicespark.llm.line_dedup import remove_repeated_line_runs
 from choicespark.llm.minhash import Similarity
 from choicespark.llm.mixing import Mixture, allot_words

@@ -1,98 +1,187 @@
 """The catalogue that the licence classifier learns from and confirms its predictions against."""
 
-# Per licence family, its usual notices and the opening words of its text.
-NOTICES = {
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the AGPL v3.",
-        "SPDX-License-Identifier: AGPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
-        " General Public License as published by the Free Software Foundation.",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is"
-        ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
-    ),
-    "BSD": (
-        "Licensed under the BSD 2-Clause License.",
-        "Licensed under the BSD 3-Clause License.",
-        "Released under the BSD License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Use of this source code is governed by a BSD-style license.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-        " that the following conditions are met.",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "Licensed under a Creative Commons Attribution 4.0 International License.",
-        "Available under the Creative Commons Attribution License.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-    ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-ND-4.0",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Available under the Creative Commons Attribution-ShareAlike License.",
-        "SPDX-License-Identifier: CC-BY-SA-4.0",
-    ),
-    "GPL": (
-        "Licensed under the GNU General Public License, version 2.",
-        "Licensed under the GNU General Public License, version 3.",
-        "Released under the GPL v3.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation.",
-    ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "Released under the LGPL v2.1.",
-        "SPDX-License-Identifier: LGPL-2.1",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
-        " General Public License as published by the Free Software Foundation.",
-    ),
-    "MIT": (
-        "Licensed under the MIT License.",
-        "Released under the MIT License.",
-        "Distributed under the terms of the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-        ' associated documentation files (the "Software"), to deal in the Software without restriction.',
-    ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "Proprietary": (
-        "All rights reserved.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited. Proprietary and confidential.",
-    ),
-    "Public-Domain": (
-        "Released into the public domain.",
-        "Dedicated to the public domain under CC0 1.0 Universal.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "This is free and unencumbered software released into the public domain.",
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Family:
+    """What notices call a family of licences, without versions, and passages that stand for it without naming it."""
+
+    names: Sequence[str] = ()
+    passages: Sequence[str] = ()
+    # A reservation of rights also heads many open licences, so any grant in the same document comes first.
+    grants_rights: bool = True
+
+
+# The passages are sentences from the licences' own texts and standard headers.
+FAMILIES = {
+    "AGPL": Family(
+        ("GNU Affero General Public", "Affero General Public", "GNU AGPL", "Affero GPL", "AGPL"),
+        ("your modified version must prominently offer all users interacting with it remotely",),
+    ),
+    "Apache": Family(
+        ("Apache", "Apache Software"),
+        (
+            "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+            "Unless required by applicable law or agreed to in writing, software distributed under the License is"
+            ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
+        ),
+    ),
+    "Artistic": Family(
+        ("Artistic", "Perl Artistic"),
+        ("the Copyright Holder maintains some semblance of artistic control over the development of the package",),
+    ),
+    "BSD": Family(
+        ("BSD", "BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Simplified BSD"),
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions",
+        ),
+    ),
+    "Boost": Family(
+        ("Boost Software",),
+        ("to any person or organization obtaining a copy of the software and accompanying documentation covered",),
+    ),
+    "CC-BY": Family(("CC BY", "Creative Commons Attribution")),
+    "CC-BY-NC": Family(
+        (
+            "CC BY-NC",
+            "CC BY-NC-ND",
+            "CC BY-NC-SA",
+            "Creative Commons Attribution-NonCommercial",
+            "Creative Commons Attribution-Non-Commercial",
+            "Creative Commons Attribution-NonCommercial-NoDerivatives",
+            "Creative Commons Attribution-NonCommercial-NoDerivs",
+            "Creative Commons Attribution-NonCommercial-ShareAlike",
+        )
+    ),
+    "CC-BY-ND": Family(
+        ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs")
+    ),
+    "CC-BY-SA": Family(
+        ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike")
+    ),
+    "CDDL": Family(("CDDL", "Common Development and Distribution")),
+    "EPL": Family(("EPL", "Eclipse Public")),
+    "EUPL": Family(("EUPL", "European Union Public")),
+    "GFDL": Family(
+        ("GNU Free Documentation", "GNU FDL", "GFDL"),
+        ("with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",),
+    ),
+    "GPL": Family(("GNU General Public", "GNU GPL", "GPL")),
+    "ISC": Family(
+        ("ISC",),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",),
+    ),
+    "LGPL": Family(
+        ("GNU Lesser General Public", "GNU Library General Public", "Lesser General Public", "GNU LGPL", "LGPL")
+    ),
+    "MIT": Family(
+        ("MIT", "Expat"),
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+            ' associated documentation files (the "Software"), to deal in the Software without restriction.',
+            "this permission notice shall be included in all copies or substantial portions of the Software",
+        ),
+    ),
+    "MPL": Family(
+        ("Mozilla Public", "MPL"),
+        ('This Source Code Form is "Incompatible With Secondary Licenses"',),
+    ),
+    "Proprietary": Family(
+        passages=(
+            "All rights reserved.",
+            "Proprietary and confidential.",
+            "No part of this publication may be reproduced",
+            "may not be copied or distributed without the prior written permission",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        ),
+        grants_rights=False,
+    ),
+    "Public-Domain": Family(
+        ("CC0", "Creative Commons Zero", "Unlicense"),
+        (
+            "Released into the public domain.",
+            "Dedicated to the public domain.",
+            "Placed in the public domain.",
+            "This work is in the public domain.",
+            "This is free and unencumbered software",
+            "waived all copyright and related or neighboring rights",
+            "waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+        ),
+    ),
+    "Zlib": Family(
+        ("zlib", "zlib/libpng"),
+        ("Altered source versions must be plainly marked as such",),
     ),
 }
 
+# How notices are worded; {} stands for a name. The classifier learns every wording with every name.
+WORDINGS = (
+    "Licensed under the {} License, Version 2.0.",
+    "Licensed under {}.",
+    "This work is licensed under a {} 4.0 International License.",
+    "Released under the {} license.",
+    "Released under {}.",
+    "Distributed under the terms of the {} License.",
+    "The text is available under the {} License; additional terms may apply.",
+    "Published under the {}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} License as"
+    " published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    "You should have received a copy of the {} License along with this program.",
+    "See the {} License for more details.",
+    "Use of this source code is governed by a {}-style license that can be found in the LICENSE file.",
+    "The contents of this file are subject to the {} License.",
+    "This program and the accompanying materials are made available under the terms of the {}.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {} License.",
+    "The code is covered by the {}.",
+    "The library is {}-licensed.",
+    "SPDX-License-Identifier: {}",
+    "@license {}",
+    "The {} License, Version 1.0",
+    "Copyright 2001 The Authors. Provided under {} terms.",
+)
+
+# The least that a notice must say around a name to confirm a prediction.
+STATEMENTS = (
+    "{} license",
+    "{} licensed",
+    "license: {}",
+    "licensed as {}",
+    "license identifier: {}",
+    "under the {}",
+    "terms of the {}",
+    "conditions of the {}",
+    "subject to the {}",
+    "covered by the {}",
+    "governed by the {}",
+)
+
+# Sentences that speak of a licence without putting anything under it.
+MENTIONS = (
+    "Is the {} License compatible with ours?",
+    "Unlike the {} license, a patent costs money.",
+    "The talk compared the {} with its rivals.",
+    "She wrote an essay about the history of {}.",
+    "He worked under {} staff for two years.",
+)
+
+# Invented names, which stand for the licences that the catalogue lacks.
+OTHER_NAMES = (
+    "Example Community",
+    "Harbour Research",
+    "Northwind Public",
+    "Open Lantern Software",
+    "Free Meadow Documentation",
+    "General Quarry",
+    "QRL",
+    "LicenseRef-Other",
+)
+
 # Invented sentences that share words with the notices but name none of their licences.
 LOOKALIKES = (
     "She renewed her driving license last spring.",
@@ -110,13 +199,16 @@ LOOKALIKES = (
     "A copy of the documentation files is available from the library.",
     "The domain was registered by a public body under applicable law.",
     "Mozilla released version 4.0 of its browser for BSD and other systems.",
+    "The film takes some artistic license with the story, and the director took great artistic license too.",
     "Copyright law differs from one country to the next.",
-    "This work is licensed under the Example Community License, version 1.",
-    "Released under the Harbour Research License.",
     "Licensed under the terms of a separate agreement.",
     "See the license file distributed with this source code.",
-    "SPDX-License-Identifier: LicenseRef-Other",
+    'The software is provided "as is", without warranty of any kind, express or implied.',
+    "In no event shall the authors or copyright holders be liable for any claim, damages or other liability.",
 )
 
-# Words too common to be evidence, alone or next to each other.
-STOP_WORDS = "a an and are as by for in is it of on or that the this to with".split()
+# Words that are no evidence, and that notices use or omit at will.
+STOP_WORDS = """
+    a an and are as for in is it of on or that the this to with
+    v version style international generic unported universal
+""".split()

@@ -1,47 +1,56 @@
 """Finding licence notices with a trained paragraph classifier.
 
 A multinomial logistic regression on sparse word unigrams and bigrams tells the licence families and "unknown"
-apart. Platt scaling on held-out examples calibrates the probability of "unknown", and a predicted family counts
-only if the paragraph also contains most of one of that family's notices. The model is small and fixed in size, so
-a scan is one pass of built-in functions, without a shuffle.
+apart, and Platt scaling calibrates the probability of "unknown". A predicted family counts only if the paragraph
+also matches a template of that family alone: one of its names within a statement, or one of its passages. The model
+is small and fixed in size, so a scan is one pass of built-in functions, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from choicespark.functions.numeric import constant
-from choicespark.llm.licence_notices import LOOKALIKES, NOTICES, STOP_WORDS
-from choicespark.llm.scratch import materialise
+from choicespark.llm.licence_notices import STOP_WORDS, Family
 from choicespark.llm.text import below, bind, or_empty
 
 UNKNOWN = "unknown"
+# The word that stands for a name of the predicted family in templates.
+OWN_NAME = "nameofthefamily"
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence; wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*+|[ \t\r]*+\n\s*+)"
-# Corpus paragraphs that mention any of this may be notices, and are not used as examples of "unknown".
-_LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|public domain|permission|redistribut|warrant|proprietary|\bcc[ 0-]"
-_VARIANTS = 40
-_DROPPED_WORDS_PERCENT = 8
-_HELD_OUT_ONE_IN = 5
+# "not licensed under ..." and the like, to the end of the clause.
+_DENIAL = (
+    r"n(?:(?<!\p{L}n)(?:ot|ever|either|or|o longer)|['’]t)\s+(?:[\p{L}\p{N}.]++[\s-]+){0,3}?"
+    r"(?:under|covered|governed|subject|licensed|public domain)\b(?:(?!\bbut\b)[^.;,:])*+"
+)
+_VERSION_MARK = r"v(?=[0-9])"
+# Digits are left out, since all families use the same version numbers.
+_TOKEN = r"cc0|\p{L}+"
+# A hyphen makes a name part of a longer one, as in CC BY-SA, unless one of these words follows.
+_END_OF_NAME = r"(?!\p{L}|-(?!clause|licens|only|or|style)\p{L})"
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A fitted classifier. Class 0 is "unknown"; ``calibration`` is the slope and intercept of Platt scaling."""
+    """A fitted classifier. Class 0 is "unknown", and the others are the ``families`` in their order.
 
-    classes: Sequence[str]
+    ``calibration`` is the slope and intercept of Platt scaling, and each template is a list of bigrams.
+    """
+
+    families: Mapping[str, Family]
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
     templates: Mapping[str, Sequence[Sequence[str]]]
     calibration: tuple[float, float] = (1.0, 0.0)
+    converged: bool = True
 
     def scores(self, grams: Column) -> Column:
         """The linear score of each class. Weights lie in hashed buckets, so finding one takes constant time."""
@@ -64,14 +73,14 @@ class LicenceModel:
         slope, intercept = self.calibration
 
         def decide(scores: Column) -> Column:
-            families = F.slice(scores, 2, len(self.classes) - 1)
+            families = F.slice(scores, 2, len(self.families))
 
             def relative_to(best: Column) -> Column:
                 def outcome(spread: Column) -> Column:
                     margin = best + F.log(spread) - scores[0]
                     unknown = 1 / (1 + F.exp(slope * margin + intercept))
                     return F.struct(
-                        F.lit(list(self.classes))[F.array_position(families, best).cast("int")].alias("family"),
+                        F.lit([UNKNOWN, *self.families])[F.array_position(families, best).cast("int")].alias("family"),
                         ((1 - unknown) / spread).alias("probability"),
                         unknown.alias("p_unknown"),
                         margin.alias("margin"),
@@ -84,53 +93,16 @@ class LicenceModel:
         return bind(self.scores(grams), decide)
 
     def template_match(self, family: Column, paragraph: Column) -> Column:
-        """The largest share of the bigrams of one of the family's notices that the paragraph contains."""
-        templates = F.element_at(constant(dict(self.templates), "map<string, array<array<string>>>"), family)
+        """The largest share of the bigrams of one of the family's templates that the paragraph contains."""
+        templates = constant(dict(self.templates), "map<string, array<array<string>>>")[family]
+        patterns = {name: _name_pattern(entry.names) for name, entry in self.families.items()}
+        masked = F.regexp_replace(affirmed(paragraph), constant(patterns, "map<string, string>")[family], OWN_NAME)
 
         def best(found: Column) -> Column:
             shares = F.transform(templates, lambda each: F.size(F.array_intersect(found, each)) / F.size(each))
-            return F.array_max(shares)
-
-        return bind(bind(_tokens(paragraph), _bigrams), best)
+            return F.coalesce(F.array_max(shares), F.lit(0.0))
 
-
-def paragraphs(text: Column | str) -> Column:
-    """The paragraphs of a text that are not blank."""
-    return F.filter(F.split(or_empty(text), _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(r"\S"))
-
-
-def train_licence_model(
-    docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, max_background: int = 2000
-) -> LicenceModel:
-    """Fit the classifier on a catalogue of notices, each of two words or more.
-
-    Every notice is learnt in many variants, with words dropped and other text around it. Examples of "unknown" are
-    look-alike sentences and at most ``max_background`` ordinary paragraphs of ``docs``, chosen by hash.
-    """
-    spark = docs.sparkSession
-    classes = [UNKNOWN, *sorted(notices)]
-    catalogue = _catalogue(spark, [LOOKALIKES, *(notices[family] for family in classes[1:])])
-    entries = catalogue.select("label", "tokens", _bigrams(F.col("tokens")).alias("bigrams")).collect()
-    grams = {gram for entry in entries for gram in entry.tokens + entry.bigrams}
-    vocabulary = sorted(gram for gram in grams if not set(gram.split()) <= set(STOP_WORDS))
-
-    examples = _variants(catalogue).union(_background(docs, max_background))
-    examples = examples.select("draw", "label", F.array_distinct(bind(F.col("tokens"), _grams)).alias("grams"))
-    # The examples are bounded by the catalogue and the sample; in one sorted partition, every fit is the same.
-    examples = materialise(examples.repartition(1).sortWithinPartitions("draw"))
-    held_out = F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0
-
-    sparse = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
-    fitted = regression.fit(sparse.transform(examples.where(~held_out)))
-    model = LicenceModel(
-        classes,
-        fitted.interceptVector.toArray().round(4).tolist(),
-        dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist())),
-        {name: [entry.bigrams for entry in entries if classes[entry.label] == name] for name in notices},
-    )
-    margins = examples.where(held_out).select(model.predict(F.col("grams")).margin.alias("margin"), "label")
-    return replace(model, calibration=_platt_scaling(materialise(margins)))
+        return bind(bind(tokens(masked), bigrams), best)
 
 
 def scan_licences(
@@ -138,12 +110,16 @@ def scan_licences(
 ) -> DataFrame:
     """Classify every paragraph of every row of ``docs`` (doc_id, text).
 
-    The result has doc_id, ``family`` (the likeliest confirmed one, or "unknown"), all confirmed ``families``,
-    ``n_paragraphs``, and the ``findings``: each paragraph predicted to be a notice, with its number, family,
-    probability, template match and whether that ``confirmed`` it. Of equally likely families the first in the text
-    is named. Texts of any length are scanned whole; null and empty ones are "unknown". Each row stands alone,
-    whatever its id. Other columns are ignored, and an empty table gives an empty result.
+    The result has doc_id, the main ``family`` or "unknown", all confirmed ``families``, ``n_paragraphs``, and the
+    ``findings``: each paragraph predicted to be a notice, with its number, family, probability, template match and
+    whether that ``confirmed`` it. The main family has the most evidence, of which the k-th confirmed paragraph gives
+    its probability over k, since a text states its own licence before it cites others. On a tie the first in the
+    text is named, and a mere reservation of rights only if nothing is granted.
+
+    Texts of any length are scanned whole; null and empty ones are "unknown". Each row stands alone, whatever its
+    id. Other columns are ignored, and an empty table gives an empty result.
     """
+    granting = [name for name, family in model.families.items() if family.grants_rights]
 
     def finding(paragraph: Column, number: Column) -> Column:
         def confirm(predicted: Column) -> Column:
@@ -159,13 +135,20 @@ def scan_licences(
             match = model.template_match(predicted.family, paragraph)
             return F.when(predicted.p_unknown <= max_unknown, bind(match, described))
 
-        return bind(model.predict(bind(_tokens(paragraph), _grams)), confirm)
+        return bind(model.predict(bind(tokens(affirmed(paragraph)), grams)), confirm)
+
+    def main_family(confirmed: Column) -> Column:
+        def standing(family: Column, place: Column) -> Column:
+            shares = F.transform(confirmed, lambda one, k: F.when(one.family == family, one.probability / (k + 1)))
+            evidence = F.aggregate(F.array_compact(shares), F.lit(0.0), lambda total, share: total + share)
+            return F.struct(family.isin(granting), evidence, -place, family.alias("family"))
+
+        return F.coalesce(F.array_max(F.transform(F.array_distinct(confirmed.family), standing)).family, F.lit(UNKNOWN))
 
     def summary(per_paragraph: Column) -> Column:
         confirmed = F.filter(per_paragraph, lambda found: found.confirmed)
-        likeliest = F.array_position(confirmed.probability, F.array_max(confirmed.probability)).cast("int")
         return F.struct(
-            F.coalesce(F.element_at(confirmed.family, likeliest), F.lit(UNKNOWN)).alias("family"),
+            bind(confirmed, main_family).alias("family"),
             F.array_sort(F.array_distinct(confirmed.family)).alias("families"),
             F.size(per_paragraph).cast("long").alias("n_paragraphs"),
             F.array_compact(per_paragraph).alias("findings"),
@@ -174,48 +157,33 @@ def scan_licences(
     return docs.select("doc_id", F.inline(F.transform(F.array(F.transform(paragraphs("text"), finding)), summary)))
 
 
-def _tokens(paragraph: Column) -> Column:
-    spelling = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _bigrams(tokens: Column) -> Column:
-    return F.transform(below(F.size(tokens) - 1), lambda i: F.concat(tokens[i], F.lit(" "), tokens[i + 1]))
+def paragraphs(text: Column | str) -> Column:
+    """The paragraphs of a text that are not blank."""
+    return F.filter(F.split(or_empty(text), _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(r"\S"))
 
 
-def _grams(tokens: Column) -> Column:
-    return F.concat(tokens, _bigrams(tokens))
+def affirmed(paragraph: Column | str) -> Column:
+    """A paragraph in lower case and one spelling, without the clauses that deny a licence."""
+    spelling = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(spelling, f"{_DENIAL}|{_VERSION_MARK}", " ")
 
 
-def _catalogue(spark: SparkSession, texts_by_class: Sequence[Sequence[str]]) -> DataFrame:
-    rows = [{"label": label, "text": text} for label, texts in enumerate(texts_by_class) for text in texts]
-    listed = spark.range(1, numPartitions=1).select(F.inline(constant(rows, "array<struct<label: int, text: string>>")))
-    return listed.select("label", _tokens(F.col("text")).alias("tokens"))
+def tokens(lower_case: Column) -> Column:
+    """The words of a text but its stop words."""
+    return F.filter(F.regexp_extract_all(lower_case, F.lit(_TOKEN), 0), lambda token: ~token.isin(STOP_WORDS))
 
 
-def _variants(catalogue: DataFrame) -> DataFrame:
-    """Copies of each entry with a few words dropped; every other one follows a look-alike sentence."""
-    copies = catalogue.withColumn("copy", F.explode(below(F.lit(_VARIANTS))))
-    copies = copies.withColumn("draw", F.xxhash64("tokens", "copy"))
-    thinned = F.filter("tokens", lambda _, i: F.pmod(F.xxhash64("draw", i), F.lit(100)) >= _DROPPED_WORDS_PERCENT)
-    lookalike = F.lit(list(LOOKALIKES))[F.pmod(F.hash("draw"), F.lit(len(LOOKALIKES)))]
-    context = _tokens(F.when(F.col("copy") % 2 == 0, lookalike).otherwise(""))
-    return copies.select("draw", "label", F.concat(context, thinned).alias("tokens"))
+def bigrams(words: Column) -> Column:
+    """Each two neighbouring words, joined by a space."""
+    return F.transform(below(F.size(words) - 1), lambda i: F.concat(words[i], F.lit(" "), words[i + 1]))
 
 
-def _background(docs: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` paragraphs without legal words, from about as many documents."""
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, docs.count()))) < most)
-    found = chosen.select(F.explode(paragraphs("text")).alias("text")).where(~F.col("text").rlike(_LEGAL_WORDS))
-    sample = found.withColumn("draw", F.xxhash64("text")).orderBy("draw").limit(most)
-    return sample.select("draw", F.lit(0).alias("label"), _tokens(F.col("text")).alias("tokens"))
+def grams(words: Column) -> Column:
+    """The classifier's features: the words and their bigrams."""
+    return F.concat(words, bigrams(words))
 
 
-def _platt_scaling(margins: DataFrame) -> tuple[float, float]:
-    """Fit the probability of "some licence" to the margin, with Platt's smoothed targets."""
-    known, unknown = margins.selectExpr("count_if(label > 0)", "count_if(label = 0)").first()
-    target = f"if(label > 0, {(known + 1) / (known + 2)}D, {1 / (unknown + 2)}D)"
-    weighted = margins.selectExpr("margin", f"stack(2, 1, {target}, 0, 1 - {target}) AS (label, weight)")
-    rows = VectorAssembler(inputCols=["margin"], outputCol="features").transform(weighted)
-    fitted = LogisticRegression(weightCol="weight", maxIter=30).fit(rows)
-    return round(float(fitted.coefficients[0]), 4), round(fitted.intercept, 4)
+def _name_pattern(names: Sequence[str]) -> str:
+    """Matches any of the names as a whole, whatever stands between its words; nothing if there are none."""
+    spelt = (r"\P{L}++".join(re.findall(r"cc0|[^\W\d_]+", name.lower())) for name in names)
+    return rf"(?<!\p{{L}})(?:{'|'.join(sorted(spelt, key=len, reverse=True)) or '(?!)'}){_END_OF_NAME}"

@@ -1,12 +1,18 @@
 import random
+import re
+from dataclasses import replace
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from choicespark.llm import jobs
-from choicespark.llm.licences import scan_licences, train_licence_model
+from choicespark.llm.licence_notices import FAMILIES, STOP_WORDS
+from choicespark.llm.licence_training import train_licence_model
+from choicespark.llm.licences import scan_licences
 from tests.llm.corpora import ODD_ROWS, documents, prose, runs_python, same_rows
 
-# Made up for the test; none of these wordings is in the catalogue.
+# Made up for the test.
 HELD_OUT = {
     "This project is licensed under the terms of the MIT licence.": "MIT",
     '# Licensed under the Apache License,\n# Version 2.0 (the "License");\n# you may not use it otherwise.': "Apache",
@@ -27,6 +33,17 @@ HELD_OUT = {
     "Licensed under the Orchard Source License.": "unknown",
     "Er kommt mit dem Zug.": "unknown",
 }
+NEW_WORDINGS = [
+    "We ship the whole toolkit under the {} licence.",
+    "All photos on this page are shared under {} 2.0 unless noted.",
+    "You may reuse these lecture notes under the conditions of the {} License.",
+    "(c) 2019 Jo Example -- {} licensed, see COPYING",
+    "Author: A. Person | Licence: {} | Updated yesterday",
+    "Our data is offered to everyone subject to the {} license.",
+    "This theme uses the {} license.",
+    "/* Open-sourced under {}, patches welcome */",
+]
+NAMED = ["MIT", "GPL", "BSD"]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +61,92 @@ def test_held_out_wordings_are_classified_and_unknown_is_calibrated(spark, model
     assert model.calibration[0] > 0
 
 
+def families_of(spark, model, texts):
+    rows = scan_licences(documents(spark, enumerate(texts)), model).collect()
+    return {texts[row.doc_id]: row.family for row in sorted(rows)}
+
+
+def test_identifiers_headings_denials_and_several_notices(spark, model):
+    # Made up for the test.
+    mit, gpl = "Released under the MIT License.\n", "Released under the GPL.\n"
+    cases = {
+        "SPDX-License-Identifier: GPL-2.0": "GPL",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL",
+        "SPDX-License-Identifier: EPL-2.0": "EPL",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "SPDX-License-Identifier: OSL-2.0": "unknown",
+        "SPDX-License-Identifier: MIT-CMU": "unknown",
+        "MIT License": "MIT",
+        "License: MIT": "MIT",
+        '"license": "gplv3"': "GPL",
+        "This project is not licensed under the MIT License.": "unknown",
+        "The manual isn't MIT-licensed, and this work is no longer in the public domain.": "unknown",
+        "It is not released under the GPL but under the Apache License.": "Apache",
+        mit + gpl: "MIT",
+        gpl + mit: "GPL",
+        gpl + mit * 9: "MIT",
+        "All rights reserved.\n" + gpl: "GPL",
+    }
+    assert families_of(spark, model, list(cases)) == cases
+
+
+def test_of_families_with_equal_evidence_the_first_is_named(spark, model):
+    certain = replace(model, weights={gram: [100 * w for w in row] for gram, row in model.weights.items()})
+    # The first notice weighs 1, and so do the second, third and sixth together.
+    texts = ["".join(f"Under the {names[k]} License.\n" for k in (0, 1, 1, 2, 2, 1)) for names in [NAMED, NAMED[::-1]]]
+    assert list(families_of(spark, certain, texts).values()) == [NAMED[0], NAMED[-1]]
+
+
+def test_precision_and_recall_on_wordings_that_were_never_trained_on(spark, model):
+    named = [(name, family) for family, entry in FAMILIES.items() for name in entry.names]
+    named += [(name, "unknown") for name in ("Sleepycat", "Open Database", "Microsoft Public", "SIL Open Font", "NCSA")]
+    cases = {wording.format(name): family for wording in NEW_WORDINGS for name, family in named}
+    found = families_of(spark, model, list(cases))
+    right = sum(found[text] == family != "unknown" for text, family in cases.items())
+    assert right / sum(family != "unknown" for family in found.values()) >= 0.99
+    assert right / sum(family != "unknown" for family in cases.values()) >= 0.9
+
+
+def test_families_left_out_of_training_are_unknown(spark):
+    left_out = ("LGPL", "CC-BY-SA", "ISC", "Boost", "MPL")
+    kept = {name: family for name, family in FAMILIES.items() if name not in left_out}
+    smaller = train_licence_model(documents(spark, [*ODD_ROWS, (1, prose(random.Random(3), 50_000))]), kept)
+    texts = [passage for name in left_out for passage in FAMILIES[name].passages]
+    names = [name for family in left_out for name in FAMILIES[family].names]
+    texts += [wording.format(name) for wording in NEW_WORDINGS for name in names]
+    assert set(families_of(spark, smaller, texts).values()) == {"unknown"}
+    assert list(families_of(spark, smaller, [NEW_WORDINGS[0].format(name) for name in NAMED]).values()) == NAMED
+
+
+def test_whole_licence_texts(spark, model):
+    paths = sorted(Path("/usr/share/common-licenses").glob("*"))
+    named = {path: path.name.split("-")[0].replace("CC0", "Public-Domain") for path in paths}
+    cases = {path.read_text(): family for path, family in named.items() if family in FAMILIES}
+    if not cases:
+        pytest.skip("this system keeps no licence texts")
+    assert list(families_of(spark, model, list(cases)).values()) == list(cases.values())
+
+
+def test_probabilities_match_plain_python(spark, model):
+    rows = sorted(scan_licences(documents(spark, enumerate(HELD_OUT)), model, max_unknown=1).collect())
+    for text, row in zip(HELD_OUT, rows, strict=True):
+        found = re.findall("[a-z]+", text.lower().replace("licence", "license"))
+        found = [word for word in found if word not in STOP_WORDS]
+        known = {*found, *map(" ".join, zip(found, found[1:]))} & model.weights.keys()
+        odds = np.exp(np.sum([model.intercepts, *(model.weights[gram] for gram in known)], axis=0))
+        some_licence = 1 - 1 / (1 + np.exp(np.polyval(model.calibration, np.log(odds[1:].sum() / odds[0]))))
+        [finding] = row.findings
+        assert finding.family == list(model.families)[odds[1:].argmax()]
+        assert finding.probability == pytest.approx(some_licence * odds[1:].max() / odds[1:].sum())
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, model):
+    assert model.converged
+    with pytest.warns(RuntimeWarning, match="still improving"):
+        assert not train_licence_model(documents(spark, []), max_iterations=2).converged
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     [row] = scan_licences(documents(spark, [(1, "gnu affero agpl")]), model).collect()
     assert (row.family, row.families) == ("unknown", [])
