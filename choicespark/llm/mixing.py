@@ -41,8 +41,8 @@ def allot_words(docs: DataFrame, mixture: Mixture, size: str | None = None) -> D
     The result has doc_id, ``size`` in words, ``source_size``, the source's ``target``, ``taken`` (repeats counted)
     and source. A source's taken words add up to its rounded target. A null text has size 0, a null source is a
     source, and ids may be null. Rows equal in id, text and source are treated alike: if the cut falls among
-    them they share it evenly, less than a word each being lost to rounding. Other columns are ignored, and an
-    empty table gives an empty result.
+    them they share it evenly, less than a word each being lost to rounding. Texts of any length are counted
+    whole. Other columns are ignored, and an empty table gives an empty result.
 
     ``size`` may name a column of whole numbers to count instead of words, such as a tokenizer's ``n_tokens``.
     Targets and ``taken`` are then in that unit; a null or negative count is 0.
@@ -55,7 +55,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``: each row once for every epoch that takes from it.
 
     Copies keep their id. The copy in which a budget runs out ends after the last word that fits, and its
-    ``n_chars``, if there is such a column, is corrected. Rows without words add nothing and are left out.
+    ``n_chars``, if there is such a column, is corrected. Rows without words add nothing and are left out. Every
+    repeated row has its own copies, and all other cases are as in ``allot_words``.
     """
     cuts = _cuts(materialise(_sized(docs, mixture)), mixture)
     allotted = _allotted(_sized(docs, mixture, F.struct("*").alias("row")), cuts)

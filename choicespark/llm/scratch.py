@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
 from choicespark.workspace import scratch_table
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_original_setting: dict[SparkSession, str] = {}
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -14,10 +23,26 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not that of all its steps together.
     """
-    settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLES_SETTING)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return scratch_table(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries delete their shuffle files when they end, which changes no result.
+
+    The setting belongs to the whole session, so of overlapping writes the first sets it and the last restores it.
+    """
+    with _lock:
+        if not _running_writes[spark]:
+            _original_setting[spark] = spark.conf.get(FREE_SHUFFLES_SETTING)
+            spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+        _running_writes[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES_SETTING, previous)
+        with _lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.set(FREE_SHUFFLES_SETTING, _original_setting.pop(spark))

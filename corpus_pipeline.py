@@ -1,11 +1,14 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and tokenise.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
-the columns of ``documents``.
+the columns of ``documents``, and any others that they were given. Every stage reads texts of any length whole, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from choicespark.llm.decontamination import drop_contaminated
@@ -16,31 +19,51 @@ from choicespark.llm.quality import drop_low_quality
 from choicespark.llm.scratch import materialise
 from choicespark.llm.tables import load
 from choicespark.llm.token_store import write_tokens
-from choicespark.workspace import new_folder
+from choicespark.workspace import frees_scratch, new_folder, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike the rest of their language and source."""
+    """Drop documents that are too short, too repetitive, or unlike the rest of their language and source.
+
+    Null and empty texts are too short. A null id, language or source is a value like any other. Repeated rows stay
+    or go together, long texts are counted whole, and extra columns are carried along.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles.
+
+    Rows without an id or without words are linked with nothing, and stay. Of rows equal in id and text, one stays.
+    Long texts are compared whole, and extra columns are carried along.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the folder's ``benchmark``."""
+    """Drop documents that contain an item of the folder's ``benchmark``.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id, so repeated rows stay or go
+    together. Long texts are searched whole, and extra columns are carried along.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's budget of words; a document that two epochs take appears twice."""
+    """Take each source's budget of words; a document that two epochs take appears twice.
+
+    Null and empty texts have no words to take, and go. A null source is a source of its own, and every repeated row
+    counts. Only the text in which a budget ends is cut, however long it is. Extra columns are carried along.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token shards to the shared folder, and list each document's place and checksum in them."""
+    """Write the token shards to the shared folder, and list each document's place and checksum in them.
+
+    A null or empty text is the end id alone, and long texts are encoded whole. Every row is written, also with a
+    null or repeated id. Extra columns are ignored.
+    """
     return write_tokens(docs, new_folder(spark, "tokens"), TOKENIZER, END_OF_DOCUMENT).checksums()
 
 
@@ -54,8 +77,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each one's result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, storing each one's result as Parquet for the next.
+
+    A stored result is released once the next one is written, so at most two copies of the corpus exist at a time.
+    """
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        previous, docs = docs, _stored_result(stage, spark, docs, sf_dir)
+        release(previous)
     return docs
+
+
+@frees_scratch
+def _stored_result(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return materialise(stage(spark, docs, sf_dir))

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from choicespark.frames import small_table
 from choicespark.llm import jobs
@@ -53,6 +54,13 @@ def test_a_repeated_line_goes_from_between_unrepeated_ones(spark):
     same_rows(result.collect(), [(1, "a\nshared\nb", 0), (2, "c\nd", 1), (3, "e\ntwice\nf\ng", 1)])
 
 
+def test_of_texts_with_one_id_the_smaller_hash_keeps_a_shared_line(spark):
+    docs = documents(spark, [(7, "a\nshared"), (7, "b\nshared"), (7, "c\nshared")])
+    first, *later = (row.text for row in docs.orderBy(F.xxhash64("text")).collect())
+    expected = [first, *(text.removesuffix("\nshared") for text in later)]
+    assert sorted(row.text for row in remove_repeated_line_runs(docs).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_overlapping_runs_and_odd_rows(spark, min_lines):
     rng = random.Random(min_lines)

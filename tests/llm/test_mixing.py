@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,20 @@ def test_the_sample_meets_its_budgets(spark, larger_sample_dir, sample_docs):
     check_training_mix(result, [(doc["text"], doc["source"]) for doc in sample_docs])
 
 
+def test_each_document_gives_what_reading_its_source_epoch_by_epoch_would(spark, uneven_rows):
+    docs = documents(spark, set(uneven_rows))
+    shuffled = docs.orderBy(F.xxhash64(F.lit(jobs.TRAINING_MIX.seed), "doc_id", "text")).collect()
+    sizes, expected = words_by_source((row.text, row.source) for row in shuffled), []
+    order = sorted(sizes, key=lambda name: (name is None, name or ""))
+    for source, target in reshared_targets(sizes, dict(zip(order, cycle((5, 2, 1)))), 1.5, 2).items():
+        own, left, taken = [row for row in shuffled if row.source == source], int(target + 0.5), Counter()
+        for row in own * 2:
+            more = min(left, len(words(row.text)))
+            taken[row], left = taken[row] + more, left - more
+        expected += [(row.doc_id, len(words(row.text)), taken[row]) for row in own]
+    same_rows(allot_words(docs, jobs.TRAINING_MIX).select("doc_id", "size", "taken").collect(), expected)
+
+
 def test_odd_rows_give_the_same_mix_under_any_partitioning(spark, uneven_rows):
     result = allot_words(documents(spark, uneven_rows), jobs.TRAINING_MIX).collect()
     check_training_mix(result, [(row[1], row[3]) for row in uneven_rows])
@@ -78,6 +93,8 @@ def test_the_mixed_corpus_has_exactly_the_budgeted_words(spark):
 def test_equal_rows_share_the_cut(spark):
     result = allot_words(documents(spark, [(1, "a b c d e f")] * 3), Mixture([1], scale=0.5))
     assert [row.taken for row in result.collect()] == [3, 3, 3]
+    mixed = mix_sources(documents(spark, [(1, "a b c d e f")] * 3), Mixture([1], scale=1.5))
+    assert Counter(row.text for row in mixed.collect()) == {"a b c d e f": 3, "a b c": 3}
 
 
 def test_empty_table(spark):

@@ -1,12 +1,15 @@
 import random
+from contextlib import ExitStack
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from choicespark.llm.scratch import materialise
-from tests.llm.corpora import ODD_ROWS, documents, prose, words
+from choicespark.llm.scratch import FREE_SHUFFLES_SETTING, freeing_shuffles, materialise
+from choicespark.workspace import shared_folder
+from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, words
 
 
 @pytest.fixture
@@ -42,6 +45,30 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, lea
     assert max(row.start + row.n_tokens for row in stored) == n_tokens
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, leak):
+def test_the_later_stages_handle_the_odd_rows_that_the_first_would_drop(spark, tmp_path, leak):
+    docs = documents(spark, ODD_ROWS)
+    unique, clean, mixed, stored = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[1:])
+    assert unique.columns == clean.columns == mixed.columns == docs.columns
+    same_rows((row[:2] for row in unique.collect()), set(ODD_ROWS))
+    same_rows((row[:2] for row in clean.collect()), ODD_ROWS)
+    assert {row[:2] for row in mixed.collect()} >= {row for row in ODD_ROWS if words(row[1])}
+    assert all(words(row.text) for row in mixed.collect())
+    same_rows(stored.select("doc_id").collect(), [row[:1] for row in ODD_ROWS])
+    assert [row.n_tokens for row in stored.where("doc_id IN (900, 901)").collect()] == [1, 1]
+
+
+def test_an_empty_corpus_passes_through_every_stage_and_leaves_one_table(spark, tmp_path, leak):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(Path(shared_folder(spark)).glob("choicespark/*/scratch-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(set(Path(shared_folder(spark)).glob("choicespark/*/scratch-*")) - before) == 1
+
+
+def test_overlapping_writes_restore_the_session_setting(spark):
+    original, (first, second) = spark.conf.get(FREE_SHUFFLES_SETTING), (ExitStack(), ExitStack())
+    for write in (first, second):
+        write.enter_context(freeing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(FREE_SHUFFLES_SETTING) == "true"
+    second.close()
+    assert spark.conf.get(FREE_SHUFFLES_SETTING) == original
