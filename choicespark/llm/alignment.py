@@ -67,7 +67,8 @@ class ItemIndex:
         """The tokens at which ``texts`` (doc_id, version, text) agree with an item, along every alignment that hits.
 
         A row has the alignment as in ``hits``, the ``position`` in the item, the item's ``token`` and ``cell`` of
-        its template, and the token ``found`` in the document: the same, or another value of the same type.
+        its template, and the token ``found`` in the document: the same, or another value of the same type. Repeated
+        rows of ``texts`` count once.
         """
         alignments = materialise(self.hits(texts).distinct())
         suspects = Lookup(alignments.select(*_DOCUMENT).distinct(), *_DOCUMENT).attach(texts, "left_semi")
@@ -77,7 +78,7 @@ class ItemIndex:
         spans = Lookup(wanted, *_DOCUMENT, "start").attach(pieces, "inner").withColumn("start", F.expr("start - shift"))
         cells = _cells(spans, *alignments.columns).where("position >= 0 AND position < item_length")
         both = self._cells.attach(cells.withColumnsRenamed({"token": "found", "cell": "found_cell"}), "inner")
-        return both.where("found = token OR found_cell = cell").drop("found_cell")
+        return both.where("found = token OR found_cell = cell").drop("found_cell").distinct()
 
     def _windows(self, pieces: DataFrame, widths: Column) -> DataFrame:
         """A row with a ``key`` for each ``form`` of each piece, each ``width`` and each ``place``."""
