@@ -44,7 +44,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeated_percent: int = 20
-    # The share of each language and source that is taken to be sound.
+    # The share of each language and source that is taken to be sound; in a tiny one, nearer to half.
     support: float = 0.75
     # The share of a normally distributed pool that would be rejected.
     false_alarms: float = 1e-4

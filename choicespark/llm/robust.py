@@ -33,8 +33,7 @@ _TRIAL_STEPS = 2
 _RANDOM_STARTS = 4
 # The final estimate rests on the points that lie where this share of a normal pool would.
 _ORDINARY_SHARE = 0.975
-# A wider pool may be a mixture of narrower ones, so its estimate rests on as few of its points as can be.
-_WIDE_SUPPORT = 0.5
+_LEAST_SUPPORT = 0.5
 _NO_NOISE = "1e-9D"
 
 
@@ -114,13 +113,12 @@ def fit_mcd(
     names. Each step is one pass of partial sums, so a pool of any size is spread over all tasks. A pool that is
     still improving after ``max_steps`` has ``converged`` false, and causes a warning.
     """
-    if not 0.5 <= support < 1:
+    if not _LEAST_SUPPORT <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     size, pools = len(features), f"array({', '.join([*borrowing.wider, 'pool'])})"
     members = points.selectExpr(*features, *noises, f"{pools} AS pools", f"posexplode({pools}) AS (level, pool)")
     members = members.withColumn("parent", F.expr("get(pools, level - 1)")).drop("pools")
-    supports = [_WIDE_SUPPORT] * len(borrowing.wider) + [support]
-    own_support, widening = (F.lit(each)[F.col("level")] for each in (supports, [_widening(s, size) for s in supports]))
+    own_support, widening = _support_and_widening(support, size, borrowing)
 
     sums = {"n": "1D"} | dict(zip(_vector("s", size), features))
     sums |= {f"s_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in _triangle(size)}
@@ -177,6 +175,18 @@ def _widening(share: float, size: int) -> float:
     return share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
 
 
+def _support_and_widening(support: float, size: int, borrowing: Borrowing) -> tuple[Column, Column]:
+    """The share of a pool of some ``level`` and ``total`` that its estimate rests on, and the widening for that.
+
+    A wider pool may be a mixture, and rests on as few points as can be. So does a tiny pool that can borrow, since
+    chance alone may give it far more than its share of outliers; its support rises as its borrowing fades.
+    """
+    fading = F.exp(-F.col("total") / borrowing.covariance_points) if borrowing.wider else F.lit(0.0)
+    doubt = F.when(F.col("level") < len(borrowing.wider), 1.0).otherwise(fading)
+    widening = doubt * _widening(_LEAST_SUPPORT, size) + (1 - doubt) * _widening(support, size)
+    return doubt * _LEAST_SUPPORT + (1 - doubt) * support, widening
+
+
 def _starts(points: DataFrame, features: Sequence[str], moments: Sequence[Column]) -> DataFrame:
     """Per pool: its noise around its medians, and the estimates of a few smallest subsets, drawn by hash."""
     size = len(features)
@@ -195,10 +205,11 @@ def _starts(points: DataFrame, features: Sequence[str], moments: Sequence[Column
 def _nearest_share(shells: DataFrame, moments: Sequence[str], support: Column) -> DataFrame:
     """The moments of the nearest ``support`` of each pool; the shell in which that share ends counts in part."""
     pool = Window.partitionBy("pool", "start")
-    room = support * F.sum("n").over(pool) - F.sum("n").over(pool.orderBy("shell")) + F.col("n")
+    shells = shells.withColumn("total", F.sum("n").over(pool))
+    room = support * F.col("total") - F.sum("n").over(pool.orderBy("shell")) + F.col("n")
     weighted = shells.withColumn("weight", F.least(F.lit(1.0), room / F.col("n"))).where("weight > 0")
     sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in moments)
-    return weighted.groupBy("pool", "level", "start").agg(F.max("previous").alias("previous"), *sums)
+    return weighted.groupBy("pool", "start", "level", "total").agg(F.max("previous").alias("previous"), *sums)
 
 
 def _estimate(moments: DataFrame, size: int, widening: Column, *carried: str) -> DataFrame:

@@ -77,7 +77,8 @@ def test_verdicts_and_distances_match_a_version_that_sorts_each_pool(result, sam
         of_language = estimates_by_sorting(points[langs == lang], noises[langs == lang], 0.5, of_corpus)
         for source in set(sources[langs == lang]):
             own = (langs == lang) & (sources == source)
-            _, estimate = estimates_by_sorting(points[own], noises[own], 0.75, of_language)
+            support = 0.75 - 0.25 * np.exp(-own.sum() / 50)
+            _, estimate = estimates_by_sorting(points[own], noises[own], support, of_language)
             expected[own] = distances(points[own], estimate, noises[own])
 
     rows = {row.doc_id: row for row in result.collect()}
