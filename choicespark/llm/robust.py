@@ -7,6 +7,9 @@ Driessen (1999), from several starts, and then reweighted.
 Two additions give every pool a usable estimate. No variance is taken to be below the sampling noise of the pool's
 own points, so a constant feature leaves the covariance invertible. And a pool may borrow from the estimate of a
 wider one, as a normal-inverse-Wishart prior whose pull fades smoothly as the pool grows.
+
+Vectors and matrices are array columns, a matrix being the rows of its lower triangle. A column per entry would
+make every step's plan so wide that planning it takes more time and memory than running it.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ _RANDOM_STARTS = 4
 _ORDINARY_SHARE = 0.975
 _LEAST_SUPPORT = 0.5
 _NO_NOISE = "1e-9D"
+# What names one start of one pool, and what is estimated for it.
+_TRIAL = ("pool", "level", "parent", "start")
+_ESTIMATE = ("n", "centre", "noise", "covariance")
 
 
 def chi_square_cdf(value: float, dimensions: int) -> float:
@@ -56,8 +61,8 @@ def chi_square_quantile(share: float, dimensions: int) -> float:
 class RobustEstimates:
     """A table with a row per ``pool``.
 
-    It holds the centre ``c_i`` and covariance ``v_i_j`` of ``n`` points, their mean sampling variance ``e_i``, and
-    the Cholesky factor ``l_i_j`` of the covariance once its diagonal is raised to that noise.
+    It holds the ``centre`` and ``covariance`` of ``n`` points, their mean sampling variances as ``noise``, and the
+    flattened Cholesky ``factor`` of the covariance once its diagonal is raised to that noise.
     """
 
     def __init__(self, table: DataFrame, features: Sequence[str]):
@@ -66,20 +71,24 @@ class RobustEstimates:
         self.table = self._lookup.table
 
     def with_distance(self, points: DataFrame, how: str = "left", noises: Sequence[str] = ()) -> DataFrame:
-        """Add ``distance``, the squared Mahalanobis distance from the pool's centre, and the centre itself.
+        """Add ``distance``, the squared Mahalanobis distance from the pool's ``centre``, and the centre itself.
 
         With ``noises``, the covariance of a point that is noisier than its pool is widened by the excess.
         """
-        points, size = self._lookup.attach(points, how), len(self._features)
+        points, solved = self._lookup.attach(points, how), [f"z_{i}" for i in range(len(self._features))]
+        gaps = [f"{feature} - get(centre, {i})" for i, feature in enumerate(self._features)]
         if noises:
-            excess = [f"greatest({noise} - e_{i}, 0)" for i, noise in enumerate(noises)]
-            points = _factorised(points.drop(*_matrix("l", size)), excess)
-        for i, feature in enumerate(self._features):
-            explained = "".join(f" - l_{i}_{j} * z_{j}" for j in range(i))
-            points = points.selectExpr("*", f"({feature} - c_{i}{explained}) / l_{i}_{i} AS z_{i}")
-        points = points.selectExpr("*", " + ".join(f"{z} * {z}" for z in _vector("z", size)) + " AS distance")
-        points = points.drop(*_vector("z", size), *_vector("e", size), *_matrix("v", size), *_matrix("l", size))
-        return points.withColumn("distance", evaluated_once(F.col("distance")))
+            widened = _raised_covariance(f"greatest({_array(noises)}[i] - noise[i], 0)")
+            distance = _solve(_cholesky(widened), _array(gaps), _dot("solved", "solved"))
+        else:
+            # Every step of a fit comes this way, so the substitution is written out, for Spark to compile.
+            for i, gap in enumerate(gaps):
+                *factors, diagonal = (f"get(factor, {i * (i + 1) // 2 + j})" for j in range(i + 1))
+                explained = "".join(f" - {factor} * {z}" for factor, z in zip(factors, solved))
+                points = points.selectExpr("*", f"({gap}{explained}) / {diagonal} AS {solved[i]}")
+            distance = " + ".join(f"{z} * {z}" for z in solved)
+        measured = points.withColumn("distance", evaluated_once(F.expr(distance)))
+        return measured.drop(*solved, "noise", "covariance", "factor")
 
 
 @dataclass(frozen=True)
@@ -115,27 +124,29 @@ def fit_mcd(
     """
     if not _LEAST_SUPPORT <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    size, pools = len(features), f"array({', '.join([*borrowing.wider, 'pool'])})"
+    size, pools = len(features), _array([*borrowing.wider, "pool"])
     members = points.selectExpr(*features, *noises, f"{pools} AS pools", f"posexplode({pools}) AS (level, pool)")
     members = members.withColumn("parent", F.expr("get(pools, level - 1)")).drop("pools")
     own_support, widening = _support_and_widening(support, size, borrowing)
 
-    sums = {"n": "1D"} | dict(zip(_vector("s", size), features))
-    sums |= {f"s_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in _triangle(size)}
-    sums |= dict(zip(_vector("t", size), noises or [_NO_NOISE] * size))
-    moments = [F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
+    # The sums of these terms over some points are their ``moments``.
+    noises = noises or [_NO_NOISE] * size
+    terms = ["1D", *features, *noises, *(f"{a} * {b}" for i, a in enumerate(features) for b in features[: i + 1])]
+
+    def moments(summand: str = "{}") -> Column:
+        return F.expr(_array([f"sum({summand.format(term)})" for term in terms])).alias("moments")
 
     def concentrated(estimates: RobustEstimates) -> DataFrame:
         shells = (
-            estimates.with_distance(members.drop("parent"), "inner")
+            estimates.with_distance(members.drop("level", "parent"), "inner")
             .where("NOT converged")
-            .groupBy("pool", "level", "start", F.floor(_SHELLS_PER_LOG * F.log1p("distance")).alias("shell"))
-            .agg(F.max("log_det").alias("previous"), *moments)
+            .groupBy(*_TRIAL, F.floor(_SHELLS_PER_LOG * F.log1p("distance")).alias("shell"))
+            .agg(F.max("log_det").alias("previous"), moments())
         )
-        nearest = _nearest_share(shells, list(sums), own_support)
-        return _with_factor(_estimate(nearest, size, widening, "pool", "start", "previous"), size)
+        return _with_factor(_estimate(_nearest_share(shells, own_support), size, widening, *_TRIAL, "previous"))
 
-    estimates = RobustEstimates(_starts(members, features, moments).withColumn("converged", F.lit(False)), features)
+    starts = _starts(members, features, noises, terms)
+    estimates = RobustEstimates(starts.withColumn("converged", F.lit(False)), features)
     for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):
         settled = f"{step} >= {_TRIAL_STEPS} AND previous - log_det <= {_SETTLED_LOG_DET}"
         table = concentrated(estimates).withColumn("converged", F.expr(settled)).drop("previous")
@@ -147,27 +158,13 @@ def fit_mcd(
     else:
         warnings.warn(f"some robust estimates were still improving after {step} steps", RuntimeWarning, stacklevel=2)
 
-    lineage = checkpoint(members.select("pool", "level", "parent").distinct())
-
     def shrunk(own: DataFrame) -> RobustEstimates:
-        return RobustEstimates(_with_factor(_shrunk(own.join(lineage, "pool"), size, borrowing), size), features)
-
-    is_ordinary = f"distance <= {chi_square_quantile(_ORDINARY_SHARE, size)}D"
-    of_ordinary = (F.expr(f"sum(if({is_ordinary}, {value}, 0)) AS {name}") for name, value in sums.items())
-    totals = shrunk(estimates.table).with_distance(members, "inner").groupBy("pool", "converged").agg(*of_ordinary)
-    return shrunk(checkpoint(_estimate(totals, size, F.lit(_widening(_ORDINARY_SHARE, size)), "pool", "converged")))
-
-
-def _triangle(size: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(size) for j in range(i + 1)]
-
+        return RobustEstimates(_with_factor(_shrunk(own, borrowing)), features)
 
-def _vector(name: str, size: int) -> list[str]:
-    return [f"{name}_{i}" for i in range(size)]
-
-
-def _matrix(name: str, size: int) -> list[str]:
-    return [f"{name}_{i}_{j}" for i, j in _triangle(size)]
+    of_ordinary = moments(f"if(distance <= {chi_square_quantile(_ORDINARY_SHARE, size)}D, {{}}, 0)")
+    kept = ("pool", "parent", "converged")
+    totals = shrunk(estimates.table).with_distance(members, "inner").groupBy(*kept).agg(of_ordinary)
+    return shrunk(checkpoint(_estimate(totals, size, F.lit(_widening(_ORDINARY_SHARE, size)), *kept)))
 
 
 def _widening(share: float, size: int) -> float:
@@ -187,79 +184,118 @@ def _support_and_widening(support: float, size: int, borrowing: Borrowing) -> tu
     return doubt * _LEAST_SUPPORT + (1 - doubt) * support, widening
 
 
-def _starts(points: DataFrame, features: Sequence[str], moments: Sequence[Column]) -> DataFrame:
+def _starts(points: DataFrame, features: Sequence[str], noises: Sequence[str], terms: Sequence[str]) -> DataFrame:
     """Per pool: its noise around its medians, and the estimates of a few smallest subsets, drawn by hash."""
     size = len(features)
+    central = points.withColumn("start", F.lit(0)).groupBy(*_TRIAL)
     # Medians are taken on a grid, which bounds the values that the aggregate has to count.
-    medians = (F.expr(f"median(rint(128 * {feature})) / 128 AS c_{i}") for i, feature in enumerate(features))
-    spread = [f"t_{i} / n AS e_{i}" for i in range(size)] + [f"0D AS {name}" for name in _matrix("v", size)]
-    central = points.groupBy("pool").agg(*medians, *moments)
-    central = central.selectExpr("pool", "0 AS start", "n", *_vector("c", size), *spread)
+    central = central.agg(
+        F.expr("sum(1D) AS n"),
+        F.expr(_array([f"median(rint(128 * {feature})) / 128" for feature in features])).alias("centre"),
+        F.expr(_array([f"avg({noise})" for noise in noises])).alias("noise"),
+        F.expr(_array([f"array_repeat(0D, {i + 1})" for i in range(size)])).alias("covariance"),
+    )
 
     drawn = points.withColumn("start", F.expr(f"explode(sequence(1, {_RANDOM_STARTS}))"))
     place = F.row_number().over(Window.partitionBy("pool", "start").orderBy(F.xxhash64(*drawn.columns)))
-    subsets = drawn.withColumn("place", place).where(F.col("place") <= size + 1).groupBy("pool", "start").agg(*moments)
-    return _with_factor(central.unionByName(_estimate(subsets, size, F.lit(1.0), "pool", "start")), size)
+    subsets = drawn.withColumn("place", place).where(F.col("place") <= size + 1).groupBy(*_TRIAL)
+    added = f"""aggregate(collect_list({_array(terms)}), array_repeat(0D, {len(terms)}),
+        (sums, more) -> zip_with(sums, more, (a, b) -> a + b)) AS moments"""
+    return _with_factor(central.unionByName(_estimate(subsets.agg(F.expr(added)), size, F.lit(1.0), *_TRIAL)))
 
 
-def _nearest_share(shells: DataFrame, moments: Sequence[str], support: Column) -> DataFrame:
-    """The moments of the nearest ``support`` of each pool; the shell in which that share ends counts in part."""
-    pool = Window.partitionBy("pool", "start")
-    shells = shells.withColumn("total", F.sum("n").over(pool))
-    room = support * F.col("total") - F.sum("n").over(pool.orderBy("shell")) + F.col("n")
-    weighted = shells.withColumn("weight", F.least(F.lit(1.0), room / F.col("n"))).where("weight > 0")
-    sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in moments)
-    return weighted.groupBy("pool", "start", "level", "total").agg(F.max("previous").alias("previous"), *sums)
+def _nearest_share(shells: DataFrame, support: Column) -> DataFrame:
+    """The moments of the nearest ``support`` of each pool; the shell in which that share ends counts in part.
+
+    The range of a double bounds the number of a pool's shells, however many points it has.
+    """
+    pools = shells.groupBy(*_TRIAL).agg(
+        F.expr("max(previous) AS previous"),
+        F.expr("sum(moments[0]) AS total"),
+        F.expr("sort_array(collect_list(struct(shell, moments))).moments AS shells"),
+    )
+    taken = "zip_with(inside.taken, shell, (a, b) -> a + least(1, (quota - inside.n) / shell[0]) * b)"
+    nearest = f"""aggregate(shells, named_struct('n', 0D, 'taken', array_repeat(0D, size(shells[0]))), (inside, shell)
+        -> if(inside.n < quota, named_struct('n', inside.n + shell[0], 'taken', {taken}), inside)).taken"""
+    return pools.withColumn("quota", support * F.col("total")).withColumn("moments", F.expr(nearest))
 
 
 def _estimate(moments: DataFrame, size: int, widening: Column, *carried: str) -> DataFrame:
     """Centre, noise and widened covariance from the moments of ``n`` points; zeros if there are none."""
-    return moments.withColumns({"widening": widening, "each": F.expr("if(n > 0, 1 / n, 0)")}).selectExpr(
+    means = F.expr("transform(moments, moment -> if(moments[0] > 0, moment / moments[0], 0))")
+    entry = f"widening * (means[{1 + 2 * size} + int(i * (i + 1) / 2) + j] - means[1 + i] * means[1 + j])"
+    return moments.withColumns({"widening": widening, "means": means}).selectExpr(
         *carried,
-        "n",
-        *(f"s_{i} * each AS c_{i}" for i in range(size)),
-        *(f"t_{i} * each AS e_{i}" for i in range(size)),
-        *(f"widening * (s_{i}_{j} - s_{i} * s_{j} * each) * each AS v_{i}_{j}" for i, j in _triangle(size)),
+        "moments[0] AS n",
+        f"slice(means, 2, {size}) AS centre",
+        f"slice(means, {2 + size}, {size}) AS noise",
+        f"transform(sequence(0, {size - 1}), i -> transform(sequence(0, i), j -> {entry})) AS covariance",
     )
 
 
-def _shrunk(own: DataFrame, size: int, borrowing: Borrowing) -> DataFrame:
-    """Each estimate blended with that of its ``parent``, ``level`` by level."""
-    fading = F.exp(-F.col("n") / borrowing.covariance_points)
-    borrowed = {"of_centre": borrowing.centre_points * fading, "of_covariance": borrowing.covariance_points * fading}
-    weights = dict.fromkeys(_vector("c", size), "of_centre")
-    weights |= dict.fromkeys(_vector("e", size) + _matrix("v", size), "of_covariance")
-    totals = {name: f"n * {name} + {weight} * prior.{name}" for name, weight in weights.items()}
-    # A pool far from its parent is widened towards it, so that the pull on its centre does not reject its points.
-    for i, j in _triangle(size):
-        totals[f"v_{i}_{j}"] += f" + (c_{i} - prior.c_{i}) * (c_{j} - prior.c_{j}) * n * of_centre / (n + of_centre)"
-    blends = [f"({totals[name]}) / (n + {weight}) AS {name}" for name, weight in weights.items()]
+def _shrunk(own: DataFrame, borrowing: Borrowing) -> DataFrame:
+    """Each estimate blended with that of its ``parent``, from the widest pool of its lineage down."""
+    estimate = f"array(struct({', '.join(_ESTIMATE)}))"
+    parents = own.selectExpr("pool AS parent", "parent AS grandparent", f"{estimate} AS wider")
+    pools = own.selectExpr("pool", "converged", "parent", f"{estimate} AS lineage")
+    for _ in borrowing.wider:
+        pools = pools.join(parents, "parent", "left").selectExpr(
+            "pool", "converged", "grandparent AS parent", "coalesce(concat(wider, lineage), lineage) AS lineage"
+        )
 
-    levels = [own.where("level = 0").select("pool", "converged", "n", *weights)]
-    for level in range(1, len(borrowing.wider) + 1):
-        priors = levels[-1].select(F.col("pool").alias("parent"), F.struct(*weights).alias("prior"))
-        children = own.where(F.col("level") == level).withColumns(borrowed).join(priors, "parent")
-        levels.append(children.selectExpr("pool", "converged", "n + of_covariance AS n", *blends))
-    return reduce(DataFrame.union, levels)
+    fading = f"exp(-own.n / {borrowing.covariance_points}D)"
+    of_centre, of_covariance = f"{borrowing.centre_points}D * {fading}", f"{borrowing.covariance_points}D * {fading}"
 
+    def blended(name: str, weight: str) -> str:
+        return f"zip_with(own.{name}, prior.{name}, (a, b) -> (own.n * a + {weight} * b) / (own.n + {weight}))"
+
+    # A pool far from its parent is widened towards it, so that the pull on its centre does not reject its points.
+    apart = "(own.centre[i] - prior.centre[i]) * (own.centre[j] - prior.centre[j])"
+    borrowed = f"{of_covariance} * prior.covariance[i][j] + {apart} * own.n * {of_centre} / (own.n + {of_centre})"
+    covariance = _each_entry("own.covariance", f"(own.n * entry + {borrowed}) / (own.n + {of_covariance})")
+    blend = f"""aggregate(slice(lineage, 2, size(lineage)), lineage[0], (prior, own) -> named_struct(
+        'n', own.n + {of_covariance}, 'centre', {blended("centre", of_centre)},
+        'noise', {blended("noise", of_covariance)}, 'covariance', {covariance}))"""
+    return pools.selectExpr("pool", "converged", f"inline(array({blend}))")
 
-def _with_factor(estimates: DataFrame, size: int) -> DataFrame:
-    log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in range(size))
-    return _factorised(estimates, ["0"] * size).selectExpr("*", f"{log_det} AS log_det")
 
+def _with_factor(estimates: DataFrame) -> DataFrame:
+    log_det = F.expr("aggregate(factor, 0D, (logs, entries) -> logs + 2 * ln(element_at(entries, -1)))")
+    factorised = estimates.withColumn("factor", F.expr(_cholesky(_raised_covariance())))
+    return factorised.withColumn("log_det", log_det).withColumn("factor", F.flatten("factor"))
 
-def _factorised(rows: DataFrame, extra_variances: Sequence[str]) -> DataFrame:
-    """Add the Cholesky factor of the covariance, with its diagonal raised to the noise and then by the extra.
+
+def _raised_covariance(extra_variance: str = "0") -> str:
+    """The covariance with each variance i raised to the noise, and then by the extra.
 
     Every variance gains a share of its noise that falls with n, so collinear features stay invertible.
     """
-    size = len(extra_variances)
+    raised = f"greatest(entry + noise[i] / sqrt(1 + n), noise[i]) + {extra_variance}"
+    return _each_entry("covariance", f"if(i = j, {raised}, entry)")
+
+
+def _cholesky(matrix: str) -> str:
+    """SQL for the Cholesky factor. Each of its rows follows from those above by forward substitution."""
+    with_diagonal = f"concat(solved, array(sqrt(target[size(solved)] - {_dot('solved', 'solved')})))"
+    extended = f"concat(above, array({_solve('above', 'target', with_diagonal)}))"
+    return f"aggregate({matrix}, CAST(array() AS ARRAY<ARRAY<DOUBLE>>), (above, target) -> {extended})"
+
+
+def _solve(triangle: str, vector: str, result: str) -> str:
+    """SQL for ``result``, in which ``solved`` is what the triangular matrix turns into the vector."""
+    unknown = f"({vector}[size(known)] - {_dot('known', 'equation')}) / equation[size(known)]"
+    step = f"(known, equation) -> concat(known, array({unknown}))"
+    return f"aggregate({triangle}, CAST(array() AS ARRAY<DOUBLE>), {step}, solved -> {result})"
+
+
+def _dot(first: str, second: str) -> str:
+    return f"aggregate(transform({first}, (term, k) -> term * {second}[k]), 0D, (a, b) -> a + b)"
+
+
+def _each_entry(matrix: str, changed: str) -> str:
+    """SQL for the matrix with ``changed`` in place of each ``entry``, which stands in row i and column j."""
+    return f"transform({matrix}, (entries, i) -> transform(entries, (entry, j) -> {changed}))"
 
-    def left_over(i: int, j: int) -> str:
-        raised = f"greatest(v_{i}_{i} + e_{i} / sqrt(1 + n), e_{i}) + {extra_variances[i]}"
-        return (raised if i == j else f"v_{i}_{j}") + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
 
-    for j in range(size):
-        column = (f"({left_over(i, j)}) / sqrt({left_over(j, j)}) AS l_{i}_{j}" for i in range(j, size))
-        rows = rows.selectExpr("*", *column)
-    return rows
+def _array(items: Sequence[str]) -> str:
+    return f"array({', '.join(items)})"

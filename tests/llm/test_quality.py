@@ -174,7 +174,7 @@ def test_the_estimate_flags_what_an_exhaustive_search_leaves_out(spark):
     estimates = fit_mcd(table, ["x", "y"])
     near = estimates.with_distance(table).where(f"distance <= {chi_square_quantile(0.975, 2)}").collect()
     assert sorted(row.i for row in near) == list(best)
-    assert [near[0].c_0, near[0].c_1] == pytest.approx(points[list(best)].mean(axis=0))
+    assert near[0].centre == pytest.approx(points[list(best)].mean(axis=0))
 
 
 def test_chi_square_quantiles_match_the_tables():
