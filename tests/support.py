@@ -97,6 +97,20 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute the rows, and total a metric over the shuffles of their plan."""
+
+    def total(node) -> int:
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        replanned = rows.select("*")
+        replanned.toArrow()
+        return total(replanned._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]):
     """Change session settings for the length of a block."""
