@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from choicespark.models import pairwise
+from choicespark.models import blocks, pairwise
 from choicespark.plans.demand import school_preference_strengths
 from choicespark.plans.geography import rank_ordered_logit_fit
 from tests import brute_force
@@ -66,6 +67,28 @@ def test_strengths_kept_as_a_table_take_the_same_steps(spark, sample_dir, monkey
     assert_rows(school_preference_strengths(spark, sample_dir), as_array, tol=1e-9)
 
 
+def test_a_pass_yields_one_partial_result_per_core_however_many_blocks_there_are(spark):
+    cores = spark.sparkContext.defaultParallelism
+    packed = blocks.Blocks(spark.range(0, 5 * cores, numPartitions=5 * cores), lambda rows: [rows["id"].to_numpy()], 1)
+    tasks, n = packed.total(lambda ids: ({TaskContext.get().partitionId()}, len(ids)), [set.union, np.add])
+    assert len(tasks) <= cores and n == 5 * cores
+
+
+def test_a_strength_is_needed_by_one_part_per_group_of_schools():
+    a, b = np.triu_indices(200, 1)
+    dealt = pairwise._deal(6, *pairwise._block(a, b, np.ones_like(a), np.zeros_like(a)))
+    assert len(dealt) == 21
+    assert set(np.bincount(dealt["codes"].flatten())) == {6}
+
+
+@pytest.mark.parametrize("most_broadcast", [2, 100], ids=["table", "array"])
+def test_strengths_from_many_small_blocks(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(pairwise, "MAX_BROADCAST_SCHOOLS", most_broadcast)
+    monkeypatch.setattr(blocks, "_NUMBERS_PER_BLOCK", 3)
+    lists = np.random.default_rng(0).random((60, 20)).argsort()[:, :4].tolist()
+    assert_rows(pairwise.preference_strengths(students_with(spark, lists)), expected_strengths(lists), tol=0.005)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"), [(rank_ordered_logit_fit, [(None, None, None, 0)]), (school_preference_strengths, [])]
 )
