@@ -6,6 +6,8 @@ at most one row in it per slot, so each reconciliation shuffles only the revisio
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from choicespark.operators.applications import applications, without_repeats
 from choicespark.operators.revisions import latest_revisions
 from choicespark.sources.bucketed import BucketedTable
 
+# The choices of this many students are sorted in about 200 MB, so writing a bucket does not spill.
+_STUDENTS_PER_BUCKET = 250_000
+
 
 def listed_choices(students: DataFrame) -> DataFrame:
     """One row per student and distinct complete (school, program), with the lowest ``slot`` that lists it."""
@@ -21,6 +26,13 @@ def listed_choices(students: DataFrame) -> DataFrame:
     return listed.select("student_id", "schoolcode", "program", "slot")
 
 
+def store_listed_choices(students: DataFrame, out_dir: str, source: str = "") -> BucketedTable:
+    """Store ``listed_choices`` by student. Each form travels to its bucket as one row, and is unfolded there."""
+    cores = students.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(students.count() / _STUDENTS_PER_BUCKET), cores)
+    return BucketedTable.write(students, out_dir, "listed_choices", ["student_id"], buckets, source, listed_choices)
+
+
 def list_changes(stored: BucketedTable, revisions: DataFrame) -> DataFrame:
     """The choices that each student's latest revision ``added``, ``dropped`` or ``moved``, with both slots.
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from choicespark.operators.list_changes import list_changes, listed_choices
+from choicespark.operators.list_changes import list_changes, store_listed_choices
 from choicespark.operators.revisions import (
     current_students,
     in_batches,
@@ -65,8 +65,5 @@ def application_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     source = files.listing_mark(spark, f"{data_dir}/students.parquet")
     stored = BucketedTable.open(spark, out_dir, "listed_choices")
     if stored is None or stored.source != source:
-        students = load(spark, data_dir, "students")
-        buckets = max(students.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        long = listed_choices(students)
-        stored = BucketedTable.write(long, out_dir, "listed_choices", ["student_id"], buckets, source)
+        stored = store_listed_choices(load(spark, data_dir, "students"), out_dir, source)
     return list_changes(stored, load(spark, data_dir, "student_revisions"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,25 @@ class BucketedTable:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, out_dir: str, table: str, keys: Sequence[str], buckets: int, source: str = ""
+        cls,
+        rows: DataFrame,
+        out_dir: str,
+        table: str,
+        keys: Sequence[str],
+        buckets: int,
+        source: str = "",
+        unfold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> BucketedTable:
-        """Write ``<out_dir>/<table>.parquet`` in place of any earlier result, with one sorted file per bucket."""
+        """Write ``<out_dir>/<table>.parquet`` in place of any earlier result, with one sorted file per bucket.
+
+        ``unfold`` turns each row into the stored ones, under the same key. It runs after the shuffle, which is thus
+        spared the longer form.
+        """
         spark, buckets = rows.sparkSession, min(buckets, MAX_BUCKETS)
         path = files.full_path(spark, files.claim(spark, out_dir, f"{table}.parquet"))
         name = _catalog_name(table, path)
-        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        rows = unfold(rows.repartition(buckets, *keys))
+        writer = rows.write.bucketBy(buckets, *keys).sortBy(*keys)
         writer.saveAsTable(name, "parquet", "overwrite", path=path)
         layout = {"columns": rows.schema.toNullable().toDDL(), "keys": list(keys), "buckets": buckets, "source": source}
         files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))

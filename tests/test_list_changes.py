@@ -3,9 +3,10 @@
 import re
 from datetime import UTC, datetime
 
+from choicespark.operators import list_changes
 from choicespark.plans.revisions import application_changes
 from choicespark.sources.bucketed import BucketedTable
-from tests.support import NOTHING_IS_SMALL, add_file, assert_rows, configured, student, write_tables
+from tests.support import NOTHING_IS_SMALL, add_file, assert_rows, configured, frame, shuffled, student, write_tables
 
 A, B, C = (1, "Arts"), (1, "arts"), (2, "Arts")
 
@@ -45,3 +46,15 @@ def test_only_the_revisions_are_shuffled(spark, sample_dir, capsys):
         application_changes(spark, sample_dir).explain()
     above_the_join, _, stored_side = re.split(r"SortMergeJoin|FileScan.*student_revisions", capsys.readouterr().out)
     assert "Bucketed: true" in stored_side and "Exchange" not in above_the_join + stored_side
+
+
+def test_buckets_grow_with_the_students_and_each_form_is_shuffled_as_one_row(spark, tmp_path, monkeypatch):
+    written, unfold = [], list_changes.listed_choices
+    monkeypatch.setattr(list_changes, "listed_choices", lambda forms: written.append(unfold(forms)) or written[-1])
+    monkeypatch.setattr(list_changes, "_STUDENTS_PER_BUCKET", 10)
+    size = 20 * spark.sparkContext.defaultParallelism
+    students = frame(spark, "students", [student(n, 300, {1: A, 2: B, 4: C}) for n in range(size)])
+    stored = list_changes.store_listed_choices(students, str(tmp_path))
+    assert_rows(stored.rows, [(n, *choice, slot) for n in range(size) for choice, slot in ((A, 1), (B, 2), (C, 4))])
+    assert stored.buckets == size // 10
+    assert shuffled(*written) == size
