@@ -111,13 +111,14 @@ def score_gaps(students: DataFrame) -> DataFrame:
 
 def missed_better_choices(students: DataFrame) -> DataFrame:
     """Choices that a student ranked above their outcome although their score beats the choice's cutoff."""
-    cutoffs = Lookup(choice_intake(students).where("cutoff IS NOT NULL").select(*CHOICE, "cutoff"), *CHOICE)
+    cutoffs = Lookup(choice_intake(students).where("cutoff IS NOT NULL").drop("quality"), *CHOICE, weight="size")
     candidates = with_admitted_choice(students.where("score IS NOT NULL AND rankplace > 1"))
     passed_over = applications(candidates, Rule.COMPLETE_PAIR).where(
         f"""rankplace = {UNPLACED}
             OR (slot < admitted_slot AND (schoolcode <> admitted_schoolcode OR program <> admitted_program))"""
     )
-    return cutoffs.attach(passed_over.select("student_id", "slot", *CHOICE, "score"), "inner").where("score > cutoff")
+    compared = cutoffs.attach(passed_over.select("student_id", "slot", *CHOICE, "score"), "inner")
+    return compared.where("score > cutoff").drop("size")
 
 
 def reachable_choices(students: DataFrame) -> DataFrame:

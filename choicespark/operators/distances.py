@@ -45,10 +45,12 @@ def application_distance(students: DataFrame, schools: DataFrame, districts: Dat
 def application_features(students: DataFrame, schools: DataFrame, districts: DataFrame) -> DataFrame:
     """Every complete application with its choice's statistics, its distance and whether it won the place."""
     atlas, stats = side_by_side(
-        students.sparkSession, [lambda: Atlas(schools, districts), lambda: Lookup(choice_intake(students), *CHOICE)]
+        students.sparkSession,
+        [lambda: Atlas(schools, districts), lambda: Lookup(choice_intake(students), *CHOICE, weight="size")],
     )
     listed = applications(with_admitted_choice(students), Rule.COMPLETE_PAIR)
-    return stats.attach(atlas.locate(listed)).selectExpr(
+    # Distances hardly compress, so they are worked out after any shuffle.
+    return atlas.locate(stats.attach(listed)).selectExpr(
         "student_id",
         "slot",
         *CHOICE,

@@ -24,13 +24,19 @@ DEFAULT_ROWS_PER_SALT = 1_000_000
 _SAMPLED_ROWS_PER_SALT = 100
 # Any key outside the most frequent ones holds at most 1 / _MAX_SALTED_KEYS of the rows and joins unsalted.
 _MAX_SALTED_KEYS = 20_000
+# Rows below this many distinct weights are joined by the shuffle, even if there is room to broadcast them.
+_MAX_WEIGHTS = 100_000
 _HASH_ENTRY_BYTES = 48
 
 
 class Lookup:
-    """A measured attribute table, ready to be joined on ``keys``. Null keys match each other."""
+    """A measured attribute table, ready to be joined on ``keys``. Null keys match each other.
 
-    def __init__(self, table: DataFrame, *keys: str):
+    ``weight`` names a count, the same for equal keys, that tends to be high for keys in much demand. Of a table too
+    large to broadcast, the heaviest rows then still are, and only the rows that none of them matches are shuffled.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str, weight: str | None = None):
         settings = table.sparkSession.conf
         self._keys = keys
         self.table, measured = checkpoint_and_measure(table, size=F.sum(_row_bytes(table)))
@@ -38,12 +44,20 @@ class Lookup:
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_empty = measured["size"] is None
         self.is_broadcast = (measured["size"] or 0) <= limit
+        # The heaviest rows are broadcast twice: to find their matches, and to find all other rows.
+        self._heaviest = _heaviest(self.table, weight, limit // 2) if weight and not self.is_broadcast else None
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the attributes to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if self.is_broadcast:
             return _join(rows, F.broadcast(self.table), self._keys, how)
-        return self._attach_salted(rows, how)
+        if self._heaviest is None:
+            return self._attach_salted(rows, how)
+        heaviest = F.broadcast(self._heaviest)
+        others = self._attach_salted(_join(rows, heaviest, self._keys, "left_anti"), how)
+        if how == "left_anti":
+            return others
+        return _join(rows, heaviest, self._keys, "inner" if how == "left" else how).unionByName(others)
 
     def attach_each(self, rows: DataFrame, row_id: str, probes: dict[str, Sequence[str]]) -> DataFrame:
         """Look up several keys per row, such as the school of every slot.
@@ -89,6 +103,17 @@ class Lookup:
         return _join(spread, copied.hint("merge"), (*self._keys, "_salt"), how).drop("_salt")
 
 
+def _heaviest(table: DataFrame, weight: str, room: int) -> DataFrame | None:
+    """The rows of as many of the highest weights as fit in ``room`` bytes; None if there are none."""
+    sizes = table.where(F.col(weight).isNotNull()).groupBy(weight).agg(F.sum(_row_bytes(table)))
+    lightest = None
+    for value, size in sizes.orderBy(F.desc(weight)).limit(_MAX_WEIGHTS).collect():
+        if (room := room - size) < 0:
+            break
+        lightest = value
+    return None if lightest is None else table.where(F.col(weight) >= lightest)
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A null-safe equi-join that keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

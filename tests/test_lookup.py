@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from choicespark.frames import small_table
 from choicespark.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from choicespark.plans import demand, demand_sql, geography, geography_sql, ingest, ingest_sql, streams, streams_sql
-from tests.support import NOTHING_IS_SMALL, assert_same, configured, run_sql
+from tests.support import NOTHING_IS_SMALL, assert_same, configured, run_sql, shuffled, student, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,28 @@ def test_same_rows_as_a_plain_null_safe_join(spark, skewed, attributes, settings
         assert_same(lookup.attach(skewed, how), plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_same_rows_when_only_the_heaviest_keys_are_broadcast(spark, skewed, attributes, how):
+    rare = spark.range(100, 150).selectExpr("id", "'rare'")
+    weighed = attributes.union(rare).withColumn("uses", F.expr("if(key > 1, nullif(key % 5, 0), 1000)"))
+    plain = skewed.join(weighed.toDF("other", "note", "uses"), F.expr("key <=> other"), how).drop("other")
+    with configured(spark, {**NOTHING_IS_SMALL, BROADCAST_BYTES_SETTING: 600}):
+        joined = Lookup(weighed, "key", weight="uses").attach(skewed, how)
+        assert_same(joined, plain)
+        assert 0 < shuffled(joined) < 1100
+
+
+def test_applications_to_large_choices_are_not_shuffled_when_there_are_too_many_choices(spark, tmp_path):
+    popular = {slot: (slot, "Arts") for slot in range(1, 6)}
+    students = [student(n, n, {**popular, 6: (10 + n, "Arts")}, "H", rankplace=1 + n % 6) for n in range(600)]
+    schools = [(code, "School", code, "H", 0.5, float(code)) for code in (1, 15)]
+    data_dir = write_tables(tmp_path, students=students, schools=schools, districts=[(1, "H", 0.0, 0.0)])
+    with configured(spark, {BROADCAST_BYTES_SETTING: 2000}):
+        features = geography.application_features(spark, data_dir)
+        assert_same(features, run_sql(data_dir, geography_sql.APPLICATION_FEATURES))
+        assert 0 < shuffled(features) < 2 * len(students)
+
+
 def test_a_frequent_key_is_spread_over_tasks(spark, skewed, attributes):
     with configured(spark, {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": False}):
         joined = Lookup(attributes, "key").attach(skewed).select("key", F.spark_partition_id().alias("task"))
