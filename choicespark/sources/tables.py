@@ -4,6 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from choicespark.sources import files, schemas
 
+# Long tables repeat the attributes of very many keys, such as schools. By default Parquet spells a column out in every
+# row once its dictionary passes 1 MB, or if that does not pay within the first page of 20,000 rows.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": 64 * 1024 * 1024,
+    "parquet.page.size": 8 * 1024 * 1024,
+    "parquet.page.row.count.limit": 1_000_000,
+}
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
@@ -16,5 +25,5 @@ def store(rows: DataFrame, out_dir: str, table: str) -> DataFrame:
     The layout is the one that ``load`` reads, so one job's output folder can be another's input.
     """
     path = files.claim(rows.sparkSession, out_dir, f"{table}.parquet")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**_COMPACT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
